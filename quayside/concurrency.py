@@ -1,0 +1,16 @@
+"""Running independent Spark actions at the same time, so that one's tail does not idle a cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run all steps to their end and return their results, or raise the first one's error."""
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(in_callers_job_group(step)) for step in steps]
+    return [future.result() for future in futures]
