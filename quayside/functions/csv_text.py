@@ -18,6 +18,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
+def first_record(text: Column) -> Column:
+    """The first of ``split_records``, or null, found without reading further."""
+    return F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
+
+
 def split_cells(record: Column) -> Column:
     """The cells of one record, each still in its quotes if it had any."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
@@ -38,9 +43,5 @@ def quote(value: Column) -> Column:
 
 
 def join_cells(values: Column) -> Column:
-    """One line of CSV with its line end.
-
-    A lone null is written as a comma, because readers skip empty lines.
-    """
-    line = F.array_join(F.transform(values, quote), ",")
-    return F.concat(F.regexp_replace(line, r"\A\z", ","), F.lit("\n"))
+    """The record for an array of values."""
+    return F.array_join(F.transform(values, quote), ",")

@@ -27,7 +27,8 @@ def to_double(text: Column) -> Column:
 
 def to_whole_number(text: Column) -> Column:
     """An integer that may be written with a fraction of zeros, as in ``7.0``; otherwise null."""
-    return to_integer(F.regexp_replace(text, r"(?<=[0-9])\.0*+ *+\z", ""))
+    is_whole = text.rlike(rf"\A *+{_INTEGER}(?:\.0*+)? *+\z")
+    return F.when(is_whole, F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 @dataclass(frozen=True)

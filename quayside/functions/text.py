@@ -46,9 +46,14 @@ def one_edit_patterns(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(positions, patterns_at)))
 
 
-def shape(text: Column) -> Column:
-    """The outline of a text: ``The Tide, 1984`` becomes ``Aa Aa, 9999``."""
-    outline = F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}]++", "a")
-    outline = F.regexp_replace(outline, r"\p{Lu}++", "A")
-    outline = F.regexp_replace(outline, r"(?: a){2,}+", " a a")
-    return F.translate(outline, "012345678", "999999999")
+def outline(text: Column) -> Column:
+    """The rough look of a text: how it starts, about how long it is and how many words it has."""
+    first = F.left(text, F.lit(1))
+    start = (
+        F.when(first.between("0", "9"), "digit")
+        .when(first.between("a", "z"), "lower")
+        .otherwise("other")
+    )
+    size = F.octet_length(text)
+    n_spaces = size - F.octet_length(F.replace(text, F.lit(" ")))
+    return F.struct(start, F.floor(F.log2(size + 1)), F.least(n_spaces, F.lit(8)))

@@ -66,7 +66,7 @@ def validity_periods(
     """
     values = F.struct(*map(column, columns))
     return (
-        OrderedGroups.of(versions.select(key, version, *columns).distinct(), [key], [version])
+        OrderedGroups.of(versions.select(key, version, *columns), [key], [version], copies=True)
         .with_previous("_previous", values)
         .where(differs(values, F.col("_previous")))
         .with_sum_before("_earlier", F.lit(1))

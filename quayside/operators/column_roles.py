@@ -1,18 +1,19 @@
 """Recognising what a column holds from its cells alone, by naive Bayes.
 
-A cell gives two tokens: its folded text, which helps where values recur between tables, and its
-outline, which helps where they do not. The model is a table with a row per token, so it may grow
-with the data.
+A cell gives two tokens: its text, which helps where values recur between tables, and its outline,
+which helps where they do not. The model is a table with a row per token, so it may grow with the
+data.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import fold, shape
+from quayside.functions.text import outline
 from quayside.operators.joins import join_skewed
+from quayside.storage.scratch import materialize
 
 # The share of a token's likelihood that is taken from all roles together, so that none is 0.
 _SMOOTHING = 0.05
@@ -20,25 +21,6 @@ _SMOOTHING = 0.05
 _WEIGHT_UNIT = 0.001
 
 
-def count_tokens(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How often, ``n``, each ``token`` occurs in the non-null ``cell`` values of each column.
-
-    ``is_outline`` tells the two kinds apart; either kind's counts add up to the column's cells.
-    """
-    cell = F.col("cell")
-    tokens = F.posexplode(F.array(fold(cell), shape(F.trim(cell)))).alias("kind", "text")
-    return (
-        cells.where(cell.isNotNull())
-        .select(*keys, tokens)
-        .groupBy(
-            *keys,
-            (F.col("kind") == 1).alias("is_outline"),
-            F.xxhash64("kind", "text").alias("token"),
-        )
-        .agg(F.count("*").alias("n"))
-    )
-
-
 @dataclass(frozen=True)
 class RoleModel:
     """For each ``token``, the ``weights`` with which it speaks for each of the ``roles``."""
@@ -47,40 +29,36 @@ class RoleModel:
     tokens: DataFrame
 
     @classmethod
-    def fit(cls, counts: DataFrame, roles: Sequence[str]) -> "RoleModel":
-        """Learn from token counts with a known ``role``. The first role wins a tie."""
-        totals = dict(counts.where(F.col("role").isin(*roles)).groupBy("role").sum("n").collect())
-        shares = [
-            F.sum(F.when(F.col("role") == role, F.col("n")).otherwise(0)) / totals.get(role, 1)
-            for role in roles
-        ]
-        mean = sum(F.get("shares", place) for place in range(len(roles))) / len(roles)
-        weights = F.transform(
-            "shares",
-            lambda share: F.floor(
-                F.ln((1 - _SMOOTHING) * F.try_divide(share, mean) + _SMOOTHING) / _WEIGHT_UNIT
-            ),
+    def fit(cls, cells: DataFrame, roles: Sequence[str]) -> "RoleModel":
+        """Learn from a table of ``cell`` and ``role``. The first of the roles wins a tie."""
+        per_role = [F.count_if(F.col("role") == role) for role in roles]
+        counts = materialize(
+            _with_tokens(cells).groupBy("token").agg(F.array(*per_role).alias("counts"))
         )
-        by_token = counts.groupBy("token").agg(F.array(*shares).alias("shares"))
-        return cls(roles, by_token.select("token", weights.alias("weights")))
+        seen = [F.col("counts")[place] for place in range(len(roles))]
+        totals = counts.agg(*map(F.sum, seen)).first()
+        shares = [count / (total or 1) for count, total in zip(seen, totals, strict=True)]
+        mean = sum(shares) / len(roles)
 
-    def predict(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``n_cells`` and ``predicted_role`` of each column in a table of token counts."""
-        n = F.col("n")
-        evidence = [
-            F.zeroifnull(F.sum(n * F.get("weights", place))) for place in range(len(self.roles))
-        ]
+        def weight(share: Column) -> Column:
+            lift = (1 - _SMOOTHING) * F.try_divide(share, mean) + _SMOOTHING
+            return F.floor(F.ln(lift) / _WEIGHT_UNIT)
+
+        return cls(roles, counts.select("token", F.array(*map(weight, shares)).alias("weights")))
+
+    def predict(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``n_cells`` that are not null and the ``predicted_role`` of each column."""
+        evidence = [F.zeroifnull(F.sum(F.col("weights")[at])) for at in range(len(self.roles))]
         best = F.array_position("evidence", F.array_max("evidence")).cast("int")
+        role = F.element_at(F.lit(list(self.roles)), best)
         return (
-            join_skewed(counts, self.tokens, "token")
+            join_skewed(_with_tokens(cells), self.tokens, "token")
             .groupBy(*keys)
-            .agg(
-                F.sum(F.when(F.col("is_outline"), n)).alias("n_cells"),
-                F.array(*evidence).alias("evidence"),
-            )
-            .select(
-                *keys,
-                "n_cells",
-                F.element_at(F.lit(list(self.roles)), best).alias("predicted_role"),
-            )
+            .agg(F.count_if(F.col("kind") == 0).alias("n_cells"), F.array(*evidence).alias("evidence"))
+            .select(*keys, "n_cells", role.alias("predicted_role"))
         )
+
+
+def _with_tokens(cells: DataFrame) -> DataFrame:
+    tokens = F.array(F.xxhash64("cell"), F.xxhash64(outline(F.trim("cell"))))
+    return cells.dropna(subset="cell").select("*", F.posexplode(tokens).alias("kind", "token"))

@@ -1,5 +1,6 @@
 """Contracts: the columns that a table must have, with their types and bounds."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ ACCEPTED_DTYPES = {
     "double": ("float32", "float64"),
     "boolean": ("bool",),
 }
+_RESERVED = ("submission_id", "submitted_at", "partition_key", "filename", "row_no", "other_cells")
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,13 @@ class Contract:
     def __post_init__(self) -> None:
         if not self.fields or len(set(self.names)) < len(self.names):
             raise ValueError(f"A contract needs fields with different names, not {self.names}")
+        if taken := [name for name in self.names if name.lower() in _RESERVED or name[:1] == "_"]:
+            raise ValueError(f"The names {taken} are needed for the bookkeeping of submissions")
+
+    @classmethod
+    def from_json(cls, text: str) -> "Contract":
+        """Read a list of fields, such as ``[{"name": "rating", "dtype": "bigint", "ge": 1}]``."""
+        return cls(tuple(Field(**field) for field in json.loads(text)))
 
     @property
     def names(self) -> list[str]:

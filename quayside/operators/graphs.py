@@ -7,6 +7,8 @@ from quayside.operators.frames import union_all
 from quayside.operators.joins import join_skewed
 from quayside.storage.scratch import materialize
 
+_JUMPS_PER_PASS = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with ``component``, the least node it reaches.
@@ -39,25 +41,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``node`` that is reached from each ``start``, with the ``hops`` that it takes.
 
-    ``links`` gives a ``node`` at most one ``target``. Chains may merge and loop. Each pass doubles
-    both the walked stretch and the length of a jump, and only unfinished walks go on to the next.
+    ``links`` gives a ``node`` at most one ``target``. Chains may merge and loop. Each pass makes
+    the walked stretch and the length of a jump eight times longer, and only unfinished walks go on.
     """
     walks = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("hops"))
-    jumps = links.select("node", "target").dropna()
+    jumps = links.select("node", "target")
     stretch = 1
     walked = []
     while True:
-        further = join_skewed(walks, jumps, "node", "inner").select(
-            "start", F.col("target").alias("node"), (F.col("hops") + stretch).alias("hops")
-        )
+        ahead = materialize(_landings(jumps.dropna()))
+        stops = F.array("node", *ahead.columns[1:-1])
         walks = materialize(
-            walks.unionByName(further).groupBy("start", "node").agg(F.min("hops").alias("hops"))
+            join_skewed(walks, ahead, "node")
+            .select("start", "hops", F.posexplode(stops).alias("n_jumps", "node"))
+            .dropna(subset="node")
+            .groupBy("start", "node")
+            .agg(F.min(F.col("hops") + F.col("n_jumps") * stretch).alias("hops"))
         )
         walked.append(walks)
-        stretch *= 2
+        stretch *= _JUMPS_PER_PASS
         unfinished = walks.where(F.col("hops") == stretch - 1).select("start")
         if unfinished.isEmpty():
             return union_all(walked).distinct()
         walks = join_skewed(walks, unfinished, "start", "left_semi")
-        halves = jumps.toDF("node", "middle"), jumps.toDF("middle", "target")
-        jumps = materialize(join_skewed(*halves, "middle", "inner").drop("middle"))
+        jumps = ahead.select("node", ahead.columns[-1])
+
+
+def _landings(jumps: DataFrame) -> DataFrame:
+    """Each ``node`` and where it is after one jump, two and so on; null once its chain ends."""
+    ahead = jumps.toDF("node", "after_1")
+    for done in range(1, _JUMPS_PER_PASS):
+        here, there = f"after_{done}", f"after_{done + 1}"
+        ahead = join_skewed(ahead, jumps.toDF(here, there), here)
+    return ahead

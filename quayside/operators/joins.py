@@ -26,8 +26,8 @@ def join_skewed(
             raise TypeError(f"Cannot join {key!r}: {left_types[key]} against {right_types[key]}")
     left_keys = [column(key) for key in keys]
     right_keys = [F.col(alias) for alias in aliases.values()]
-    equal = [a == b for a, b in zip(left_keys, right_keys, strict=True)]
-    equal.append(F.hash(*left_keys) == F.hash(*right_keys))
+    equal = [F.hash(*left_keys) == F.hash(*right_keys)]
+    equal += [a == b for a, b in zip(left_keys, right_keys, strict=True)]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 

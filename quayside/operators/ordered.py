@@ -1,22 +1,21 @@
 """Window functions over groups that may be too large for one task.
 
-A plain window sends a whole group to a single task. Here the groups are counted first. Those
-above a size limit are cut into consecutive slices by a range shuffle; windows run within each
-slice, and a small table of slice summaries carries values across the cuts. Results are exact.
+A plain window sends a whole group to a single task. Here a group above the size limit is cut
+into consecutive slices by a range shuffle; windows run within each slice, and a small table of
+slice summaries carries values across the cuts. Results are exact.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.operators.grouping import Grouping
 from quayside.operators.joins import join_skewed
 from quayside.storage.scratch import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.quayside.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 2_000_000
 _UNCUT = -1
 
 
@@ -29,30 +28,31 @@ class OrderedGroups:
     _has_cuts: bool
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Group by ``keys``. No two rows of a group may tie in ``order``.
+    def of(
+        cls, table: DataFrame, keys: Sequence[str], order: Sequence[str], *, copies: bool = False
+    ) -> "OrderedGroups":
+        """Group by ``keys``. The table is read more than once, so materialize a costly one.
 
-        The table is read more than once, so materialize one that is costly to compute.
+        Rows of a group must not tie in ``order``. With ``copies`` they may if they are identical
+        and it makes no difference to the caller whether such rows stay or are merged.
         """
-        conf = table.sparkSession.conf
-        limit = int(conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-        rows = table.withColumns({"_group": F.struct(*keys), "_slice": F.lit(_UNCUT)})
-        large = rows.groupBy("_group").count().where(F.col("count") > limit)
-        n_large_rows = large.agg(F.sum("count")).first()[0]
-        if not n_large_rows:
-            return cls(rows, order, False)
-        large = materialize(large.select("_group"))
-        # Range boundaries come from a sample, so the slices are fixed by storing them.
+        grouping = Grouping.of(table, keys)
+        table = table.withColumn("_hash", F.xxhash64(*keys))
+        uncut = {"_group": F.struct(*keys), "_slice": F.lit(_UNCUT)}
+        if grouping.large is None:
+            return cls(table.withColumns(uncut), order, False)
+        ordinary, large = grouping.split(table)
+        # Spark draws range boundaries anew for each action, so the slices are fixed by storing.
         sliced = materialize(
-            join_skewed(rows, large, "_group", "left_semi")
-            .repartitionByRange(math.ceil(n_large_rows / limit), *keys, *order)
+            (large.distinct() if copies else large)
+            .repartitionByRange(grouping.n_slices, *keys, *order)
             .withColumn("_slice", F.spark_partition_id())
         )
-        return cls(join_skewed(rows, large, "_group", "left_anti").unionByName(sliced), order, True)
+        return cls(ordinary.withColumns(uncut).unionByName(sliced), order, True)
 
     def table(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop("_group", "_slice")
+        return self._rows.drop("_hash", "_group", "_slice")
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows; later steps see only these."""
@@ -68,11 +68,24 @@ class OrderedGroups:
 
     def with_sum_before(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum over all earlier rows of the group, 0 for the first."""
-        return self._with_sum(name, value, -1)
+
+        def sum_before(values: Column | str, window: WindowSpec) -> Column:
+            return F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        rows = self._with_carry(F.sum(value), lambda slices: sum_before("_summary", slices))
+        total = F.zeroifnull(sum_before(value, self._within_slice())) + F.zeroifnull("_carry")
+        return replace(self, _rows=rows.withColumn(name, total).drop("_carry"))
 
     def with_total(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum over the whole group."""
-        return self._with_sum(name, value, Window.unboundedFollowing)
+
+        def sum_of_all(values: Column | str, window: WindowSpec) -> Column:
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            return F.sum(values).over(whole)
+
+        rows = self._with_carry(F.sum(value), lambda slices: sum_of_all("_summary", slices))
+        total = F.coalesce("_carry", sum_of_all(value, self._within_slice()), F.lit(0))
+        return replace(self, _rows=rows.withColumn(name, total).drop("_carry"))
 
     def _with_neighbour(
         self, name: str, value: Column, step: Callable, edge: Callable
@@ -85,16 +98,9 @@ class OrderedGroups:
         neighbour = F.coalesce(step(boxed).over(self._within_slice()), "_carry")["value"]
         return replace(self, _rows=rows.withColumn(name, neighbour).drop("_carry"))
 
-    def _with_sum(self, name: str, value: Column, end: int) -> "OrderedGroups":
-        def summed(values: Column | str, window: WindowSpec) -> Column:
-            return F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, end))
-
-        rows = self._with_carry(F.sum(value), lambda slices: summed("_summary", slices))
-        total = F.zeroifnull(summed(value, self._within_slice())) + F.zeroifnull("_carry")
-        return replace(self, _rows=rows.withColumn(name, total).drop("_carry"))
-
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy("_group", "_slice").orderBy(*self._order)
+        # Spark sorts much faster by a leading number than by a struct.
+        return Window.partitionBy("_hash", "_group", "_slice").orderBy(*self._order)
 
     def _with_carry(self, summary: Column, carry: Callable[[WindowSpec], Column]) -> DataFrame:
         """Add ``_carry``: what the other slices of the same group contribute to a row's slice."""
@@ -114,14 +120,11 @@ def with_row_numbers(table: DataFrame, name: str) -> DataFrame:
     # An increasing id is the partition's number times 2**33 plus the position within it.
     position = F.monotonically_increasing_id() % 2**33
     rows = materialize(table.withColumns({"_partition": F.spark_partition_id(), name: position}))
-    sizes = rows.groupBy("_partition").agg(F.count("*").alias("_size"), F.lit(0).alias("_table"))
-    offsets = (
-        OrderedGroups.of(sizes, ["_table"], ["_partition"])
-        .with_sum_before("_offset", F.col("_size"))
-        .table()
-    )
+    sizes = rows.groupBy("_partition").count().toArrow().sort_by("_partition")
+    before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = table.sparkSession.createDataFrame(sizes.set_column(1, "_offset", before))
     return (
-        join_skewed(rows, materialize(offsets.select("_partition", "_offset")), "_partition")
+        join_skewed(rows, offsets, "_partition")
         .withColumn(name, F.col(name) + F.col("_offset"))
         .drop("_partition", "_offset")
     )

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 
 def top_per_group(
-    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, place: str
+    table: DataFrame,
+    keys: Sequence[Column | str],
+    order: Sequence[Column | str],
+    n: int,
+    place: str,
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``place``."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return table.withColumn(place, number).where(F.col(place) <= n)
 
 
-def latest(table: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest(table: DataFrame, keys: Sequence[Column | str], version: Sequence[str]) -> DataFrame:
     """One row per key: the one with the greatest ``version`` columns."""
     newest_first = [F.desc(name) for name in version]
     return top_per_group(table, keys, newest_first, 1, "_place").drop("_place")

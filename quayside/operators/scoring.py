@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import join_skewed
+from quayside.operators.grouping import Grouping
 from quayside.storage.scratch import materialize
 
+_SWEEPS_PER_CHECKPOINT = 4
+
 
 def consensus_gaps(ratings: DataFrame, item: Sequence[str], rater: str, rating: str) -> DataFrame:
     """Per rater, the ``mean_gap`` between their ratings and everyone else's mean for the item.
@@ -17,12 +19,12 @@ def consensus_gaps(ratings: DataFrame, item: Sequence[str], rater: str, rating:
     """
     n, value = F.col("n"), F.col(rating)
     counts = materialize(ratings.groupBy(*item, rater, rating).agg(F.count("*").alias("n")))
-    own = counts.groupBy(*item, rater).agg(F.sum(n).alias("own_n"), F.sum(n * value).alias("own"))
-    overall = counts.groupBy(*item).agg(F.sum(n).alias("all_n"), F.sum(n * value).alias("all"))
-    consensus = (F.col("all") - F.col("own")) / (F.col("all_n") - F.col("own_n"))
+    by_item, by_pair = Grouping.of(counts, item), Grouping.of(counts, [*item, rater])
+    counts = by_item.with_aggregates(counts, all_n=F.sum(n), all_sum=F.sum(n * value))
+    counts = by_pair.with_aggregates(counts, own_n=F.sum(n), own_sum=F.sum(n * value))
+    consensus = (F.col("all_sum") - F.col("own_sum")) / (F.col("all_n") - F.col("own_n"))
     return (
-        join_skewed(join_skewed(counts, own, [*item, rater]), overall, item)
-        .where(F.col("all_n") > F.col("own_n"))
+        counts.where(F.col("all_n") > F.col("own_n"))
         .groupBy(rater)
         .agg(
             F.sum(n).alias("n_compared"),
@@ -48,16 +50,24 @@ def debiased_scores(
         raise ValueError("At least one sweep is needed")
     n, total = F.col("n"), F.col("total")
     pairs = materialize(
-        ratings.groupBy(*item, rater).agg(F.count("*").alias("n"), F.sum(rating).alias("total"))
+        ratings.groupBy(*item, rater)
+        .agg(F.count("*").alias("n"), F.sum(rating).alias("total"))
+        .withColumn("pair", F.monotonically_increasing_id())
     )
-
-    def scores_from(with_offsets: DataFrame) -> DataFrame:
-        score = F.sum(total - n * F.col("offset")) / F.sum(n)
-        return with_offsets.groupBy(*item).agg(F.sum(n).alias("n_ratings"), score.alias("score"))
-
-    scores = scores_from(pairs.withColumn("offset", F.lit(0.0)))
-    for _ in range(sweeps - 1):
-        offset = F.sum(total - n * F.col("score")) / (F.sum(n) + damping)
-        offsets = join_skewed(pairs, scores, item).groupBy(rater).agg(offset.alias("offset"))
-        scores = scores_from(join_skewed(pairs, materialize(offsets), rater))
-    return scores
+    # The sweeps shuffle numbers only: an item goes by the number of its first pair.
+    edges = materialize(
+        Grouping.of(pairs, item)
+        .with_aggregates(pairs, item=F.min("pair"), n_ratings=F.sum(n))
+        .select("pair", "item", rater, "n", "total", "n_ratings")
+    )
+    by_item, by_rater = Grouping.of(edges, ["item"]), Grouping.of(edges, [rater])
+    score = F.col("corrected") / F.col("n_ratings")
+    offset = F.col("excess") / (F.col("n_given") + damping)
+    edges = by_item.with_aggregates(edges, corrected=F.sum(total))
+    for sweep in range(1, sweeps):
+        edges = by_rater.with_aggregates(edges, excess=F.sum(total - n * score), n_given=F.sum(n))
+        edges = by_item.with_aggregates(edges, corrected=F.sum(total - n * offset))
+        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
+            edges = materialize(edges.drop("excess", "n_given"))
+    scores = edges.where(F.col("pair") == F.col("item")).withColumn("score", score)
+    return pairs.select("pair", *item).join(scores, "pair").select(*item, "n_ratings", "score")

@@ -7,8 +7,9 @@ from quayside.functions.columns import any_of
 from quayside.functions.keys import key_problem
 from quayside.functions.numbers import to_whole_number
 from quayside.functions.text import fold
-from quayside.operators.column_roles import RoleModel, count_tokens
+from quayside.operators.column_roles import RoleModel
 from quayside.operators.contracts import Contract, Field
+from quayside.operators.frames import with_evaluated
 from quayside.operators.joins import join_skewed
 from quayside.plans.films import FILM, FILM_CONTRACT, published_lists, read_submissions
 from quayside.sources.inputs import read_input
@@ -110,12 +111,9 @@ def salvage_rejected_rows(
         .when(~rating.between(bounds.ge, bounds.le), "out_of_range")
         .otherwise("usable")
     )
-    rows = (
-        submissions.rows_of(rejected)
-        .withColumnRenamed("rating", "rating_cell")
-        .withColumn("rating", to_whole_number(F.col("rating_cell")))
-        .withColumn("verdict", verdict)
-    )
+    rows = submissions.rows_of(rejected).withColumnRenamed("rating", "rating_cell")
+    rows = with_evaluated(rows, "rating", to_whole_number(F.col("rating_cell")))
+    rows = rows.withColumn("verdict", verdict)
     is_usable = F.col("verdict") == "usable"
     usable, quarantined = TableStore(spark, root).write_all(
         {"salvaged_rows": rows.where(is_usable), ("quarantine", "rows"): rows.where(~is_usable)}
@@ -165,21 +163,20 @@ def map_renamed_columns(
     """
     submissions = read_submissions(spark, data_dir)
     required, name = FILM_CONTRACT.names, F.col("column_name")
-    identity = ["submission_id", "column_name"]
-    listed = F.col("frame_columns.column_name")
-    columns = submissions.notices.select(
-        "submission_id",
-        F.explode(F.array_distinct(listed)).alias("column_name"),
-        (F.col("submitted_at") < train_before).alias("is_old"),
-        (F.array_size(F.array_except(F.lit(required), listed)) == 0).alias("is_complete"),
-    )
-    cells = F.concat(
-        F.array(*(F.struct(F.lit(n).alias("column_name"), F.col(n).alias("cell")) for n in required)),
-        F.filter(F.coalesce("other_cells", F.array()), lambda c: ~c.column_name.isin(required)),
-    )
-    tokens = count_tokens(submissions.rows.select("submission_id", F.inline(cells)), identity)
-    tokens = materialize(join_skewed(tokens, columns, identity, "inner"))
+    lists = submissions.notices.withColumn("listed", F.col("frame_columns.column_name"))
+    own = [F.struct(F.lit(n).alias("column_name"), F.col(n).alias("cell")) for n in required]
+    others = F.filter(F.coalesce("other_cells", F.array()), lambda c: ~c.column_name.isin(required))
+
+    def cells_where(condition: Column) -> DataFrame:
+        return (
+            submissions.rows_of(lists.where(condition))
+            .select("submission_id", "listed", F.inline(F.concat(F.array(*own), others)))
+            .where(F.array_contains("listed", name))
+        )
+
+    is_old = F.col("submitted_at") < train_before
+    is_complete = F.array_size(F.array_except(F.lit(required), "listed")) == 0
     role = F.when(name.isin(required), name).otherwise("other")
-    training = tokens.where(F.col("is_old") & F.col("is_complete")).withColumn("role", role)
+    training = cells_where(is_old & is_complete).withColumn("role", role)
     model = RoleModel.fit(training, ["other", *required])
-    return model.predict(tokens.where(~F.col("is_old")), identity)
+    return model.predict(cells_where(~is_old), ["submission_id", "column_name"])

@@ -3,16 +3,16 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import NotStoredError
 from quayside.functions.csv_text import unquote
 from quayside.functions.keys import require_safe_key
-from quayside.operators.frames import spread
 from quayside.plans.films import FILM_CONTRACT, FilmTable
 from quayside.sources.csv_checks import check_files, infer_column_types
-from quayside.sources.csv_files import CsvFolder, filled, is_data, split_files, typed_rows
+from quayside.sources.csv_files import filled, is_data, split_archive, typed_rows
+from quayside.sources.csv_folder import CsvFolder
 from quayside.sources.inputs import read_input
 from quayside.storage.keyed import KEY
 from quayside.storage.scratch import shared_folder
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``filename`` and ``csv_text`` of each file in the archive of the film folder."""
-    return spread(read_input(spark, data_dir, "film_files").select("filename", "csv_text"))
+    return read_input(spark, data_dir, "film_files").select("filename", "csv_text")
 
 
 def load_film_files(
@@ -61,23 +61,27 @@ def scan_csv_partition(
     if folder:
         records = CsvFolder(spark, folder).records_of_key(key)
     else:
-        file = read_input(spark, data_dir, "film_files").where(F.col("filename") == key)
+        file = read_archive(spark, data_dir).where(F.col("filename") == key)
         if file.isEmpty():
             message = f"There is no file under the key {key!r}"
             if strict:
                 raise NotStoredError(message)
             logger.warning(message)
-        records = split_files(file)
+        records = split_archive(file)
     return typed_rows(records, FILM_CONTRACT).withColumnRenamed("filename", KEY)
 
 
 def load_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep, cell by cell, the columns that files carry beyond the contract."""
+
+    def is_extra(name: Column) -> Column:
+        return ~name.isin("", *FILM_CONTRACT.names)
+
     return (
-        split_files(read_archive(spark, data_dir))
-        .where(is_data())
+        split_archive(read_archive(spark, data_dir))
+        .where(F.exists("header", is_extra) & is_data())
         .select("*", F.posexplode("header").alias("place", "column_name"))
-        .where(~F.col("column_name").isin("", *FILM_CONTRACT.names))
+        .where(is_extra(F.col("column_name")))
         .select(
             F.col("filename").alias(KEY),
             "row_no",
@@ -91,10 +95,10 @@ def load_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each file on its own, to see which would load unlike the rest."""
-    return infer_column_types(split_files(read_archive(spark, data_dir)))
+    return infer_column_types(split_archive(read_archive(spark, data_dir)))
 
 
 def check_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each stored file against the contract, to find those that bypassed it or decayed."""
-    checked = check_files(split_files(read_archive(spark, data_dir)), FILM_CONTRACT)
+    checked = check_files(split_archive(read_archive(spark, data_dir)), FILM_CONTRACT)
     return checked.withColumnRenamed("n_bad_values", "n_bad_ratings").drop("reason")

@@ -12,7 +12,7 @@ from quayside.operators.cleaning import select_columns
 from quayside.operators.frames import union_all
 from quayside.operators.joins import join_skewed, lookup
 from quayside.operators.quantiles import median, with_ranks
-from quayside.operators.ranking import top_per_group
+from quayside.operators.ranking import latest, top_per_group
 from quayside.plans.people_and_planets import (
     PEOPLE_RULES,
     PLANET_RULES,
@@ -176,7 +176,7 @@ def resolve_people_links(spark: SparkSession, data_dir: str) -> DataFrame:
     resources = read_input(spark, data_dir, "linked_resources").select("url", "name").distinct()
     # The four lists go through one lookup end to end, and are cut apart again by their sizes.
     all_links = F.concat(*(F.coalesce(links, F.array()) for links in _NAME_LISTS))
-    links = newest_versions(read_input(spark, data_dir, "raw_people")).select(
+    links = latest(read_input(spark, data_dir, "raw_people"), ["url"], ["edited"]).select(
         "url",
         *(F.array_size(links).alias(links) for links in _NAME_LISTS),
         F.posexplode_outer(all_links).alias("place", "link"),

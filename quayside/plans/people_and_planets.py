@@ -30,7 +30,8 @@ TRACKED_FIELDS = (
 
 def newest_versions(records: DataFrame) -> DataFrame:
     """The most recently edited row of each ``url``, once."""
-    return latest(records, ["url"], ["edited"])
+    # All addresses begin alike, which slows Spark's sort unless their hash leads.
+    return latest(records, [F.xxhash64("url"), "url"], ["edited"])
 
 
 def clean_values(people: DataFrame) -> DataFrame:

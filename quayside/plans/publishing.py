@@ -9,7 +9,7 @@ from quayside.operators.joins import join_skewed
 from quayside.operators.publication import key_catalog, version
 from quayside.plans.film_files import read_archive
 from quayside.plans.films import FILM_CONTRACT, FilmTable, read_submissions
-from quayside.sources.csv_files import split_files
+from quayside.sources.csv_files import split_archive
 from quayside.sources.inputs import SCHEMAS
 from quayside.storage.journal import Journal, UpsertTable
 from quayside.storage.keyed import KEY
@@ -60,7 +60,7 @@ def partition_reload(spark: SparkSession, data_dir: str, *, root: str | None = N
     table = FilmTable(spark, root)
     if not table.exists():
         files = read_archive(spark, data_dir)
-        table.load_files(files, split_files(files))
+        table.load_files(files, split_archive(files))
     table.load_submissions(read_submissions(spark, data_dir))
     return table.read()
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import fold
 from quayside.operators.joins import join_skewed
-from quayside.operators.ranking import sample_per_group, top_per_group
+from quayside.operators.ranking import latest, sample_per_group, top_per_group
 from quayside.operators.scoring import consensus_gaps, debiased_scores
 from quayside.operators.spelling import spelling_groups
 from quayside.plans.films import FILM, published_lists, published_rows, read_submissions
-from quayside.plans.people_and_planets import newest_versions
 from quayside.sources.inputs import read_input
 from quayside.storage.keyed import KEY
 from quayside.storage.scratch import materialize
@@ -76,7 +75,7 @@ def people_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     scores = materialize(join_skewed(resources, by_name, "name", "inner").drop("name"))
-    links = newest_versions(read_input(spark, data_dir, "raw_people")).select(
+    links = latest(read_input(spark, data_dir, "raw_people"), ["url"], ["edited"]).select(
         "url", F.explode_outer(F.array_distinct("films")).alias("link")
     )
     return (

@@ -6,44 +6,37 @@ Each file also has one row for its header line, with ``row_no`` -1, so that empt
 
 from collections.abc import Sequence
 
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.errors import NotStoredError
 from quayside.functions.columns import column, value_named
-from quayside.functions.csv_text import split_cells, split_records, unquote
-from quayside.functions.keys import key_problem, require_safe_key
+from quayside.functions.csv_text import first_record, split_cells, split_records, unquote
 from quayside.operators.cleaning import null_placeholders
 from quayside.operators.contracts import Contract, Field
-from quayside.operators.frames import table_of_names
+from quayside.operators.frames import spread
 from quayside.operators.joins import join_skewed
 from quayside.operators.ordered import OrderedGroups
-from quayside.storage.locations import Location
 from quayside.storage.scratch import materialize
-from quayside.storage.text_files import open_folder, write_text_files
 
 HEADER_ROW = -1
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Marks a file whose true name a folder cannot hold. No safe key has two dots in a row.
-_ESCAPED = "escaped.."
+_LARGE_TEXT_BYTES = 2**20
 
 
 def split_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
     """The records of whole files held in a text column. The other columns are carried along."""
-    kept = [name for name in files.columns if name != text]
-    lines = files.select(*kept, split_records(F.col(text)).alias("_lines"))
-    return (
-        lines.withColumn("header", _header(F.get("_lines", 0)))
-        .select(*kept, "header", F.posexplode_outer("_lines").alias("_place", "_line"))
-        .select(
-            *kept,
-            "header",
-            (F.zeroifnull("_place") + HEADER_ROW).cast("bigint").alias("row_no"),
-            split_cells(F.col("_line")).alias("cells"),
-        )
-    )
+    return _with_cells(_lines(files, text))
+
+
+def split_archive(archive: DataFrame) -> DataFrame:
+    """The records of a stored table of ``filename`` and ``csv_text``, however uneven its files.
+
+    The lines of large files are dealt out over all tasks before they are parsed.
+    """
+    is_large = F.octet_length("csv_text") > _LARGE_TEXT_BYTES
+    small = _lines(spread(archive.where(~is_large)), "csv_text")
+    large = _lines(archive.where(is_large), "csv_text").repartition("filename", "row_no")
+    return _with_cells(small.unionByName(large))
 
 
 def is_data() -> Column:
@@ -79,138 +72,48 @@ def typed_rows(
     )
 
 
-class CsvFolder:
-    """A folder of CSV files in UTF-8. Names that start with ``_`` or ``.`` are not read.
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The records of files that were read by lines, in blocks, because of their size.
 
-    A file of up to ``split_above`` bytes is parsed where it is read, with no shuffle. A larger
-    one is read in blocks by many tasks.
+    ``lines`` has ``filename``, each ``line`` with its line end, and its ``position`` in the file.
+    A line continues a record if an odd number of quotes comes before it.
     """
-
-    def __init__(self, spark: SparkSession, path: str, split_above: int = 64 * 2**20):
-        self.spark = spark
-        self.location = Location(spark, path)
-        self.split_above = split_above
-
-    def restore(self, files: DataFrame) -> int:
-        """Put the files of an archive table ``(filename, csv_text)`` here; return their number."""
-        name = F.col("filename")
-        awkward = key_problem(name).isNotNull() | name.rlike(r"[:\x00]|\._COPYING_\z")
-        escaped = F.concat(F.lit(_ESCAPED), F.regexp_replace(F.url_encode(name), r"\*", "%2A"))
-        named = files.select(
-            F.when(awkward, escaped).otherwise(name).alias("path"), F.col("csv_text").alias("text")
-        )
-        self.location.make_folder()
-        return write_text_files(named, self.location).count()
-
-    def records(self) -> DataFrame:
-        """The records of all files."""
-        return self.records_of(self._whole_texts(self._scan(self.location)))
-
-    def filenames(self) -> DataFrame:
-        """The ``filename`` of every file, empty ones included. No file is opened."""
-        empty = [name for name, size in self._irregular_sizes().items() if not size]
-        paths = self._scan(self.location).where(F.col("length") > 0).select("path")
-        return paths.union(table_of_names(self.spark, path=empty)).select(_filename())
-
-    def records_of_key(self, key: str) -> DataFrame:
-        """The records of one file. No other file is listed or opened."""
-        file = self.location / require_safe_key(key)
-        file_system, base = open_folder(self.location.uri)
-        info = file_system.get_file_info(f"{base}/{key}")
-        if not info.is_file:
-            raise NotStoredError(f"There is no file {file.path}")
-        if not 0 < info.size <= self.split_above:
-            return self._irregular_records({key: info.size})
-        return split_files(self._whole_texts(self._scan(file)))
-
-    def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream of arriving files, whose batches go to ``records_of``."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        # By default Spark skips files that are dated a week before the newest one.
-        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return self._whole_texts(reader.options(**options).load(self.location.path))
-
-    def records_of(self, texts: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """The records of ``texts`` and of the files that cannot come as one text.
-
-        Those are the empty files, which Spark skips, and the very large ones. Any whose
-        ``filename`` is in ``known`` are left out.
-        """
-        sizes = self._irregular_sizes()
-        if sizes and known is not None:
-            names = table_of_names(self.spark, name=list(sizes))
-            new = names.join(known, _true_name(names["name"]) == known["filename"], "left_anti")
-            sizes = {row.name: sizes[row.name] for row in new.collect()}
-        records = split_files(texts)
-        return records.unionByName(self._irregular_records(sizes)) if sizes else records
-
-    def _scan(self, location: Location) -> DataFrame:
-        return self.spark.read.format("binaryFile").schema(_BINARY_FILE).load(location.path)
-
-    def _whole_texts(self, files: DataFrame) -> DataFrame:
-        text = F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
-        return files.where(F.col("length").between(1, self.split_above)).select(_filename(), text)
-
-    def _irregular_sizes(self) -> dict[str, int]:
-        file_system, base = open_folder(self.location.uri)
-        return {
-            info.base_name: info.size
-            for info in file_system.get_file_info(FileSelector(base))
-            if info.is_file
-            and not 0 < info.size <= self.split_above
-            and not info.base_name.startswith(("_", "."))
-        }
-
-    def _irregular_records(self, sizes: dict[str, int]) -> DataFrame:
-        empty = table_of_names(self.spark, path=[name for name in sizes if not sizes[name]])
-        records = split_files(empty.select(_filename(), F.lit("").alias("csv_text")))
-        large = [(self.location / name).path for name in sizes if sizes[name]]
-        return records.unionByName(_split_large_files(self.spark, large)) if large else records
-
-
-def _split_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read files by lines, in blocks, and join the lines that a quoted cell spans.
-
-    A line starts a record if an even number of quotes comes before it in its file.
-    """
-    name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
-            _true_name(name).alias("filename"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.concat("value", F.lit("\n")).alias("line"),
-        )
-    )
     line = F.col("line")
     quotes = F.regexp_count(line, F.lit('"'))
     continues = F.col("quotes_before") % 2 == 1
-    ends_record = ((F.col("quotes_before") + quotes + 1) % 2).cast("int")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
+    ends_record = (F.col("quotes_before") + quotes) % 2 == 0
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    lines = materialize(lines)
+    # An empty header is added to each file, so that one of nothing but empty lines is seen too.
+    files = lines.select("filename", F.lit(0).alias("records_before")).distinct()
     records = materialize(
-        OrderedGroups.of(lines, ["filename"], ["block", "line_id"])
+        OrderedGroups.of(lines, ["filename"], ["position"])
         .with_sum_before("quotes_before", quotes)
         .where(continues | ~line.isin("\n", "\r\n"))
-        .with_sum_before("records_before", ends_record)
+        .with_sum_before("records_before", ends_record.cast("int"))
         .table()
+        .unionByName(files, allowMissingColumns=True)
         .groupBy("filename", (F.col("records_before") + HEADER_ROW).alias("row_no"))
-        .agg(F.regexp_replace(F.array_join(in_order, ""), r"\r?\n\z", "").alias("line"))
+        .agg(filled(F.regexp_replace(F.array_join(in_order, ""), r"\r?\n\z", "")).alias("line"))
     )
     headers = records.where(~is_data()).select("filename", _header(line).alias("header"))
-    return join_skewed(records, materialize(headers), "filename").select(
-        "filename", "header", "row_no", split_cells(line).alias("cells")
-    )
+    return _with_cells(join_skewed(records, materialize(headers), "filename"))
 
 
-def _header(line: Column) -> Column:
-    names = F.transform(split_cells(line), lambda cell: F.coalesce(unquote(cell), F.lit("")))
-    return F.coalesce(names, F.array())
+def _lines(files: DataFrame, text: str) -> DataFrame:
+    kept = [name for name in files.columns if name != text]
+    return (
+        files.withColumn("header", _header(first_record(F.col(text))))
+        .select(*kept, "header", F.posexplode_outer(split_records(F.col(text))).alias("at", "line"))
+        .withColumn("row_no", (F.zeroifnull("at") + HEADER_ROW).cast("bigint"))
+        .drop("at")
+    )
 
 
-def _filename() -> Column:
-    return _true_name(F.substring_index("path", "/", -1)).alias("filename")
+def _with_cells(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("cells", split_cells(F.col("line"))).drop("line")
 
 
-def _true_name(name: Column) -> Column:
-    unescaped = F.url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
-    return F.when(name.startswith(_ESCAPED), unescaped).otherwise(name)
+def _header(line: Column) -> Column:
+    names = F.transform(split_cells(line), lambda cell: F.coalesce(unquote(cell), F.lit("")))
+    return F.coalesce(names, F.array())

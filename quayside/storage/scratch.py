@@ -33,6 +33,7 @@ def materialize(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     with shared_folder(spark).new_child("quayside-step-") as folder:
-        table.write.parquet(folder.path)
+        # Without dictionaries the write is faster, and the size on disk says more about memory.
+        table.write.option("parquet.enable.dictionary", False).parquet(folder.path)
     folder.remove_at_exit()
     return spark.read.schema(table.schema).parquet(folder.path)

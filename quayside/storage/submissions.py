@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import value_named
-from quayside.functions.csv_text import join_cells
+from quayside.functions.csv_text import join_cells, quote
 from quayside.functions.keys import require_safe_key
 from quayside.operators.contracts import Contract
 from quayside.operators.joins import join_skewed, unseen
+from quayside.operators.publication import key_catalog
 from quayside.operators.validation import Submissions, require_valid
 from quayside.sources.csv_files import cell_value, is_data, split_files
 from quayside.storage.journal import Journal
@@ -64,6 +65,10 @@ class SubmissionStore:
         self._index.append(write_text_files(files, self.files))
         return self.ledger.append(verdicts)
 
+    def catalog(self) -> DataFrame:
+        """The registered keys, each with its current version."""
+        return key_catalog(self.ledger.read())
+
     def read_rows(self, lists: DataFrame) -> DataFrame:
         """Read some published lists back: the columns of ``lists``, then those of the contract."""
         paths = join_skewed(self._index.read(), lists, "submission_id", "inner")
@@ -74,38 +79,27 @@ class SubmissionStore:
 
     def _as_csv(self, submissions: Submissions, accepted: DataFrame) -> DataFrame:
         """The ``submission_id``, ``path`` and ``text`` of each file to write."""
-        lists = accepted.select(
+        headers = accepted.select(
+            "submission_id", F.array_distinct("frame_columns.column_name").alias("_header")
+        )
+        lines = submissions.rows_of(headers).select(
             "submission_id",
-            _folder_name(F.col("filename")).alias("_folder"),
-            F.array_distinct("frame_columns.column_name").alias("_header"),
+            F.floor(F.col("row_no") / self.rows_per_file).alias("part"),
+            F.struct("row_no", _line(submissions, F.col("_header")).alias("text")).alias("line"),
         )
-
-        def cell(name: Column) -> Column:
-            others = F.filter("other_cells", lambda entry: entry.column_name.eqNullSafe(name))
-            required = F.array(*map(submissions.cell, self.contract.names))
-            return F.when(
-                name.isin(*self.contract.names),
-                value_named(F.lit(self.contract.names), required, name),
-            ).otherwise(F.get(others, 0).cell)
-
-        line = join_cells(F.transform("_header", cell)).alias("line")
-        lines = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
+        empty = accepted.where(F.col("n_rows") == 0).select("submission_id", F.lit(0).alias("part"))
         bodies = (
-            submissions.rows_of(lists.drop("_folder"))
-            .select("submission_id", "row_no", line)
-            .withColumn("part", F.floor(F.col("row_no") / self.rows_per_file))
-            .unionByName(
-                accepted.where(F.col("n_rows") == 0).select("submission_id", F.lit(0).alias("part")),
-                allowMissingColumns=True,
-            )
+            lines.unionByName(empty, allowMissingColumns=True)
             .repartition(self._n_tasks(), "submission_id", "part")
             .groupBy("submission_id", "part")
-            .agg(F.array_join(lines, "").alias("body"))
+            .agg(F.array_join(F.sort_array(F.collect_list("line"))["text"], "").alias("body"))
         )
-        return join_skewed(bodies, lists, "submission_id").select(
-            "submission_id",
-            F.format_string("%s/%d-%05d.csv", "_folder", "submission_id", "part").alias("path"),
-            F.concat(join_cells(F.col("_header")), "body").alias("text"),
+        path = F.format_string(
+            "%s/%d-%05d.csv", _folder_name(F.col("filename")), "submission_id", "part"
+        )
+        header = join_cells(F.array_distinct("frame_columns.column_name"))
+        return join_skewed(bodies, accepted, "submission_id").select(
+            "submission_id", path.alias("path"), F.concat(header, F.lit("\n"), "body").alias("text")
         )
 
     def _n_tasks(self) -> int:
@@ -113,6 +107,24 @@ class SubmissionStore:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _line(submissions: Submissions, header: Column) -> Column:
+    """A row as a line of CSV with the columns that the header names."""
+    names = submissions.contract.names
+    required = [submissions.cell(name) for name in names]
+
+    def cell(name: Column) -> Column:
+        others = F.filter("other_cells", lambda entry: entry.column_name.eqNullSafe(name))
+        own = value_named(F.lit(names), F.array(*required), name)
+        return F.when(name.isin(names), own).otherwise(F.get(others, 0).cell)
+
+    # Most lists have just the contract's columns, and need no search for each cell.
+    usual = F.concat_ws(",", *map(quote, required))
+    line = F.when(header == F.lit(names), usual).otherwise(join_cells(F.transform(header, cell)))
+    # A lone null would make an empty line, which readers skip, so it gets a comma.
+    is_lone_null = (F.array_size(header) == 1) & required[0].isNull()
+    return F.concat(line, F.when(is_lone_null, ",\n").otherwise("\n"))
+
+
 def _folder_name(key: Column) -> Column:
     """The key itself, or its digest if file systems cannot hold such a name."""
     awkward = (F.octet_length(key) > 255) | key.contains("\0")

@@ -73,8 +73,11 @@ class CsvStore:
     Null is an empty cell and empty text is a pair of quotes, so no text has to stand for null.
     """
 
-    _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-    _TIMES = {
+    _DIALECT = {
+        "header": True,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "lineSep": "\n",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     }
@@ -90,7 +93,6 @@ class CsvStore:
         with _replacement_for(self.root / require_safe_key(key)) as staging:
             _refuse_empty_lines(table).write.options(
                 **self._DIALECT,
-                **self._TIMES,
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
                 maxRecordsPerFile=self.rows_per_file,
@@ -101,11 +103,7 @@ class CsvStore:
         path = _current_version(self.root / require_safe_key(key)).path
         # Spark reads its null text as null even in quotes, so it is given one that never occurs.
         reader = self.spark.read.options(
-            **self._DIALECT,
-            **self._TIMES,
-            multiLine=True,
-            mode="FAILFAST",
-            nullValue=uuid.uuid4().hex,
+            **self._DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
         )
         header = reader.csv(path).columns
         absent = [name for name in schema.names if name not in header]
