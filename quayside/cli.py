@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside import plans, streaming
 from quayside.errors import QuaysideError
 from quayside.operators.contracts import Contract
+from quayside.plans.films import FILM_CONTRACT, FilmTable
+from quayside.sources.fetchers import FetchPolicy, http_get
+from quayside.sources.paged_api import fetch_collections
+from quayside.storage.submissions import SubmissionStore
+from quayside.storage.tables import TableStore
 
 logger = logging.getLogger("quayside")
 
@@ -20,6 +25,7 @@ logger = logging.getLogger("quayside")
 _OPTIONS = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},
@@ -41,24 +47,60 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and not name.startswith(("_", "read_"))
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.getmodule(function) is module and _is_job(function)
     }
 
 
+def fetch(
+    spark: SparkSession,
+    base_url: str,
+    data_dir: str,
+    *,
+    endpoints: Sequence[str] = ("people", "planets"),
+    max_pages: int | None = None,
+    max_in_flight: int = FetchPolicy.max_in_flight,
+) -> DataFrame:
+    """Fetch collections from a live service into the data folder's table of responses."""
+    first_pages = {name: f"{base_url.rstrip('/')}/{name}/" for name in endpoints}
+    policy = FetchPolicy(max_in_flight=max_in_flight)
+    log = fetch_collections(spark, first_pages, http_get, policy, max_pages)
+    stored = TableStore(spark, data_dir).write("api_responses", log)
+    return stored.groupBy("endpoint", "fetched").count()
+
+
+def submit(
+    spark: SparkSession,
+    table: str,
+    key: str,
+    root: str,
+    *,
+    submitter: str | None = None,
+    contract: Contract = FILM_CONTRACT,
+) -> DataFrame:
+    """Check one Parquet table or CSV file, publish it under a key and load it."""
+    if table.lower().endswith(".csv"):
+        rows = spark.read.csv(table, header=True, inferSchema=True, multiLine=True, escape='"')
+    else:
+        rows = spark.read.parquet(table)
+    store, films = SubmissionStore(spark, root, contract), FilmTable(spark, root, contract)
+    store.submit(rows, key, submitter)
+    films.load_published(store)
+    return films.read_key(key)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for each job."""
     parser = argparse.ArgumentParser(prog="quayside", description="Run one of Quayside's jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in {"fetch": fetch, "submit": submit, **find_jobs()}.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--output", help="new folder for the result; else a preview is shown")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTIONS:
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                command.add_argument(parameter.name)
+            elif parameter.annotation in _OPTIONS:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     default=parameter.default,
@@ -71,12 +113,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a job. The exit status is 1 if it refuses its input."""
     options = vars(build_parser().parse_args(argv))
-    job, data_dir, output = options.pop("job"), options.pop("data_dir"), options.pop("output")
+    job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"quayside {job.__name__}").getOrCreate()
     try:
-        result = job(spark, data_dir, **options)
+        result = job(spark, **options)
     except QuaysideError as refusal:
         logger.error("%s", refusal)
         return 1
@@ -85,3 +127,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     else:
         result.show()
     return 0
+
+
+def _is_job(function: object) -> bool:
+    if not inspect.isfunction(function) or function.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(function)
+    takes_data_dir = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_data_dir and signature.return_annotation is DataFrame

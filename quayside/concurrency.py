@@ -1,4 +1,4 @@
-"""Running independent Spark actions at the same time, so that one's tail does not idle a cluster."""
+"""Running independent Spark actions at once, so that the tail of one does not idle a cluster."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+# Plain text, a quoted cell, a stray quote within a cell, or a carriage return that ends no line.
+_STRETCH = rf'[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n)'
+_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+((?:{_STRETCH})++)"
 
 
 def split_records(text: Column) -> Column:

@@ -54,7 +54,10 @@ class RoleModel:
         return (
             join_skewed(_with_tokens(cells), self.tokens, "token")
             .groupBy(*keys)
-            .agg(F.count_if(F.col("kind") == 0).alias("n_cells"), F.array(*evidence).alias("evidence"))
+            .agg(
+                F.count_if(F.col("kind") == 0).alias("n_cells"),
+                F.array(*evidence).alias("evidence"),
+            )
             .select(*keys, "n_cells", role.alias("predicted_role"))
         )
 

@@ -53,10 +53,7 @@ class Submissions:
     def of_table(
         cls, table: DataFrame, contract: Contract, key: str = "table", submitter: str | None = None
     ) -> "Submissions":
-        """One typed table as a submission made now.
-
-        The table is computed once and stored, so what is checked is what may be published later.
-        """
+        """One typed table as a submission made now. Its rows get their numbers in ``pinned``."""
 
         def text(name: str, dtype: str) -> Column:
             value = column(name)
@@ -77,7 +74,11 @@ class Submissions:
             _named_texts(dtypes, "dtype").alias("frame_columns"),
         )
         rows = table.select(submission_id, *own, _named_texts(cells, "cell").alias("other_cells"))
-        return cls(notice, with_row_numbers(rows, "row_no"), contract)
+        return cls(notice, rows, contract)
+
+    def pinned(self) -> "Submissions":
+        """Store and number the rows of a single table, so that what is checked is what is kept."""
+        return replace(self, rows=with_row_numbers(self.rows, "row_no"))
 
     def only(self, notices: DataFrame) -> "Submissions":
         """Some of the lists. Stored rows outside the range of their ids are not even read."""
@@ -195,18 +196,25 @@ class Submissions:
 
 
 def validate(table: DataFrame, contract: Contract) -> None:
-    """Raise a ``ContractError`` with every rule that the table breaks, if there is one."""
-    require_valid(Submissions.of_table(table, contract))
+    """Raise a ``ContractError`` with every rule that the table breaks, if there is one.
+
+    A table that passes costs a single scan of the contract's columns.
+    """
+    required = table.select(*(column(name) for name in contract.names if name in table.columns))
+    submission = Submissions.of_table(required, contract)
+    if not submission.verdicts().first().accepted:
+        raise refusal(submission.pinned())
 
 
-def require_valid(submission: Submissions, n_examples: int = 3) -> None:
-    """Raise a ``ContractError`` if the one list given breaks its contract."""
+def refusal(submission: Submissions, n_examples: int = 3) -> ContractError:
+    """The error for one list that breaks its contract, with a few cells for each broken rule."""
     report = submission.report().where(~F.col("passed"))
-    failures = report.select("column_name", "rule", "failures").collect()
-    if failures:
-        cases = submission.failure_cases().drop("submission_id")
-        examples = top_per_group(cases, ["column_name", "rule"], ["row_no"], n_examples, "_place")
-        raise ContractError(failures, examples.drop("_place").orderBy("row_no").collect())
+    cases = submission.failure_cases().drop("submission_id")
+    examples = top_per_group(cases, ["column_name", "rule"], ["row_no"], n_examples, "place")
+    return ContractError(
+        report.select("column_name", "rule", "failures").collect(),
+        sorted(examples.drop("place").collect()),
+    )
 
 
 def _is_listed(field: Field) -> Column:

@@ -77,7 +77,9 @@ def check_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     clash = F.when(F.col("count") > 1, "case_clash").otherwise("ok")
     return join_skewed(names, names.groupBy("lowered").count(), "lowered").select(
-        "filename", F.coalesce(key_problem(F.col("filename")), clash).alias("verdict"), "n_submissions"
+        "filename",
+        F.coalesce(key_problem(F.col("filename")), clash).alias("verdict"),
+        "n_submissions",
     )
 
 
@@ -135,7 +137,9 @@ def contract_change_impact(
 
     counts = (
         submissions.rows.select(
-            "submission_id", breaks(numbers=True).alias("number"), breaks(numbers=False).alias("text")
+            "submission_id",
+            breaks(numbers=True).alias("number"),
+            breaks(numbers=False).alias("text"),
         )
         .groupBy("submission_id")
         .agg(

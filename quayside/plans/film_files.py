@@ -13,18 +13,13 @@ from quayside.plans.films import FILM_CONTRACT, FilmTable
 from quayside.sources.csv_checks import check_files, infer_column_types
 from quayside.sources.csv_files import filled, is_data, split_archive, typed_rows
 from quayside.sources.csv_folder import CsvFolder
-from quayside.sources.inputs import read_input
+from quayside.sources.inputs import read_archive
 from quayside.storage.keyed import KEY
 from quayside.storage.scratch import shared_folder
 
 logger = logging.getLogger(__name__)
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``filename`` and ``csv_text`` of each file in the archive of the film folder."""
-    return read_input(spark, data_dir, "film_files").select("filename", "csv_text")
-
-
 def load_film_files(
     spark: SparkSession,
     data_dir: str,

@@ -22,10 +22,7 @@ PEOPLE_RULES = CleaningRules(
 PLANET_RULES = CleaningRules(numbers={"rotation_period": NumberFormat("int")})
 
 # The fields of a person that are kept up to date as new records arrive.
-TRACKED_FIELDS = (
-    "url string, name string, height string, mass string, birth_year string, homeworld string, "
-    "edited string"
-)
+TRACKED_FIELDS = ("url", "name", "height", "mass", "birth_year", "homeworld", "edited")
 
 
 def newest_versions(records: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from quayside.plans.people_and_planets import (
     newest_versions,
 )
 from quayside.sources.inputs import read_input, read_raw_tables, read_responses
-from quayside.sources.responses import pages_of, records_of
+from quayside.sources.responses import pages_of, records_of, text_fields
 from quayside.storage.scratch import materialize
 from quayside.storage.tables import TableStore
 
@@ -52,12 +52,14 @@ def approx_distinct_profile(
     ``estimate_distinct`` gives the same for any other selection of months in ``monthly_sketches``.
     """
     month = F.format_string("%04d-%02d", F.year("submitted_at"), F.month("submitted_at"))
-    months = read_input(spark, data_dir, "submissions").select("submission_id", month.alias("period"))
+    notices = read_input(spark, data_dir, "submissions")
+    months = notices.select("submission_id", month.alias("period"))
     rows = join_skewed(
         read_input(spark, data_dir, "submission_rows"), months, "submission_id", "inner"
     )
     values = rows.unpivot("period", ["name", "lead_actor"], "column_name", "value")
-    monthly = TableStore(spark, root).write("monthly_sketches", distinct_sketches(values, ["period"]))
+    sketches = distinct_sketches(values, ["period"])
+    monthly = TableStore(spark, root).write("monthly_sketches", sketches)
     periods = monthly.withColumn("period", F.explode(F.array("period", F.lit("all"))))
     return estimate_distinct(periods, ["period"])
 
@@ -100,12 +102,12 @@ def learn_field_bounds(spark: SparkSession, data_dir: str, *, reach: float = 3.0
             F.round(third + reach * (third - first), 6).alias("max_value"),
         )
     )
-    fields = ", ".join(f"{name} string" for name in names)
-    fetched = records_of(pages_of(read_responses(spark, data_dir), "people", fields))
+    fetched = records_of(pages_of(read_responses(spark, data_dir), "people", text_fields(names)))
     value = F.col("value")
+    # There is one row of bounds per column, whatever the size of the data.
     return (
         _numbers(fetched, PEOPLE_RULES)
-        .join(bounds, "column_name")
+        .join(F.broadcast(bounds), "column_name")
         .unionByName(bounds, allowMissingColumns=True)
         .groupBy(*bounds.columns)
         .agg(

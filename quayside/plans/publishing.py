@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import join_skewed
-from quayside.operators.publication import key_catalog, version
-from quayside.plans.film_files import read_archive
+from quayside.operators.publication import VERSION_ORDER, key_catalog, version
 from quayside.plans.films import FILM_CONTRACT, FilmTable, read_submissions
 from quayside.sources.csv_files import split_archive
-from quayside.sources.inputs import SCHEMAS
+from quayside.sources.inputs import SCHEMAS, read_archive
 from quayside.storage.journal import Journal, UpsertTable
 from quayside.storage.keyed import KEY
 from quayside.storage.scratch import materialize, root_or_scratch
@@ -107,9 +106,10 @@ def expire_submissions(
         return rows.groupBy("submission_id").agg(F.count("*").alias(name))
 
     submissions = read_submissions(spark, data_dir)
-    verdicts = submissions.verdicts().select("submission_id", "filename", "submitted_at", "accepted")
+    verdicts = submissions.verdicts().select("filename", *VERSION_ORDER, "accepted")
     states = materialize(retention_states(materialize(verdicts), replaced_before))
-    staged = Journal(spark, f"{root_or_scratch(spark, root)}/staged_rows", SCHEMAS["submission_rows"])
+    path = f"{root_or_scratch(spark, root)}/staged_rows"
+    staged = Journal(spark, path, SCHEMAS["submission_rows"])
     staged.rewrite(submissions.rows)
     prune_staged_rows(staged, states)
     counts = row_counts(submissions.rows, "n_rows").join(

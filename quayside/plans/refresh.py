@@ -2,7 +2,6 @@
 
 import logging
 import uuid
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,9 @@ from quayside.errors import MissingPagesError
 from quayside.plans.links import join_homeworlds
 from quayside.plans.people_and_planets import PEOPLE_RULES, PLANET_RULES
 from quayside.sources.inputs import PERSON, PLANET, read_responses
-from quayside.sources.records import read_record_files, record_texts
+from quayside.sources.records import parse_records, read_record_files, record_texts
 from quayside.sources.responses import pages_of
-from quayside.storage.scratch import materialize, shared_folder
+from quayside.storage.scratch import materialize
 from quayside.storage.tables import TableStore
 
 logger = logging.getLogger(__name__)
@@ -70,7 +69,7 @@ def refresh_all(
     run_id = run_id or uuid.uuid4().hex
     store = TableStore(responses.sparkSession, root, run_id)
     logger.info("Refreshing %s as run %s", store.root.path, run_id)
-    branches: list[Callable[[], DataFrame]] = [
+    branches = [
         partial(refresh_collection, store, responses, endpoint, strict=strict)
         for endpoint in ("people", "planets")
     ]
@@ -105,13 +104,19 @@ def ingest_people(
 
 
 def ingest_any_endpoint(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, endpoint: str = "people"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    endpoint: str = "people",
+    record_files: str | None = None,
 ) -> DataFrame:
-    """Land any collection with no declared schema, keeping rare and nested fields."""
-    store = TableStore(spark, root)
-    with shared_folder(spark).new_child("quayside-records-") as record_files:
-        pages = pages_of(read_responses(spark, data_dir), endpoint)
-        record_texts(pages).write.text(record_files.path)
-        landed = store.write(("inferred", endpoint), read_record_files(spark, record_files.path))
-    record_files.remove()
-    return landed
+    """Land any collection with no declared schema, keeping rare and nested fields.
+
+    The records come from a folder of JSON lines if one is given, and else from the logged pages.
+    """
+    if record_files:
+        texts = read_record_files(spark, record_files)
+    else:
+        texts = materialize(record_texts(pages_of(read_responses(spark, data_dir), endpoint)))
+    return TableStore(spark, root).write(("inferred", endpoint), parse_records(texts))

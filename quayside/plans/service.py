@@ -95,7 +95,10 @@ def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         join_skewed(shapes.where(F.col("kind") != "null"), days, ["endpoint", "fetch_day"])
         .withColumns({"appeared": F.when(is_new, day), "vanished": F.when(is_lost, F.col("after"))})
         .unpivot(
-            ["endpoint", "field_name", "kind", "n_records"], ["appeared", "vanished"], "change", "on"
+            ids=["endpoint", "field_name", "kind", "n_records"],
+            values=["appeared", "vanished"],
+            variableColumnName="change",
+            valueColumnName="on",
         )
         .dropna(subset="on")
         .select(

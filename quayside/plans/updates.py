@@ -15,7 +15,7 @@ from quayside.plans.people_and_planets import (
     residents,
 )
 from quayside.sources.inputs import read_input, read_raw_tables, read_responses
-from quayside.sources.responses import newest_records, pages_of
+from quayside.sources.responses import newest_records, pages_of, text_fields
 from quayside.storage.journal import UpsertTable
 from quayside.storage.scratch import root_or_scratch
 from quayside.storage.tables import TableStore
@@ -35,7 +35,8 @@ _COMPARED_PLANET_FIELDS = (
 
 def merge_fetched_people(store: TableStore, responses: DataFrame) -> DataFrame:
     """Merge a fetch into the stored table ``current_people``, and return that as read back."""
-    incoming = clean_values(newest_records(pages_of(responses, "people", TRACKED_FIELDS)))
+    pages = pages_of(responses, "people", text_fields(TRACKED_FIELDS))
+    incoming = clean_values(newest_records(pages))
     stored = store.read("current_people").drop("action")
     return store.write("current_people", upsert(stored, incoming, "url", "edited"))
 
@@ -47,15 +48,14 @@ def upsert_people(spark: SparkSession, data_dir: str, *, root: str | None = None
     """
     store = TableStore(spark, root)
     if not store.exists("current_people"):
-        tracked = [field.split()[0] for field in TRACKED_FIELDS.split(",")]
-        people = newest_versions(read_input(spark, data_dir, "raw_people")).select(*tracked)
-        store.write("current_people", clean_values(people))
+        people = read_input(spark, data_dir, "raw_people").select(*TRACKED_FIELDS)
+        store.write("current_people", clean_values(newest_versions(people)))
     return merge_fetched_people(store, read_responses(spark, data_dir))
 
 
 def planet_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what replacing the stored planets by the new fetch would add, remove and change."""
-    fields = ", ".join(f"{name} string" for name in ("url", "edited", *_COMPARED_PLANET_FIELDS))
+    fields = text_fields(["url", "edited", *_COMPARED_PLANET_FIELDS])
     stored = newest_versions(read_input(spark, data_dir, "raw_planets"))
     fetched = newest_records(pages_of(read_responses(spark, data_dir), "planets", fields))
     return compare(stored, fetched, "url", "edited", _COMPARED_PLANET_FIELDS)

@@ -29,7 +29,8 @@ incoming AS ({_newest_fetched("fetched_people")})
 SELECT {TRACKED_PERSON}, 'kept' AS action FROM people p
 WHERE NOT EXISTS (FROM incoming i WHERE i.url = p.url AND i.edited > p.edited)
 UNION ALL
-SELECT {TRACKED_PERSON}, CASE WHEN url IN (SELECT url FROM people) THEN 'updated' ELSE 'inserted' END
+SELECT {TRACKED_PERSON},
+    CASE WHEN url IN (SELECT url FROM people) THEN 'updated' ELSE 'inserted' END
 FROM incoming i WHERE NOT EXISTS (FROM people p WHERE p.url = i.url AND p.edited >= i.edited)
 """
 

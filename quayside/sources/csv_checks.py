@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import any_of
 from quayside.functions.csv_text import unquote
 from quayside.functions.numbers import to_double, to_integer
-from quayside.functions.text import fold
 from quayside.operators.contracts import Contract
 from quayside.sources.csv_files import cell_value, filled, is_data, unpadded
 
+# A bit for each kind of value, so that a column's kinds can be gathered in one number.
+_INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8
+
 
 def check_files(records: DataFrame, contract: Contract) -> DataFrame:
     """Per file, the absent columns and the ragged, incomplete and out-of-bounds records.
@@ -21,8 +23,9 @@ def check_files(records: DataFrame, contract: Contract) -> DataFrame:
         return F.count_if(is_data() & condition)
 
     absent, incomplete, bad = [], [], []
-    for field in contract.fields:
-        listed, value = F.array_contains("header", field.name), filled(cell_value(field.name))
+    for place, field in enumerate(contract.fields):
+        listed, value = F.array_contains("header", field.name), F.col(f"_{place}")
+        records = records.withColumn(f"_{place}", filled(cell_value(field.name)))
         absent.append((~listed).cast("int"))
         for rule in field.cell_rules:
             broken = listed & field.breaks(rule, unpadded(field, value))
@@ -48,26 +51,30 @@ def check_files(records: DataFrame, contract: Contract) -> DataFrame:
 
 def infer_column_types(records: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that fits all its values. A row index is skipped."""
-    value = F.col("value")
-
-    def all_values(fit: Column) -> Column:
-        return F.count_if(fit) == F.count(value)
-
+    value, kind = F.col("value"), F.col("kind")
+    value_kind = (
+        F.when(to_integer(value).isNotNull(), _INTEGER)
+        .when(to_double(value).isNotNull(), _DECIMAL)
+        .when(value.rlike(r"(?i)\A *(true|false) *\z"), _BOOLEAN)
+        .when(value != "", _TEXT)
+    )
+    kinds = F.bit_or(kind)
     inferred = (
-        F.when(F.count(value) == 0, "empty")
-        .when(all_values(to_integer(value).isNotNull()), "bigint")
-        .when(all_values(to_double(value).isNotNull()), "double")
-        .when(all_values(fold(value).isin("true", "false")), "boolean")
+        F.when(kinds.isNull(), "empty")
+        .when(kinds == _INTEGER, "bigint")
+        .when(kinds.isin(_DECIMAL, _DECIMAL | _INTEGER), "double")
+        .when(kinds == _BOOLEAN, "boolean")
         .otherwise("string")
     )
     return (
         records.select("*", F.posexplode("header").alias("place", "column_name"))
         .where((F.col("place") > 0) | (F.col("column_name") != ""))
-        .withColumn("value", F.when(is_data(), filled(unquote(F.get("cells", "place")))))
+        .withColumn("value", F.when(is_data(), unquote(F.get("cells", "place"))))
+        .withColumn("kind", value_kind)
         .groupBy("filename", (F.col("place") + 1).alias("column_no"), "column_name")
         .agg(
             inferred.alias("inferred_type"),
-            F.count(value).alias("n_values"),
-            F.count_if(is_data() & value.isNull()).alias("n_missing"),
+            F.count(kind).alias("n_values"),
+            F.count_if(is_data() & kind.isNull()).alias("n_missing"),
         )
     )

@@ -121,7 +121,8 @@ class CsvFolder:
     def _irregular_records(self, sizes: dict[str, int]) -> list[DataFrame]:
         tables = []
         if empty := [name for name, size in sizes.items() if not size]:
-            tables.append(split_files(self._named(empty).select("filename", F.lit("").alias("csv_text"))))
+            files = self._named(empty).select("filename", F.lit("").alias("csv_text"))
+            tables.append(split_files(files))
         if large := [(self.location / name).path for name, size in sizes.items() if size]:
             position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
             lines = self.spark.read.text(large, lineSep="\n").select(

@@ -1,8 +1,10 @@
 """Records that come with no declared schema."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from quayside.errors import QuaysideError
 
@@ -11,22 +13,25 @@ ANY_FIELDS = "map<string, variant>"
 
 
 def record_texts(opened: DataFrame) -> DataFrame:
-    """Each record of the good responses as one line of JSON."""
+    """Each ``record`` of the good responses as JSON text."""
     records = F.from_json("body", "results array<string>")["results"]
     return opened.where("good").select(F.explode(records).alias("record"))
 
 
-def read_record_files(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
-) -> DataFrame:
-    """Read files with one JSON record per line. A damaged line fails the job.
+def read_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` of files that hold one JSON object per line."""
+    return spark.read.text(path).toDF("record").where(F.trim("record") != "")
+
+
+def parse_records(texts: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """A table with a column per field. A damaged record fails the job.
 
     Without a schema, one is inferred from all the records, so rare and nested fields are kept.
+    Spark cannot tell names apart by case, so such a name gets underscores added at its end.
     """
-    records = spark.read.json(path, schema=schema, mode="FAILFAST")
-    if not records.columns:
-        raise QuaysideError(f"No fields to infer a schema from in {path}")
-    return records
+    schema = schema or _infer_schema(texts)
+    parsed = F.from_json("record", schema, {"mode": "FAILFAST"}).cast(_with_distinct_names(schema))
+    return texts.select(F.inline(F.array(parsed)))
 
 
 def record_fields(opened: DataFrame, *carry: Column | str) -> DataFrame:
@@ -62,3 +67,41 @@ def inferred_type(kinds: Column) -> Column:
         .when(found == "object", "struct")
         .otherwise("string")
     )
+
+
+def _infer_schema(texts: DataFrame) -> T.StructType:
+    found = texts.agg(F.schema_of_variant_agg(F.parse_json("record"))).first()[0]
+    # Outside quoted names, the type that variants call OBJECT is what tables call STRUCT.
+    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", found)
+    schema = _storable(T.DataType.fromDDL(ddl))
+    if not isinstance(schema, T.StructType):
+        raise QuaysideError("No fields to infer a schema from: there must be records, all objects")
+    return schema
+
+
+def _storable(dtype: T.DataType) -> T.DataType:
+    """Fractions become doubles. Mixed kinds, mere nulls and empty objects are kept as text."""
+    match dtype:
+        case T.StructType() if dtype.fields:
+            return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in dtype])
+        case T.ArrayType():
+            return T.ArrayType(_storable(dtype.elementType))
+        case T.DecimalType() | T.DoubleType():
+            return T.DoubleType()
+        case T.LongType() | T.BooleanType():
+            return dtype
+    return T.StringType()
+
+
+def _with_distinct_names(dtype: T.DataType) -> T.DataType:
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_with_distinct_names(dtype.elementType))
+    if not isinstance(dtype, T.StructType):
+        return dtype
+    fields = {}
+    for field in dtype:
+        name = field.name
+        while name.lower() in fields:
+            name += "_"
+        fields[name.lower()] = T.StructField(name, _with_distinct_names(field.dataType))
+    return T.StructType(list(fields.values()))

@@ -4,6 +4,8 @@ A log has ``response_id``, ``endpoint``, ``request_url``, ``requested_at``, ``ht
 ``body``. A sound body is ``{"count": ..., "next": ..., "results": [records]}``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ _STANDARD_JSON = {
 }
 
 
+def text_fields(names: Iterable[str]) -> str:
+    """The DDL for reading these fields of a record as text."""
+    return ", ".join(f"{name} string" for name in names)
+
+
 def open_envelopes(
     responses: DataFrame, record_type: str = NO_FIELDS, *, strict: bool = False
 ) -> DataFrame:

@@ -10,12 +10,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.operators.ranking import latest
 from quayside.storage.locations import Location, OwnLocation
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
     """What the name of a marker says."""
 
     number: int
@@ -24,7 +25,7 @@ class _Commit(NamedTuple):
     folder: str
 
     @classmethod
-    def parse(cls, marker: str) -> "_Commit":
+    def parse(cls, marker: str) -> "Commit":
         number, kind, label, folder, _ = marker.split(".")
         return cls(int(number), kind, label, folder)
 
@@ -34,11 +35,14 @@ class _Commit(NamedTuple):
 
 
 class Journal:
-    """A table of the given schema, in DDL, that grows by appends."""
+    """A table that grows by appends.
+
+    Rows are fitted by name to the schema, given as DDL: other columns go, absent ones are null.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.log = Location(spark, path) / "log"
         self._data = Location(spark, path) / "data"
         self._own: dict[str, tuple[OwnLocation, OwnLocation]] = {}
@@ -51,13 +55,16 @@ class Journal:
         """Replace all rows by these, which may be computed from them."""
         return self._commit(rows, "whole", label)
 
-    def read(self) -> DataFrame:
-        """All rows as of now; later commits do not show in the result."""
-        return self._read([commit.folder for commit in self.commits()])
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of some commits, by default all so far. Later ones do not show in the result."""
+        commits = self.commits() if commits is None else commits
+        paths = [(self._data / commit.folder).path for commit in commits]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
-    def commits(self) -> list[_Commit]:
+    def commits(self) -> list[Commit]:
         """The commits that make up the table: the last rewrite and all since."""
-        commits = [_Commit.parse(name) for name in self.log.names()]
+        commits = [Commit.parse(name) for name in self.log.names()]
         rewrites = [place for place, commit in enumerate(commits) if commit.kind == "whole"]
         return commits[max(rewrites, default=0) :]
 
@@ -70,24 +77,19 @@ class Journal:
         for folder in self._own.keys() - live:
             for location in self._own.pop(folder):
                 location.remove()
-        committed = {_Commit.parse(name).folder for name in self.log.names()}
+        committed = {Commit.parse(name).folder for name in self.log.names()}
         return [(self._data / name).path for name in self._data.names() if name in committed - live]
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if label and not label.isidentifier():
             raise ValueError(f"A label is made of letters, digits and underscores, not {label!r}")
         with self._data.new_child() as folder:
-            rows.to(self._read([]).schema).write.parquet(folder.path)
-        commit = _Commit(_next_number(self.commits()), kind, label, folder.name)
+            rows.to(self.schema).write.parquet(folder.path)
+        commit = Commit(_next_number(self.commits()), kind, label, folder.name)
         marker = self.log.new_child(commit.marker_prefix)
         marker.make_marker()
         self._own[folder.name] = (marker, folder)
-        return self._read([folder.name])
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        paths = [(self._data / folder).path for folder in folders]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return self.read([commit])
 
 
 class UpsertTable:
@@ -126,16 +128,17 @@ class UpsertTable:
             return
         # Vacuuming first spares the commits that running readers may still be using.
         self._journal.vacuum()
-        stored = self._journal.read()
+        stored = self._journal.read(commits)
         merged = latest(stored.unionByName(rows.to(stored.schema)), self._keys, self._order)
         self._journal.rewrite(merged, label)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose keys occur in ``among``, which resolves no others."""
-        rows = self._journal.read()
+        commits = self._journal.commits()
+        rows = self._journal.read(commits)
         if among is not None:
             rows = rows.join(among.select(*self._keys), list(self._keys), "left_semi")
-        if len(self._journal.commits()) > 1:
+        if len(commits) > 1:
             rows = latest(rows, self._keys, self._order)
         return rows.drop("_commit")
 
@@ -144,5 +147,5 @@ class UpsertTable:
         return bool(self._journal.commits())
 
 
-def _next_number(commits: Sequence[_Commit]) -> int:
+def _next_number(commits: Sequence[Commit]) -> int:
     return commits[-1].number + 1 if commits else 1

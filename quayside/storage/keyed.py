@@ -8,6 +8,7 @@ Files are never changed, and a key of any size is written by as many tasks as it
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.errors import NotStoredError
 from quayside.operators.joins import join_skewed
@@ -23,7 +24,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, row_schema: str, catalog_schema: str):
         """Both schemas are DDL and include the key."""
         self.spark = spark
-        self._row_schema = row_schema
+        self._row_schema = StructType.fromDDL(row_schema)
         self._loads = Location(spark, path) / "loads"
         self._catalog = UpsertTable(
             spark, f"{path}/catalog", f"{catalog_schema}, load string", [KEY]
@@ -35,8 +36,7 @@ class KeyedTable:
         There is one entry per key, and every row has an entry. A key without rows is emptied.
         """
         with self._loads.new_child("load=") as folder:
-            schema = self._read_loads([]).drop("load").schema
-            rows.to(schema).sortWithinPartitions(KEY).write.parquet(folder.path)
+            rows.to(self._row_schema).sortWithinPartitions(KEY).write.parquet(folder.path)
         self._catalog.merge(entries.withColumn("load", F.lit(folder.name.removeprefix("load="))))
 
     def exists(self) -> bool:
@@ -74,7 +74,7 @@ class KeyedTable:
         self.replace(self.catalog(), self.read().hint("rebalance", KEY))
 
     def _read_loads(self, loads: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._row_schema}, load string")
+        reader = self.spark.read.schema(StructType([*self._row_schema]).add("load", "string"))
         if not loads:
             return reader.parquet().limit(0)
         paths = [(self._loads / f"load={load}").path for load in loads]

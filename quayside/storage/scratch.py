@@ -1,11 +1,16 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import QuaysideError
-from quayside.storage.locations import Location
+from quayside.storage.locations import Location, OwnLocation
+
+_scoped_folders: ContextVar[list[OwnLocation] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -35,5 +40,24 @@ def materialize(table: DataFrame) -> DataFrame:
     with shared_folder(spark).new_child("quayside-step-") as folder:
         # Without dictionaries the write is faster, and the size on disk says more about memory.
         table.write.option("parquet.enable.dictionary", False).parquet(folder.path)
-    folder.remove_at_exit()
+    if (scope := _scoped_folders.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return spark.read.schema(table.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the tables that are materialized in this block when it ends, not with the application.
+
+    Without it, a stream that runs for months would pile up the working tables of every batch.
+    """
+    folders: list[OwnLocation] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -16,11 +16,11 @@ from quayside.functions.keys import require_safe_key
 from quayside.operators.contracts import Contract
 from quayside.operators.joins import join_skewed, unseen
 from quayside.operators.publication import key_catalog
-from quayside.operators.validation import Submissions, require_valid
+from quayside.operators.validation import Submissions, refusal
 from quayside.sources.csv_files import cell_value, is_data, split_files
 from quayside.storage.journal import Journal
 from quayside.storage.locations import Location
-from quayside.storage.scratch import materialize, root_or_scratch
+from quayside.storage.scratch import materialize, root_or_scratch, scratch_scope
 from quayside.storage.text_files import read_text_files, write_text_files
 
 _LEDGER = (
@@ -49,21 +49,22 @@ class SubmissionStore:
 
         Raises ``UnsafeKeyError`` or ``ContractError`` with the reason, and then stores nothing.
         """
-        submission = Submissions.of_table(table, self.contract, require_safe_key(key), submitter)
-        require_valid(submission)
-        return self.admit(submission).first().submission_id
-
-    def admit(self, submissions: Submissions) -> DataFrame:
-        """Judge the lists that the ledger does not know yet, and publish the accepted ones.
-
-        Returns the new entries of the ledger.
-        """
+        require_safe_key(key)
+        with scratch_scope():
+            submission = Submissions.of_table(table, self.contract, key, submitter).pinned()
+            verdicts = materialize(submission.verdicts())
+            verdict = verdicts.first()
+            if not verdict.accepted:
+                raise refusal(submission)
+            self._publish(submission, verdicts)
+        return verdict.submission_id
+
+    def admit(self, submissions: Submissions) -> None:
+        """Judge the lists that the ledger does not know yet, and publish the accepted ones."""
         new = unseen(submissions.notices, self.ledger.read(), ["submission_id"])
         submissions = replace(submissions, notices=new, contract=self.contract)
-        verdicts = materialize(submissions.verdicts())
-        files = self._as_csv(submissions, verdicts.where("accepted"))
-        self._index.append(write_text_files(files, self.files))
-        return self.ledger.append(verdicts)
+        with scratch_scope():
+            self._publish(submissions, materialize(submissions.verdicts()))
 
     def catalog(self) -> DataFrame:
         """The registered keys, each with its current version."""
@@ -77,12 +78,16 @@ class SubmissionStore:
         values = [f.parse(cell_value(f.name)).alias(f.name) for f in self.contract.fields]
         return records.where(is_data()).select(*lists.columns, *values)
 
+    def _publish(self, submissions: Submissions, verdicts: DataFrame) -> None:
+        files = self._as_csv(submissions, verdicts.where("accepted"))
+        self._index.append(write_text_files(files, self.files))
+        self.ledger.append(verdicts)
+
     def _as_csv(self, submissions: Submissions, accepted: DataFrame) -> DataFrame:
         """The ``submission_id``, ``path`` and ``text`` of each file to write."""
-        headers = accepted.select(
-            "submission_id", F.array_distinct("frame_columns.column_name").alias("_header")
-        )
-        lines = submissions.rows_of(headers).select(
+        header = F.array_distinct("frame_columns.column_name")
+        unusual = F.nullif(header, F.lit(self.contract.names)).alias("_header")
+        lines = submissions.rows_of(accepted.select("submission_id", unusual)).select(
             "submission_id",
             F.floor(F.col("row_no") / self.rows_per_file).alias("part"),
             F.struct("row_no", _line(submissions, F.col("_header")).alias("text")).alias("line"),
@@ -97,10 +102,9 @@ class SubmissionStore:
         path = F.format_string(
             "%s/%d-%05d.csv", _folder_name(F.col("filename")), "submission_id", "part"
         )
-        header = join_cells(F.array_distinct("frame_columns.column_name"))
-        return join_skewed(bodies, accepted, "submission_id").select(
-            "submission_id", path.alias("path"), F.concat(header, F.lit("\n"), "body").alias("text")
-        )
+        text = F.concat(join_cells(header), F.lit("\n"), "body")
+        files = join_skewed(bodies, accepted, "submission_id")
+        return files.select("submission_id", path.alias("path"), text.alias("text"))
 
     def _n_tasks(self) -> int:
         """A fixed number of tasks for file work, whose cost Spark cannot tell from row sizes."""
@@ -108,7 +112,7 @@ class SubmissionStore:
 
 
 def _line(submissions: Submissions, header: Column) -> Column:
-    """A row as a line of CSV with the columns that the header names."""
+    """A row as a line of CSV with the header's columns, or the contract's if it is null."""
     names = submissions.contract.names
     required = [submissions.cell(name) for name in names]
 
@@ -119,9 +123,9 @@ def _line(submissions: Submissions, header: Column) -> Column:
 
     # Most lists have just the contract's columns, and need no search for each cell.
     usual = F.concat_ws(",", *map(quote, required))
-    line = F.when(header == F.lit(names), usual).otherwise(join_cells(F.transform(header, cell)))
+    line = F.when(header.isNull(), usual).otherwise(join_cells(F.transform(header, cell)))
     # A lone null would make an empty line, which readers skip, so it gets a comma.
-    is_lone_null = (F.array_size(header) == 1) & required[0].isNull()
+    is_lone_null = F.lit(len(names) == 1) & header.isNull() & required[0].isNull()
     return F.concat(line, F.when(is_lone_null, ",\n").otherwise("\n"))
 
 

@@ -138,7 +138,7 @@ def _current_version(target: Location) -> Location:
 def _replacement_for(target: Location) -> Iterator[Location]:
     """Give a folder to write to, and put it in the target's place if the write succeeds."""
     outgoing = _outgoing(target)
-    with target.parent.new_child("staging-") as staging:
+    with target.parent.new_child("_staging-") as staging:
         yield staging
         if target.exists():
             _keep_as_earlier_version(outgoing)

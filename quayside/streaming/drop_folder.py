@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.joins import join_skewed
-from quayside.plans.film_files import read_archive
 from quayside.plans.films import FilmTable
 from quayside.sources.csv_checks import check_files
 from quayside.sources.csv_folder import CsvFolder
+from quayside.sources.inputs import read_archive
 from quayside.storage.journal import UpsertTable
 from quayside.storage.scratch import materialize, root_or_scratch
 from quayside.streaming.runner import BACKFILL_BATCHES, start

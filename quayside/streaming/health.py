@@ -38,7 +38,8 @@ def start_fetch_errors(responses: DataFrame, root: str, every: str | None = None
         .withColumn("window_start", F.col("window.start"))
     )
     table = fetch_errors(responses.sparkSession, root)
-    return start(counts, lambda batch, _: table.merge(batch), f"{root}/fetch_errors/checkpoint", every)
+    checkpoint = f"{root}/fetch_errors/checkpoint"
+    return start(counts, lambda batch, _: table.merge(batch), checkpoint, every)
 
 
 def stream_fetch_errors(

@@ -9,7 +9,7 @@ from quayside.operators.frames import spread
 from quayside.operators.joins import join_skewed, unseen
 from quayside.plans.people_and_planets import TRACKED_FIELDS, clean_values, planet_names, residents
 from quayside.sources.inputs import read_input
-from quayside.sources.responses import newest_records, open_envelopes
+from quayside.sources.responses import newest_records, open_envelopes, text_fields
 from quayside.storage.journal import Journal, UpsertTable
 from quayside.storage.scratch import materialize, root_or_scratch
 from quayside.streaming.runner import BACKFILL_BATCHES, backfill, start
@@ -39,14 +39,17 @@ def homeworld_versions(spark: SparkSession, root: str) -> Journal:
     return Journal(spark, f"{root}/homeworld_versions", schema)
 
 
-def start_people_upsert(responses: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_people_upsert(
+    responses: DataFrame, root: str, every: str | None = None
+) -> StreamingQuery:
     """Merge each batch of responses into ``newest_people``, and note the faulty ones."""
     spark = responses.sparkSession
     people, faulty = newest_people(spark, root), faulty_responses(spark, root)
+    record_type = f"struct<{text_fields(TRACKED_FIELDS)}>"
     skipped = F.filter("records", lambda record: record.url.isNull() | record.edited.isNull())
 
     def merge(batch: DataFrame, label: str) -> None:
-        opened = open_envelopes(spread(batch), f"struct<{TRACKED_FIELDS}>").drop("body").persist()
+        opened = open_envelopes(spread(batch), record_type).drop("body").persist()
         faults = opened.withColumn("n_skipped", F.array_size(skipped)).where(
             ~F.col("good") | (F.col("n_skipped") > 0)
         )
@@ -97,7 +100,7 @@ def stream_homeworlds(
 ) -> DataFrame:
     """Clean people as they arrive, drop repeated deliveries and add their home planet's name."""
     root = root_or_scratch(spark, root)
-    raw_people = read_input(spark, data_dir, "raw_people")
+    raw_people = read_input(spark, data_dir, "raw_people").select(*TRACKED_FIELDS)
     arrivals = backfill(raw_people, ["edited"], root, "raw_people", batches)
     start_homeworlds(arrivals, read_input(spark, data_dir, "raw_planets"), root).awaitTermination()
     return homeworld_versions(spark, root).read()

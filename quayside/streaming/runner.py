@@ -1,10 +1,12 @@
 """Starting streams, and feeding a stored table through one."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.storage.scratch import scratch_scope
 from quayside.storage.tables import TableStore
 
 BACKFILL_BATCHES = 3
@@ -20,9 +22,14 @@ def start(
 
     The stream stops once it has caught up, unless ``every`` gives an interval like ``1 minute``.
     """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle_batch(batch, f"batch_{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: handle_batch(batch, f"batch_{number}"))
+        stream.writeStream.foreachBatch(handle)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
@@ -38,11 +45,11 @@ def backfill(table: DataFrame, order: list[str], root: str, name: str, batches:
     spark = table.sparkSession
     store, inbox = TableStore(spark, root), ("inbox", name)
     if not store.exists(inbox):
-        n_files = max(batches, table.rdd.getNumPartitions())
+        n_files = batches * max(1, math.ceil(table.rdd.getNumPartitions() / batches))
         store.write(inbox, table.repartitionByRange(n_files, *order))
     folder = store.location(inbox)
     # Spark names the files in the order of their ranges, but streams them by age.
     folder.date_files_by_name()
     n_files = sum(file.endswith(".parquet") for file in folder.names())
-    options = {"maxFilesPerTrigger": max(1, -(-n_files // batches)), "maxFileAge": "36500d"}
+    options = {"maxFilesPerTrigger": math.ceil(n_files / batches), "maxFileAge": "36500d"}
     return spark.readStream.schema(table.schema).options(**options).parquet(folder.path)

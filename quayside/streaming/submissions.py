@@ -104,7 +104,8 @@ def start_rejection_watch(
         recent = attempts.read().where(sent >= new.agg(F.min(sent)).scalar())
         candidates = (
             new.where(~F.col("accepted"))
-            .select("submission_id", "filename", "submitter", (sent + _TIME_TO_MEND).alias("deadline"))
+            .withColumn("deadline", sent + _TIME_TO_MEND)
+            .drop("submitted_at", "accepted")
             .unionByName(table.read().where(F.col("status") != "mended"), allowMissingColumns=True)
         )
         status = (
@@ -112,7 +113,8 @@ def start_rejection_watch(
             .when(deadline < attempts.read().agg(F.max(sent)).scalar(), "overdue")
             .otherwise("waiting")
         )
-        judged = _with_mended(candidates, recent.where("accepted")).withColumnRenamed("status", "was")
+        candidates = candidates.withColumnRenamed("status", "was")
+        judged = _with_mended(candidates, recent.where("accepted"))
         changes = judged.withColumn("status", status).where(differs(F.col("status"), F.col("was")))
         table.merge(changes, label)
 
@@ -169,5 +171,6 @@ def stream_unfixed_rejections(
 
 def _arriving(spark: SparkSession, data_dir: str, root: str, batches: int) -> Submissions:
     stored = read_submissions(spark, data_dir)
-    notices = backfill(stored.notices, ["received_at", "submission_id"], root, "submissions", batches)
+    order = ["received_at", "submission_id"]
+    notices = backfill(stored.notices, order, root, "submissions", batches)
     return Submissions(notices, stored.rows, stored.contract)

@@ -69,7 +69,9 @@ def page(records: list, **envelope) -> str:
     return json.dumps({**envelope, "results": records})
 
 
-def response(response_id: int, url: str, body: str | None, status: int | None = 200, **rest) -> dict:
+def response(
+    response_id: int, url: str, body: str | None, status: int | None = 200, **rest
+) -> dict:
     """A logged response. The endpoint is the first part of the address."""
     return {
         "response_id": response_id,
@@ -128,7 +130,10 @@ def _stop_at_commit(table: str, committed: bool) -> Iterator[None]:
         if stops:
             raise OSError("made to stop")
 
-    with patch.object(Location, "make_marker", stop), pytest.raises(Exception, match="made to stop"):
+    with (
+        patch.object(Location, "make_marker", stop),
+        pytest.raises(Exception, match="made to stop"),
+    ):
         yield
 
 

@@ -21,6 +21,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with summer time shows up any job that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -3,7 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-from tests.builders import FILM_COLUMNS, START, csv_files, page, response, submitted
+from tests.builders import FILM_COLUMNS, csv_files, page, response, submitted
 
 NUMBERS = [
     *(None, "", " ", "unknown", "none", "null", "na", "NA", "n/a", " na", "NaN", "Infinity", "7d"),
@@ -30,7 +30,9 @@ BODIES = [
     *('{"results": []}', '{"results": [{}]}', ' {\n "results" : [ { "u\\u0072l": "\\u00e5" } ] } '),
 ]
 FILES = {
-    "weekly_picks.csv": ',name,lead_actor,rating\n5,"a,b","x ""y""",7\n\n9,"l1\n\nl2",NA, 8 \n,,,\n',
+    "weekly_picks.csv": (
+        ',name,lead_actor,rating\n5,"a,b","x ""y""",7\n\n9,"l1\n\nl2",NA, 8 \n,,,\n'
+    ),
     "empty": "",
     "blank": "\n\r\n",
     "mark only": "\ufeff",
@@ -87,7 +89,7 @@ def _person(draw: random.Random) -> dict:
         "homeworld": draw.choice(_PLANET_LINKS),
         **{name: _text(draw) for name in ("name", "gender", "created")},
         **{name: draw.choice(NUMBERS) for name in ("height", "mass", "birth_year")},
-        **{name: _links(draw, _RESOURCES) for name in ("films", "species", "vehicles", "starships")},
+        **{name: _links(draw, _RESOURCES) for name in "films species vehicles starships".split()},
     } | draw.choice([{}, {"name": None, "homeworld": "none", "mass": "na"}, {}])
 
 
@@ -105,7 +107,8 @@ def _planet(draw: random.Random) -> dict:
 
 
 def _versions(draw: random.Random, make, n: int) -> list[dict]:
-    rows = list({(row["url"], row["edited"]): row for row in (make(draw) for _ in range(n))}.values())
+    drawn = [make(draw) for _ in range(n)]
+    rows = list({(row["url"], row["edited"]): row for row in drawn}.values())
     return rows + draw.choices(rows, k=n // 4)
 
 
@@ -140,7 +143,7 @@ def _responses(draw: random.Random) -> list[dict]:
             "endpoint": endpoint,
             "listing_id": draw.randrange(20),
             "page_no": draw.randrange(1, 4),
-            "requested_at": START + timedelta(days=draw.randrange(5, 10), minutes=draw.choice([135, 150])),
+            "requested_at": datetime(2025, 3, draw.randrange(6, 11), 2, draw.choice([15, 30])),
         }
         log.append(response(number, url, body, status, **details))
     return log

@@ -29,8 +29,8 @@ def parsed(spark, reader, texts) -> dict:
     ("name", "readable", "unreadable"),
     [
         ("height", {"12": 12, " 12 ": 12, "+5": 5}, ["12.5", "1e3", "3000000000", "\t1", "1,200"]),
-        ("mass", {"1,200": 1200, "1,000,200": 1000200, "78.5": 78.5}, ["7d", "NaN", "1e999", "8 kg"]),
-        ("birth_year", {"41.9BBY": 41, "-41.9BBY": -41, "8 BBY": 8}, ["5ABY", "5bby", "BBY", "1e10"]),
+        ("mass", {"1,200": 1200, "1,000,200": 1000200, "8.5": 8.5}, ["7d", "NaN", "1e999", "8 kg"]),
+        ("birth_year", {"41.9BBY": 41, "-1.9BBY": -1, "8 BBY": 8}, ["5ABY", "5bby", "BBY", "1e10"]),
     ],
 )
 def test_numbers_of_people(spark, name, readable, unreadable):
@@ -39,7 +39,7 @@ def test_numbers_of_people(spark, name, readable, unreadable):
 
 
 def test_whole_numbers_are_never_rounded(spark):
-    expected = {"7.0": 7, " -7.00 ": -7, "7": 7, "6.5": None, "7.01": None, ".0": None, "8/10": None}
+    expected = {"7.0": 7, " -7.00 ": -7, "7": 7} | dict.fromkeys(["6.5", "7.01", ".0", "8/10"])
     assert parsed(spark, to_whole_number, expected) == expected
 
 

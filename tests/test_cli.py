@@ -4,6 +4,8 @@ import pytest
 
 from quayside.cli import build_parser, find_jobs, main
 from quayside.operators.contracts import Contract, Field
+from quayside.sources.fetchers import Response
+from tests.builders import page
 
 
 def test_job_writes_its_result(spark, odd_dir, tmp_path):
@@ -22,6 +24,27 @@ def test_refusal_gives_a_message_and_a_status(spark, odd_dir, caplog):
     assert "gone.csv" in caplog.text
 
 
+def test_fetched_responses_feed_the_refresh(spark, tmp_path, monkeypatch, capsys):
+    bodies = {
+        "https://example.org/people/": page([{"name": "Ada", "homeworld": "w"}]),
+        "https://example.org/planets/": page([{"name": "Reef", "url": "w"}]),
+    }
+    monkeypatch.setattr(
+        "quayside.cli.http_get", lambda request, *_: Response(200, bodies[request["request_url"]])
+    )
+    assert main(["fetch", "https://example.org", str(tmp_path)]) == 0
+    assert main(["refresh_homeworlds", str(tmp_path), "--strict"]) == 0
+    assert "Reef" in capsys.readouterr().out
+
+
+def test_file_is_refused_until_it_is_mended(spark, tmp_path, root, capsys, caplog):
+    file = tmp_path / "mine.csv"
+    for rating, status in ((11, 1), (10, 0)):
+        file.write_text(f'name,lead_actor,rating\n"Tide, The",Ada,{rating}\n')
+        assert main(["submit", str(file), "mine.csv", root]) == status
+    assert "row 0: '11'" in caplog.text and "Tide, The" in capsys.readouterr().out
+
+
 def test_contract_is_given_as_json():
     options = build_parser().parse_args(["check_report", "data", "--contract", '[{"name": "a"}]'])
     assert options.contract == Contract((Field("a"),))

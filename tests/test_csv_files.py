@@ -79,7 +79,9 @@ def test_loading_a_folder_again_doubles_nothing(spark, tmp_path, empty_dir, root
     folder = write_folder(tmp_path / "files", files)
     load_film_files(spark, empty_dir, root=root, folder=folder)
     loaded = load_film_files(spark, empty_dir, root=root, folder=folder, placeholders=["?"])
-    assert_rows(loaded, [("best.csv", "Druk", "Mads Mikkelsen", 10), ("best.csv", "NA", None, None)])
+    assert_rows(
+        loaded, [("best.csv", "Druk", "Mads Mikkelsen", 10), ("best.csv", "NA", None, None)]
+    )
     counts = FilmTable(spark, root).row_counts().select("partition_key", "n_rows")
     assert_rows(counts, [("best.csv", 2), ("empty.csv", 0)])
 

@@ -85,7 +85,7 @@ def test_percentiles_are_within_their_rank_error(spark, tables):
 
 
 def test_hot_keys_include_all_common_and_no_rare_values(spark, tables):
-    sources = {"homeworld": "raw_people", "name": "submission_rows", "lead_actor": "submission_rows"}
+    sources = {"homeworld": "raw_people"} | dict.fromkeys(["name", "lead_actor"], "submission_rows")
     result = approx_hot_keys(spark, tables).collect()
     for name, table in sources.items():
         counts = Counter(present(read_input(spark, tables, table), name))
@@ -130,7 +130,8 @@ def test_imputed_mass_beats_the_median_on_held_out_people(spark, large_dir):
 def test_everyone_outside_training_gets_a_finite_mass(spark, odd_dir, make_data):
     rows = impute_mass(spark, odd_dir).collect()
     assert rows and all(0 < row.predicted_mass < math.inf for row in rows)
-    untrained = make_data(raw_people=[{"url": "a", "edited": "2025-07", "mass": "5", "height": "9"}])
+    newcomer = {"url": "a", "edited": "2025-07", "mass": "5", "height": "9"}
+    untrained = make_data(raw_people=[newcomer])
     assert_rows(impute_mass(spark, untrained), [("a", 5.0, None)])
 
 
@@ -158,7 +159,8 @@ def test_columns_of_newer_lists_are_recognised(spark, large_dir):
     notices = read_input(spark, large_dir, "submissions")
     listed = dict(notices.select("submission_id", "frame_columns.column_name").collect())
     hits = defaultdict(list)
-    for key, name, _, role in map_renamed_columns(spark, large_dir).where("n_cells >= 10").collect():
+    scored = map_renamed_columns(spark, large_dir).where("n_cells >= 10")
+    for key, name, _, role in scored.collect():
         lacking = required - set(listed[key])
         if name in required:
             hits[name].append(role == name)
@@ -178,7 +180,8 @@ def test_every_filled_column_of_a_newer_list_is_counted(spark, tables):
         listed = {entry.column_name for entry in row.frame_columns if entry} - {None}
         cells = [(name, row[name]) for name in FILM_CONTRACT.names]
         cells += [cell for cell in row.other_cells or [] if cell[0] not in FILM_CONTRACT.names]
-        expected.update((row.submission_id, n) for n, cell in cells if n in listed and cell is not None)
+        filled = [name for name, cell in cells if name in listed and cell is not None]
+        expected.update((row.submission_id, name) for name in filled)
     result = map_renamed_columns(spark, tables).dropna().drop("predicted_role")
     assert_rows(result, [(*column, n) for column, n in expected.items()])
 
@@ -186,7 +189,8 @@ def test_every_filled_column_of_a_newer_list_is_counted(spark, tables):
 def test_role_is_recognised_from_values_never_seen(spark):
     known = [("Ada Byron", "person"), ("Alan Kay", "person"), ("1984", "year"), ("7", "mark")]
     model = RoleModel.fit(
-        spark.createDataFrame(known, "cell string, role string"), ["other", "person", "year", "mark"]
+        spark.createDataFrame(known, "cell string, role string"),
+        ["other", "person", "year", "mark"],
     )
     cells = [(1, "Grace Hopper"), (1, None), (2, "2001"), (3, "4"), (4, "nothing like it at all")]
     result = model.predict(spark.createDataFrame(cells, "id int, cell string"), ["id"])

@@ -55,7 +55,8 @@ def listing(n_pages: int, count: int | None, link: str = "people/?page={}") -> d
     ids=["counted", "first page only", "count too low", "count too high", "links only"],
 )
 def test_whole_collection_is_fetched(spark, pages, max_pages, n_expected):
-    log = fetch_collections(spark, {"people": next(iter(pages))}, serving(pages), AT_ONCE, max_pages)
+    first_pages = {"people": next(iter(pages))}
+    log = fetch_collections(spark, first_pages, serving(pages), AT_ONCE, max_pages)
     names = records_of(pages_of(log, "people", "name string")).select("name")
     assert_rows(names, [(f"{n + 1}{half}",) for n in range(n_expected) for half in "ab"])
 

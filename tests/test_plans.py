@@ -19,11 +19,12 @@ from tests.builders import plan_of
 
 
 def columns_read(plan: str) -> list[set[str]]:
-    return [set(re.findall(r"(\w+)#", found)) for found in re.findall(r"FileScan \w+ \[(.*?)\]", plan)]
+    scans = re.findall(r"FileScan \w+ \[(.*?)\]", plan)
+    return [set(re.findall(r"(\w+)#", scan)) for scan in scans]
 
 
 def largest_share(table) -> float:
-    sizes = table.select(F.spark_partition_id().alias("task"), "*").toPandas()["task"].value_counts()
+    sizes = table.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()
     return sizes.max() / sizes.sum()
 
 
@@ -42,11 +43,11 @@ def hot_rows(spark, configure):
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     padding = F.sha2(F.col("id").cast("string"), 256)
-    return spark.range(0, 30_000, numPartitions=8).select("id", key.alias("key"), padding.alias("pad"))
+    return spark.range(0, 30_000, numPartitions=8).withColumns({"key": key, "padding": padding})
 
 
 def test_hot_key_of_a_join_is_split_even_after_a_grouping_by_that_key(spark, hot_rows):
-    versions = spark.range(2000).select((F.col("id") % 1000).alias("key"), F.col("id").alias("version"))
+    versions = spark.range(2000).select(F.col("id") % 1000, "id").toDF("key", "version")
     newest = latest(versions, ["key"], ["version"])
     assert largest_share(hot_rows.join(newest, "key", "left")) > 0.33
     assert largest_share(join_skewed(hot_rows, newest, "key")) < 0.15

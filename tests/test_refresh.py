@@ -1,6 +1,7 @@
 """The flows from responses to stored tables, and the updates of those tables."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from quayside.errors import MissingPagesError, QuaysideError
 from quayside.plans.links import homeworlds
@@ -13,7 +14,7 @@ from quayside.plans.refresh import (
 )
 from quayside.plans.updates import IncrementalHomeworlds, merge_fetched_people, upsert_people
 from quayside.sources.inputs import read_input, read_raw_tables
-from quayside.sources.records import read_record_files
+from quayside.sources.records import parse_records, read_record_files
 from quayside.storage.tables import TableStore
 from tests.builders import failing, page, response, stored_files
 from tests.comparison import assert_rows
@@ -123,9 +124,18 @@ def test_inferred_table_agrees_with_the_declared_one(spark, data_dir):
     assert_rows(inferred.select(*declared.columns), declared.collect())
 
 
+def test_record_files_keep_fields_that_differ_in_case_or_hold_nothing(spark, empty_dir, tmp_path):
+    lines = ['{"Id": 1, "id": "x", "OBJECT<": {}}', "", '{"id": "y", "list": [{"a": 1, "A": 2}]}']
+    (tmp_path / "records.json").write_text("\n".join(lines))
+    landed = ingest_any_endpoint(spark, empty_dir, record_files=str(tmp_path))
+    assert landed.columns == ["Id", "OBJECT<", "id_", "list"]
+    assert_rows(landed, [(1, "{}", "x", None), (None, None, "y", [(2, 1)])])
+
+
 def test_no_records_with_a_declared_schema_give_an_empty_table(spark, tmp_path):
     (tmp_path / "records.json").touch()
-    table = read_record_files(spark, str(tmp_path), "name string")
+    texts = read_record_files(spark, str(tmp_path))
+    table = parse_records(texts, StructType().add("name", "string"))
     assert (table.columns, table.count()) == (["name"], 0)
 
 

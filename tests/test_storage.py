@@ -21,6 +21,8 @@ from tests.builders import failing, stored_files
 from tests.comparison import assert_rows
 from tests.odd_tables import TEXTS
 
+AWKWARD_TEXT = st.text('a ,"\\\r\n\t\0#﻿')
+
 
 def ids(table) -> list[int]:
     return sorted(row.id for row in table.collect())
@@ -30,7 +32,8 @@ def test_table_can_be_replaced_from_itself(spark, root):
     store, name = TableStore(spark, root), ("landing", "people")
     store.write(name, spark.range(5))
     store.write(name, store.read(name).where("id > 2"))
-    assert ids(store.read(name)) == ids(spark.read.parquet(f"{root}/landing/people.parquet")) == [3, 4]
+    by_path = spark.read.parquet(f"{root}/landing/people.parquet")
+    assert ids(store.read(name)) == ids(by_path) == [3, 4]
     (earlier,) = Path(root, "landing/_replaced/people.parquet").iterdir()
     assert ids(spark.read.parquet(str(earlier))) == [0, 1, 2, 3, 4]
 
@@ -98,7 +101,7 @@ def test_csv_keeps_typed_values_and_empty_tables(spark, root):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.none() | st.text('a ,"\\\r\n\t\0#\ufeff') | st.text(), min_size=150, max_size=150))
+@given(st.lists(st.none() | AWKWARD_TEXT | st.text(), min_size=150, max_size=150))
 def test_any_text_survives_csv(spark, texts):
     table = spark.createDataFrame(list(zip(texts, texts[::-1], strict=True)), "a string, b string")
     store = CsvStore(spark)

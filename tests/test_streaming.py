@@ -37,7 +37,8 @@ def deliver(spark, make_data, tmp_path, root):
     """Give some lists to a stream; the result delivers chosen notices and waits for the stream."""
 
     def prepare(start_stream, *lists):
-        stored, inbox = read_submissions(spark, make_data(**submitted(*lists))), str(tmp_path / "in")
+        stored = read_submissions(spark, make_data(**submitted(*lists)))
+        inbox = str(tmp_path / "inbox")
 
         def arrive(*ids: int) -> None:
             notices = stored.notices

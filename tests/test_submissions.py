@@ -53,7 +53,8 @@ def test_submitter_mends_a_list_step_by_step(spark):
 
 def test_columns_may_be_extra_or_reordered_but_not_absent(spark):
     table = films(spark, [0, 5, 10], "tinyint")
-    validate(table.select("rating", F.array("name").alias("x.y"), "lead_actor", "name"), FILM_CONTRACT)
+    extended = table.select("rating", F.array("name").alias("x.y"), "lead_actor", "name")
+    validate(extended, FILM_CONTRACT)
     assert failures(table.withColumnRenamed("lead_actor", "Lead_Actor")) == [
         ("lead_actor", "present", 1)
     ]
@@ -61,9 +62,12 @@ def test_columns_may_be_extra_or_reordered_but_not_absent(spark):
 
 def test_refusal_shows_a_few_offending_cells_with_their_rows(spark):
     table = spark.range(0, 100, numPartitions=7).select(
-        F.lit("n").alias("name"), F.lit("a").alias("lead_actor"), (F.col("id") / 4).cast("int").alias("rating")
+        F.lit("n").alias("name"),
+        F.lit("a").alias("lead_actor"),
+        (F.col("id") / 4).cast("int").alias("rating"),
     )
-    message = r"'rating' fails 'range' in 56 row\(s\), such as row 44: '11', row 45: '11', row 46: '11'$"
+    examples = "row 44: '11', row 45: '11', row 46: '11'"
+    message = rf"'rating' fails 'range' in 56 row\(s\), such as {examples}$"
     with pytest.raises(ContractError, match=message):
         validate(table, FILM_CONTRACT)
 
@@ -203,7 +207,9 @@ def test_quarantine_keeps_the_original_cells(spark, make_data, root):
     salvage_rejected_rows(spark, make_data(**submitted({"filename": "f", "rows": rows})), root=root)
     store = TableStore(spark, root)
     assert_rows(store.read("salvaged_rows").select("row_no", "rating"), [(0, 7)])
-    quarantined = store.read(("quarantine", "rows")).select("rating_cell", "other_cells.cell", "verdict")
+    quarantined = store.read(("quarantine", "rows")).select(
+        "rating_cell", "other_cells.cell", "verdict"
+    )
     assert_rows(quarantined, [("8/10", ["why not"], "not_whole")])
     assert not FilmTable(spark, root).exists()
 
