@@ -36,4 +36,4 @@ def with_evaluated(table: DataFrame, name: str, value: Column) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out over all cores before heavy parsing, unless it has enough splits already."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import union_all
 from quayside.operators.joins import join_skewed
+from quayside.operators.union_find import link_to_least
 from quayside.storage.scratch import materialize
 
 _JUMPS_PER_PASS = 8
@@ -16,11 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that are linked to nothing but themselves are left out. This alternates the large-star
     and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     Each step is a minimum and a join, so the neighbours of a node are never gathered in one place.
+    Before each pass, every task shortens the chains within its own share of the edges.
     """
     a, b, least = F.col("a"), F.col("b"), F.col("least")
     edges = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     while True:
-        edges = materialize(edges.distinct())
+        edges = materialize(edges.distinct().mapInArrow(link_to_least, edges.schema))
         upward = edges.select(b.alias("a"), a.alias("b"))
         nodes = materialize(
             edges.unionByName(upward)

@@ -169,13 +169,15 @@ def map_renamed_columns(
     required, name = FILM_CONTRACT.names, F.col("column_name")
     lists = submissions.notices.withColumn("listed", F.col("frame_columns.column_name"))
     own = [F.struct(F.lit(n).alias("column_name"), F.col(n).alias("cell")) for n in required]
-    others = F.filter(F.coalesce("other_cells", F.array()), lambda c: ~c.column_name.isin(required))
+    entries = F.posexplode(F.concat(F.array(*own), F.coalesce("other_cells", F.array())))
+    is_in_its_place = (F.col("pos") < len(own)) == name.isin(required)
 
     def cells_where(condition: Column) -> DataFrame:
         return (
             submissions.rows_of(lists.where(condition))
-            .select("submission_id", "listed", F.inline(F.concat(F.array(*own), others)))
-            .where(F.array_contains("listed", name))
+            .select("submission_id", "listed", entries)
+            .select("*", "col.*")
+            .where(is_in_its_place & F.array_contains("listed", name))
         )
 
     is_old = F.col("submitted_at") < train_before

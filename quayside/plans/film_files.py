@@ -11,7 +11,7 @@ from quayside.functions.csv_text import unquote
 from quayside.functions.keys import require_safe_key
 from quayside.plans.films import FILM_CONTRACT, FilmTable
 from quayside.sources.csv_checks import check_files, infer_column_types
-from quayside.sources.csv_files import filled, is_data, split_archive, typed_rows
+from quayside.sources.csv_files import filled, is_data, split_uneven_files, typed_rows
 from quayside.sources.csv_folder import CsvFolder
 from quayside.sources.inputs import read_archive
 from quayside.storage.keyed import KEY
@@ -62,7 +62,7 @@ def scan_csv_partition(
             if strict:
                 raise NotStoredError(message)
             logger.warning(message)
-        records = split_archive(file)
+        records = split_uneven_files(file)
     return typed_rows(records, FILM_CONTRACT).withColumnRenamed("filename", KEY)
 
 
@@ -73,7 +73,7 @@ def load_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         return ~name.isin("", *FILM_CONTRACT.names)
 
     return (
-        split_archive(read_archive(spark, data_dir))
+        split_uneven_files(read_archive(spark, data_dir))
         .where(F.exists("header", is_extra) & is_data())
         .select("*", F.posexplode("header").alias("place", "column_name"))
         .where(is_extra(F.col("column_name")))
@@ -90,10 +90,10 @@ def load_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each file on its own, to see which would load unlike the rest."""
-    return infer_column_types(split_archive(read_archive(spark, data_dir)))
+    return infer_column_types(split_uneven_files(read_archive(spark, data_dir)))
 
 
 def check_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each stored file against the contract, to find those that bypassed it or decayed."""
-    checked = check_files(split_archive(read_archive(spark, data_dir)), FILM_CONTRACT)
+    checked = check_files(split_uneven_files(read_archive(spark, data_dir)), FILM_CONTRACT)
     return checked.withColumnRenamed("n_bad_values", "n_bad_ratings").drop("reason")

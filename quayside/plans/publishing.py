@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import join_skewed
 from quayside.operators.publication import VERSION_ORDER, key_catalog, version
 from quayside.plans.films import FILM_CONTRACT, FilmTable, read_submissions
-from quayside.sources.csv_files import split_archive
+from quayside.sources.csv_files import split_uneven_files
 from quayside.sources.inputs import SCHEMAS, read_archive
 from quayside.storage.journal import Journal, UpsertTable
 from quayside.storage.keyed import KEY
@@ -59,7 +59,7 @@ def partition_reload(spark: SparkSession, data_dir: str, *, root: str | None = N
     table = FilmTable(spark, root)
     if not table.exists():
         files = read_archive(spark, data_dir)
-        table.load_files(files, split_archive(files))
+        table.load_files(files, split_uneven_files(files))
     table.load_submissions(read_submissions(spark, data_dir))
     return table.read()
 

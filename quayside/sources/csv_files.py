@@ -19,8 +19,7 @@ from quayside.operators.ordered import OrderedGroups
 from quayside.storage.scratch import materialize
 
 HEADER_ROW = -1
-
-_LARGE_TEXT_BYTES = 2**20
+LARGE_TEXT_BYTES = 2**20
 
 
 def split_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
@@ -28,14 +27,14 @@ def split_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
     return _with_cells(_lines(files, text))
 
 
-def split_archive(archive: DataFrame) -> DataFrame:
-    """The records of a stored table of ``filename`` and ``csv_text``, however uneven its files.
+def split_uneven_files(files: DataFrame, large_above: int = LARGE_TEXT_BYTES) -> DataFrame:
+    """The records of a scan of ``filename`` and ``csv_text`` in which some files may be large.
 
-    The lines of large files are dealt out over all tasks before they are parsed.
+    The lines of those are dealt out over all tasks before they are parsed.
     """
-    is_large = F.octet_length("csv_text") > _LARGE_TEXT_BYTES
-    small = _lines(spread(archive.where(~is_large)), "csv_text")
-    large = _lines(archive.where(is_large), "csv_text").repartition("filename", "row_no")
+    is_large = F.octet_length("csv_text") > large_above
+    small = _lines(spread(files.where(~is_large)), "csv_text")
+    large = _lines(files.where(is_large), "csv_text").repartition("filename", "row_no")
     return _with_cells(small.unionByName(large))
 
 

@@ -4,10 +4,10 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import NotStoredError
+from quayside.errors import NotStoredError, QuaysideError
 from quayside.functions.keys import key_problem, require_safe_key
 from quayside.operators.frames import spread, table_of_names, union_all
-from quayside.sources.csv_files import join_lines, split_files
+from quayside.sources.csv_files import LARGE_TEXT_BYTES, join_lines, split_files, split_uneven_files
 from quayside.storage.locations import Location
 from quayside.storage.text_files import open_folder, write_text_files
 
@@ -23,8 +23,8 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 class CsvFolder:
     """CSV files in UTF-8. Names that start with ``_`` or ``.`` are not read.
 
-    A file of up to ``split_above`` bytes is parsed where it is read, with no shuffle. A larger
-    one is read in blocks by many tasks.
+    A file of up to ``split_above`` bytes is read as one text, and parsed on the spot unless it is
+    more than a core's share of the folder. A larger one is read in blocks by many tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, split_above: int = 64 * 2**20):
@@ -36,6 +36,8 @@ class CsvFolder:
         """Put the files of a table of ``filename`` and ``csv_text`` here; return their number."""
         name = F.col("filename")
         awkward = key_problem(name).isNotNull() | name.rlike(r"[:\x00]|\._COPYING_\z")
+        if self.location.ascii_names_only:
+            awkward |= name.rlike(r"\P{ASCII}")
         escaped = F.concat(F.lit(_ESCAPED), F.regexp_replace(F.url_encode(name), r"\*", "%2A"))
         files = spread(archive).select(
             F.when(awkward, escaped).otherwise(name).alias("path"), F.col("csv_text").alias("text")
@@ -82,25 +84,23 @@ class CsvFolder:
         ``filename`` is in ``known`` are left out.
         """
         sizes = self._sizes()
-        n_tasks = max(
-            self.spark.sparkContext.defaultParallelism,
-            sum(sizes.values()) // _TASK_BYTES,
-            len(sizes) // _TASK_FILES,
-        )
         irregular = {name: size for name, size in sizes.items() if not self._is_ordinary(size)}
         if irregular and known is not None:
             new = self._named(list(irregular)).join(known, "filename", "left_anti")
             irregular = {row.path: sizes[row.path] for row in new.collect()}
-        ordinary = split_files(texts.coalesce(n_tasks))
+        ordinary = self._ordinary_records(texts, list(filter(self._is_ordinary, sizes.values())))
         return union_all([ordinary, *self._irregular_records(irregular)])
 
     def _sizes(self) -> dict[str, int]:
         file_system, base = open_folder(self.location.uri)
-        return {
+        sizes = {
             info.base_name: info.size
             for info in file_system.get_file_info(FileSelector(base))
             if info.is_file and not info.base_name.startswith(("_", "."))
         }
+        if self.location.ascii_names_only and not all(map(str.isascii, sizes)):
+            raise QuaysideError(f"Spark needs a UTF-8 locale to read all of {self.location.path}")
+        return sizes
 
     def _is_ordinary(self, size: int) -> bool:
         return 0 < size <= self.split_above
@@ -118,6 +118,14 @@ class CsvFolder:
             F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
         )
 
+    def _ordinary_records(self, texts: DataFrame, sizes: list[int]) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        n_tasks = max(cores, sum(sizes) // _TASK_BYTES, len(sizes) // _TASK_FILES)
+        fair_share = max(LARGE_TEXT_BYTES, sum(sizes) // cores)
+        if max(sizes, default=0) > fair_share:
+            return split_uneven_files(texts.coalesce(n_tasks), fair_share)
+        return split_files(texts.coalesce(n_tasks))
+
     def _irregular_records(self, sizes: dict[str, int]) -> list[DataFrame]:
         tables = []
         if empty := [name for name, size in sizes.items() if not size]:

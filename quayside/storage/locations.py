@@ -32,6 +32,12 @@ class Location:
         """The full address, which means the same place on every machine of the cluster."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    @cached_property
+    def ascii_names_only(self) -> bool:
+        """Whether Spark overlooks other names here, as it does on a disk under the C locale."""
+        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
+        return self.uri.startswith("file:") and encoding != "UTF-8"
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -87,20 +87,21 @@ class SubmissionStore:
         """The ``submission_id``, ``path`` and ``text`` of each file to write."""
         header = F.array_distinct("frame_columns.column_name")
         unusual = F.nullif(header, F.lit(self.contract.names)).alias("_header")
-        lines = submissions.rows_of(accepted.select("submission_id", unusual)).select(
-            "submission_id",
-            F.floor(F.col("row_no") / self.rows_per_file).alias("part"),
-            F.struct("row_no", _line(submissions, F.col("_header")).alias("text")).alias("line"),
-        )
-        empty = accepted.where(F.col("n_rows") == 0).select("submission_id", F.lit(0).alias("part"))
+        row_no = F.col("row_no")
+        line = F.struct(row_no, _line(submissions, F.col("_header")).alias("text"))
+        lines = F.sort_array(F.collect_list(F.when(row_no.isNotNull(), line)))["text"]
+        # A list without rows still gets a file, with only its header.
+        empty = accepted.where(F.col("n_rows") == 0).select("submission_id")
         bodies = (
-            lines.unionByName(empty, allowMissingColumns=True)
-            .repartition(self._n_tasks(), "submission_id", "part")
-            .groupBy("submission_id", "part")
-            .agg(F.array_join(F.sort_array(F.collect_list("line"))["text"], "").alias("body"))
+            submissions.rows_of(accepted.select("submission_id", unusual))
+            .unionByName(empty, allowMissingColumns=True)
+            .withColumn("_part", F.floor(F.zeroifnull(row_no) / self.rows_per_file))
+            .repartition(self._n_tasks(), "submission_id", "_part")
+            .groupBy("submission_id", "_part")
+            .agg(F.array_join(lines, "").alias("body"))
         )
         path = F.format_string(
-            "%s/%d-%05d.csv", _folder_name(F.col("filename")), "submission_id", "part"
+            "%s/%d-%05d.csv", _folder_name(F.col("filename")), "submission_id", "_part"
         )
         text = F.concat(join_cells(header), F.lit("\n"), "body")
         files = join_skewed(bodies, accepted, "submission_id")

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.storage.scratch import scratch_scope
@@ -46,7 +47,8 @@ def backfill(table: DataFrame, order: list[str], root: str, name: str, batches:
     store, inbox = TableStore(spark, root), ("inbox", name)
     if not store.exists(inbox):
         n_files = batches * max(1, math.ceil(table.rdd.getNumPartitions() / batches))
-        store.write(inbox, table.repartitionByRange(n_files, *order))
+        # Rows that tie in the order are told apart by their input split, so any number may tie.
+        store.write(inbox, table.repartitionByRange(n_files, *order, F.spark_partition_id()))
     folder = store.location(inbox)
     # Spark names the files in the order of their ranges, but streams them by age.
     folder.date_files_by_name()

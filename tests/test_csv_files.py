@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.errors import NotStoredError, UnsafeKeyError
+from quayside.errors import NotStoredError, QuaysideError, UnsafeKeyError
 from quayside.functions.csv_text import unquote
 from quayside.operators.frames import table_of_names
 from quayside.plans.film_files import load_film_files, scan_csv_partition
 from quayside.plans.films import FilmTable
-from quayside.sources.csv_files import is_data, split_archive
+from quayside.sources.csv_files import is_data, split_uneven_files
 from quayside.sources.csv_folder import CsvFolder
+from quayside.storage.locations import Location
 from tests.builders import csv_files
 from tests.comparison import assert_rows
 
@@ -56,7 +57,7 @@ def test_texts_are_split_as_python_splits_them(spark):
     files["long cell"] = 'a,b\n"' + 'x"",\n' * 25_000 + '",y\n'
     files["large"] = "a,b\n" + f'"x\ny",{"z" * 1000}\n' * 1100
     archive = table_of_names(spark, filename=list(files), csv_text=list(files.values()))
-    assert_rows(values(split_archive(archive)), expected_records(files))
+    assert_rows(values(split_uneven_files(archive)), expected_records(files))
 
 
 def test_large_files_are_read_in_blocks(spark, tmp_path, configure, either_group_size):
@@ -86,6 +87,24 @@ def test_loading_a_folder_again_doubles_nothing(spark, tmp_path, empty_dir, root
     assert_rows(counts, [("best.csv", 2), ("empty.csv", 0)])
 
 
+def test_no_file_is_lost_where_spark_sees_only_ascii_names(spark, tmp_path, make_data, monkeypatch):
+    monkeypatch.setattr(Location, "ascii_names_only", True)
+    files = {"år.csv": "name\nn\n"}
+    data = make_data(film_files=csv_files(files))
+    assert_rows(load_film_files(spark, data), [("år.csv", "n", None, None)])
+    with pytest.raises(QuaysideError, match="UTF-8 locale"):
+        load_film_files(spark, data, folder=write_folder(tmp_path / "files", files))
+
+
+def test_file_that_outweighs_its_folder_is_parsed_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    files = {"small": "a\n1\n", "heavy": "a,b\n" + f'"x\ny",{"z" * 1000}\n' * 1100}
+    records = CsvFolder(spark, write_folder(tmp_path / "files", files)).records()
+    assert_rows(values(records), expected_records(files))
+    tasks = records.where("filename = 'heavy'").select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 1
+
+
 def test_one_key_reads_one_file(spark, tmp_path, make_data, caplog):
     files = {"a.csv": ",name\n7,first\n3,second\n", "b.csv": "name\nother\n", "empty": ""}
     data = make_data(film_files=csv_files(files))
