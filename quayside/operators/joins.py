@@ -50,6 +50,15 @@ def lookup(
     return join_skewed(left, right.select(column(right_on).alias(left_on), *brought), left_on)
 
 
+def within_range_of(table: DataFrame, other: DataFrame, name: str) -> DataFrame:
+    """The rows whose column lies between its least and greatest value in ``other``.
+
+    Before a join on that column, this lets a scan skip the files that cannot hold a match.
+    """
+    low, high = other.agg(F.min(name), F.max(name)).first()
+    return table.where(F.col(name).between(low, high))
+
+
 def unseen(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrivals whose keys are not stored yet. Keys are unique on both sides.
 

@@ -15,10 +15,8 @@ def version() -> Column:
 
 
 def accepted_versions(verdicts: DataFrame) -> DataFrame:
-    """``partition_key``, ``submission_id``, ``submitted_at`` and ``n_rows`` of accepted lists."""
-    return verdicts.where("accepted").select(
-        F.col("filename").alias("partition_key"), "submission_id", "submitted_at", "n_rows"
-    )
+    """The verdicts of the accepted lists, whose file names are now their ``partition_key``."""
+    return verdicts.where("accepted").withColumnRenamed("filename", "partition_key")
 
 
 def current_versions(verdicts: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keeping the first few rows of every group.
 
 Spark cuts each group down within every input partition before it shuffles, so a group of any
-size sends only a few rows per partition to the task that finishes it.
+size sends only a few rows per partition to the task that finishes it. That holds for up to
+``spark.sql.optimizer.windowGroupLimitThreshold`` rows per group, by default 1,000.
 """
 
 from collections.abc import Sequence

@@ -17,7 +17,7 @@ from quayside.functions.columns import any_of, column, value_named
 from quayside.functions.keys import key_problem
 from quayside.functions.text import fold
 from quayside.operators.contracts import ACCEPTED_DTYPES, Contract, Field
-from quayside.operators.joins import join_skewed
+from quayside.operators.joins import join_skewed, within_range_of
 from quayside.operators.ordered import with_row_numbers
 from quayside.operators.ranking import top_per_group
 
@@ -82,13 +82,18 @@ class Submissions:
 
     def only(self, notices: DataFrame) -> "Submissions":
         """Some of the lists. Stored rows outside the range of their ids are not even read."""
-        low, high = notices.agg(F.min("submission_id"), F.max("submission_id")).first()
-        rows = self.rows.where(F.col("submission_id").between(low, high))
+        rows = within_range_of(self.rows, notices, "submission_id")
         return replace(self, notices=notices, rows=rows)
 
+    @property
+    def cell_columns(self) -> list[str]:
+        """The columns of the lists whose cells have columns of their own in ``rows``."""
+        others = ("submission_id", "row_no", "other_cells")
+        return [name for name in self.rows.columns if name not in others]
+
     def cell(self, name: str) -> Column:
         """The text of a row's cell in the column of this name."""
-        if name in self.rows.columns:
+        if name in self.cell_columns:
             return column(name)
         return value_named(F.col("other_cells.column_name"), F.col("other_cells.cell"), name)
 
@@ -101,17 +106,18 @@ class Submissions:
         values = [f.parse(self.cell(f.name)).alias(f.name) for f in self.contract.fields]
         return self.rows_of(lists).select(*lists.columns, "row_no", *values)
 
-    def verdicts(self) -> DataFrame:
+    def verdicts(self, **totals: Column) -> DataFrame:
         """The notices with ``n_rows``, ``accepted``, ``failed_rule`` and ``failed_column``.
 
         The last two name the first failure: the key, then absent columns, then column by column.
+        ``totals`` are further aggregates over each list's rows, taken in the same scan.
         """
         unsafe_key = key_problem(F.col("filename")).isNotNull()
         failure = F.when(unsafe_key, _rule_label(None, "key"))
         for name, rule, failures in self._checks():
             failure = failure.when(failures > 0, _rule_label(name, rule))
         return (
-            self._tallied()
+            self._tallied(**totals)
             .withColumn("_failure", failure)
             .select(
                 *self.notices.columns,
@@ -119,6 +125,7 @@ class Submissions:
                 F.isnull("_failure").alias("accepted"),
                 F.col("_failure.rule").alias("failed_rule"),
                 F.col("_failure.column_name").alias("failed_column"),
+                *totals,
             )
         )
 
@@ -174,13 +181,14 @@ class Submissions:
             .select("submission_id", "column_name", "best.suggestion", "best.distance")
         )
 
-    def _tallied(self) -> DataFrame:
+    def _tallied(self, **totals: Column) -> DataFrame:
         """The notices with ``n_rows`` and the number of cells that break each cell rule."""
         counts = {"n_rows": F.count("*")}
         for place, field in enumerate(self.contract.fields):
             for rule in field.cell_rules:
                 counts[f"_{rule}_{place}"] = F.count_if(field.breaks(rule, self.cell(field.name)))
-        tallies = self.rows.groupBy("submission_id").agg(*(c.alias(n) for n, c in counts.items()))
+        aggregates = [aggregate.alias(name) for name, aggregate in (counts | totals).items()]
+        tallies = self.rows.groupBy("submission_id").agg(*aggregates)
         return self.notices.join(tallies, "submission_id", "left").fillna(0, list(counts))
 
     def _checks(self) -> Iterator[tuple[str, str, Column]]:

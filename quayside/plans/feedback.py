@@ -11,8 +11,10 @@ from quayside.operators.column_roles import RoleModel
 from quayside.operators.contracts import Contract, Field
 from quayside.operators.frames import with_evaluated
 from quayside.operators.joins import join_skewed
-from quayside.plans.films import FILM, FILM_CONTRACT, published_lists, read_submissions
+from quayside.operators.publication import current_versions
+from quayside.plans.films import FILM, FILM_CONTRACT, read_submissions
 from quayside.sources.inputs import read_input
+from quayside.storage.keyed import KEY
 from quayside.storage.scratch import materialize
 from quayside.storage.tables import TableStore
 
@@ -135,24 +137,15 @@ def contract_change_impact(
         fields = [field for field in proposed.fields if field.is_number == numbers]
         return any_of(f.breaks(r, submissions.cell(f.name)) for f in fields for r in f.cell_rules)
 
-    counts = (
-        submissions.rows.select(
-            "submission_id",
-            breaks(numbers=True).alias("number"),
-            breaks(numbers=False).alias("text"),
-        )
-        .groupBy("submission_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if("number").alias("n_bad_rating"),
-            F.count_if("text").alias("n_bad_text"),
-            F.count_if(F.col("number") | F.col("text")).alias("n_failing"),
-        )
-    )
+    bad_number, bad_text = breaks(numbers=True), breaks(numbers=False)
+    counts = {
+        "n_bad_rating": F.count_if(bad_number),
+        "n_bad_text": F.count_if(bad_text),
+        "n_failing": F.count_if(bad_number | bad_text),
+    }
     return (
-        published_lists(submissions)
-        .join(counts, "submission_id", "left")
-        .drop("submission_id")
+        current_versions(submissions.verdicts(**counts))
+        .select(KEY, "n_rows", *counts)
         .fillna(0)
         .withColumn("still_accepted", F.col("n_failing") == 0)
     )

@@ -69,12 +69,13 @@ class FilmTable(KeyedTable):
 
     def load_published(self, store: SubmissionStore) -> None:
         """Catch up with a store, reading only the CSV files of the keys that have changed."""
-        newer = self._newer(store.ledger.read())
+        newer = self._newer(store.verdicts())
         if not newer.isEmpty():
             self.replace(newer, store.read_rows(newer))
 
     def _newer(self, verdicts: DataFrame) -> DataFrame:
-        loaded = self.catalog().select(KEY, version().alias("loaded"))
+        keys = verdicts.select(F.col("filename").alias(KEY)).distinct()
+        loaded = self.catalog(among=keys).select(KEY, version().alias("loaded"))
         return materialize(
             current_versions(verdicts)
             .join(loaded, KEY, "left")

@@ -45,7 +45,7 @@ def films_as_of(spark: SparkSession, data_dir: str, *, moment: str = "2025-04-01
 def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn whole-file resubmissions into a feed of the rows that each one added and removed."""
     submissions = read_submissions(spark, data_dir)
-    accepted = materialize(accepted_versions(submissions.verdicts()))
+    accepted = materialize(accepted_versions(submissions.verdicts()).select(KEY, *VERSION_ORDER))
     versions = materialize(
         OrderedGroups.of(accepted, [KEY], VERSION_ORDER)
         .with_next("successor_id", F.col("submission_id"))
@@ -73,20 +73,24 @@ def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     submissions = read_submissions(spark, data_dir)
     values = [field.parse(submissions.cell(field.name)) for field in FILM_CONTRACT.fields]
     sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(28)")) for seed in range(3)]
-    contents = submissions.rows.groupBy("submission_id").agg(F.array(*sums).alias("content"))
-    lists = materialize(accepted_versions(submissions.verdicts()).join(contents, "submission_id"))
     alike = ["content", "n_rows"]
+    verdicts = submissions.verdicts(content=F.array(*sums))
+    lists = materialize(
+        verdicts.where(F.col("accepted") & (F.col("n_rows") > 0)).select(
+            "filename", *VERSION_ORDER, *alike
+        )
+    )
     originals = top_per_group(lists, alike, VERSION_ORDER, 1, "place").select(
-        *alike, F.col("submission_id").alias("original_id"), F.col(KEY).alias("original_key")
+        *alike, F.col("submission_id").alias("original_id"), F.col("filename").alias("original_key")
     )
     return (
         join_skewed(lists, originals, alike)
         .where(F.col("submission_id") != F.col("original_id"))
         .select(
             "submission_id",
-            F.col(KEY).alias("filename"),
+            "filename",
             "original_id",
-            (F.col(KEY) == F.col("original_key")).alias("same_key"),
+            (F.col("filename") == F.col("original_key")).alias("same_key"),
             "n_rows",
         )
     )

@@ -54,10 +54,11 @@ def approx_distinct_profile(
     month = F.format_string("%04d-%02d", F.year("submitted_at"), F.month("submitted_at"))
     notices = read_input(spark, data_dir, "submissions")
     months = notices.select("submission_id", month.alias("period"))
-    rows = join_skewed(
-        read_input(spark, data_dir, "submission_rows"), months, "submission_id", "inner"
-    )
-    values = rows.unpivot("period", ["name", "lead_actor"], "column_name", "value")
+    # Only hashes are needed, so only hashes go through the join.
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in ("name", "lead_actor")}
+    rows = read_input(spark, data_dir, "submission_rows").withColumns(hashes)
+    dated = join_skewed(rows, months, "submission_id", "inner")
+    values = dated.unpivot("period", list(hashes), "column_name", "value")
     sketches = distinct_sketches(values, ["period"])
     monthly = TableStore(spark, root).write("monthly_sketches", sketches)
     periods = monthly.withColumn("period", F.explode(F.array("period", F.lit("all"))))

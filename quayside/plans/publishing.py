@@ -22,7 +22,7 @@ def submit_validated(spark: SparkSession, data_dir: str, *, root: str | None = N
     """Accept or reject each list as a whole, store the accepted ones, and give every verdict."""
     store = SubmissionStore(spark, root, FILM_CONTRACT)
     store.admit(read_submissions(spark, data_dir))
-    return store.ledger.read().drop("submitter", "submitted_at")
+    return store.verdicts().drop("submitter", "submitted_at")
 
 
 def submit_and_load(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:

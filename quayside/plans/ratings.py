@@ -68,12 +68,14 @@ def debiased_film_scores(
 
 def people_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how well the published lists rate the films that each fetched person appears in."""
-    by_name = _folded_rows(spark, data_dir).groupBy("name").agg(F.avg("rating").alias("score"))
     resources = (
         read_input(spark, data_dir, "linked_resources")
         .select(F.col("url").alias("link"), fold("name").alias("name"))
         .distinct()
     )
+    names = resources.select("name").distinct()
+    linked_rows = join_skewed(_folded_rows(spark, data_dir), names, "name", "left_semi")
+    by_name = linked_rows.groupBy("name").agg(F.avg("rating").alias("score"))
     scores = materialize(join_skewed(resources, by_name, "name", "inner").drop("name"))
     links = latest(read_input(spark, data_dir, "raw_people"), ["url"], ["edited"]).select(
         "url", F.explode_outer(F.array_distinct("films")).alias("link")

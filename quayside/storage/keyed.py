@@ -43,9 +43,9 @@ class KeyedTable:
         """Whether anything was ever loaded."""
         return self._catalog.exists()
 
-    def catalog(self) -> DataFrame:
-        """The entry of every registered key."""
-        return self._catalog.read().drop("load")
+    def catalog(self, among: DataFrame | None = None) -> DataFrame:
+        """The entry of every registered key, or of those that occur in ``among``."""
+        return self._catalog.read(among).drop("load")
 
     def row_counts(self) -> DataFrame:
         """The catalog with ``n_rows``, the number of rows that each key holds."""

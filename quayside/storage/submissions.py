@@ -1,8 +1,8 @@
 """The gate through which hand-made lists enter: validate, store, and only then announce.
 
 Accepted lists are kept as ``files/<key>/<submission_id>-<part>.csv``, each file with a header.
-A ledger records every verdict. A list counts as published only once the ledger has it, so a
-rejection or a stop midway changes nothing that readers see.
+A ledger has a row for every verdict and for every file. A list counts as published only once the
+ledger has it, so a rejection or a stop midway changes nothing that readers see.
 """
 
 from dataclasses import replace
@@ -10,7 +10,6 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import value_named
 from quayside.functions.csv_text import join_cells, quote
 from quayside.functions.keys import require_safe_key
 from quayside.operators.contracts import Contract
@@ -25,7 +24,7 @@ from quayside.storage.text_files import read_text_files, write_text_files
 
 _LEDGER = (
     "submission_id bigint, filename string, submitter string, submitted_at timestamp_ntz, "
-    "n_rows bigint, accepted boolean, failed_rule string, failed_column string"
+    "n_rows bigint, accepted boolean, failed_rule string, failed_column string, path string"
 )
 
 
@@ -42,7 +41,6 @@ class SubmissionStore:
         self.rows_per_file = rows_per_file
         self.ledger = Journal(spark, f"{self.root}/ledger", _LEDGER)
         self.files = Location(spark, f"{self.root}/files")
-        self._index = Journal(spark, f"{self.root}/file_index", "submission_id bigint, path string")
 
     def submit(self, table: DataFrame, key: str, submitter: str | None = None) -> int:
         """Publish one table under a key and return its submission id.
@@ -61,27 +59,36 @@ class SubmissionStore:
 
     def admit(self, submissions: Submissions) -> None:
         """Judge the lists that the ledger does not know yet, and publish the accepted ones."""
-        new = unseen(submissions.notices, self.ledger.read(), ["submission_id"])
+        new = unseen(submissions.notices, self.verdicts(), ["submission_id"])
         submissions = replace(submissions, notices=new, contract=self.contract)
         with scratch_scope():
             self._publish(submissions, materialize(submissions.verdicts()))
 
+    def verdicts(self) -> DataFrame:
+        """The verdict of every list that was judged here."""
+        return self.ledger.read().where(F.isnull("path")).drop("path")
+
     def catalog(self) -> DataFrame:
         """The registered keys, each with its current version."""
-        return key_catalog(self.ledger.read())
+        return key_catalog(self.verdicts())
 
     def read_rows(self, lists: DataFrame) -> DataFrame:
         """Read some published lists back: the columns of ``lists``, then those of the contract."""
-        paths = join_skewed(self._index.read(), lists, "submission_id", "inner")
-        paths = paths.repartition(self._n_tasks(), "path").distinct()
+        files = self.ledger.read().select("submission_id", "path").dropna()
+        paths = join_skewed(files, lists, "submission_id", "inner")
+        paths = paths.repartition(self._n_tasks(), "path")
         records = split_files(read_text_files(paths, self.files).drop("path"), "text")
         values = [f.parse(cell_value(f.name)).alias(f.name) for f in self.contract.fields]
         return records.where(is_data()).select(*lists.columns, *values)
 
+    def compact(self) -> None:
+        """Fold the ledger's many small commits into one. Nobody may submit in the meantime."""
+        self.ledger.rewrite(self.ledger.read().hint("rebalance"))
+
     def _publish(self, submissions: Submissions, verdicts: DataFrame) -> None:
         files = self._as_csv(submissions, verdicts.where("accepted"))
-        self._index.append(write_text_files(files, self.files))
-        self.ledger.append(verdicts)
+        written = write_text_files(files, self.files)
+        self.ledger.append(verdicts.unionByName(written, allowMissingColumns=True))
 
     def _as_csv(self, submissions: Submissions, accepted: DataFrame) -> DataFrame:
         """The ``submission_id``, ``path`` and ``text`` of each file to write."""
@@ -114,13 +121,15 @@ class SubmissionStore:
 
 def _line(submissions: Submissions, header: Column) -> Column:
     """A row as a line of CSV with the header's columns, or the contract's if it is null."""
-    names = submissions.contract.names
+    names, own = submissions.contract.names, submissions.cell_columns
     required = [submissions.cell(name) for name in names]
 
     def cell(name: Column) -> Column:
         others = F.filter("other_cells", lambda entry: entry.column_name.eqNullSafe(name))
-        own = value_named(F.lit(names), F.array(*required), name)
-        return F.when(name.isin(names), own).otherwise(F.get(others, 0).cell)
+        found = F.get(others, 0).cell
+        for candidate in own:
+            found = F.when(name == candidate, submissions.cell(candidate)).otherwise(found)
+        return found
 
     # Most lists have just the contract's columns, and need no search for each cell.
     usual = F.concat_ws(",", *map(quote, required))

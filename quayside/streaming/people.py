@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.concurrency import run_together
 from quayside.operators.frames import spread
-from quayside.operators.joins import join_skewed, unseen
+from quayside.operators.joins import join_skewed, unseen, within_range_of
 from quayside.plans.people_and_planets import TRACKED_FIELDS, clean_values, planet_names, residents
 from quayside.sources.inputs import read_input
 from quayside.sources.responses import newest_records, open_envelopes, text_fields
@@ -78,7 +78,8 @@ def start_homeworlds(
     names = materialize(planet_names(raw_planets).drop("edited"))
 
     def append(batch: DataFrame, label: str) -> None:
-        new = unseen(batch.distinct(), versions.read(), ["person_url", "edited"])
+        stored = within_range_of(versions.read(), batch, "edited")
+        new = unseen(batch.distinct(), stored, ["person_url", "edited"])
         versions.append(join_skewed(new, names, "homeworld"), label)
 
     return start(residents(raw_people), append, f"{root}/homeworld_versions/checkpoint", every)

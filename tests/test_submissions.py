@@ -1,11 +1,13 @@
 """Validating, publishing and loading hand-made lists."""
 
 import csv
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.concurrency import run_together
 from quayside.errors import ContractError, UnsafeKeyError
 from quayside.operators.contracts import Contract, Field
 from quayside.operators.validation import validate
@@ -161,6 +163,23 @@ def test_lists_are_stored_as_plain_csv_with_their_own_columns(spark, make_data,
     assert stored == [[f"note {n}" if n else "", str(n), " a", f'"{n}",\nx'] for n in range(5)]
 
 
+def test_columns_outside_a_narrower_contract_are_stored_too(spark, make_data, root):
+    data = make_data(**submitted({"filename": "a", "rows": [("n", "actor", "5")]}))
+    SubmissionStore(spark, root, Contract([Field("name")])).admit(read_submissions(spark, data))
+    assert Path(root, "files/a/1-00000.csv").read_text() == "name,lead_actor,rating\nn,actor,5\n"
+
+
+def test_lists_submitted_at_the_same_time_are_all_kept(spark, root):
+    def submit(key: str) -> None:
+        SubmissionStore(spark, root, FILM_CONTRACT).submit(films(spark, [1, 2]), key)
+
+    run_together(spark, *(partial(submit, key) for key in "abc"))
+    store = SubmissionStore(spark, root, FILM_CONTRACT)
+    store.compact()
+    assert len(store.ledger.commits()) == 1
+    assert_rows(store.catalog().select("partition_key", "n_rows"), [(key, 2) for key in "abc"])
+
+
 @pytest.mark.parametrize("table", ["ledger", "films/catalog"])
 def test_stopped_flow_resumes_without_losing_or_doubling(spark, odd_dir, root, table):
     with stop_before_commit(table):
