@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import plans, streaming
@@ -119,13 +120,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"quayside {job.__name__}").getOrCreate()
     try:
         result = job(spark, **options)
-    except QuaysideError as refusal:
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show()
+    except (QuaysideError, SparkRuntimeException) as refusal:
         logger.error("%s", refusal)
         return 1
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
     return 0
 
 

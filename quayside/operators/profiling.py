@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import column
 from quayside.functions.numbers import to_double, to_integer
 from quayside.functions.text import PLACEHOLDERS, fold, null_placeholder
+from quayside.operators.cleaning import select_columns
 from quayside.operators.frames import string_columns, table_of_names, union_all
 from quayside.operators.joins import join_skewed
 
@@ -21,6 +22,7 @@ def text_values(tables: Mapping[str, DataFrame]) -> DataFrame:
             "table_name", F.lit(name)
         )
         for name, table in tables.items()
+        if string_columns(table)
     )
 
 
@@ -72,9 +74,15 @@ def check_rules(
     """Count the failures of rules that are kept as rows of a table.
 
     A rule has ``rule_id``, ``table_name``, ``column_name``, ``value_type``, ``required``,
-    ``min_value`` and ``max_value``. Values are first reduced to what any rule can ask of them,
-    so the number of rules does not multiply the work on the tables.
+    ``min_value`` and ``max_value``. Only the columns that have rules are read. Their values are
+    first reduced to what any rule can ask of them, so more rules do not multiply the work.
     """
+    ruled = _text_columns(tables).join(rules, _COLUMN, "left_semi").collect()
+    if ruled:
+        tables = {
+            name: select_columns(table, [text for owner, text in ruled if owner == name])
+            for name, table in tables.items()
+        }
     value, number, missing = F.col("value"), F.col("number"), F.col("missing")
     histogram = (
         text_values(tables)
@@ -110,12 +118,17 @@ def check_rules(
     )
 
 
-def _with_every_column(histogram: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add a count of 0 for each column, so that those of an empty table are reported too."""
+def _text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     pairs = [(name, text) for name, table in tables.items() for text in string_columns(table)]
     table_names, column_names = zip(*pairs, strict=True)
-    names = table_of_names(histogram.sparkSession, table_name=table_names, column_name=column_names)
-    return histogram.unionByName(names.withColumn("n", F.lit(0)), allowMissingColumns=True)
+    spark = next(iter(tables.values())).sparkSession
+    return table_of_names(spark, table_name=table_names, column_name=column_names)
+
+
+def _with_every_column(histogram: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a count of 0 for each column, so that those of an empty table are reported too."""
+    nothing = _text_columns(tables).withColumn("n", F.lit(0))
+    return histogram.unionByName(nothing, allowMissingColumns=True)
 
 
 def _count_where(condition: Column) -> Column:

@@ -5,7 +5,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -77,7 +77,10 @@ def replay(request: Mapping[str, Any], attempt: int, timeout: float) -> Response
 def fetch_with_retries(
     request: Mapping[str, Any], fetcher: Fetcher, policy: FetchPolicy
 ) -> dict[str, Any]:
-    """Ask until a page of records arrives or the attempts are used up; describe the last one."""
+    """Ask until a page of records arrives or the attempts are used up.
+
+    Returns the request together with the outcome of the last attempt.
+    """
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1:
             time.sleep(policy.backoff * 2 ** (attempt - 2))
@@ -86,27 +89,44 @@ def fetch_with_retries(
             response = fetcher(request, attempt, policy.timeout)
         except OSError:
             response = Response(None)
-        n_records = _count_records(response)
-        if n_records is not None or response.final:
+        envelope = _sound_envelope(response)
+        if envelope or response.final:
             break
     return {
+        **request,
         "attempts": attempt,
-        "fetched": n_records is not None,
+        "fetched": bool(envelope),
         "response_id": response.response_id,
         "requested_at": requested_at,
         "http_status": response.status,
-        "n_records": n_records,
+        "n_records": len(envelope["results"]) if envelope else None,
+        "next_url": envelope["next"] if isinstance(envelope.get("next"), str) else None,
         "body": response.body,
     }
 
 
-def _count_records(response: Response) -> int | None:
+def follow_links(
+    request: Mapping[str, Any], fetcher: Fetcher, policy: FetchPolicy, max_pages: float
+) -> Iterator[dict[str, Any]]:
+    """Fetch a page and those that its next links lead to, until they end or come full circle."""
+    url, page_no, visited = request["request_url"], request["page_no"], set()
+    while url is not None and url not in visited and page_no <= max_pages:
+        visited.add(url)
+        step = {**request, "request_url": url, "page_no": page_no}
+        page = fetch_with_retries(step, fetcher, policy)
+        yield page
+        url, page_no = page["next_url"], page_no + 1
+
+
+def _sound_envelope(response: Response) -> dict[str, Any]:
+    """The parsed body if it is a page of records, and otherwise nothing."""
     if response.status is None or response.status >= 400:
-        return None
+        return {}
     try:
         # NaN and Infinity are not JSON; reading them as integers refuses them.
-        records = json.loads(response.body, parse_constant=int)["results"]
+        envelope = json.loads(response.body, parse_constant=int)
+        records = envelope["results"]
     except (KeyError, TypeError, ValueError):
-        return None
+        return {}
     sound = isinstance(records, list) and all(isinstance(record, dict) for record in records)
-    return len(records) if sound else None
+    return envelope if sound else {}

@@ -1,6 +1,7 @@
 """Fetching the pages of a JSON service on the executors."""
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import batched
 
 import pyarrow as pa
@@ -9,36 +10,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.operators.frames import table_of_names, union_all
-from quayside.operators.ranking import latest, top_per_group
-from quayside.sources.fetchers import Fetcher, FetchPolicy, fetch_with_retries, http_get
+from quayside.operators.frames import table_of_names
+from quayside.operators.joins import join_skewed
+from quayside.operators.ranking import top_per_group
+from quayside.sources.fetchers import (
+    Fetcher,
+    FetchPolicy,
+    fetch_with_retries,
+    follow_links,
+    http_get,
+)
 from quayside.sources.responses import open_envelopes
 from quayside.storage.scratch import materialize
 
 _RESULT = (
     "attempts int, fetched boolean, response_id bigint, requested_at timestamp_ntz, "
-    "http_status int, n_records bigint, body string"
+    "http_status int, n_records bigint, next_url string, body string"
 )
 _PAGES_PER_BATCH = 64
+_DEFAULT_POLICY = FetchPolicy()
 
 
 def fetch_pages(requests: DataFrame, fetcher: Fetcher, policy: FetchPolicy) -> DataFrame:
     """Request each row's ``request_url`` and add the outcome of its last attempt.
 
-    A ``context`` column is shown to the fetcher and then dropped. There are ``max_in_flight``
-    tasks, each with one request open at a time. Every action on the result fetches anew, so
-    store it first.
+    A ``context`` column is shown to the fetcher and then dropped. Every action on the result
+    fetches anew, so store it first.
     """
-    schema = StructType([*requests.drop("context").schema, *StructType.fromDDL(_RESULT)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in batched(batch.to_pylist(), _PAGES_PER_BATCH):
-                pages = [row | fetch_with_retries(row, fetcher, policy) for row in rows]
-                yield pa.RecordBatch.from_pylist(pages, arrow_schema)
-
-    return requests.repartition(policy.max_in_flight, "request_url").mapInArrow(fetch, schema)
+    return _in_tasks(requests, policy, lambda row: [fetch_with_retries(row, fetcher, policy)])
 
 
 def logged_requests(responses: DataFrame, attempts: int) -> DataFrame:
@@ -54,57 +53,63 @@ def fetch_collections(
     spark: SparkSession,
     first_pages: Mapping[str, str],
     fetcher: Fetcher = http_get,
-    policy: FetchPolicy = FetchPolicy(),
+    policy: FetchPolicy = _DEFAULT_POLICY,
     max_pages: int | None = None,
 ) -> DataFrame:
     """Fetch whole collections, given each endpoint's first page, and return the response log.
 
     The count and the size of the first page say how many pages there are, so the others are
     fetched in parallel as ``page=2``, ``page=3`` and so on. If the last of them still has a next
-    link, because the count was absent or too low, links are followed from there.
+    link, because the count was absent or too low, links are followed from there one by one.
     """
-    page_no = F.col("page_no")
-    wanted = F.lit(True) if max_pages is None else page_no <= max_pages
+    page_no, limit = F.col("page_no"), max_pages or math.inf
     starts = table_of_names(
         spark, endpoint=list(first_pages), request_url=list(first_pages.values())
     ).withColumns({"listing_id": F.xxhash64("request_url"), "page_no": F.lit(1)})
-    waves = [materialize(fetch_pages(starts, fetcher, policy))]
-    waves.append(materialize(fetch_pages(_numbered_pages(waves[0]).where(wanted), fetcher, policy)))
-    last_pages = latest(union_all(waves), ["endpoint"], ["page_no"])
-    while True:
-        links = open_envelopes(last_pages).select(
-            "endpoint",
-            F.col("next_url").alias("request_url"),
-            "listing_id",
-            (page_no + 1).alias("page_no"),
-        )
-        unvisited = materialize(
-            links.dropna()
-            .where(wanted)
-            .join(union_all(waves), ["endpoint", "request_url"], "left_anti")
-        )
-        if unvisited.isEmpty():
-            break
-        last_pages = materialize(fetch_pages(unvisited, fetcher, policy))
-        waves.append(last_pages)
+    first = materialize(fetch_pages(starts, fetcher, policy))
+    numbered = fetch_pages(_numbered_pages(first).where(page_no <= limit), fetcher, policy)
+    pages = first.unionByName(materialize(numbered))
+    ends = pages.groupBy("endpoint", "listing_id").agg(
+        F.max_by("next_url", page_no).alias("request_url"),
+        (F.max(page_no) + 1).alias("page_no"),
+        F.min(F.when(F.col("fetched") & F.isnull("next_url"), page_no)).alias("final_page_no"),
+    )
+    onward = ends.drop("final_page_no").dropna()
+    linked = _in_tasks(onward, policy, lambda row: follow_links(row, fetcher, policy, limit))
     response_id = F.coalesce("response_id", F.xxhash64("endpoint", "request_url", "requested_at"))
-    return union_all(waves).withColumn("response_id", response_id)
+    # A count that was too high asks for pages beyond the final one, which are not missing.
+    return (
+        join_skewed(pages, ends.select("endpoint", "final_page_no"), "endpoint")
+        .where(F.col("fetched") | F.isnull("final_page_no") | (page_no < F.col("final_page_no")))
+        .drop("final_page_no")
+        .unionByName(materialize(linked))
+        .withColumn("response_id", response_id)
+    )
+
+
+def _in_tasks(
+    requests: DataFrame, policy: FetchPolicy, pages_for: Callable[[dict], Iterable[dict]]
+) -> DataFrame:
+    """Work through requests in ``max_in_flight`` tasks, each with one request open at a time."""
+    schema = StructType([*requests.drop("context").schema, *StructType.fromDDL(_RESULT)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (page for batch in batches for row in batch.to_pylist() for page in pages_for(row))
+        for some in batched(pages, _PAGES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return requests.repartition(policy.max_in_flight, "request_url").mapInArrow(fetch, schema)
 
 
 def _numbered_pages(first_pages: DataFrame) -> DataFrame:
-    """Requests for the pages from 2 on, for listings whose next link ends its ``page`` with 2."""
+    """Requests for the pages from 2 on, for listings whose first next link has ``page=2``."""
     second_page = r"(?<=[?&]page=)2(?=&|\z)"
     n_pages = F.ceil(F.try_divide("declared_count", "n_records")).cast("int")
+    url = F.regexp_replace("next_url", F.lit(second_page), F.col("page_no").cast("string"))
     return (
         open_envelopes(first_pages)
         .where(F.col("next_url").rlike(second_page) & (n_pages >= 2))
         .withColumn("page_no", F.explode(F.sequence(F.lit(2), n_pages)))
-        .select(
-            "endpoint",
-            F.regexp_replace("next_url", F.lit(second_page), F.col("page_no").cast("string")).alias(
-                "request_url"
-            ),
-            "listing_id",
-            "page_no",
-        )
+        .select("endpoint", url.alias("request_url"), "listing_id", "page_no")
     )

@@ -2,10 +2,10 @@
 
 A commit is a Parquet folder under ``data`` and an empty marker file under ``log`` that is made
 last. Readers follow the markers only, so a commit that stops midway is never seen. Any number of
-writers may append at once; merging and rewriting need the table to themselves.
+writers may ``append`` at once; every other change needs the table to itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,43 +17,72 @@ from quayside.storage.locations import Location, OwnLocation
 
 
 class Commit(NamedTuple):
-    """What the name of a marker says."""
+    """What a marker's name says. A commit may stand in for all from number ``replaces`` on."""
 
     number: int
-    kind: str
+    replaces: int | None
     label: str
     folder: str
 
     @classmethod
     def parse(cls, marker: str) -> "Commit":
-        number, kind, label, folder, _ = marker.split(".")
-        return cls(int(number), kind, label, folder)
+        """The commit that a marker announces."""
+        number, replaces, label, folder, _ = marker.split(".")
+        return cls(int(number), int(replaces) or None, label, folder)
 
     @property
     def marker_prefix(self) -> str:
-        return f"{self.number:012d}.{self.kind}.{self.label}.{self.folder}."
+        """The marker's name up to its random end. Markers sort in the order of their commits."""
+        return f"{self.number:012d}.{self.replaces or 0}.{self.label}.{self.folder}."
 
 
 class Journal:
-    """A table that grows by appends.
+    """A table that grows by commits.
 
     Rows are fitted by name to the schema, given as DDL: other columns go, absent ones are null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold_every: int = 16):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.log = Location(spark, path) / "log"
         self._data = Location(spark, path) / "data"
+        self._fold_every = fold_every
         self._own: dict[str, tuple[OwnLocation, OwnLocation]] = {}
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows, and return them as read back."""
-        return self._commit(rows, "delta", label)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as a commit of their own."""
+        self._commit(rows)
 
-    def rewrite(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def rewrite(self, rows: DataFrame) -> None:
         """Replace all rows by these, which may be computed from them."""
-        return self._commit(rows, "whole", label)
+        self._commit(rows, replaces=1)
+
+    def add_batch(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+    ) -> None:
+        """Add one of an endless series of batches, unless its ``label`` is that of the last one.
+
+        Every 16th batch is combined with the 15 before it, every 256th with the 255 before it, and
+        so on. So there are few commits to read, and no row is rewritten more than a few times.
+        """
+        commits = self.commits()
+        if label and commits and commits[-1].label == label:
+            return
+        number, span = self.next_number(), 1
+        while number % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        recent = [commit for commit in commits if commit.number > number - span]
+        if not recent:
+            self._commit(rows, label)
+            return
+        # Vacuuming first spares the commits that running readers may still be using.
+        self.vacuum()
+        combined = combine(self.read(recent).unionByName(rows.to(self.schema)))
+        self._commit(combined, label, replaces=recent[0].replaces or recent[0].number)
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of some commits, by default all so far. Later ones do not show in the result."""
@@ -63,13 +92,20 @@ class Journal:
         return rows if paths else rows.limit(0)
 
     def commits(self) -> list[Commit]:
-        """The commits that make up the table: the last rewrite and all since."""
-        commits = [Commit.parse(name) for name in self.log.names()]
-        rewrites = [place for place, commit in enumerate(commits) if commit.kind == "whole"]
-        return commits[max(rewrites, default=0) :]
+        """The commits that make up the table, oldest first."""
+        live = []
+        for commit in map(Commit.parse, self.log.names()):
+            if commit.replaces:
+                live = [earlier for earlier in live if earlier.number < commit.replaces]
+            live.append(commit)
+        return live
+
+    def next_number(self) -> int:
+        """The number that the next commit will get."""
+        return max((commit.number for commit in self.commits()), default=0) + 1
 
     def vacuum(self) -> list[str]:
-        """Delete the commits that this object wrote and that a rewrite has since replaced.
+        """Delete the commits that this object wrote and that have since been replaced.
 
         Returns the replaced folders of earlier runs, which are left for their owner to clear.
         """
@@ -77,27 +113,25 @@ class Journal:
         for folder in self._own.keys() - live:
             for location in self._own.pop(folder):
                 location.remove()
-        committed = {Commit.parse(name).folder for name in self.log.names()}
-        return [(self._data / name).path for name in self._data.names() if name in committed - live]
+        replaced = {Commit.parse(name).folder for name in self.log.names()} - live
+        return [(self._data / name).path for name in self._data.names() if name in replaced]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, label: str = "", replaces: int | None = None) -> None:
         if label and not label.isidentifier():
             raise ValueError(f"A label is made of letters, digits and underscores, not {label!r}")
         with self._data.new_child() as folder:
             rows.to(self.schema).write.parquet(folder.path)
-        commit = Commit(_next_number(self.commits()), kind, label, folder.name)
+        commit = Commit(self.next_number(), replaces, label, folder.name)
         marker = self.log.new_child(commit.marker_prefix)
         marker.make_marker()
         self._own[folder.name] = (marker, folder)
-        return self.read([commit])
 
 
 class UpsertTable:
-    """A table with one row per key, where a merge costs as much as its own rows.
+    """A table with one row per key, where a merge costs about as much as its own rows.
 
     Of a key's rows the one with the greatest ``version`` columns counts, and after that the one
-    merged last. Merges are resolved when reading, and folded into one commit when there are
-    ``max_commits`` of them.
+    merged last. Recent merges are resolved when reading.
     """
 
     def __init__(
@@ -107,30 +141,19 @@ class UpsertTable:
         schema: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        max_commits: int = 32,
+        fold_every: int = 16,
     ):
-        self._journal = Journal(spark, path, f"{schema}, _commit bigint")
+        self._journal = Journal(spark, path, f"{schema}, _commit bigint", fold_every)
         self._keys = keys
         self._order = [*version, "_commit"]
-        self._max_commits = max_commits
 
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update rows, at most one per key.
 
         A merge with the same ``label`` as the one before is a replay and is skipped.
         """
-        commits = self._journal.commits()
-        if label and commits and commits[-1].label == label:
-            return
-        rows = rows.withColumn("_commit", F.lit(_next_number(commits)))
-        if len(commits) < self._max_commits:
-            self._journal.append(rows, label)
-            return
-        # Vacuuming first spares the commits that running readers may still be using.
-        self._journal.vacuum()
-        stored = self._journal.read(commits)
-        merged = latest(stored.unionByName(rows.to(stored.schema)), self._keys, self._order)
-        self._journal.rewrite(merged, label)
+        numbered = rows.withColumn("_commit", F.lit(self._journal.next_number()))
+        self._journal.add_batch(numbered, label, self._resolve)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose keys occur in ``among``, which resolves no others."""
@@ -138,14 +161,11 @@ class UpsertTable:
         rows = self._journal.read(commits)
         if among is not None:
             rows = rows.join(among.select(*self._keys), list(self._keys), "left_semi")
-        if len(commits) > 1:
-            rows = latest(rows, self._keys, self._order)
-        return rows.drop("_commit")
+        return (self._resolve(rows) if len(commits) > 1 else rows).drop("_commit")
 
     def exists(self) -> bool:
         """Whether anything was ever merged."""
         return bool(self._journal.commits())
 
-
-def _next_number(commits: Sequence[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 1
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self._keys, self._order)

@@ -26,6 +26,7 @@ _LEDGER = (
     "submission_id bigint, filename string, submitter string, submitted_at timestamp_ntz, "
     "n_rows bigint, accepted boolean, failed_rule string, failed_column string, path string"
 )
+_FILES_PER_TASK = 500
 
 
 class SubmissionStore:
@@ -75,8 +76,9 @@ class SubmissionStore:
     def read_rows(self, lists: DataFrame) -> DataFrame:
         """Read some published lists back: the columns of ``lists``, then those of the contract."""
         files = self.ledger.read().select("submission_id", "path").dropna()
-        paths = join_skewed(files, lists, "submission_id", "inner")
-        paths = paths.repartition(self._n_tasks(), "path")
+        # Spark cannot tell from a table of short paths how much work they stand for.
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
+        paths = join_skewed(files, lists, "submission_id", "inner").repartition(n_tasks, "path")
         records = split_files(read_text_files(paths, self.files).drop("path"), "text")
         values = [f.parse(cell_value(f.name)).alias(f.name) for f in self.contract.fields]
         return records.where(is_data()).select(*lists.columns, *values)
@@ -103,7 +105,7 @@ class SubmissionStore:
             submissions.rows_of(accepted.select("submission_id", unusual))
             .unionByName(empty, allowMissingColumns=True)
             .withColumn("_part", F.floor(F.zeroifnull(row_no) / self.rows_per_file))
-            .repartition(self._n_tasks(), "submission_id", "_part")
+            .repartition("submission_id", "_part")
             .groupBy("submission_id", "_part")
             .agg(F.array_join(lines, "").alias("body"))
         )
@@ -114,10 +116,6 @@ class SubmissionStore:
         files = join_skewed(bodies, accepted, "submission_id")
         return files.select("submission_id", path.alias("path"), text.alias("text"))
 
-    def _n_tasks(self) -> int:
-        """A fixed number of tasks for file work, whose cost Spark cannot tell from row sizes."""
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
 
 def _line(submissions: Submissions, header: Column) -> Column:
     """A row as a line of CSV with the header's columns, or the contract's if it is null."""

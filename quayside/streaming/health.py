@@ -25,7 +25,8 @@ def fetch_errors(spark: SparkSession, root: str) -> UpsertTable:
 def start_fetch_errors(responses: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Count responses into ``fetch_errors``.
 
-    The stream's state grows with time alone, by 96 rows per collection and day.
+    The stream's state grows with time alone, by 96 rows per collection and day, so a session
+    with few shuffle partitions suits it best.
     """
     counts = (
         open_envelopes(responses)

@@ -80,7 +80,7 @@ def start_homeworlds(
     def append(batch: DataFrame, label: str) -> None:
         stored = within_range_of(versions.read(), batch, "edited")
         new = unseen(batch.distinct(), stored, ["person_url", "edited"])
-        versions.append(join_skewed(new, names, "homeworld"), label)
+        versions.add_batch(join_skewed(new, names, "homeworld"), label)
 
     return start(residents(raw_people), append, f"{root}/homeworld_versions/checkpoint", every)
 

@@ -25,8 +25,9 @@ def start(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle_batch(batch, f"batch_{number}")
+            handle_batch(batch, f"batch_{number}_of_{stream_id}".replace("-", ""))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -11,7 +11,7 @@ from quayside.operators.joins import join_skewed
 from quayside.operators.validation import Submissions
 from quayside.plans.films import FilmTable, read_submissions
 from quayside.storage.journal import Journal, UpsertTable
-from quayside.storage.scratch import root_or_scratch
+from quayside.storage.scratch import materialize, root_or_scratch
 from quayside.storage.submissions import SubmissionStore
 from quayside.streaming.runner import BACKFILL_BATCHES, backfill, start
 
@@ -59,7 +59,8 @@ def start_verdict_counts(
     counts = verdict_counts(arriving.notices.sparkSession, root)
 
     def add(batch: DataFrame, label: str) -> None:
-        judged = arriving.only(batch).verdicts().select(
+        verdicts = arriving.only(batch).verdicts()
+        judged = verdicts.select(
             F.to_date("submitted_at").alias("submitted_day"),
             F.coalesce("failed_rule", F.lit("accepted")).alias("outcome"),
             F.lit(1).alias("n_submissions"),
@@ -99,24 +100,25 @@ def start_rejection_watch(
     sent, deadline = F.col("submitted_at"), F.col("deadline")
 
     def update(batch: DataFrame, label: str) -> None:
-        # A replay appends its attempts twice, which changes none of the extremes taken from them.
-        new = attempts.append(arriving.only(batch).verdicts())
+        new = materialize(arriving.only(batch).verdicts().to(attempts.schema))
+        if new.isEmpty():
+            return
+        attempts.add_batch(new, label)
+        # Nothing that was sent before this batch's first attempt can change a status.
         recent = attempts.read().where(sent >= new.agg(F.min(sent)).scalar())
+        unmended = table.read().where(F.col("status") != "mended")
         candidates = (
             new.where(~F.col("accepted"))
             .withColumn("deadline", sent + _TIME_TO_MEND)
-            .drop("submitted_at", "accepted")
-            .unionByName(table.read().where(F.col("status") != "mended"), allowMissingColumns=True)
+            .unionByName(unmended.withColumnRenamed("status", "was"), allowMissingColumns=True)
         )
         status = (
             F.when(F.col("is_mended"), "mended")
-            .when(deadline < attempts.read().agg(F.max(sent)).scalar(), "overdue")
+            .when(deadline < recent.agg(F.max(sent)).scalar(), "overdue")
             .otherwise("waiting")
         )
-        candidates = candidates.withColumnRenamed("status", "was")
-        judged = _with_mended(candidates, recent.where("accepted"))
-        changes = judged.withColumn("status", status).where(differs(F.col("status"), F.col("was")))
-        table.merge(changes, label)
+        judged = _with_mended(candidates, recent.where("accepted")).withColumn("status", status)
+        table.merge(judged.where(differs(F.col("status"), F.col("was"))), label)
 
     return start(arriving.notices, update, f"{root}/rejections/checkpoint", every)
 

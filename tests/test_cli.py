@@ -21,7 +21,8 @@ def test_job_shows_a_preview(spark, odd_dir, capsys):
 
 def test_refusal_gives_a_message_and_a_status(spark, odd_dir, caplog):
     assert main(["scan_csv_partition", odd_dir, "--key", "gone.csv", "--strict"]) == 1
-    assert "gone.csv" in caplog.text
+    assert main(["clean_planets", odd_dir, "--strict"]) == 1
+    assert "gone.csv" in caplog.text and "Unreadable number in rotation_period" in caplog.text
 
 
 def test_fetched_responses_feed_the_refresh(spark, tmp_path, monkeypatch, capsys):

@@ -50,15 +50,17 @@ def listing(n_pages: int, count: int | None, link: str = "people/?page={}") -> d
         (listing(12, count=24), 1, 1),
         (listing(3, count=4), None, 3),
         (listing(2, count=9), None, 2),
-        (listing(3, count=None, link="people/?after={}"), None, 3),
+        (listing(150, count=None, link="people/?after={}"), None, 150),
+        (listing(9, count=None, link="people/?after={}"), 4, 4),
     ],
-    ids=["counted", "first page only", "count too low", "count too high", "links only"],
+    ids=["counted", "first page only", "count too low", "count too high", "links", "few links"],
 )
 def test_whole_collection_is_fetched(spark, pages, max_pages, n_expected):
     first_pages = {"people": next(iter(pages))}
     log = fetch_collections(spark, first_pages, serving(pages), AT_ONCE, max_pages)
     names = records_of(pages_of(log, "people", "name string")).select("name")
     assert_rows(names, [(f"{n + 1}{half}",) for n in range(n_expected) for half in "ab"])
+    assert log.count() == n_expected
 
 
 def test_fetched_log_feeds_the_refresh_even_if_links_loop(spark, root):

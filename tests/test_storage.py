@@ -135,12 +135,36 @@ def test_vacuum_deletes_only_what_the_same_run_wrote(spark, root):
 
 def test_upserts_keep_the_greatest_version_across_compactions(spark, root):
     schema = "id int, version int, text string"
-    table = UpsertTable(spark, root, schema, ["id"], ["version"], max_commits=2)
+    table = UpsertTable(spark, root, schema, ["id"], ["version"], fold_every=2)
     for row in [(1, 5, "new"), (1, 4, "stale"), (2, 1, "first"), (2, 1, "tie"), (1, 3, "stale")]:
         table.merge(spark.createDataFrame([row], schema))
     assert_rows(table.read(), [(1, 5, "new"), (2, 1, "tie")])
     assert_rows(table.read(among=spark.createDataFrame([(2,)], "id int")), [(2, 1, "tie")])
-    assert len(list(Path(root, "data").iterdir())) == 3
+
+
+def test_batches_are_folded_in_tiers(spark, root):
+    def sizes() -> list[int]:
+        return [journal.read([commit]).count() for commit in journal.commits()]
+
+    journal = Journal(spark, root, "id bigint", fold_every=2)
+    for number in range(7):
+        journal.add_batch(spark.range(number, number + 1))
+    assert sizes() == [4, 2, 1]
+    journal.add_batch(spark.range(7, 8))
+    assert sizes() == [8] and ids(journal.read()) == list(range(8))
+    assert len(list(Path(root, "data").iterdir())) == 1 + 3
+
+
+def test_folding_a_rewrite_does_not_bring_back_what_it_replaced(spark, root):
+    for _ in range(2):
+        Journal(spark, root, "id bigint").append(spark.range(100, 101))
+    journal = Journal(spark, root, "id bigint", fold_every=3)
+    journal.append(spark.range(100, 101))
+    journal.rewrite(spark.range(1))
+    for number in (1, 2):
+        journal.add_batch(spark.range(number, number + 1))
+    journal.vacuum()
+    assert ids(journal.read()) == [0, 1, 2]
 
 
 def test_merge_with_the_last_label_is_a_replay(spark, root):

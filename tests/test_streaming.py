@@ -87,6 +87,15 @@ def test_backfill_delivers_several_batches_in_order(spark, root):
     assert [number for batch in batches for number in batch] == list(range(90))
 
 
+def test_batches_of_different_streams_have_different_labels(spark, root):
+    labels = []
+    stream = backfill(spark.range(3), ["id"], root, "numbers", 1)
+    for checkpoint in ("first", "second"):
+        query = start(stream, lambda _, label: labels.append(label), f"{root}/{checkpoint}")
+        query.awaitTermination()
+    assert len(set(labels)) == 2
+
+
 def test_late_notice_of_an_older_list_changes_nothing(spark, deliver, root):
     arrive = deliver(
         start_film_loader,
@@ -119,6 +128,7 @@ def test_late_mend_withdraws_the_alert(spark, deliver, root):
     arrive(1)
     assert statuses() == ["waiting"]
     arrive(3)
+    arrive()
     assert statuses() == ["overdue"]
     arrive(2)
     assert statuses() == ["mended"]
