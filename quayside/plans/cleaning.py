@@ -44,10 +44,19 @@ def clean_people(
 
 
 def clean_planets(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    strict: bool = False,
+    placeholders: Sequence[str] = (),
 ) -> DataFrame:
-    """Store the planets with an integer rotation period and all else as it came."""
-    clean = PLANET_RULES.apply(read_input(spark, data_dir, "raw_planets"), strict=strict)
+    """Store the planets with an integer rotation period and all else as it came.
+
+    No text counts as a placeholder unless it is given, so a strict run fails on ``unknown``.
+    """
+    rules = replace(PLANET_RULES, placeholders=placeholders)
+    clean = rules.apply(read_input(spark, data_dir, "raw_planets"), strict=strict)
     return TableStore(spark, root).write("clean_planets", clean)
 
 

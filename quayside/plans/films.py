@@ -14,6 +14,7 @@ from quayside.storage.keyed import KEY, KeyedTable
 from quayside.storage.scratch import materialize, root_or_scratch
 from quayside.storage.submissions import SubmissionStore
 
+# What every film list must have: two texts and a whole rating from 0 to 10, none of them null.
 FILM_CONTRACT = Contract(
     (Field("name"), Field("lead_actor"), Field("rating", "bigint", ge=0, le=10))
 )

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.concurrency import run_together
 from quayside.errors import MissingPagesError
 from quayside.plans.links import join_homeworlds
 from quayside.plans.people_and_planets import PEOPLE_RULES, PLANET_RULES
+from quayside.session import run_together
 from quayside.sources.inputs import PERSON, PLANET, read_responses
 from quayside.sources.records import parse_records, read_record_files, record_texts
 from quayside.sources.responses import pages_of

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quayside.concurrency import run_together
 from quayside.errors import NotStoredError
 from quayside.functions.columns import column
 from quayside.functions.keys import require_safe_key
+from quayside.session import run_together
 from quayside.storage.locations import Location
 from quayside.storage.scratch import root_or_scratch
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.joins import join_skewed
 from quayside.plans.films import FilmTable
+from quayside.session import settings
 from quayside.sources.csv_checks import check_files
 from quayside.sources.csv_folder import CsvFolder
 from quayside.sources.inputs import read_archive
@@ -14,6 +15,8 @@ from quayside.storage.journal import UpsertTable
 from quayside.storage.scratch import materialize, root_or_scratch
 from quayside.streaming.runner import BACKFILL_BATCHES, start
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def file_verdicts(spark: SparkSession, root: str) -> UpsertTable:
     """Each file that has arrived, with whether it ``passed`` and otherwise the ``reason``."""
@@ -50,5 +53,7 @@ def stream_film_files(
     root = root_or_scratch(spark, root)
     folder = CsvFolder(spark, f"{root}/inbox/film_files")
     n_files = folder.restore(read_archive(spark, data_dir))
-    start_film_files(folder, root, max(1, math.ceil(n_files / batches))).awaitTermination()
+    # By default Spark would look up each file of a batch in a task of its own.
+    with settings(spark, {_LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
+        start_film_files(folder, root, max(1, math.ceil(n_files / batches))).awaitTermination()
     return FilmTable(spark, root).read().drop("submission_id")

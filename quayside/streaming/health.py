@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.session import settings
 from quayside.sources.inputs import read_input
 from quayside.sources.responses import open_envelopes
 from quayside.storage.journal import UpsertTable
@@ -11,6 +12,7 @@ from quayside.storage.scratch import root_or_scratch
 from quayside.streaming.runner import BACKFILL_BATCHES, backfill, start
 
 _TOO_MANY_REQUESTS = 429
+_STATE_PARTITIONS = 4
 
 
 def fetch_errors(spark: SparkSession, root: str) -> UpsertTable:
@@ -25,8 +27,8 @@ def fetch_errors(spark: SparkSession, root: str) -> UpsertTable:
 def start_fetch_errors(responses: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Count responses into ``fetch_errors``.
 
-    The stream's state grows with time alone, by 96 rows per collection and day, so a session
-    with few shuffle partitions suits it best.
+    The stream's state grows with time alone, by 96 rows per collection and day. So it is kept in
+    a few partitions, however many the session uses for its shuffles.
     """
     counts = (
         open_envelopes(responses)
@@ -40,7 +42,8 @@ def start_fetch_errors(responses: DataFrame, root: str, every: str | None = None
     )
     table = fetch_errors(responses.sparkSession, root)
     checkpoint = f"{root}/fetch_errors/checkpoint"
-    return start(counts, lambda batch, _: table.merge(batch), checkpoint, every)
+    with settings(responses.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+        return start(counts, lambda batch, _: table.merge(batch), checkpoint, every)
 
 
 def stream_fetch_errors(

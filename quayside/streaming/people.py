@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.concurrency import run_together
 from quayside.operators.frames import spread
 from quayside.operators.joins import join_skewed, unseen, within_range_of
 from quayside.plans.people_and_planets import TRACKED_FIELDS, clean_values, planet_names, residents
+from quayside.session import run_together
 from quayside.sources.inputs import read_input
 from quayside.sources.responses import newest_records, open_envelopes, text_fields
 from quayside.storage.journal import Journal, UpsertTable

@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from quayside.operators.grouping import MAX_GROUP_ROWS_SETTING
+from quayside.session import settings
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
@@ -66,19 +68,8 @@ def root(tmp_path) -> str:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(settings(spark, values))
 
 
 @pytest.fixture(params=["ordinary groups", "large groups"])

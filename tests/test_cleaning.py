@@ -93,6 +93,12 @@ def test_placeholders_and_exclusions_are_parameters(spark, make_data):
     assert (person.name, person.edited, person.gender) == (None, "?", "none")
 
 
+def test_planets_can_be_given_placeholders(spark, make_data):
+    data = make_data(raw_planets=[{"url": "u", "edited": "1", "rotation_period": "unknown"}])
+    planet = clean_planets(spark, data, strict=True, placeholders=["unknown"]).first()
+    assert planet.rotation_period is None
+
+
 @pytest.mark.parametrize(
     ("job", "collection", "sound", "unsound"),
     [

@@ -1,5 +1,6 @@
 """Every job with an exact result gives the same rows as its restatement in DuckDB's SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -30,11 +31,29 @@ def test_no_job_goes_unchecked():
     assert sorted(JOBS.keys() - SQL.keys()) == WITHOUT_SQL
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, run side by side because small jobs leave most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_job_matches_sql
+    ]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+            for name, tables in selected
+        }
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
+def test_job_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(

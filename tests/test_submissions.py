@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.concurrency import run_together
 from quayside.errors import ContractError, UnsafeKeyError
 from quayside.operators.contracts import Contract, Field
 from quayside.operators.validation import validate
@@ -22,6 +21,7 @@ from quayside.plans.publishing import (
     prune_staged_rows,
     submit_and_load,
 )
+from quayside.session import run_together
 from quayside.sources.inputs import SCHEMAS
 from quayside.storage.journal import Journal
 from quayside.storage.submissions import SubmissionStore
