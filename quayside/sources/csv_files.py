@@ -19,7 +19,7 @@ from quayside.operators.ordered import OrderedGroups
 from quayside.storage.scratch import materialize
 
 HEADER_ROW = -1
-LARGE_TEXT_BYTES = 2**20
+HEAVY_FILE_BYTES = 2**20
 
 
 def split_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
@@ -27,15 +27,16 @@ def split_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
     return _with_cells(_lines(files, text))
 
 
-def split_uneven_files(files: DataFrame, large_above: int = LARGE_TEXT_BYTES) -> DataFrame:
-    """The records of a scan of ``filename`` and ``csv_text`` in which some files may be large.
+def split_heavy_files(files: DataFrame) -> DataFrame:
+    """Like ``split_files``, but the lines are dealt out over all tasks before they are parsed."""
+    return _with_cells(_lines(files, "csv_text").repartition("filename", "row_no"))
 
-    The lines of those are dealt out over all tasks before they are parsed.
-    """
-    is_large = F.octet_length("csv_text") > large_above
-    small = _lines(spread(files.where(~is_large)), "csv_text")
-    large = _lines(files.where(is_large), "csv_text").repartition("filename", "row_no")
-    return _with_cells(small.unionByName(large))
+
+def split_archive(archive: DataFrame) -> DataFrame:
+    """The records of a stored table of ``filename`` and ``csv_text``, however uneven its files."""
+    is_heavy = F.octet_length("csv_text") > HEAVY_FILE_BYTES
+    light = split_files(spread(archive.where(~is_heavy)))
+    return light.unionByName(split_heavy_files(archive.where(is_heavy)))
 
 
 def is_data() -> Column:

@@ -1,5 +1,7 @@
 """A folder of CSV files, read at once or watched for arrivals."""
 
+import re
+
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.errors import NotStoredError, QuaysideError
 from quayside.functions.keys import key_problem, require_safe_key
 from quayside.operators.frames import spread, table_of_names, union_all
-from quayside.sources.csv_files import LARGE_TEXT_BYTES, join_lines, split_files, split_uneven_files
+from quayside.sources.csv_files import HEAVY_FILE_BYTES, join_lines, split_files, split_heavy_files
 from quayside.storage.locations import Location
 from quayside.storage.text_files import open_folder, write_text_files
 
@@ -50,7 +52,7 @@ class CsvFolder:
 
     def records(self) -> DataFrame:
         """The records of all files."""
-        return self.records_of(self._scan(self.location))
+        return self.records_of(self._scan([self.location.path]))
 
     def records_of_key(self, key: str) -> DataFrame:
         """The records of one file. No other file is listed or opened."""
@@ -59,8 +61,8 @@ class CsvFolder:
         info = file_system.get_file_info(f"{base}/{key}")
         if not info.is_file:
             raise NotStoredError(f"There is no file {file.path}")
-        if self._is_ordinary(info.size):
-            return split_files(self._scan(file))
+        if 0 < info.size <= self._heavy_above(info.size):
+            return split_files(self._scan([file.path]).drop("length"))
         return union_all(self._irregular_records({key: info.size}))
 
     def watch(self, files_per_batch: int) -> DataFrame:
@@ -71,18 +73,25 @@ class CsvFolder:
         return self._texts(reader.options(**options).load(self.location.path))
 
     def records_of(self, texts: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """The records of ``texts`` and of the files that cannot come as one text.
+        """The records of ``texts`` and of the folder's files that need a reading of their own.
 
-        Those are the empty files, which Spark skips, and the very large ones. Any of them whose
+        Those are the empty files, which Spark skips, and the heavy ones. Any of them whose
         ``filename`` is in ``known`` are left out.
         """
         sizes = self._sizes()
-        irregular = {name: size for name, size in sizes.items() if not self._is_ordinary(size)}
+        total = sum(sizes.values())
+        limit = self._heavy_above(total)
+        irregular = {name: size for name, size in sizes.items() if not 0 < size <= limit}
         if irregular and known is not None:
             new = self._named(list(irregular)).join(known, "filename", "left_anti")
             irregular = {row.path: sizes[row.path] for row in new.collect()}
-        ordinary = self._ordinary_records(texts, list(filter(self._is_ordinary, sizes.values())))
-        return union_all([ordinary, *self._irregular_records(irregular)])
+        n_tasks = max(self._cores, total // _TASK_BYTES, len(sizes) // _TASK_FILES)
+        ordinary = texts.where(F.col("length") <= limit).drop("length").coalesce(n_tasks)
+        return union_all([split_files(ordinary), *self._irregular_records(irregular)])
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
 
     def _sizes(self) -> dict[str, int]:
         file_system, base = open_folder(self.location.uri)
@@ -95,36 +104,35 @@ class CsvFolder:
             raise QuaysideError(f"Spark needs a UTF-8 locale to read all of {self.location.path}")
         return sizes
 
-    def _is_ordinary(self, size: int) -> bool:
-        return 0 < size <= self.split_above
+    def _heavy_above(self, total_bytes: int) -> int:
+        return min(self.split_above, max(HEAVY_FILE_BYTES, total_bytes // self._cores))
 
     def _named(self, names: list[str]) -> DataFrame:
         return table_of_names(self.spark, path=names).select("path", _filename(F.col("path")))
 
-    def _scan(self, location: Location) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").schema(_BINARY_FILE)
-        return self._texts(reader.load(location.path))
+    def _exact_path(self, name: str) -> str:
+        """A file's path, written so that Spark takes no part of its name for a pattern."""
+        return (self.location / re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name)).path
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._texts(self.spark.read.format("binaryFile").schema(_BINARY_FILE).load(paths))
 
     def _texts(self, files: DataFrame) -> DataFrame:
         return files.where(F.col("length").between(1, self.split_above)).select(
             _filename(F.substring_index("path", "/", -1)),
+            "length",
             F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
         )
 
-    def _ordinary_records(self, texts: DataFrame, sizes: list[int]) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        n_tasks = max(cores, sum(sizes) // _TASK_BYTES, len(sizes) // _TASK_FILES)
-        fair_share = max(LARGE_TEXT_BYTES, sum(sizes) // cores)
-        if max(sizes, default=0) > fair_share:
-            return split_uneven_files(texts.coalesce(n_tasks), fair_share)
-        return split_files(texts.coalesce(n_tasks))
-
     def _irregular_records(self, sizes: dict[str, int]) -> list[DataFrame]:
+        paths = {self._exact_path(name): size for name, size in sizes.items() if size}
         tables = []
         if empty := [name for name, size in sizes.items() if not size]:
             files = self._named(empty).select("filename", F.lit("").alias("csv_text"))
             tables.append(split_files(files))
-        if large := [(self.location / name).path for name, size in sizes.items() if size]:
+        if heavy := [path for path, size in paths.items() if size <= self.split_above]:
+            tables.append(split_heavy_files(self._scan(heavy).drop("length")))
+        if large := [path for path, size in paths.items() if size > self.split_above]:
             position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
             lines = self.spark.read.text(large, lineSep="\n").select(
                 _filename(F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))),

@@ -97,8 +97,9 @@ class SubmissionStore:
         header = F.array_distinct("frame_columns.column_name")
         unusual = F.nullif(header, F.lit(self.contract.names)).alias("_header")
         row_no = F.col("row_no")
-        line = F.struct(row_no, _line(submissions, F.col("_header")).alias("text"))
-        lines = F.sort_array(F.collect_list(F.when(row_no.isNotNull(), line)))["text"]
+        line = F.when(row_no.isNotNull(), _line(submissions, F.col("_header")))
+        numbered = F.when(F.isnotnull("_line"), F.struct(row_no, "_line"))
+        lines = F.sort_array(F.collect_list(numbered))["_line"]
         # A list without rows still gets a file, with only its header.
         empty = accepted.where(F.col("n_rows") == 0).select("submission_id")
         bodies = (
@@ -106,6 +107,7 @@ class SubmissionStore:
             .unionByName(empty, allowMissingColumns=True)
             .withColumn("_part", F.floor(F.zeroifnull(row_no) / self.rows_per_file))
             .repartition("submission_id", "_part")
+            .withColumn("_line", line)
             .groupBy("submission_id", "_part")
             .agg(F.array_join(lines, "").alias("body"))
         )

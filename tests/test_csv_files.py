@@ -13,7 +13,7 @@ from quayside.functions.csv_text import unquote
 from quayside.operators.frames import table_of_names
 from quayside.plans.film_files import load_film_files, scan_csv_partition
 from quayside.plans.films import FilmTable
-from quayside.sources.csv_files import is_data, split_uneven_files
+from quayside.sources.csv_files import is_data, split_archive
 from quayside.sources.csv_folder import CsvFolder
 from quayside.storage.locations import Location
 from tests.builders import csv_files
@@ -57,13 +57,13 @@ def test_texts_are_split_as_python_splits_them(spark):
     files["long cell"] = 'a,b\n"' + 'x"",\n' * 25_000 + '",y\n'
     files["large"] = "a,b\n" + f'"x\ny",{"z" * 1000}\n' * 1100
     archive = table_of_names(spark, filename=list(files), csv_text=list(files.values()))
-    assert_rows(values(split_uneven_files(archive)), expected_records(files))
+    assert_rows(values(split_archive(archive)), expected_records(files))
 
 
 def test_large_files_are_read_in_blocks(spark, tmp_path, configure, either_group_size):
     configure({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0})
     draw = random.Random(2)
-    files = {name: random_file(draw, 30) for name in ("a+b %41.csv", "år.csv", "third")}
+    files = {name: random_file(draw, 30) for name in ("a+b %41.csv", "år.csv", "[new]*")}
     files |= {"small": "a\n1\n", "empty": "", "blank": "\n" * 50, "open end": "a\n" * 30 + "b"}
     folder = CsvFolder(spark, write_folder(tmp_path / "files", files), split_above=20)
     records = folder.records()
@@ -98,10 +98,10 @@ def test_no_file_is_lost_where_spark_sees_only_ascii_names(spark, tmp_path, make
 
 def test_file_that_outweighs_its_folder_is_parsed_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    files = {"small": "a\n1\n", "heavy": "a,b\n" + f'"x\ny",{"z" * 1000}\n' * 1100}
+    files = {"small": "a\n1\n", "{heavy}": "a,b\n" + f'"x\ny",{"z" * 1000}\n' * 1100}
     records = CsvFolder(spark, write_folder(tmp_path / "files", files)).records()
     assert_rows(values(records), expected_records(files))
-    tasks = records.where("filename = 'heavy'").select(F.spark_partition_id()).distinct()
+    tasks = records.where("filename = '{heavy}'").select(F.spark_partition_id()).distinct()
     assert tasks.count() > 1
 
 
