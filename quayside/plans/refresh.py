@@ -13,7 +13,7 @@ from quayside.plans.people_and_planets import PEOPLE_RULES, PLANET_RULES
 from quayside.session import run_together
 from quayside.sources.inputs import PERSON, PLANET, read_responses
 from quayside.sources.records import parse_records, read_record_files, record_texts
-from quayside.sources.responses import pages_of
+from quayside.sources.responses import pages_of, quote_fractions
 from quayside.storage.scratch import materialize
 from quayside.storage.tables import TableStore
 
@@ -30,8 +30,8 @@ def land(store: TableStore, responses: DataFrame, endpoint: str, *, strict: bool
     run stops before it touches the raw table.
     """
     details = ["request_url", "response_id", "http_status", "outcome"]
-    pages = pages_of(responses, endpoint, _FIELDS[endpoint]).select(*details, "good", "records")
-    pages = materialize(pages)
+    pages = pages_of(quote_fractions(responses), endpoint, _FIELDS[endpoint])
+    pages = materialize(pages.select(*details, "good", "records"))
     report = ("missing_pages", endpoint)
     n_missing = store.write(report, pages.where(~F.col("good")).select(*details)).count()
     if n_missing:

@@ -15,7 +15,7 @@ from quayside.plans.people_and_planets import (
     residents,
 )
 from quayside.sources.inputs import read_input, read_raw_tables, read_responses
-from quayside.sources.responses import newest_records, pages_of, text_fields
+from quayside.sources.responses import newest_records, pages_of, quote_fractions, text_fields
 from quayside.storage.journal import UpsertTable
 from quayside.storage.scratch import root_or_scratch
 from quayside.storage.tables import TableStore
@@ -57,7 +57,8 @@ def planet_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what replacing the stored planets by the new fetch would add, remove and change."""
     fields = text_fields(["url", "edited", *_COMPARED_PLANET_FIELDS])
     stored = newest_versions(read_input(spark, data_dir, "raw_planets"))
-    fetched = newest_records(pages_of(read_responses(spark, data_dir), "planets", fields))
+    responses = quote_fractions(read_responses(spark, data_dir))
+    fetched = newest_records(pages_of(responses, "planets", fields))
     return compare(stored, fetched, "url", "edited", _COMPARED_PLANET_FIELDS)
 
 

@@ -19,6 +19,12 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# A field whose value is a number with a fraction or an exponent. A quote that follows a letter or
+# a digit always closes a string, so this never matches inside one.
+_FRACTIONAL_FIELD = (
+    r'("(?=\s*+:\s*+-?[0-9]++[.eE])(?<=\w")\s*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+)
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -26,6 +32,15 @@ def text_fields(names: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+def quote_fractions(responses: DataFrame) -> DataFrame:
+    """Put the bodies' fractional numbers in quotes, so that text fields get them as written.
+
+    Otherwise Spark passes them through a double, and ``1.50`` becomes ``1.5``. This costs as much
+    as the parsing itself, so it is for jobs that keep or compare the raw text of measures.
+    """
+    return responses.withColumn("body", F.regexp_replace("body", _FRACTIONAL_FIELD, '$1"$2"'))
+
+
 def open_envelopes(
     responses: DataFrame, record_type: str = NO_FIELDS, *, strict: bool = False
 ) -> DataFrame:
@@ -35,7 +50,7 @@ def open_envelopes(
     ``ok``) and ``good``, which is true for the last two. Good responses also get ``records``,
     ``declared_count`` and ``next_url``. With ``strict``, any other response fails the job.
 
-    In a text field a JSON number becomes its shortest text; other misfits become null.
+    A number in a text field becomes text, and a list field that holds no list is null.
     """
     status, good = F.col("http_status"), F.col("good")
     # Spark ignores whatever follows a JSON value. Within an array, it has to read on to the end.

@@ -13,8 +13,9 @@ from quayside.operators.frames import table_of_names
 from quayside.plans.refresh import refresh_all
 from quayside.plans.service import source_json_envelope, source_paged_api
 from quayside.sources.fetchers import FetchPolicy, Response, fetch_with_retries, http_get
+from quayside.sources.inputs import read_responses
 from quayside.sources.paged_api import fetch_collections, fetch_pages
-from quayside.sources.responses import pages_of, records_of
+from quayside.sources.responses import pages_of, quote_fractions, records_of
 from tests.builders import page, response
 from tests.comparison import assert_rows
 
@@ -104,6 +105,25 @@ def test_strict_jobs_fail_on_a_page_that_stays_bad(spark, make_data):
         source_json_envelope(spark, bad_data, strict=True).count()
 
 
+@pytest.mark.parametrize(
+    ("value", "expected"),
+    [
+        ("1.50", ("ok", "1.50")),
+        ("-12345678.9e0", ("ok", "-12345678.9e0")),
+        ("123456789012345678901234567890", ("ok", "123456789012345678901234567890")),
+        (r'"a\": 1.50"', ("ok", 'a": 1.50')),
+        ('": 1.50"', ("ok", ": 1.50")),
+        ("01.5", ("bad_json", None)),
+        ("1.", ("bad_json", None)),
+    ],
+)
+def test_numbers_keep_their_spelling(spark, make_data, value, expected):
+    body = f'{{"results": [{{"mass" : {value}}}]}}'
+    log = read_responses(spark, make_data(api_responses=[response(1, "people/1", body)]))
+    opened = pages_of(quote_fractions(log), "people", "mass string")
+    assert opened.selectExpr("outcome", "records[0].mass").first() == expected
+
+
 def test_retries_are_bounded_and_back_off(monkeypatch):
     pauses = []
     monkeypatch.setattr("time.sleep", pauses.append)

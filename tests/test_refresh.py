@@ -87,6 +87,12 @@ def test_failure_never_displaces_a_good_response_and_is_reported(spark, make_dat
     assert_rows(store.read("raw_people").select("name"), [("fresh",)])
 
 
+def test_unquoted_numbers_land_as_written(spark, make_data):
+    log = [response(1, "people/1", '{"results": [{"height": 172, "mass": 12345678.50}]}')]
+    landed = ingest_people(spark, make_data(api_responses=log))
+    assert_rows(landed.select("height", "mass"), [("172", "12345678.50")])
+
+
 def test_any_collection_lands_with_every_field(spark, make_data):
     records = [
         {"name": "a", "crew": 2, "length": 1, "hull": {"decks": [1, 2], "shield": True}},
