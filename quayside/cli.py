@@ -133,6 +133,5 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _is_job(function: object) -> bool:
     if not inspect.isfunction(function) or function.__name__.startswith("_"):
         return False
-    signature = inspect.signature(function)
-    takes_data_dir = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_data_dir and signature.return_annotation is DataFrame
+    spec = inspect.getfullargspec(function)
+    return spec.args == ["spark", "data_dir"] and spec.annotations.get("return") is DataFrame

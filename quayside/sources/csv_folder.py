@@ -33,8 +33,8 @@ class CsvFolder:
         self.location = Location(spark, path)
         self.split_above = split_above
 
-    def restore(self, archive: DataFrame) -> int:
-        """Put the files of a table of ``filename`` and ``csv_text`` here; return their number."""
+    def restore(self, archive: DataFrame) -> None:
+        """Put the files of a table of ``filename`` and ``csv_text`` here."""
         name = F.col("filename")
         awkward = key_problem(name).isNotNull() | name.rlike(r"[:\x00]|\._COPYING_\z")
         if self.location.ascii_names_only:
@@ -44,7 +44,11 @@ class CsvFolder:
             F.when(awkward, escaped).otherwise(name).alias("path"), F.col("csv_text").alias("text")
         )
         self.location.make_folder()
-        return write_text_files(files, self.location).count()
+        write_text_files(files, self.location).write.format("noop").mode("append").save()
+
+    def count(self) -> int:
+        """The number of files."""
+        return len(self._sizes())
 
     def filenames(self) -> DataFrame:
         """The ``filename`` of every file, empty ones included. No file is opened."""

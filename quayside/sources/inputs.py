@@ -39,9 +39,14 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a single file or as a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a single file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,11 +55,12 @@ class Location:
         return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
-        """The sorted names inside this folder; none if it does not exist."""
+        """The sorted names inside this folder, without dot files; none if it does not exist."""
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith("."))
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""

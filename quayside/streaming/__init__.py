@@ -2,6 +2,6 @@
 
 Each ``start_*`` function takes any streaming DataFrame and a storage root, and keeps its
 checkpoint beside its tables, so starting it again resumes it. Each ``stream_*`` job feeds an input
-table through one of them in batches, as for a backfill, and returns the stored result.
+table through one of them in batches and returns the stored result; see ``runner.arrivals``.
 No stream has a watermark: a record counts however late it arrives.
 """

@@ -13,7 +13,7 @@ from quayside.sources.csv_folder import CsvFolder
 from quayside.sources.inputs import read_archive
 from quayside.storage.journal import UpsertTable
 from quayside.storage.scratch import materialize, root_or_scratch
-from quayside.streaming.runner import BACKFILL_BATCHES, start
+from quayside.streaming.runner import DEFAULT_BATCHES, start
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -47,13 +47,23 @@ def start_film_files(
 
 
 def stream_film_files(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Drop the archived files into a watched folder, which loads the sound ones as they arrive."""
+    """Check each CSV file that has arrived in a drop folder, and load the sound ones whole.
+
+    Without a ``folder``, the archived files are dropped into one under the root.
+    """
     root = root_or_scratch(spark, root)
-    folder = CsvFolder(spark, f"{root}/inbox/film_files")
-    n_files = folder.restore(read_archive(spark, data_dir))
+    files = CsvFolder(spark, folder or f"{root}/inbox/film_files")
+    if folder is None:
+        files.restore(read_archive(spark, data_dir))
+    files_per_batch = max(1, math.ceil(files.count() / batches))
     # By default Spark would look up each file of a batch in a task of its own.
     with settings(spark, {_LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
-        start_film_files(folder, root, max(1, math.ceil(n_files / batches))).awaitTermination()
+        start_film_files(files, root, files_per_batch).awaitTermination()
     return FilmTable(spark, root).read().drop("submission_id")

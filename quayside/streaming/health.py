@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.session import settings
-from quayside.sources.inputs import read_input
 from quayside.sources.responses import open_envelopes
 from quayside.storage.journal import UpsertTable
 from quayside.storage.scratch import root_or_scratch
-from quayside.streaming.runner import BACKFILL_BATCHES, backfill, start
+from quayside.streaming.runner import DEFAULT_BATCHES, arrivals, start
 
 _TOO_MANY_REQUESTS = 429
 _STATE_PARTITIONS = 4
@@ -47,11 +46,15 @@ def start_fetch_errors(responses: DataFrame, root: str, every: str | None = None
 
 
 def stream_fetch_errors(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    watch: bool = False,
 ) -> DataFrame:
     """Count failed and throttled requests per collection in sliding hours, as responses arrive."""
     root = root_or_scratch(spark, root)
-    log = read_input(spark, data_dir, "api_responses")
-    responses = backfill(log, ["response_id"], root, "api_responses", batches)
+    responses = arrivals(spark, data_dir, "api_responses", root, batches, watch)
     start_fetch_errors(responses, root).awaitTermination()
     return fetch_errors(spark, root).read()

@@ -12,7 +12,7 @@ from quayside.sources.inputs import read_input
 from quayside.sources.responses import newest_records, open_envelopes, text_fields
 from quayside.storage.journal import Journal, UpsertTable
 from quayside.storage.scratch import materialize, root_or_scratch
-from quayside.streaming.runner import BACKFILL_BATCHES, backfill, start
+from quayside.streaming.runner import DEFAULT_BATCHES, arrivals, start
 
 
 def newest_people(spark: SparkSession, root: str) -> UpsertTable:
@@ -73,6 +73,7 @@ def start_homeworlds(
 
     The stored table is the memory of what has been seen. Unlike a state store, it needs no
     watermark to stay bounded in memory, and it leaves Spark free to split a hot planet's join.
+    The planets' names are those at the start of the stream.
     """
     versions = homeworld_versions(raw_people.sparkSession, root)
     names = materialize(planet_names(raw_planets).drop("edited"))
@@ -86,22 +87,30 @@ def start_homeworlds(
 
 
 def stream_people_upsert(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    watch: bool = False,
 ) -> DataFrame:
     """Keep each person's newest version up to date as the logged responses arrive."""
     root = root_or_scratch(spark, root)
-    log = read_input(spark, data_dir, "api_responses")
-    responses = backfill(log, ["response_id"], root, "api_responses", batches)
+    responses = arrivals(spark, data_dir, "api_responses", root, batches, watch)
     start_people_upsert(responses, root).awaitTermination()
     return newest_people(spark, root).read()
 
 
 def stream_homeworlds(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    watch: bool = False,
 ) -> DataFrame:
     """Clean people as they arrive, drop repeated deliveries and add their home planet's name."""
     root = root_or_scratch(spark, root)
-    raw_people = read_input(spark, data_dir, "raw_people").select(*TRACKED_FIELDS)
-    arrivals = backfill(raw_people, ["edited"], root, "raw_people", batches)
-    start_homeworlds(arrivals, read_input(spark, data_dir, "raw_planets"), root).awaitTermination()
+    people = arrivals(spark, data_dir, "raw_people", root, batches, watch, TRACKED_FIELDS)
+    start_homeworlds(people, read_input(spark, data_dir, "raw_planets"), root).awaitTermination()
     return homeworld_versions(spark, root).read()

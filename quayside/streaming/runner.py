@@ -1,16 +1,28 @@
 """Starting streams, and feeding a stored table through one."""
 
+import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from quayside.sources.inputs import input_path, read_input
+from quayside.storage.locations import Location
 from quayside.storage.scratch import scratch_scope
 from quayside.storage.tables import TableStore
 
-BACKFILL_BATCHES = 3
+logger = logging.getLogger(__name__)
+
+DEFAULT_BATCHES = 3
+
+_ARRIVAL_ORDER = {
+    "api_responses": ["response_id"],
+    "raw_people": ["edited"],
+    "submissions": ["received_at", "submission_id"],
+}
 
 
 def start(
@@ -39,20 +51,46 @@ def start(
     )
 
 
+def arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    root: str,
+    batches: int,
+    watch: bool,
+    columns: Sequence[str] = ("*",),
+) -> DataFrame:
+    """Some columns of an input table as a stream.
+
+    With ``watch``, the table is a folder to which files are added, and each run takes in those
+    that are new. Otherwise its present rows are delivered as a ``backfill``.
+    """
+    table = read_input(spark, data_dir, name).select(*columns)
+    if watch:
+        return _stream_files(Location(spark, input_path(data_dir, name)), table.schema, batches)
+    return backfill(table, _ARRIVAL_ORDER[name], root, name, batches)
+
+
 def backfill(table: DataFrame, order: list[str], root: str, name: str, batches: int) -> DataFrame:
     """A stream that delivers a table's rows by ``order`` in about this many batches.
 
     The rows are copied to ``inbox/<name>`` under the root once; a resumed run reads that copy.
     """
-    spark = table.sparkSession
-    store, inbox = TableStore(spark, root), ("inbox", name)
-    if not store.exists(inbox):
+    store, inbox = TableStore(table.sparkSession, root), ("inbox", name)
+    folder = store.location(inbox)
+    if store.exists(inbox):
+        logger.warning("Resuming the backfill in %s; rows added since are not read", folder.path)
+    else:
         n_files = batches * max(1, math.ceil(table.rdd.getNumPartitions() / batches))
         # Rows that tie in the order are told apart by their input split, so any number may tie.
         store.write(inbox, table.repartitionByRange(n_files, *order, F.spark_partition_id()))
-    folder = store.location(inbox)
     # Spark names the files in the order of their ranges, but streams them by age.
     folder.date_files_by_name()
+    return _stream_files(folder, table.schema, batches)
+
+
+def _stream_files(folder: Location, schema: StructType, batches: int) -> DataFrame:
     n_files = sum(file.endswith(".parquet") for file in folder.names())
-    options = {"maxFilesPerTrigger": math.ceil(n_files / batches), "maxFileAge": "36500d"}
-    return spark.readStream.schema(table.schema).options(**options).parquet(folder.path)
+    # By default Spark skips files that are dated a week before the newest one.
+    options = {"maxFilesPerTrigger": max(1, math.ceil(n_files / batches)), "maxFileAge": "36500d"}
+    return folder.spark.readStream.schema(schema).options(**options).parquet(folder.path)

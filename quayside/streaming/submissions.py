@@ -1,5 +1,7 @@
 """Streams of submission notices. A list's rows are stored before its notice arrives."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +9,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import differs
-from quayside.operators.joins import join_skewed
+from quayside.operators.contracts import Contract
+from quayside.operators.joins import join_skewed, within_range_of
 from quayside.operators.validation import Submissions
-from quayside.plans.films import FilmTable, read_submissions
+from quayside.plans.films import FILM_CONTRACT, FilmTable
+from quayside.sources.inputs import read_input
 from quayside.storage.journal import Journal, UpsertTable
 from quayside.storage.scratch import materialize, root_or_scratch
 from quayside.storage.submissions import SubmissionStore
-from quayside.streaming.runner import BACKFILL_BATCHES, backfill, start
+from quayside.streaming.runner import DEFAULT_BATCHES, arrivals, start
 
 _TIME_TO_MEND = timedelta(days=1)
 
 
+@dataclass(frozen=True)
+class SubmissionStream:
+    """A stream of notices, and a function that reads the rows stored so far.
+
+    The rows are read anew for each batch. A DataFrame made earlier would not see newer files, and
+    their lists would pass as empty ones.
+    """
+
+    notices: DataFrame
+    read_rows: Callable[[], DataFrame]
+    contract: Contract = FILM_CONTRACT
+
+    def lists_of(self, batch: DataFrame) -> Submissions:
+        """The lists of one batch. Stored rows outside the range of their ids are not even read."""
+        rows = within_range_of(self.read_rows(), batch, "submission_id")
+        return Submissions(batch, rows, self.contract)
+
+
 def verdict_counts(spark: SparkSession, root: str) -> UpsertTable:
     """Per day and outcome, the number of submissions and of their rows."""
     schema = "submitted_day date, outcome string, n_submissions bigint, n_rows bigint"
@@ -33,12 +55,14 @@ def rejections(spark: SparkSession, root: str) -> UpsertTable:
     return UpsertTable(spark, f"{root}/rejections", schema, ["submission_id"])
 
 
-def start_film_loader(arriving: Submissions, root: str, every: str | None = None) -> StreamingQuery:
+def start_film_loader(
+    arriving: SubmissionStream, root: str, every: str | None = None
+) -> StreamingQuery:
     """Load each accepted list into the film table, unless its key already holds a later one."""
     films = FilmTable(arriving.notices.sparkSession, root, arriving.contract)
 
     def load(batch: DataFrame, label: str) -> None:
-        films.load_submissions(arriving.only(batch))
+        films.load_submissions(arriving.lists_of(batch))
 
     return start(arriving.notices, load, f"{root}/films/checkpoint", every)
 
@@ -53,13 +77,13 @@ def start_store_follower(store: SubmissionStore, every: str | None = None) -> St
 
 
 def start_verdict_counts(
-    arriving: Submissions, root: str, every: str | None = None
+    arriving: SubmissionStream, root: str, every: str | None = None
 ) -> StreamingQuery:
     """Add each batch's verdicts to ``verdict_counts``, exactly once."""
     counts = verdict_counts(arriving.notices.sparkSession, root)
 
     def add(batch: DataFrame, label: str) -> None:
-        verdicts = arriving.only(batch).verdicts()
+        verdicts = arriving.lists_of(batch).verdicts()
         judged = verdicts.select(
             F.to_date("submitted_at").alias("submitted_day"),
             F.coalesce("failed_rule", F.lit("accepted")).alias("outcome"),
@@ -82,7 +106,7 @@ def start_verdict_counts(
 
 
 def start_rejection_watch(
-    arriving: Submissions, root: str, every: str | None = None
+    arriving: SubmissionStream, root: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the status of all ``rejections`` current, writing only those that change.
 
@@ -100,7 +124,7 @@ def start_rejection_watch(
     sent, deadline = F.col("submitted_at"), F.col("deadline")
 
     def update(batch: DataFrame, label: str) -> None:
-        new = materialize(arriving.only(batch).verdicts().to(attempts.schema))
+        new = materialize(arriving.lists_of(batch).verdicts().to(attempts.schema))
         if new.isEmpty():
             return
         attempts.add_batch(new, label)
@@ -145,34 +169,52 @@ def _with_mended(rejected: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def stream_submissions(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    watch: bool = False,
 ) -> DataFrame:
     """Load accepted lists as they arrive, right across resubmissions, late notices and restarts."""
     root = root_or_scratch(spark, root)
-    start_film_loader(_arriving(spark, data_dir, root, batches), root).awaitTermination()
+    arriving = _arriving(spark, data_dir, root, batches, watch)
+    start_film_loader(arriving, root).awaitTermination()
     return FilmTable(spark, root).read()
 
 
 def stream_verdict_counts(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    watch: bool = False,
 ) -> DataFrame:
     """Keep daily counts of accepted lists, and of rejections by reason, as notices arrive."""
     root = root_or_scratch(spark, root)
-    start_verdict_counts(_arriving(spark, data_dir, root, batches), root).awaitTermination()
+    arriving = _arriving(spark, data_dir, root, batches, watch)
+    start_verdict_counts(arriving, root).awaitTermination()
     return verdict_counts(spark, root).read()
 
 
 def stream_unfixed_rejections(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    watch: bool = False,
 ) -> DataFrame:
     """Keep alerts for the rejected files that nobody has mended within a day."""
     root = root_or_scratch(spark, root)
-    start_rejection_watch(_arriving(spark, data_dir, root, batches), root).awaitTermination()
+    arriving = _arriving(spark, data_dir, root, batches, watch)
+    start_rejection_watch(arriving, root).awaitTermination()
     return rejections(spark, root).read().where(F.col("status") == "overdue").drop("status")
 
 
-def _arriving(spark: SparkSession, data_dir: str, root: str, batches: int) -> Submissions:
-    stored = read_submissions(spark, data_dir)
-    order = ["received_at", "submission_id"]
-    notices = backfill(stored.notices, order, root, "submissions", batches)
-    return Submissions(notices, stored.rows, stored.contract)
+def _arriving(
+    spark: SparkSession, data_dir: str, root: str, batches: int, watch: bool
+) -> SubmissionStream:
+    notices = arrivals(spark, data_dir, "submissions", root, batches, watch)
+    return SubmissionStream(notices, lambda: read_input(spark, data_dir, "submission_rows"))

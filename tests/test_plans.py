@@ -15,6 +15,7 @@ from quayside.plans.links import join_homeworlds
 from quayside.plans.people_and_planets import PEOPLE_RULES, PLANET_RULES, newest_versions
 from quayside.sources.inputs import read_input, read_raw_tables
 from quayside.sources.responses import pages_of, records_of
+from quayside.streaming.submissions import SubmissionStream
 from tests.builders import plan_of
 
 
@@ -88,7 +89,8 @@ def test_verdicts_take_one_scan_of_the_rows_in_the_range_of_a_batch(spark, data_
     configure({"spark.sql.maxMetadataStringLength": 1000})
     submissions = read_submissions(spark, data_dir)
     batch = submissions.notices.where(F.col("submission_id").isin(5, 9))
-    plan = plan_of(submissions.only(batch).verdicts())
+    stream = SubmissionStream(submissions.notices, lambda: submissions.rows)
+    plan = plan_of(stream.lists_of(batch).verdicts())
     assert columns_read(plan)[1:] == [{"submission_id", "name", "lead_actor", "rating"}]
     assert "GreaterThanOrEqual(submission_id,5), LessThanOrEqual(submission_id,9)" in plan
 

@@ -6,19 +6,21 @@ from pathlib import Path
 import pytest
 
 from quayside.cli import find_jobs
-from quayside.operators.validation import Submissions
 from quayside.plans.films import FILM_CONTRACT, FilmTable, read_submissions
 from quayside.sources.csv_folder import CsvFolder
+from quayside.sources.inputs import SCHEMAS, input_path, read_input
 from quayside.storage.submissions import SubmissionStore
 from quayside.streaming import drop_folder_sql, health_sql, people_sql, submissions_sql
 from quayside.streaming.drop_folder import file_verdicts, start_film_files
 from quayside.streaming.people import faulty_responses, stream_people_upsert
 from quayside.streaming.runner import backfill, start
 from quayside.streaming.submissions import (
+    SubmissionStream,
     rejections,
     start_film_loader,
     start_rejection_watch,
     start_store_follower,
+    stream_verdict_counts,
 )
 from tests.builders import (
     START,
@@ -44,7 +46,7 @@ def deliver(spark, make_data, tmp_path, root):
             notices = stored.notices
             notices.where(notices.submission_id.isin(*ids)).write.mode("append").parquet(inbox)
             stream = spark.readStream.schema(notices.schema).parquet(inbox)
-            start_stream(Submissions(stream, stored.rows, FILM_CONTRACT), root).awaitTermination()
+            start_stream(SubmissionStream(stream, lambda: stored.rows), root).awaitTermination()
 
         return arrive
 
@@ -114,6 +116,42 @@ def test_late_notice_of_an_older_list_changes_nothing(spark, deliver, root):
     assert_rows(FilmTable(spark, root).read().select("name"), [("other",)])
 
 
+@pytest.fixture
+def hand_in(spark, make_data, tmp_path):
+    """Add the rows and then the notice of the first or second list to a growing data folder."""
+    lists = [{"filename": "a", "rows": [(name, "x", "1")]} for name in ("first", "second")]
+    source, growing = make_data(**submitted(*lists)), str(tmp_path / "growing")
+
+    def add(submission_id: int) -> str:
+        for name in ("submission_rows", "submissions"):
+            part = read_input(spark, source, name).where(f"submission_id = {submission_id}")
+            part.write.mode("append").parquet(input_path(growing, name))
+        return growing
+
+    return add
+
+
+def test_running_stream_sees_rows_that_were_stored_after_its_start(spark, hand_in, root):
+    data = hand_in(1)
+    reader = spark.readStream.schema(SCHEMAS["submissions"])
+    notices = reader.parquet(input_path(data, "submissions"))
+    arriving = SubmissionStream(notices, lambda: read_input(spark, data, "submission_rows"))
+    loader = start_film_loader(arriving, root, every="100 milliseconds")
+    try:
+        loader.processAllAvailable()
+        hand_in(2)
+        loader.processAllAvailable()
+    finally:
+        loader.stop()
+    assert_rows(FilmTable(spark, root).read().select("name"), [("second",)])
+
+
+def test_watching_job_takes_in_only_the_new_files(spark, hand_in, root):
+    for n_lists in (1, 2):
+        counts = stream_verdict_counts(spark, hand_in(n_lists), root=root, watch=True)
+        assert_rows(counts.drop("submitted_day"), [("accepted", n_lists, n_lists)])
+
+
 def test_late_mend_withdraws_the_alert(spark, deliver, root):
     def statuses() -> list[str]:
         return [row.status for row in rejections(spark, root).read().collect()]
