@@ -32,9 +32,12 @@ def load_film_files(
 
     Without a ``folder``, the archived files are restored to a scratch folder and read from there.
     """
-    files = CsvFolder(spark, folder or shared_folder(spark).new_child("quayside-files-").path)
     if folder is None:
-        files.restore(read_archive(spark, data_dir))
+        scratch = shared_folder(spark).new_child("quayside-files-")
+        CsvFolder(spark, scratch.path).restore(read_archive(spark, data_dir))
+        scratch.remove_at_exit()
+        folder = scratch.path
+    files = CsvFolder(spark, folder)
     table = FilmTable(spark, root)
     table.load_files(files.filenames(), files.records(), placeholders)
     return table.read().drop("submission_id")

@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.errors import QuaysideError
 from quayside.storage.locations import Location, OwnLocation
 
+logger = logging.getLogger(__name__)
+
 _scoped_folders: ContextVar[list[OwnLocation] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -27,7 +30,10 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def root_or_scratch(spark: SparkSession, root: str | None) -> str:
     """The given storage root, or a new one in the shared folder for a trial run."""
-    return str(root) if root else shared_folder(spark).new_child("quayside-root-").path
+    if not root:
+        root = shared_folder(spark).new_child("quayside-root-").path
+        logger.info("No storage root was given, so tables are stored in %s", root)
+    return str(root)
 
 
 def materialize(table: DataFrame) -> DataFrame:
