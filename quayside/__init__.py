@@ -8,7 +8,7 @@ from quayside.errors import ContractError, QuaysideError
 from quayside.functions.numbers import NumberFormat
 from quayside.operators.cleaning import CleaningRules
 from quayside.operators.contracts import Contract, Field
-from quayside.operators.joins import lookup
+from quayside.operators.lookups import lookup
 from quayside.operators.validation import validate
 from quayside.sources.csv_folder import CsvFolder
 from quayside.sources.fetchers import FetchPolicy, Response

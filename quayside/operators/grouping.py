@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and aggregating around them."""
+"""Finding the groups that are too large for one task, and working around them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ MAX_GROUP_ROWS_SETTING = "spark.quayside.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 1_000_000
 # How many rows of a group at the size limit the size estimate should see.
 _ROWS_TO_SEE = 500
+_MAX_BROADCAST_GROUPS = 100_000
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,10 @@ class Grouping:
         if large.isEmpty():
             return cls(keys, None, 0)
         large = materialize(large)
-        n_slices = large.agg(F.ceil(F.sum("n_slices"))).first()[0]
-        return cls(keys, large.select("_group"), n_slices or 1)
+        n_slices = large.agg(F.ceil(F.sum("n_slices"))).first()[0] or 1
+        # There are no more large groups than slices.
+        small_enough = n_slices <= _MAX_BROADCAST_GROUPS
+        return cls(keys, F.broadcast(large) if small_enough else large, n_slices)
 
     def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary and of the large groups, with their keys as ``_group``."""
@@ -72,3 +75,22 @@ class Grouping:
         totals = large.groupBy("_group").agg(*(a.alias(name) for name, a in aggregates.items()))
         joined = join_skewed(rows.drop(*aggregates), materialize(totals), "_group", "inner")
         return ordinary.withColumns(windowed).unionByName(joined).drop("_group")
+
+    def join_salted(self, table: DataFrame, other: DataFrame) -> DataFrame:
+        """Left-join ``other`` on the keys, with each large group spread over several salts.
+
+        Only the rows of ``other`` that match such a group are repeated, once per salt.
+        """
+        if self.large is None:
+            return join_skewed(table, other, self.keys)
+
+        def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+            grouped = rows.withColumn("_group", F.struct(*self.keys))
+            sized = join_skewed(grouped, self.large.toDF("_group", "_n_slices"), "_group")
+            return sized.withColumn("_salt", salt).drop("_group", "_n_slices")
+
+        n_salts = F.coalesce(F.ceil("_n_slices"), F.lit(1)).cast("int")
+        # A salt that is taken from the input split is the same when a task is run again.
+        salted = with_salt(table, F.spark_partition_id() % n_salts)
+        repeated = with_salt(other, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return join_skewed(salted, repeated, [*self.keys, "_salt"]).drop("_salt")

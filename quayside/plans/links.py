@@ -10,7 +10,8 @@ from quayside.functions.columns import differs
 from quayside.functions.text import normalise_url, null_placeholder
 from quayside.operators.cleaning import select_columns
 from quayside.operators.frames import union_all
-from quayside.operators.joins import join_skewed, lookup
+from quayside.operators.joins import join_skewed
+from quayside.operators.lookups import lookup
 from quayside.operators.quantiles import median, with_ranks
 from quayside.operators.ranking import latest, top_per_group
 from quayside.plans.people_and_planets import (
@@ -42,7 +43,7 @@ def join_homeworlds(
 ) -> DataFrame:
     """The ``keep`` columns of the people, with the ``bring`` columns of their planets, renamed."""
     needed = select_columns(people, list(dict.fromkeys([*keep, left_on])))
-    joined = lookup(needed, planets, left_on, right_on, bring)
+    joined = lookup(needed, planets, left_on, right_on, bring, salt=True)
     return select_columns(joined, [*keep, *bring.values()])
 
 
@@ -66,7 +67,8 @@ def homeworlds(
 def join_left_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each raw person's planet with no cleaning at all, keeping both sides' keys."""
     people = read_input(spark, data_dir, "raw_people").select("name", "homeworld")
-    return lookup(people, read_input(spark, data_dir, "raw_planets"), "homeworld", "url", _BROUGHT)
+    planets = read_input(spark, data_dir, "raw_planets")
+    return lookup(people, planets, "homeworld", "url", _BROUGHT, salt=True)
 
 
 def homeworld_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,8 @@ def test_job_matches_sql(comparisons, name, tables):
 @pytest.mark.parametrize(
     "name",
     [
+        "homeworlds",
+        "join_left_lookup",
         "learn_field_bounds",
         "people_history",
         "planet_resident_stats",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.cli import find_jobs
 from quayside.operators.grouping import MAX_GROUP_ROWS_SETTING, Grouping
 from quayside.operators.joins import join_skewed
+from quayside.operators.lookups import lookup
 from quayside.operators.ordered import OrderedGroups
 from quayside.operators.ranking import latest
 from quayside.plans.films import read_submissions
@@ -17,6 +18,7 @@ from quayside.sources.inputs import read_input, read_raw_tables
 from quayside.sources.responses import pages_of, records_of
 from quayside.streaming.submissions import SubmissionStream
 from tests.builders import plan_of
+from tests.comparison import assert_rows
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -54,6 +56,17 @@ def test_hot_key_of_a_join_is_split_even_after_a_grouping_by_that_key(spark, hot
     assert largest_share(join_skewed(hot_rows, newest, "key")) < 0.15
 
 
+def test_salting_splits_a_hot_key_that_spark_overlooks(spark, hot_rows, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+    names = spark.range(1000).toDF("key").withColumn("name", F.col("key") * 2)
+    plain, salted = (
+        lookup(hot_rows.select("key"), names, "key", "key", {"name": "name"}, salt=salt)
+        for salt in (False, True)
+    )
+    assert largest_share(plain) > 0.33 and largest_share(salted) < 0.2
+    assert_rows(salted, plain.collect())
+
+
 def test_hot_group_of_a_window_is_split(hot_rows):
     running = OrderedGroups.of(hot_rows, ["key"], ["id"]).with_sum_before("before", F.lit(1))
     assert largest_share(running.table()) < 0.2
