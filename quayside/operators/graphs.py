@@ -11,18 +11,20 @@ from quayside.storage.scratch import materialize
 _JUMPS_PER_PASS = 8
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, jvm_only: bool = False) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with ``component``, the least node it reaches.
 
     Nodes that are linked to nothing but themselves are left out. This alternates the large-star
     and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     Each step is a minimum and a join, so the neighbours of a node are never gathered in one place.
-    Before each pass, every task shortens the chains within its own share of the edges.
+    Before each pass, every task shortens the chains within its own share of the edges. That step
+    runs in Python; ``jvm_only`` leaves it out, at the price of more passes over long chains.
     """
     a, b, least = F.col("a"), F.col("b"), F.col("least")
     edges = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     while True:
-        edges = materialize(edges.distinct().mapInArrow(link_to_least, edges.schema))
+        edges = edges.distinct()
+        edges = materialize(edges if jvm_only else edges.mapInArrow(link_to_least, edges.schema))
         upward = edges.select(b.alias("a"), a.alias("b"))
         nodes = materialize(
             edges.unionByName(upward)

@@ -29,6 +29,16 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def write_file(file_system: FileSystem, path: str, content: bytes | pa.Buffer) -> None:
+    """Write a file that appears whole or not at all."""
+    parent = posixpath.dirname(path)
+    draft = f"{parent}/.{uuid.uuid4().hex}"
+    file_system.create_dir(parent)
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    file_system.move(draft, path)
+
+
 def write_text_files(files: DataFrame, folder: Location) -> DataFrame:
     """Write each row's ``text`` to its ``path`` within the folder, and pass the other columns on.
 
@@ -41,13 +51,7 @@ def write_text_files(files: DataFrame, folder: Location) -> DataFrame:
         file_system, base = open_folder(uri)
         for batch in batches:
             for path, text in zip(batch["path"].to_pylist(), batch["text"], strict=True):
-                target = posixpath.join(base, path)
-                parent = posixpath.dirname(target)
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(text.as_buffer())
-                file_system.move(draft, target)
+                write_file(file_system, posixpath.join(base, path), text.as_buffer())
             yield batch.drop_columns("text")
 
     return files.mapInArrow(write, files.drop("text").schema)
