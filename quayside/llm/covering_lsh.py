@@ -25,7 +25,7 @@ _BUCKET = ["bucket", "mask"]
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
-    """Masks that keep the ``fixed`` bits; for any ``radius`` other bits, one mask hides them all."""
+    """Masks that keep the ``fixed`` bits. Any ``radius`` other bits are all hidden by one."""
     vectors = range(1, 2 ** (radius + 1))
     # With the unit vectors first, every mask keeps a new bit even if only few are free.
     labels = sorted(vectors, key=lambda label: (label.bit_count() > 1, -label.bit_count()))
@@ -71,7 +71,7 @@ def _cover(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         masks, which = np.unique(batch["mask"].to_numpy().view(np.uint64), return_inverse=True)
         finer = np.array([covering_masks(radius, mask) for mask in masks.tolist()], np.uint64)
         fingerprints = np.repeat(batch["fingerprint"].to_numpy(), finer.shape[1])
-        yield pa.record_batch({"fingerprint": fingerprints, "mask": finer[which].ravel().view("i8")})
+        yield pa.record_batch([fingerprints, finer[which].ravel().view(np.int64)], batch.schema)
 
 
 def _link_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

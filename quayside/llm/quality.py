@@ -93,13 +93,14 @@ def _hashed_lines(corpus: Corpus, host: str) -> DataFrame:
     spaced = F.trim(F.regexp_replace("line", _IRREGULAR_SPACE, " "))
     normal = F.regexp_replace(F.lower(spaced), "[0-9]+", "0")
     n_spaces = F.octet_length("normal") - F.octet_length(F.replace("normal", F.lit(" ")))
-    place = [*KEY, "host", "content"]
+    hashes = {"host": F.xxhash64(corpus[host]), "content": F.xxhash64(corpus.text)}
     return (
-        corpus.rows.withColumns({"host": F.xxhash64(corpus[host]), "content": F.xxhash64(corpus.text)})
-        .select(*place, F.posexplode(F.split(corpus.text, "\n")).alias("line_no", "line"))
+        corpus.rows.withColumns(hashes)
+        .select(*KEY, *hashes, F.posexplode(F.split(corpus.text, "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(_WORD))
         .withColumn("normal", normal)
-        .select(*place, "line_no", F.xxhash64("normal").alias("line"), (n_spaces + 1).alias("n_words"))
+        .withColumns({"line": F.xxhash64("normal"), "n_words": n_spaces + 1})
+        .drop("normal")
     )
 
 

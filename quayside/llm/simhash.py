@@ -83,7 +83,8 @@ def _members(corpus: Corpus, shingle_words: int, max_distance: int, max_bucket:
         .distinct()
     )
     # Copies become one fingerprint here, so that the search never sees how many there are.
-    firsts = stored(signed.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
+    first = F.min(F.struct(*KEY, "doc_id")).alias("first")
+    firsts = stored(signed.groupBy("fingerprint").agg(first))
     links = link_close_fingerprints(firsts, max_distance, max_bucket)
     components = connected_components(links).toDF("fingerprint", "component")
     linked = stored(firsts.join(components, "fingerprint"))

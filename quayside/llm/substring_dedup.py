@@ -31,7 +31,7 @@ _RUNS = "doc long, digest long, start long, n_windows long"
 def remove_repeated_substrings(
     docs: DataFrame, min_length: int = 100, *, max_anchor_bytes: int = 2**17
 ) -> DataFrame:
-    """Remove each byte inside a string of ``min_length`` bytes that also starts at an earlier place.
+    """Remove each byte inside a string of ``min_length`` bytes that also starts earlier.
 
     Earlier means in an earlier document or further up in the same one. Occurrences may overlap,
     never cross documents, and are judged on the input. Adds ``removed_spans``, in bytes of UTF-8,
@@ -47,8 +47,11 @@ def remove_repeated_substrings(
     texts = corpus.texts("binary")
     suspects = stored(_suspect_runs(texts, min_length))
     segments = stored(_distinct_segments(texts, suspects, min_length))
-    firsts = _first_windows(segments, min_length, max_anchor_bytes)
-    firsts = firsts.groupBy(*KEY).agg(F.collect_list(F.struct("start", "n_windows")).alias("firsts"))
+    firsts = (
+        _first_windows(segments, min_length, max_anchor_bytes)
+        .groupBy(*KEY)
+        .agg(F.collect_list(F.struct("start", "n_windows")).alias("firsts"))
+    )
     spans = _later_bytes(F.col("suspects"), or_empty("firsts"), min_length)
     removals = stored(suspects.join(firsts, KEY, "left").select(*KEY, spans.alias("spans")))
 

@@ -1,18 +1,18 @@
 """Turning batches of texts into token ids inside tasks, with the ``tokenizers`` library.
 
 Most tokenizers never let a token cross from one word into the next. For those, each worker asks
-the library once per distinct word and remembers the answer, which gives the same ids several
-times faster. Any other tokenizer is given whole texts.
+the library once per distinct word and remembers the answer, which gives the same ids many times
+faster. Any other tokenizer is given whole texts.
 """
 
 import json
 import re
 from collections.abc import Iterable, Iterator
-from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,25 +22,25 @@ from quayside.llm.batches import binary_array, by_text_bytes, flat_bytes, offset
 ID = np.dtype("<u4")
 
 _BATCH_BYTES = 2**22
-_WORDS_PER_CALL = 256
-_MAX_KNOWN_WORDS = 1_000_000
-_MAX_KNOWN_WORD_BYTES = 64
+_MAX_KNOWN_BYTES = 2**25
 # The steps of a tokenizer that are known to look no further than the word at hand.
-_WORD_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORD_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
-_BYTE_MAPPING = {"type": "ByteLevel", "add_prefix_space": False}
+_LOWERCASE = {"type": "Lowercase"}
+_COMPOSE = {"type": "NFC"}
+_EVEN_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_MAP_BYTES = {"type": "ByteLevel", "add_prefix_space": False}
+_SPLIT_KEEPING_SPACES = _MAP_BYTES | {"use_regex": True}
+_SPLIT_DROPPING_SPACES = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+# A word that those steps leave in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
+_UNPRINTED = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTED] = 256 + np.arange(len(_UNPRINTED))
 
 
 class TextEncoder:
@@ -52,82 +52,116 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._by_word = encodes_word_by_word(json.loads(definition))
-        # A worker keeps its copy of a broadcast from task to task, and with it the known words.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Some rows at a time, the ids of their ``text`` end to end, and each row's count."""
-        for batch in by_text_bytes(batches, _BATCH_BYTES):
-            data, offsets = flat_bytes(batch["text"])
-            cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
-            words = binary_array(data, cuts).dictionary_encode()
-            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-            encoded = pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices)
-            ids, id_offsets = flat_bytes(encoded)
-            ends = id_offsets[np.searchsorted(cuts, offsets)] // ID.itemsize
-            yield batch, np.insert(ids.view(ID), ends[1:], self._end_id), np.diff(ends) + 1
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        known = self._shared.value["known"]
-        found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _WORDS_PER_CALL if self._by_word else 1):
-            answers = self._ask_library([words[place].decode() for place in places])
-            for place, ids in zip(places, answers, strict=True):
-                found[place] = ids
-        short = (place for place in missing if len(words[place]) <= _MAX_KNOWN_WORD_BYTES)
-        room = _MAX_KNOWN_WORDS - len(known)
-        known.update((words[place], found[place]) for place in islice(short, room))
-        return found
-
-    def _ask_library(self, words: list[str]) -> list[bytes]:
+        # A worker keeps its copy of a broadcast from task to task, and with it the known words.
         shared = self._shared.value
         if "tokenizer" not in shared:
-            shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
-            shared["tokenizer"].no_truncation()
-            shared["tokenizer"].no_padding()
-        encoding = shared["tokenizer"].encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return [ids[start:end] for start, end in pairwise(offsets_of(counts * ID.itemsize).tolist())]
-
-
-def encodes_word_by_word(definition: dict) -> bool:
-    """Whether a tokenizer is sure to give the same ids when a text is cut between its words."""
-
-    def steps(part: str, members: str) -> list[dict]:
-        step = definition.get(part)
-        return step.get(members, [step]) if step else []
-
-    def is_one_of(step: dict, *kinds: dict) -> bool:
-        return any(kind.items() <= step.items() for kind in kinds)
-
-    splitter, *mappings = steps("pre_tokenizer", "pretokenizers") or [{}]
-    return (
-        all(is_one_of(step, *_WORD_NORMALIZERS) for step in steps("normalizer", "normalizers"))
-        and is_one_of(splitter, *_WORD_SPLITTERS)
-        and all(is_one_of(step, _BYTE_MAPPING) for step in mappings)
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"[\s,.]", token["content"])
-            for token in definition["added_tokens"]
+            shared["tokenizer"] = CachingTokenizer(shared["definition"])
+        for batch in by_text_bytes(batches, _BATCH_BYTES):
+            ids, offsets = shared["tokenizer"].encode(batch["text"])
+            yield batch, np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
+
+
+class CachingTokenizer:
+    """A tokenizer with a memory, of bounded size, for the words that it has met first."""
+
+    def __init__(self, definition: str):
+        self._library = Tokenizer.from_str(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
+        self._known = pa.record_batch({name: pa.array([], pa.binary()) for name in ("word", "ids")})
+
+        parsed = json.loads(definition)
+        normalizers = _steps(parsed["normalizer"], "normalizers")
+        splitters = _steps(parsed["pre_tokenizer"], "pretokenizers")
+        self._lowers = _LOWERCASE in normalizers
+        self._drops_spaces = _match(splitters, [_SPLIT_DROPPING_SPACES, _MAP_BYTES])
+        self.by_word = (
+            all(step in (_LOWERCASE, _COMPOSE, _EVEN_SPACES) for step in normalizers)
+            and (self._drops_spaces or _match(splitters, [_SPLIT_KEEPING_SPACES]))
+            and not parsed["model"].get("dropout")
+            and all(map(_is_marker, parsed["added_tokens"]))
         )
-    )
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, and the texts' offsets in them."""
+        data, offsets = flat_bytes(texts)
+        cuts = _word_cuts(data, offsets) if self.by_word else np.unique(offsets)
+        words = binary_array(data, cuts).dictionary_encode()
+        ids, ends = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        return ids.view(ID), ends[np.searchsorted(cuts, offsets)] // ID.itemsize
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        # The known words are sought among the new ones, whose hash table is the smaller.
+        places = pc.index_in(self._known["word"], words).fill_null(len(words)).to_numpy()
+        rows = np.full(len(words) + 1, -1)
+        rows[places] = np.arange(len(places))
+        missing = np.flatnonzero(rows[:-1] < 0)
+        spelled = words.take(missing).cast(pa.string())
+        plain = np.asarray(pc.match_substring_regex(spelled, _PLAIN_WORD)) & self.by_word
+        parts = [self._known]
+        for chosen, encode in ((plain, self._encode_plain), (~plain, self._encode_any)):
+            rows[missing[chosen]] = sum(map(len, parts)) + np.arange(chosen.sum())
+            ids = _id_lists(encode(spelled.filter(chosen).to_numpy(zero_copy_only=False)))
+            parts.append(pa.record_batch({"word": words.take(missing[chosen]), "ids": ids}))
+        known = pa.concat_batches(parts)
+        if known.nbytes <= _MAX_KNOWN_BYTES:
+            self._known = known
+        return known["ids"].take(rows[:-1])
+
+    def _encode_any(self, texts: np.ndarray) -> Iterator[list[int]]:
+        return (self._library.encode(text, add_special_tokens=False).ids for text in texts)
+
+    def _encode_plain(self, words: np.ndarray) -> Iterator[list[int]]:
+        """Hand words straight to the library's model, which saves its tracking of offsets."""
+        text = "0".join(words)
+        text = text.lower() if self._lowers else text
+        text = text.replace(" ", "") if self._drops_spaces else text
+        spelled = _BYTE_SPELLING[np.frombuffer(text.encode(), np.uint8)].tobytes()
+        pieces = filter(None, spelled.decode("utf-16le").split("0"))
+        tokenized = map(self._library.model.tokenize, pieces)
+        return ([token.id for token in tokens] for tokens in tokenized)
+
+
+def _steps(part: dict | None, members: str) -> list[dict]:
+    return part.get(members, [part]) if part else []
+
+
+def _match(steps: list[dict], kinds: list[dict]) -> bool:
+    pairs = zip(steps, kinds, strict=False)
+    return len(steps) == len(kinds) and all(step.items() >= kind.items() for step, kind in pairs)
+
+
+def _is_marker(added_token: dict) -> bool:
+    """Whether a special string is like ``<|end|>``, which no word cut splits."""
+    looks_around = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+    return not looks_around and bool(re.fullmatch(r"<[A-Za-z|_]+>", added_token["content"]))
+
+
+def _id_lists(encoded: Iterable[list[int]]) -> pa.Array:
+    ids, counts = [], []
+    for some in encoded:
+        ids += some
+        counts.append(len(some))
+    return binary_array(np.array(ids, ID), offsets_of(counts))
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' edges, where white space begins, and where a comma or stop follows a letter."""
+    """The texts' edges, where white space begins, and where punctuation follows a letter."""
     before, after = data[:-1], data[1:]
     # White space beyond ASCII has two bytes from C2 on, or three from E1, E2 or E3 on.
-    solid = before > 0x20
+    solid = before > ord(" ")
     solid[1:] &= before[:-1] != 0xC2
     solid[2:] &= (before[:-2] < 0xE1) | (before[:-2] > 0xE3)
-    letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    folded = before | 0x20
+    letter = (folded >= ord("a")) & (folded <= ord("z"))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = solid & ((after == ord(" ")) | (after == ord("\n")))
-    cuts[1:-1] |= letter & ((after == ord(",")) | (after == ord(".")))
+    cuts[1:-1] |= letter & (after >= ord("!")) & (after <= ord("/"))
     cuts[offsets] = True
     return np.flatnonzero(cuts)

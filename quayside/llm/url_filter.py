@@ -27,7 +27,7 @@ def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` of each page's ``url``.
+    """Add the ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` of each ``url``.
 
     ``rules`` has a ``rule``, a host followed by a path, and its ``verdict``, allow or block. A rule
     fits its host and all subdomains where the path starts with its own. The longest rule wins,
