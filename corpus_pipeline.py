@@ -47,7 +47,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row of a benchmark item, or all of a shorter one.
+    """Drop documents that quote ten words in a row of a benchmark item, or all of a shorter one.
 
     Texts without words stay. Repeated rows fare alike.
     """
@@ -91,7 +91,7 @@ def _exposed(carried: Carried, *also: str) -> DataFrame:
 
 
 def _rewrite(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *also: str) -> DataFrame:
-    """The rows that an operator keeps, with the ``text`` that it leaves and ``n_chars`` to match."""
+    """The rows that an operator keeps, with their new ``text`` and ``n_chars`` to match."""
     carried = Carried(docs)
     changes = {"text": F.col("text")}
     if dtype := dict(docs.dtypes).get("n_chars"):
