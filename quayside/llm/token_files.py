@@ -155,11 +155,19 @@ def _file_loads(
         held.clear()
         return load
 
+    room = file_ids
     for batch, ids, counts in encoder.encode(batches):
         columns = [np.asarray(batch["doc"]), np.asarray(batch["has_id"]), counts]
-        held.append((np.rec.fromarrays(columns, _DOCUMENT), ids))
-        if sum(len(some) for _, some in held) >= file_ids:
-            yield drain()
+        documents = np.rec.fromarrays(columns, _DOCUMENT)
+        while len(documents):
+            ends = np.cumsum(documents["n_tokens"], dtype=np.int64)
+            n_docs = min(len(ends), np.searchsorted(ends, room) + 1)
+            n_ids = ends[n_docs - 1]
+            held.append((documents[:n_docs], ids[:n_ids]))
+            documents, ids, room = documents[n_docs:], ids[n_ids:], room - n_ids
+            if room <= 0:
+                yield drain()
+                room = file_ids
     if held:
         yield drain()
 

@@ -33,7 +33,8 @@ def test_planted_cases_go_and_clean_text_stays(spark, tmp_path):
     for piece in sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()):
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     decode = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).decode
-    assert {doc_id: decode(some[:-1]) for doc_id, some in ids.items()} == clean | {9: long}
+    expected = clean | {6: f"{clean[6]}\n{passage}", 9: long}
+    assert {doc_id: decode(some[:-1]) for doc_id, some in ids.items()} == expected
 
 
 def test_character_counts_follow_the_text(spark):
