@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import Carried, stored
-from quayside.operators.frames import table_of_names
 from quayside.operators.graphs import connected_components
 from quayside.operators.joins import join_skewed
 
@@ -23,7 +22,8 @@ _REFRESH = r"""(?is)^<meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?\burl\s*=\s*
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     """A table of rules from a mapping such as ``{"example.org/ads/": "block"}``."""
-    return table_of_names(spark, rule=list(verdicts), verdict=list(verdicts.values()))
+    columns = (F.lit(list(texts)).cast("array<string>") for texts in (verdicts, verdicts.values()))
+    return spark.sql("SELECT 1").select(F.inline(F.arrays_zip(*columns))).toDF("rule", "verdict")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
