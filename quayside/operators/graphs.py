@@ -53,7 +53,7 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     stretch = 1
     walked = []
     while True:
-        ahead = materialize(_landings(jumps.dropna()))
+        ahead = _landings(jumps.dropna())
         stops = F.array("node", *ahead.columns[1:-1])
         walks = materialize(
             join_skewed(walks, ahead, "node")
@@ -67,14 +67,17 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
         unfinished = walks.where(F.col("hops") == stretch - 1).select("start")
         if unfinished.isEmpty():
             return union_all(walked).distinct()
+        # All that lies beyond a node of a finished walk is less than one jump away from it.
+        finished = join_skewed(walks, unfinished, "start", "left_anti").select("node").distinct()
+        jumps = ahead.select("node", ahead.columns[-1]).join(finished, "node", "left_anti")
         walks = join_skewed(walks, unfinished, "start", "left_semi")
-        jumps = ahead.select("node", ahead.columns[-1])
 
 
 def _landings(jumps: DataFrame) -> DataFrame:
     """Each ``node`` and where it is after one jump, two and so on; null once its chain ends."""
-    ahead = jumps.toDF("node", "after_1")
-    for done in range(1, _JUMPS_PER_PASS):
-        here, there = f"after_{done}", f"after_{done + 1}"
-        ahead = join_skewed(ahead, jumps.toDF(here, there), here)
+    ahead, done = jumps.toDF("node", "after_1"), 1
+    while done < _JUMPS_PER_PASS:
+        further = ahead.toDF(*(f"after_{done + more}" for more in range(done + 1)))
+        ahead = materialize(join_skewed(ahead, further, f"after_{done}"))
+        done *= 2
     return ahead

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.grouping import Grouping
-from quayside.storage.scratch import materialize
-
-_SWEEPS_PER_CHECKPOINT = 4
+from quayside.operators.joins import join_skewed
+from quayside.storage.scratch import iterate, materialize
 
 
 def consensus_gaps(ratings: DataFrame, item: Sequence[str], rater: str, rating: str) -> DataFrame:
@@ -44,30 +43,32 @@ def debiased_scores(
     """Per item, ``n_ratings`` and a ``score`` that allows for generous and harsh raters.
 
     Each sweep sets the scores to the mean of rating less offset, then each rater's offset to the
-    mean of rating less score, pulled toward 0 as if by ``damping`` more ratings.
+    mean of rating less score, pulled toward 0 as if by ``damping`` more ratings. The ratings
+    are stored once; between sweeps only the latest offsets are kept.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
     n, total = F.col("n"), F.col("total")
     pairs = materialize(
-        ratings.groupBy(*item, rater)
-        .agg(F.count("*").alias("n"), F.sum(rating).alias("total"))
-        .withColumn("pair", F.monotonically_increasing_id())
+        ratings.groupBy(F.struct(*item).alias("key"), rater).agg(
+            F.count("*").alias("n"), F.sum(rating).alias("total")
+        )
     )
-    # The sweeps shuffle numbers only: an item goes by the number of its first pair.
-    edges = materialize(
-        Grouping.of(pairs, item)
-        .with_aggregates(pairs, item=F.min("pair"), n_ratings=F.sum(n))
-        .select("pair", "item", rater, "n", "total", "n_ratings")
+    # The sweeps shuffle numbers only, so each item gets one.
+    items = materialize(
+        pairs.select("key").distinct().withColumn("item", F.monotonically_increasing_id())
     )
-    by_item, by_rater = Grouping.of(edges, ["item"]), Grouping.of(edges, [rater])
-    score = F.col("corrected") / F.col("n_ratings")
-    offset = F.col("excess") / (F.col("n_given") + damping)
-    edges = by_item.with_aggregates(edges, corrected=F.sum(total))
-    for sweep in range(1, sweeps):
-        edges = by_rater.with_aggregates(edges, excess=F.sum(total - n * score), n_given=F.sum(n))
-        edges = by_item.with_aggregates(edges, corrected=F.sum(total - n * offset))
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            edges = materialize(edges.drop("excess", "n_given"))
-    scores = edges.where(F.col("pair") == F.col("item")).withColumn("score", score)
-    return pairs.select("pair", *item).join(scores, "pair").select(*item, "n_ratings", "score")
+    edges = materialize(join_skewed(pairs, items, "key").drop("key"))
+
+    def scores_given(offsets: DataFrame) -> DataFrame:
+        score = F.sum(total - n * F.zeroifnull("offset")) / F.sum(n)
+        by_item = join_skewed(edges, offsets, rater).groupBy("item")
+        return by_item.agg(F.sum(n).alias("n_ratings"), score.alias("score"))
+
+    def sweep(offsets: DataFrame) -> DataFrame:
+        offset = F.sum(total - n * F.col("score")) / (F.sum(n) + damping)
+        by_rater = join_skewed(edges, scores_given(offsets), "item").groupBy(rater)
+        return by_rater.agg(offset.alias("offset"))
+
+    offsets = iterate(edges.select(rater, F.lit(0.0).alias("offset")).limit(0), sweep, sweeps - 1)
+    return items.join(scores_given(offsets), "item").select("key.*", "n_ratings", "score")

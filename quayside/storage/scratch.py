@@ -2,7 +2,7 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,6 +42,21 @@ def materialize(table: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also gives Spark the
     table's measured size, so that a later join broadcasts it only if it really is small.
     """
+    return _store(table)[0]
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply a step again and again, materializing each result and deleting the one before."""
+    previous = None
+    for _ in range(times):
+        state, folder = _store(step(state))
+        if previous:
+            previous.remove()
+        previous = folder
+    return state
+
+
+def _store(table: DataFrame) -> tuple[DataFrame, OwnLocation]:
     spark = table.sparkSession
     with shared_folder(spark).new_child("quayside-step-") as folder:
         # Without dictionaries the write is faster, and the size on disk says more about memory.
@@ -50,7 +65,7 @@ def materialize(table: DataFrame) -> DataFrame:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(table.schema).parquet(folder.path)
+    return spark.read.schema(table.schema).parquet(folder.path), folder
 
 
 @contextmanager

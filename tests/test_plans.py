@@ -11,11 +11,13 @@ from quayside.operators.joins import join_skewed
 from quayside.operators.lookups import lookup
 from quayside.operators.ordered import OrderedGroups
 from quayside.operators.ranking import latest
+from quayside.operators.scoring import debiased_scores
 from quayside.plans.films import read_submissions
 from quayside.plans.links import join_homeworlds
 from quayside.plans.people_and_planets import PEOPLE_RULES, PLANET_RULES, newest_versions
 from quayside.sources.inputs import read_input, read_raw_tables
 from quayside.sources.responses import pages_of, records_of
+from quayside.storage.scratch import shared_folder
 from quayside.streaming.submissions import SubmissionStream
 from tests.builders import plan_of
 from tests.comparison import assert_rows
@@ -111,3 +113,14 @@ def test_verdicts_take_one_scan_of_the_rows_in_the_range_of_a_batch(spark, data_
 def test_type_check_reads_no_rows(spark, data_dir):
     plan = plan_of(find_jobs()["check_types"](spark, data_dir))
     assert columns_read(plan) == [{"submission_id", "frame_columns"}]
+
+
+def test_sweeps_leave_one_table_of_offsets_and_use_no_window(spark):
+    ratings = spark.range(30).selectExpr("id % 7 AS film", "id % 3 AS list", "id % 10 AS rating")
+    n_tables = []
+    for sweeps in (2, 5):
+        before = len(shared_folder(spark).names())
+        scores = debiased_scores(ratings, ["film"], "list", "rating", sweeps)
+        n_tables.append(len(shared_folder(spark).names()) - before)
+    assert n_tables == [4, 4]
+    assert "Window" not in plan_of(scores) and len(columns_read(plan_of(scores))) == 3
