@@ -69,7 +69,7 @@ class Submissions:
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
         notice = table.sparkSession.range(1, numPartitions=1).select(
             submission_id,
-            F.lit(key).alias("filename"),
+            F.lit(key).cast("string").alias("filename"),
             F.lit(submitter).cast("string").alias("submitter"),
             F.lit(now).cast("timestamp_ntz").alias("submitted_at"),
             _named_texts(dtypes, "dtype").alias("frame_columns"),
@@ -222,6 +222,11 @@ def refusal(submission: Submissions, n_examples: int = 3) -> ContractError:
     )
 
 
+def declares_columns(contract: Contract) -> Column:
+    """Whether a notice lists all of a contract's columns, each with a type that satisfies it."""
+    return ~any_of(~_has_type(field) for field in contract.fields)
+
+
 def _is_listed(field: Field) -> Column:
     return F.array_position("frame_columns.column_name", field.name) > 0
 

@@ -12,6 +12,7 @@ from quayside.operators.contracts import Contract, Field
 from quayside.operators.frames import with_evaluated
 from quayside.operators.joins import join_skewed
 from quayside.operators.publication import current_versions
+from quayside.operators.validation import declares_columns
 from quayside.plans.films import FILM, FILM_CONTRACT, read_submissions
 from quayside.sources.inputs import read_input
 from quayside.storage.keyed import KEY
@@ -130,7 +131,10 @@ def salvage_rejected_rows(
 def contract_change_impact(
     spark: SparkSession, data_dir: str, *, proposed: Contract = STRICTER_CONTRACT
 ) -> DataFrame:
-    """Try a proposed contract on all that is published, to see which keys it would reject."""
+    """Try a proposed contract on all that is published, to see which keys it would reject.
+
+    A list is rejected for its failing rows, and also for an absent or mistyped column.
+    """
     submissions = read_submissions(spark, data_dir)
 
     def breaks(numbers: bool) -> Column:
@@ -145,9 +149,9 @@ def contract_change_impact(
     }
     return (
         current_versions(submissions.verdicts(**counts))
-        .select(KEY, "n_rows", *counts)
-        .fillna(0)
-        .withColumn("still_accepted", F.col("n_failing") == 0)
+        .fillna(0, list(counts))
+        .withColumn("still_accepted", declares_columns(proposed) & (F.col("n_failing") == 0))
+        .select(KEY, "n_rows", *counts, "still_accepted")
     )
 
 
