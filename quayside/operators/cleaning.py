@@ -1,7 +1,7 @@
 """Projections that turn raw text columns into clean, typed ones. None of them shuffles."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,10 +46,15 @@ def null_placeholders(
 def parse_numbers(
     table: DataFrame, formats: Mapping[str, NumberFormat], *, strict: bool = True
 ) -> DataFrame:
-    """Read columns as numbers. Unreadable text fails the job if ``strict``, else becomes null."""
+    """Read columns as numbers. Unreadable text fails the job if ``strict``, else becomes null.
+
+    A column that holds fractions already is cut toward zero to make integers.
+    """
 
     def parsed(name: str, number_format: NumberFormat) -> Column:
         text = column(name).cast("string")
+        if dict(table.dtypes).get(name) in ("float", "double"):
+            number_format = replace(number_format, truncate=True)
         number = number_format.parse(text)
         if not strict:
             return number

@@ -12,8 +12,7 @@ from quayside.plans.links import join_homeworlds
 from quayside.plans.people_and_planets import PEOPLE_RULES, PLANET_RULES
 from quayside.session import run_together
 from quayside.sources.inputs import PERSON, PLANET, read_responses
-from quayside.sources.records import parse_records, read_record_files, record_texts
-from quayside.sources.responses import pages_of, quote_fractions
+from quayside.sources.responses import pages_of
 from quayside.storage.scratch import materialize
 from quayside.storage.tables import TableStore
 
@@ -30,7 +29,7 @@ def land(store: TableStore, responses: DataFrame, endpoint: str, *, strict: bool
     run stops before it touches the raw table.
     """
     details = ["request_url", "response_id", "http_status", "outcome"]
-    pages = pages_of(quote_fractions(responses), endpoint, _FIELDS[endpoint])
+    pages = pages_of(responses, endpoint, _FIELDS[endpoint])
     pages = materialize(pages.select(*details, "good", "records"))
     report = ("missing_pages", endpoint)
     n_missing = store.write(report, pages.where(~F.col("good")).select(*details)).count()
@@ -101,22 +100,3 @@ def ingest_people(
 ) -> DataFrame:
     """Land the fetched people as a raw table, taking each page once despite retries and errors."""
     return land(TableStore(spark, root), read_responses(spark, data_dir), "people", strict=strict)
-
-
-def ingest_any_endpoint(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    root: str | None = None,
-    endpoint: str = "people",
-    record_files: str | None = None,
-) -> DataFrame:
-    """Land any collection with no declared schema, keeping rare and nested fields.
-
-    The records come from a folder of JSON lines if one is given, and else from the logged pages.
-    """
-    if record_files:
-        texts = read_record_files(spark, record_files)
-    else:
-        texts = materialize(record_texts(pages_of(read_responses(spark, data_dir), endpoint)))
-    return TableStore(spark, root).write(("inferred", endpoint), parse_records(texts))

@@ -1,18 +1,21 @@
 """Jobs that fetch from the service and tell how complete and how stable its answers are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import MissingPagesError
 from quayside.functions.columns import differs
+from quayside.operators.frames import table_of_names
 from quayside.operators.graphs import walk_chains
 from quayside.operators.joins import join_skewed
 from quayside.operators.ranking import latest
 from quayside.sources.fetchers import Fetcher, FetchPolicy, replay
 from quayside.sources.inputs import read_input, read_responses
-from quayside.sources.paged_api import fetch_pages, logged_requests
-from quayside.sources.records import ANY_FIELDS, inferred_type, record_fields
-from quayside.sources.responses import best_per_page, open_envelopes
+from quayside.sources.paged_api import fetch_listings, fetch_pages, logged_requests, logged_service
+from quayside.sources.records import inferred_type, record_fields
+from quayside.sources.responses import ANY_FIELDS, best_per_page, open_envelopes
 from quayside.storage.scratch import materialize
 from quayside.storage.tables import TableStore
 
@@ -29,17 +32,63 @@ def source_paged_api(
     """Fetch every logged address with bounded retries, store the pages and account for each.
 
     By default the log itself gives the answers. Pass ``http_get`` to ask the service again.
+    A ``strict`` run that misses a page fails, and leaves the pages stored before as they are.
     """
-    policy = policy or FetchPolicy(max_in_flight=spark.sparkContext.defaultParallelism, backoff=0)
+    policy = policy or _replay_policy(spark)
     requests = logged_requests(read_input(spark, data_dir, "api_responses"), policy.attempts)
-    pages = TableStore(spark, root).write("fetched_pages", fetch_pages(requests, fetcher, policy))
-    if strict and (n_missing := pages.where(~F.col("fetched")).count()):
-        raise MissingPagesError(f"{n_missing} page(s) could not be fetched; see fetched_pages")
+    pages = _store_pages(fetch_pages(requests, fetcher, policy), root, "fetched_pages", strict)
     return pages.select(
         "request_url", "attempts", "fetched", "response_id", "http_status", "n_records"
     )
 
 
+def fetch_collections(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    strict: bool = False,
+    start_urls: Sequence[str] = (),
+    fetcher: Fetcher | None = None,
+    policy: FetchPolicy | None = None,
+) -> DataFrame:
+    """Fetch whole listings from their first pages alone, store them and account for every page.
+
+    By default the listings are those that the log began, and the log gives the answers. A
+    ``strict`` run that misses a page fails, and leaves the pages stored before as they are.
+    """
+    policy = policy or _replay_policy(spark)
+    if start_urls:
+        starts = table_of_names(spark, request_url=start_urls)
+    else:
+        starts = read_input(spark, data_dir, "api_responses").where(F.col("page_no") == 1)
+    if fetcher is None:
+        fetcher = logged_service(read_input(spark, data_dir, "api_responses"), policy.attempts)
+    pages, members = fetch_listings(starts, fetcher, policy)
+    pages = _store_pages(pages, root, "collection_pages", strict)
+    return join_skewed(members, pages, "request_url").select(
+        "start_url",
+        F.col("request_url").alias("page_url"),
+        "fetched",
+        F.when(F.col("fetched"), F.col("response_id")).alias("response_id"),
+        "n_records",
+    )
+
+
+def _replay_policy(spark: SparkSession) -> FetchPolicy:
+    return FetchPolicy(max_in_flight=spark.sparkContext.defaultParallelism, backoff=0)
+
+
+def _store_pages(pages: DataFrame, root: str | None, name: str, strict: bool) -> DataFrame:
+    if strict:
+        pages = materialize(pages)
+        missing = pages.where(~F.col("fetched"))
+        n_missing, example = missing.agg(F.count("*"), F.min("request_url")).first()
+        if n_missing:
+            raise MissingPagesError(f"{n_missing} page(s) could not be fetched, such as {example}")
+    return TableStore(pages.sparkSession, root).write(name, pages)
+
+
 def source_json_envelope(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """List the records of every response, and what was wrong with each one that has none."""
     opened = open_envelopes(

@@ -18,6 +18,32 @@ SELECT request_url, attempt::INTEGER AS attempts, fetched, response_id, http_sta
 FROM tries JOIN stops USING (request_url, attempt)
 """
 
+FETCH_COLLECTIONS = f"""
+WITH RECURSIVE answers AS (
+    SELECT p.request_url AS page_url, response_id, n_records, try_cast(body AS JSON) AS doc,
+        CASE WHEN json_type(doc, '$.next') = 'VARCHAR' THEN doc ->> '$.next' END AS next_url,
+        CASE WHEN json_type(doc, '$.count') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(doc ->> '$.count' AS BIGINT) END AS n_announced
+    FROM ({SOURCE_PAGED_API}) p JOIN api_responses USING (response_id) WHERE fetched
+),
+starts AS (SELECT DISTINCT request_url AS start_url FROM api_responses WHERE page_no = 1),
+seeds AS (
+    SELECT start_url, start_url AS page_url FROM starts
+    UNION
+    SELECT start_url,
+        start_url[:-2] || unnest(generate_series(2, ceil(n_announced / n_records)::BIGINT))
+    FROM starts JOIN answers ON page_url = start_url
+    WHERE ends_with(start_url, 'page=1') AND next_url IS NOT NULL AND n_records > 0
+),
+reached AS (
+    FROM seeds
+    UNION
+    SELECT start_url, next_url FROM reached JOIN answers USING (page_url) WHERE next_url IS NOT NULL
+)
+SELECT start_url, page_url, response_id IS NOT NULL AS fetched, response_id, n_records
+FROM reached LEFT JOIN answers USING (page_url)
+"""
+
 SOURCE_JSON_ENVELOPE = f"""
 WITH {RESPONSES}
 SELECT response_id, coalesce(record_no, 0)::INTEGER AS record_no, r.endpoint, outcome,

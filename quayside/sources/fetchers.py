@@ -1,5 +1,6 @@
 """What happens to a single request inside a task: the fetchers and the retry rule."""
 
+import hashlib
 import json
 import sys
 import time
@@ -13,6 +14,8 @@ from typing import Any, NamedTuple
 
 from pyspark import cloudpickle
 
+from quayside.storage.text_files import open_folder
+
 # The task code travels with each job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -74,6 +77,17 @@ def replay(request: Mapping[str, Any], attempt: int, timeout: float) -> Response
     )
 
 
+def replay_stored(uri: str, request: Mapping[str, Any], attempt: int, timeout: float) -> Response:
+    """Answer from a folder that holds each address's logged responses under its SHA-256."""
+    file_system, base = open_folder(uri)
+    name = hashlib.sha256(request["request_url"].encode()).hexdigest()
+    try:
+        with file_system.open_input_file(f"{base}/{name}") as stream:
+            return replay({"context": json.loads(stream.read())}, attempt, timeout)
+    except FileNotFoundError:
+        return Response(None, final=True)
+
+
 def fetch_with_retries(
     request: Mapping[str, Any], fetcher: Fetcher, policy: FetchPolicy
 ) -> dict[str, Any]:
@@ -106,16 +120,15 @@ def fetch_with_retries(
 
 
 def follow_links(
-    request: Mapping[str, Any], fetcher: Fetcher, policy: FetchPolicy, max_pages: float
+    request: Mapping[str, Any], fetcher: Fetcher, policy: FetchPolicy
 ) -> Iterator[dict[str, Any]]:
     """Fetch a page and those that its next links lead to, until they end or come full circle."""
-    url, page_no, visited = request["request_url"], request["page_no"], set()
-    while url is not None and url not in visited and page_no <= max_pages:
+    url, visited = request["request_url"], set()
+    while url is not None and url not in visited:
         visited.add(url)
-        step = {**request, "request_url": url, "page_no": page_no}
-        page = fetch_with_retries(step, fetcher, policy)
+        page = fetch_with_retries({**request, "request_url": url}, fetcher, policy)
         yield page
-        url, page_no = page["next_url"], page_no + 1
+        url = page["next_url"]
 
 
 def _sound_envelope(response: Response) -> dict[str, Any]:
@@ -126,7 +139,7 @@ def _sound_envelope(response: Response) -> dict[str, Any]:
         # NaN and Infinity are not JSON; reading them as integers refuses them.
         envelope = json.loads(response.body, parse_constant=int)
         records = envelope["results"]
-    except (KeyError, TypeError, ValueError):
+    except (KeyError, RecursionError, TypeError, ValueError):
         return {}
     sound = isinstance(records, list) and all(isinstance(record, dict) for record in records)
     return envelope if sound else {}

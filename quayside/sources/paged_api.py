@@ -1,33 +1,38 @@
 """Fetching the pages of a JSON service on the executors."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import batched
+from functools import partial
+from itertools import batched, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.operators.frames import table_of_names
+from quayside.operators.graphs import walk_chains
 from quayside.operators.joins import join_skewed
-from quayside.operators.ranking import top_per_group
+from quayside.operators.ranking import latest, top_per_group
 from quayside.sources.fetchers import (
     Fetcher,
     FetchPolicy,
     fetch_with_retries,
     follow_links,
     http_get,
+    replay_stored,
 )
 from quayside.sources.responses import open_envelopes
-from quayside.storage.scratch import materialize
+from quayside.storage.scratch import materialize, shared_folder
+from quayside.storage.text_files import write_text_files
 
 _RESULT = (
     "attempts int, fetched boolean, response_id bigint, requested_at timestamp_ntz, "
     "http_status int, n_records bigint, next_url string, body string"
 )
 _PAGES_PER_BATCH = 64
+_PAGES_PER_STRETCH = 2**16
+_WALK_GROWTH = 8
 _DEFAULT_POLICY = FetchPolicy()
 
 
@@ -49,44 +54,88 @@ def logged_requests(responses: DataFrame, attempts: int) -> DataFrame:
     return first.groupBy("request_url").agg(F.sort_array(answers).alias("context"))
 
 
+def logged_service(responses: DataFrame, attempts: int) -> Fetcher:
+    """A fetcher that answers any address as a log did, and fails for one that was never asked."""
+    folder = shared_folder(responses.sparkSession).new_child("quayside-service-")
+    files = logged_requests(responses, attempts).select(
+        F.sha2("request_url", 256).alias("path"),
+        F.to_json("context", {"ignoreNullFields": "false"}).alias("text"),
+    )
+    write_text_files(files, folder).write.format("noop").mode("append").save()
+    folder.remove_at_exit()
+    return partial(replay_stored, folder.uri)
+
+
+def numbered_like_start(page_no: Column) -> Column:
+    """The address of a page in a listing whose first address ends in ``page=1``, else null."""
+    return _renumbered(F.col("request_url"), r"(?<=page=)1\z", page_no)
+
+
+def numbered_like_next(page_no: Column) -> Column:
+    """The address of a page in a listing whose first next link has ``page=2``, else null."""
+    return _renumbered(F.col("next_url"), r"(?<=[?&]page=)2(?=&|\z)", page_no)
+
+
+def fetch_listings(
+    starts: DataFrame,
+    fetcher: Fetcher,
+    policy: FetchPolicy,
+    numbered: Callable[[Column], Column] = numbered_like_start,
+) -> tuple[DataFrame, DataFrame]:
+    """Fetch whole listings, given only the ``request_url`` of their first pages.
+
+    A first page's count and size announce how many pages there are, and those are fetched in
+    parallel under their ``numbered`` addresses. Next links that lead anywhere else are followed
+    to their end. Returns the pages, with one outcome per address, and which of them belong to
+    each listing: ``start_url``, ``request_url`` and ``page_no``.
+    """
+    first = materialize(fetch_pages(starts.select("request_url").distinct(), fetcher, policy))
+    own = first.select(F.col("request_url").alias("start_url"), "request_url", F.lit(1))
+    seeds = materialize(_announced_pages(first, numbered).union(own))
+    pages, n_hops = first, 1
+    while True:
+        linked = pages.select(F.col("next_url").alias("request_url")).dropna()
+        wanted = seeds.select("request_url").union(linked).distinct()
+        wanted = materialize(wanted.join(pages, "request_url", "left_anti"))
+        if wanted.isEmpty():
+            return pages, _reached_from(seeds, pages)
+        walked = _in_tasks(wanted, policy, _walker(fetcher, policy, n_hops))
+        if n_hops > 1:
+            new = materialize(walked).join(pages, "request_url", "left_anti")
+            walked = latest(new, ["request_url"], ["fetched", "requested_at"])
+        pages = pages.unionByName(materialize(walked))
+        # A task cannot see what others have fetched, so it walks further only as chains prove long.
+        n_hops *= _WALK_GROWTH
+
+
 def fetch_collections(
     spark: SparkSession,
     first_pages: Mapping[str, str],
     fetcher: Fetcher = http_get,
     policy: FetchPolicy = _DEFAULT_POLICY,
-    max_pages: int | None = None,
 ) -> DataFrame:
-    """Fetch whole collections, given each endpoint's first page, and return the response log.
-
-    The count and the size of the first page say how many pages there are, so the others are
-    fetched in parallel as ``page=2``, ``page=3`` and so on. If the last of them still has a next
-    link, because the count was absent or too low, links are followed from there one by one.
-    """
-    page_no, limit = F.col("page_no"), max_pages or math.inf
-    starts = table_of_names(
-        spark, endpoint=list(first_pages), request_url=list(first_pages.values())
-    ).withColumns({"listing_id": F.xxhash64("request_url"), "page_no": F.lit(1)})
-    first = materialize(fetch_pages(starts, fetcher, policy))
-    numbered = fetch_pages(_numbered_pages(first).where(page_no <= limit), fetcher, policy)
-    pages = first.unionByName(materialize(numbered))
-    ends = pages.groupBy("endpoint", "listing_id").agg(
-        F.max_by("next_url", page_no).alias("request_url"),
-        (F.max(page_no) + 1).alias("page_no"),
-        F.min(F.when(F.col("fetched") & F.isnull("next_url"), page_no)).alias("final_page_no"),
-    )
-    onward = ends.drop("final_page_no").dropna()
-    linked = _in_tasks(onward, policy, lambda row: follow_links(row, fetcher, policy, limit))
+    """Fetch whole collections, given each endpoint's first page, and return the response log."""
+    starts = table_of_names(spark, endpoint=list(first_pages), start_url=list(first_pages.values()))
+    requests = starts.select(F.col("start_url").alias("request_url"))
+    pages, members = fetch_listings(requests, fetcher, policy, numbered_like_next)
+    log = join_skewed(join_skewed(members, starts, "start_url"), pages, "request_url")
+    page_no, is_final = F.col("page_no"), F.col("fetched") & F.isnull("next_url")
+    ends = log.groupBy("endpoint").agg(F.min(F.when(is_final, page_no)).alias("final_page_no"))
     response_id = F.coalesce("response_id", F.xxhash64("endpoint", "request_url", "requested_at"))
     # A count that was too high asks for pages beyond the final one, which are not missing.
     return (
-        join_skewed(pages, ends.select("endpoint", "final_page_no"), "endpoint")
+        join_skewed(log, ends, "endpoint")
         .where(F.col("fetched") | F.isnull("final_page_no") | (page_no < F.col("final_page_no")))
-        .drop("final_page_no")
-        .unionByName(materialize(linked))
         .withColumn("response_id", response_id)
+        .withColumns({"listing_id": F.xxhash64("start_url"), "page_no": page_no.cast("int")})
+        .drop("final_page_no", "start_url")
     )
 
 
+def _walker(fetcher: Fetcher, policy: FetchPolicy, n_hops: int) -> Callable[[dict], Iterable[dict]]:
+    return lambda request: islice(follow_links(request, fetcher, policy), n_hops)
+
+
 def _in_tasks(
     requests: DataFrame, policy: FetchPolicy, pages_for: Callable[[dict], Iterable[dict]]
 ) -> DataFrame:
@@ -102,14 +151,41 @@ def _in_tasks(
     return requests.repartition(policy.max_in_flight, "request_url").mapInArrow(fetch, schema)
 
 
-def _numbered_pages(first_pages: DataFrame) -> DataFrame:
-    """Requests for the pages from 2 on, for listings whose first next link has ``page=2``."""
-    second_page = r"(?<=[?&]page=)2(?=&|\z)"
-    n_pages = F.ceil(F.try_divide("declared_count", "n_records")).cast("int")
-    url = F.regexp_replace("next_url", F.lit(second_page), F.col("page_no").cast("string"))
+def _renumbered(url: Column, number_pattern: str, page_no: Column) -> Column:
+    renumbered = F.regexp_replace(url, F.lit(number_pattern), page_no.cast("string"))
+    return F.when(url.rlike(number_pattern), renumbered)
+
+
+def _announced_pages(first_pages: DataFrame, numbered: Callable[[Column], Column]) -> DataFrame:
+    """The ``start_url``, ``request_url`` and ``page_no`` of the pages from 2 on."""
+    n_pages, low = F.col("n_pages"), F.col("low")
+    # The count is the service's word, so the numbers are made a bounded stretch at a time.
     return (
         open_envelopes(first_pages)
-        .where(F.col("next_url").rlike(second_page) & (n_pages >= 2))
-        .withColumn("page_no", F.explode(F.sequence(F.lit(2), n_pages)))
-        .select("endpoint", url.alias("request_url"), "listing_id", "page_no")
+        .where(F.isnotnull("next_url") & numbered(F.lit(2)).isNotNull())
+        .where((F.col("n_records") > 0) & (F.col("declared_count") > F.col("n_records")))
+        .selectExpr("request_url", "next_url", "(declared_count - 1) div n_records + 1 AS n_pages")
+        .withColumn("low", F.explode(F.sequence(F.lit(2), n_pages, F.lit(_PAGES_PER_STRETCH))))
+        .withColumn("high", F.least(low + _PAGES_PER_STRETCH - 1, n_pages))
+        .withColumn("page_no", F.explode(F.sequence(low, "high")))
+        .select("request_url", numbered(F.col("page_no")), "page_no")
+        .toDF("start_url", "request_url", "page_no")
+    )
+
+
+def _reached_from(seeds: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each listing's first and announced pages, and all that links lead to from them."""
+    links = pages.select("request_url", "next_url").dropna()
+    exits = materialize(
+        join_skewed(seeds, links, "request_url", "inner")
+        .select("start_url", F.col("next_url").alias("request_url"), "page_no")
+        .join(seeds, ["start_url", "request_url"], "left_anti")
+        .withColumnRenamed("request_url", "start")
+    )
+    walks = walk_chains(exits.select("start").distinct(), links.toDF("node", "target"))
+    onward = join_skewed(walks, exits, "start", "inner")
+    return (
+        seeds.union(onward.select("start_url", "node", F.col("page_no") + F.col("hops") + 1))
+        .groupBy("start_url", "request_url")
+        .agg(F.min("page_no").alias("page_no"))
     )

@@ -7,31 +7,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.errors import QuaysideError
+from quayside.functions.columns import column
+from quayside.session import settings
+from quayside.sources.responses import SEAL, quote_fractions
 
-# The record type under which every field is kept, whatever its kind.
-ANY_FIELDS = "map<string, variant>"
+_JSON_NAME = "json_name"
 
 
-def record_texts(opened: DataFrame) -> DataFrame:
-    """Each ``record`` of the good responses as JSON text."""
-    records = F.from_json("body", "results array<string>")["results"]
-    return opened.where("good").select(F.explode(records).alias("record"))
+def record_texts(opened: DataFrame, *carry: str) -> DataFrame:
+    """Each ``record`` of the good responses as JSON, with ``response_id`` and ``record_no``."""
+    records = F.from_json(quote_fractions(F.col("body"), SEAL), "results array<string>")["results"]
+    placed = opened.where("good").select(*carry, "response_id", F.posexplode(records))
+    as_written = F.regexp_replace("col", f'"{SEAL}([^"]*+)"', "$1").alias("record")
+    return placed.select(*carry, as_written, "response_id", (F.col("pos") + 1).alias("record_no"))
 
 
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of files that hold one JSON object per line."""
-    return spark.read.text(path).toDF("record").where(F.trim("record") != "")
+    """Each ``record`` of files that hold one JSON object per line. It came in no response."""
+    texts = spark.read.text(path).toDF("record").where(F.trim("record") != "")
+    return texts.selectExpr("record", "bigint(NULL) AS response_id", "int(NULL) AS record_no")
 
 
 def parse_records(texts: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    """A table with a column per field. A damaged record fails the job.
+    """A column per field of ``record``, then the other columns. A damaged record fails the job.
 
     Without a schema, one is inferred from all the records, so rare and nested fields are kept.
-    Spark cannot tell names apart by case, so such a name gets underscores added at its end.
+    Of a repeated key the last value counts. Spark cannot tell names apart by case, so such a name
+    gets underscores added at its end; ``json_names`` has the true ones.
     """
     schema = schema or _infer_schema(texts)
-    parsed = F.from_json("record", schema, {"mode": "FAILFAST"}).cast(_with_distinct_names(schema))
-    return texts.select(F.inline(F.array(parsed)))
+    record = quote_fractions(F.col("record"))
+    parsed = F.from_json(record, _fractions_as_text(schema), {"mode": "FAILFAST"})
+    others = texts.drop("record").schema
+    names = _with_distinct_names(T.StructType([*schema, *others])).names
+    fields = F.inline(F.array(parsed.cast(_with_distinct_names(schema))))
+    table = texts.select(fields, *others.names).toDF(*names)
+    notes = [{_JSON_NAME: name} for name in schema.names] + [{}] * len(others)
+    return table.select(
+        [column(name).alias(name, metadata=note) for name, note in zip(names, notes, strict=True)]
+    )
+
+
+def json_names(table: DataFrame) -> dict[str, str]:
+    """For each column that ``parse_records`` made of a field, that field's name."""
+    return {f.name: f.metadata[_JSON_NAME] for f in table.schema if _JSON_NAME in f.metadata}
 
 
 def record_fields(opened: DataFrame, *carry: Column | str) -> DataFrame:
@@ -42,7 +61,13 @@ def record_fields(opened: DataFrame, *carry: Column | str) -> DataFrame:
     """
     records = opened.select(*carry, F.explode("records").alias("_record"))
     kept = records.columns[:-1]
-    fields = records.select(*kept, F.explode_outer("_record").alias("field_name", "_value"))
+    entries, names = F.map_entries("_record"), F.map_keys("_record")
+    last_of_each = F.filter(
+        F.reverse(entries), lambda entry, at: F.array_position(F.reverse(names), entry.key) > at
+    )
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    entries = F.when(has_repeats, last_of_each).otherwise(entries)
+    fields = records.select(*kept, F.inline_outer(entries).alias("field_name", "_value"))
     dtype = F.col("_dtype")
     kind = (
         F.when(dtype == "STRING", "string")
@@ -70,7 +95,8 @@ def inferred_type(kinds: Column) -> Column:
 
 
 def _infer_schema(texts: DataFrame) -> T.StructType:
-    found = texts.agg(F.schema_of_variant_agg(F.parse_json("record"))).first()[0]
+    with settings(texts.sparkSession, {"spark.sql.variant.allowDuplicateKeys": True}):
+        found = texts.agg(F.schema_of_variant_agg(F.parse_json("record"))).first()[0]
     # Outside quoted names, the type that variants call OBJECT is what tables call STRUCT.
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", found)
     schema = _storable(T.DataType.fromDDL(ddl))
@@ -80,10 +106,12 @@ def _infer_schema(texts: DataFrame) -> T.StructType:
 
 
 def _storable(dtype: T.DataType) -> T.DataType:
-    """Fractions become doubles. Mixed kinds, mere nulls and empty objects are kept as text."""
+    """Fractions become doubles, mixed kinds and mere nulls text, and empty objects maps."""
     match dtype:
         case T.StructType() if dtype.fields:
             return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in dtype])
+        case T.StructType():
+            return T.MapType(T.StringType(), T.StringType())
         case T.ArrayType():
             return T.ArrayType(_storable(dtype.elementType))
         case T.DecimalType() | T.DoubleType():
@@ -93,6 +121,16 @@ def _storable(dtype: T.DataType) -> T.DataType:
     return T.StringType()
 
 
+def _fractions_as_text(dtype: T.DataType) -> T.DataType:
+    match dtype:
+        case T.StructType():
+            fields = [T.StructField(f.name, _fractions_as_text(f.dataType)) for f in dtype]
+            return T.StructType(fields)
+        case T.ArrayType():
+            return T.ArrayType(_fractions_as_text(dtype.elementType))
+    return T.StringType() if isinstance(dtype, T.FractionalType) else dtype
+
+
 def _with_distinct_names(dtype: T.DataType) -> T.DataType:
     if isinstance(dtype, T.ArrayType):
         return T.ArrayType(_with_distinct_names(dtype.elementType))

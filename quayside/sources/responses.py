@@ -4,6 +4,7 @@ A log has ``response_id``, ``endpoint``, ``request_url``, ``requested_at``, ``ht
 ``body``. A sound body is ``{"count": ..., "next": ..., "results": [records]}``.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -13,18 +14,21 @@ from quayside.operators.frames import with_evaluated
 from quayside.operators.ranking import latest
 
 NO_FIELDS = "struct<>"
+# The record type under which every field is kept, whatever its kind.
+ANY_FIELDS = "map<string, variant>"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
-# A field whose value is a number with a fraction or an exponent. A quote that follows a letter or
-# a digit always closes a string, so this never matches inside one.
-_FRACTIONAL_FIELD = (
-    r'("(?=\s*+:\s*+-?[0-9]++[.eE])(?<=\w")\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+# Whole strings, integers and punctuation, up to a number that Spark would spell in its own way.
+_RESPELLED_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
 )
+# A text that no body holds, because none can know it.
+SEAL = uuid.uuid4().hex
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -32,13 +36,12 @@ def text_fields(names: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def quote_fractions(responses: DataFrame) -> DataFrame:
-    """Put the bodies' fractional numbers in quotes, so that text fields get them as written.
+def quote_fractions(json: Column, mark: str = "") -> Column:
+    """Put fractional numbers in quotes, behind a mark, so that text fields get them as written.
 
-    Otherwise Spark passes them through a double, and ``1.50`` becomes ``1.5``. This costs as much
-    as the parsing itself, so it is for jobs that keep or compare the raw text of measures.
+    Otherwise Spark passes them through a double, and ``1.50`` becomes ``1.5``.
     """
-    return responses.withColumn("body", F.regexp_replace("body", _FRACTIONAL_FIELD, '$1"$2"'))
+    return F.regexp_replace(json, _RESPELLED_NUMBER, f'$1"{mark}$2"')
 
 
 def open_envelopes(
@@ -50,28 +53,33 @@ def open_envelopes(
     ``ok``) and ``good``, which is true for the last two. Good responses also get ``records``,
     ``declared_count`` and ``next_url``. With ``strict``, any other response fails the job.
 
-    A number in a text field becomes text, and a list field that holds no list is null.
+    A number in a text field keeps its spelling, a list field that holds no list is null, and of a
+    repeated key the last value counts.
     """
     status, good = F.col("http_status"), F.col("good")
-    # Spark ignores whatever follows a JSON value. Within an array, it has to read on to the end.
-    enclosed = F.concat(F.lit("["), F.when(status < 400, F.col("body")), F.lit(",{}]"))
+    body = F.when(status < 400, F.col("body"))
+    if record_type not in (NO_FIELDS, ANY_FIELDS):
+        body = quote_fractions(body)
+    # Spark ignores whatever follows a JSON value. In an array, it has to read on to the seal.
+    enclosed = F.concat(F.lit("["), body, F.lit(f',{{"seal":"{SEAL}"}}]'))
+    fields = f"count variant, next variant, results array<{record_type}>, seal string"
     parsed = F.from_json(
-        F.concat(F.lit('{"values":'), enclosed, F.lit("}")),
-        f"values array<struct<count variant, next variant, results array<{record_type}>>>, "
-        "misfit string",
+        F.concat(F.lit(f'{{"values_{SEAL}":'), enclosed, F.lit("}")),
+        f"values_{SEAL} array<struct<{fields}>>, misfit string",
         _STANDARD_JSON,
     )
+    values = F.col(f"_parsed.values_{SEAL}")
     # Spark flags broken syntax and a field of the wrong kind alike. Only flagged bodies are read
     # a second time, without any fields, to tell the two apart.
-    n_values = F.when(F.isnull("_parsed.misfit"), F.array_size("_parsed.values")).otherwise(
-        F.array_size(F.from_json(enclosed, f"array<{NO_FIELDS}>", _STANDARD_JSON))
+    seals = F.when(F.isnull("_parsed.misfit"), values["seal"]).otherwise(
+        F.from_json(enclosed, "array<struct<seal string>>", _STANDARD_JSON)["seal"]
     )
-    envelope = F.get("_parsed.values", 0)
+    envelope = F.get(values, 0)
     results = envelope["results"]
     outcome = (
         F.when(status.isNull(), "timeout")
         .when(status >= 400, "http_error")
-        .when(envelope.isNull() | ~n_values.eqNullSafe(2), "bad_json")
+        .when(envelope.isNull() | ~F.get(seals, 1).eqNullSafe(SEAL), "bad_json")
         .when(results.isNull() | F.exists(results, F.isnull), "no_results")
         .when(F.array_size(results) == 0, "empty")
         .otherwise("ok")

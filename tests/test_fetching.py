@@ -10,12 +10,16 @@ import pytest
 
 from quayside.errors import MissingPagesError
 from quayside.operators.frames import table_of_names
-from quayside.plans.refresh import refresh_all
+from quayside.plans import service
+from quayside.plans.any_endpoint import ingest_any_endpoint
+from quayside.plans.refresh import ingest_people, refresh_all
 from quayside.plans.service import source_json_envelope, source_paged_api
+from quayside.plans.updates import upsert_people
 from quayside.sources.fetchers import FetchPolicy, Response, fetch_with_retries, http_get
 from quayside.sources.inputs import read_responses
 from quayside.sources.paged_api import fetch_collections, fetch_pages
-from quayside.sources.responses import pages_of, quote_fractions, records_of
+from quayside.sources.responses import pages_of, records_of
+from quayside.storage.tables import TableStore
 from tests.builders import page, response
 from tests.comparison import assert_rows
 
@@ -45,20 +49,18 @@ def listing(n_pages: int, count: int | None, link: str = "people/?page={}") -> d
 
 
 @pytest.mark.parametrize(
-    ("pages", "max_pages", "n_expected"),
+    ("pages", "n_expected"),
     [
-        (listing(12, count=24), None, 12),
-        (listing(12, count=24), 1, 1),
-        (listing(3, count=4), None, 3),
-        (listing(2, count=9), None, 2),
-        (listing(150, count=None, link="people/?after={}"), None, 150),
-        (listing(9, count=None, link="people/?after={}"), 4, 4),
+        (listing(12, count=24), 12),
+        (listing(3, count=4), 3),
+        (listing(2, count=9), 2),
+        (listing(150, count=None, link="people/?after={}"), 150),
     ],
-    ids=["counted", "first page only", "count too low", "count too high", "links", "few links"],
+    ids=["counted", "count too low", "count too high", "links"],
 )
-def test_whole_collection_is_fetched(spark, pages, max_pages, n_expected):
+def test_whole_collection_is_fetched(spark, pages, n_expected):
     first_pages = {"people": next(iter(pages))}
-    log = fetch_collections(spark, first_pages, serving(pages), AT_ONCE, max_pages)
+    log = fetch_collections(spark, first_pages, serving(pages), AT_ONCE)
     names = records_of(pages_of(log, "people", "name string")).select("name")
     assert_rows(names, [(f"{n + 1}{half}",) for n in range(n_expected) for half in "ab"])
     assert log.count() == n_expected
@@ -93,14 +95,15 @@ def test_later_reads_fetch_nothing(spark, make_data, tmp_path):
     assert Path(calls).read_text() == "2.5\n"
 
 
-def test_strict_jobs_fail_on_a_page_that_stays_bad(spark, make_data):
+def test_strict_jobs_fail_on_a_page_that_stays_bad(spark, make_data, root):
     sound = [response(1, "people/1", page([]))]
     late = [response(n, "people/2", page([{}]), 200 if n == 5 else 500) for n in range(2, 6)]
     good_data, bad_data = make_data(api_responses=sound), make_data(api_responses=sound + late)
-    assert source_paged_api(spark, good_data, strict=True).first().fetched
+    assert source_paged_api(spark, good_data, root=root, strict=True).first().fetched
     assert source_json_envelope(spark, good_data, strict=True).first().outcome == "empty"
     with pytest.raises(MissingPagesError):
-        source_paged_api(spark, bad_data, strict=True)
+        source_paged_api(spark, bad_data, root=root, strict=True)
+    assert_rows(TableStore(spark, root).read("fetched_pages").select("fetched"), [(True,)])
     with pytest.raises(Exception, match="has no records: http_error"):
         source_json_envelope(spark, bad_data, strict=True).count()
 
@@ -120,10 +123,61 @@ def test_strict_jobs_fail_on_a_page_that_stays_bad(spark, make_data):
 def test_numbers_keep_their_spelling(spark, make_data, value, expected):
     body = f'{{"results": [{{"mass" : {value}}}]}}'
     log = read_responses(spark, make_data(api_responses=[response(1, "people/1", body)]))
-    opened = pages_of(quote_fractions(log), "people", "mass string")
+    opened = pages_of(log, "people", "mass string")
     assert opened.selectExpr("outcome", "records[0].mass").first() == expected
 
 
+def test_all_jobs_read_awkward_bodies_alike(spark, make_data):
+    # The damaged bodies are made up for the test.
+    record = '{"url": "u", "edited": "1", "name": "x", "name": 12345678.50, "films": [1e3, -0]}'
+    bodies = [
+        f'{{"results": [{record}]}}',
+        '{"results":[{"url":"c"}]},{}]} trailing',
+        '{"results":[{"url":"c"}]}],"values":[{"results":[]}',
+        '{"results":[{1.5: "c"}]}',
+        '{"results":' + "[" * 100_000,
+    ]
+    data = make_data(api_responses=[response(n, f"people/{n}", b) for n, b in enumerate(bodies)])
+    outcomes = source_json_envelope(spark, data).select("outcome", "name")
+    assert_rows(outcomes, [("ok", "12345678.50")] + [("bad_json", None)] * 4)
+    assert_rows(source_paged_api(spark, data).where("fetched").select("response_id"), [(0,)])
+    assert_rows(upsert_people(spark, data).select("name"), [("12345678.50",)])
+    assert_rows(ingest_people(spark, data).select("name", "films"), [("12345678.50", ["1e3", "-0"])])
+    assert_rows(ingest_any_endpoint(spark, data).select("name"), [(12345678.5,)])
+    inferred = service.source_records_infer(spark, data).where("field_name = 'name'")
+    assert_rows(inferred, [("people", "name", "double", 1, 0)])
+
+
+def test_listings_are_fetched_by_count_and_by_links(spark, make_data, root):
+    one = [{}]
+    log = [
+        response(1, "a/?page=1", page(one * 2, count=7, next="detour")),
+        response(2, "detour", page(one, next="b/?page=1"), page_no=9),
+        response(3, "a/?page=2", None, 500, page_no=2),
+        response(4, "a/?page=4", None, None, page_no=4),
+        response(5, "a/?page=4", page(one, next="a/?page=1"), page_no=4),
+        response(6, "b/?page=1", page([], count=5, next="detour")),
+        response(7, "c/?page=1", page(one, count=2)),
+        response(8, "c/?page=2", page(one), page_no=2),
+    ]
+    expected = [
+        ("a/?page=1", "a/?page=1", True, 1, 2),
+        ("a/?page=1", "a/?page=2", False, None, None),
+        ("a/?page=1", "a/?page=3", False, None, None),
+        ("a/?page=1", "a/?page=4", True, 5, 1),
+        ("a/?page=1", "detour", True, 2, 1),
+        ("a/?page=1", "b/?page=1", True, 6, 0),
+        ("b/?page=1", "b/?page=1", True, 6, 0),
+        ("b/?page=1", "detour", True, 2, 1),
+        ("c/?page=1", "c/?page=1", True, 7, 1),
+    ]
+    data = make_data(api_responses=log)
+    assert_rows(service.fetch_collections(spark, data, root=root), expected)
+    with pytest.raises(MissingPagesError, match="gone"):
+        service.fetch_collections(spark, data, root=root, strict=True, start_urls=["gone"])
+    assert TableStore(spark, root).read("collection_pages").count() == 7
+
+
 def test_retries_are_bounded_and_back_off(monkeypatch):
     pauses = []
     monkeypatch.setattr("time.sleep", pauses.append)

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from quayside.errors import MissingPagesError, QuaysideError
+from quayside.plans.any_endpoint import clean_any_endpoint, ingest_any_endpoint
 from quayside.plans.links import homeworlds
 from quayside.plans.refresh import (
     clean_stored,
-    ingest_any_endpoint,
     ingest_people,
     refresh_homeworlds,
     refresh_planets,
@@ -135,12 +135,41 @@ def test_record_files_keep_fields_that_differ_in_case_or_hold_nothing(spark, emp
     (tmp_path / "records.json").write_text("\n".join(lines))
     landed = ingest_any_endpoint(spark, empty_dir, record_files=str(tmp_path))
     assert landed.columns == ["Id", "OBJECT<", "id_", "list"]
-    assert_rows(landed, [(1, "{}", "x", None), (None, None, "y", [(2, 1)])])
+    assert_rows(landed, [(1, {}, "x", None), (None, None, "y", [(2, 1)])])
+
+
+def test_whatever_fields_arrive_are_cleaned(spark, make_data, root):
+    people = [
+        {"height": -1.9, "mass": "1,000", "Mass": "none", "record_no": {"a": "na", "b": None}},
+        {"height": 3e9, "mass": "heavy", "Mass": True},
+    ]
+    others = [{"height": "na", "tags": ["na"], "void": {}}]
+    log = [response(1, "people/1", page(people)), response(2, "../1", page(others))]
+    data = make_data(api_responses=log)
+    expected = [
+        ("people", 1, 1, "height", "int", "-1", None, None),
+        ("people", 1, 1, "mass", "double", None, 1000.0, None),
+        ("people", 1, 1, "Mass", "string", None, None, None),
+        ("people", 1, 1, "record_no", "struct", None, None, 1),
+        ("people", 1, 2, "height", "int", None, None, None),
+        ("people", 1, 2, "mass", "double", None, None, None),
+        ("people", 1, 2, "Mass", "string", "true", None, None),
+        ("people", 1, 2, "record_no", "struct", None, None, None),
+        ("..", 2, 1, "height", "string", None, None, None),
+        ("..", 2, 1, "tags", "array", None, None, 1),
+        ("..", 2, 1, "void", "struct", None, None, 0),
+    ]
+    cells = clean_any_endpoint(spark, data, root=root)
+    with pytest.raises(Exception, match="Unreadable number"):
+        clean_any_endpoint(spark, "unused", root=root, landed=["people"], strict=True)
+    assert_rows(cells, expected)
+    again = clean_any_endpoint(spark, "unused", root=root, landed=[".."], exclude=["height"])
+    assert_rows(again.select("cell").dropna(), [("na",)])
 
 
 def test_no_records_with_a_declared_schema_give_an_empty_table(spark, tmp_path):
     (tmp_path / "records.json").touch()
-    texts = read_record_files(spark, str(tmp_path))
+    texts = read_record_files(spark, str(tmp_path)).select("record")
     table = parse_records(texts, StructType().add("name", "string"))
     assert (table.columns, table.count()) == (["name"], 0)
 
