@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import posixpath
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import SparkRuntimeException
@@ -15,6 +16,8 @@ from quayside import plans, streaming
 from quayside.errors import QuaysideError
 from quayside.operators.contracts import Contract
 from quayside.plans.films import FILM_CONTRACT, FilmTable
+from quayside.sources.csv_files import as_submitted
+from quayside.sources.csv_folder import CsvFolder
 from quayside.sources.fetchers import FetchPolicy, http_get
 from quayside.sources.paged_api import fetch_collections
 from quayside.storage.submissions import SubmissionStore
@@ -58,13 +61,12 @@ def fetch(
     data_dir: str,
     *,
     endpoints: Sequence[str] = ("people", "planets"),
-    max_pages: int | None = None,
     max_in_flight: int = FetchPolicy.max_in_flight,
 ) -> DataFrame:
     """Fetch collections from a live service into the data folder's table of responses."""
     first_pages = {name: f"{base_url.rstrip('/')}/{name}/" for name in endpoints}
     policy = FetchPolicy(max_in_flight=max_in_flight)
-    log = fetch_collections(spark, first_pages, http_get, policy, max_pages)
+    log = fetch_collections(spark, first_pages, http_get, policy)
     stored = TableStore(spark, data_dir).write("api_responses", log)
     return stored.groupBy("endpoint", "fetched").count()
 
@@ -80,7 +82,8 @@ def submit(
 ) -> DataFrame:
     """Check one Parquet table or CSV file, publish it under a key and load it."""
     if table.lower().endswith(".csv"):
-        rows = spark.read.csv(table, header=True, inferSchema=True, multiLine=True, escape='"')
+        folder, name = posixpath.split(table)
+        rows = as_submitted(CsvFolder(spark, folder or ".").records_of_key(name), contract)
     else:
         rows = spark.read.parquet(table)
     store, films = SubmissionStore(spark, root, contract), FilmTable(spark, root, contract)

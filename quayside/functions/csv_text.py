@@ -13,6 +13,9 @@ _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 # Plain text, a quoted cell, a stray quote within a cell, or a carriage return that ends no line.
 _STRETCH = rf'[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n)'
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+((?:{_STRETCH})++)"
+# Text up to a quote that begins a cell and is not closed, past whole quoted cells and stray quotes.
+_LEFT_OPEN = rf'\A(?:[^"]++|(?<=[^,\uFEFF])"|{_QUOTED})*+"'
+_ODD_QUOTES = r'(?<!")(?:"")*+"'
 
 
 def split_records(text: Column) -> Column:
@@ -25,6 +28,16 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
 
 
+def ends_in_quotes(line: Column, *, starts_in_quotes: bool) -> Column:
+    """Whether one line of a file leaves a quoted cell open, by the rules of ``split_records``."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_LEFT_OPEN)
+
+
+def can_close_quotes(line: Column) -> Column:
+    """Whether a line would end a quoted cell. A quote that no later line closes is plain text."""
+    return line.rlike(_ODD_QUOTES)
+
+
 def split_cells(record: Column) -> Column:
     """The cells of one record, each still in its quotes if it had any."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

@@ -76,6 +76,17 @@ class OrderedGroups:
         total = F.zeroifnull(sum_before(value, self._within_slice())) + F.zeroifnull("_carry")
         return replace(self, _rows=rows.withColumn(name, total).drop("_carry"))
 
+    def with_last_before(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the nearest value in an earlier row of the group that is not null, if any."""
+
+        def last_before(values: Column | str, window: WindowSpec) -> Column:
+            return F.last(values, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        last = F.max_by(value, F.when(value.isNotNull(), F.struct(*self._order)))
+        rows = self._with_carry(last, lambda slices: last_before("_summary", slices))
+        found = F.coalesce(last_before(value, self._within_slice()), "_carry")
+        return replace(self, _rows=rows.withColumn(name, found).drop("_carry"))
+
     def with_total(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum over the whole group."""
 

@@ -31,15 +31,20 @@ def load_film_files(
     """Load a folder of CSV files into the film table, each under its name as key.
 
     Without a ``folder``, the archived files are restored to a scratch folder and read from there.
+    A key keeps a list that was submitted after its file was last changed.
     """
+    table = FilmTable(spark, root)
     if folder is None:
         scratch = shared_folder(spark).new_child("quayside-files-")
-        CsvFolder(spark, scratch.path).restore(read_archive(spark, data_dir))
+        archive = read_archive(spark, data_dir, "modified_at")
+        files = CsvFolder(spark, scratch.path)
+        files.restore(archive)
         scratch.remove_at_exit()
-        folder = scratch.path
-    files = CsvFolder(spark, folder)
-    table = FilmTable(spark, root)
-    table.load_files(files.filenames(), files.records(), placeholders)
+        table.load_files(archive, files.records(), placeholders)
+    else:
+        files = CsvFolder(spark, folder)
+        listing = files.listing()
+        table.load_files(listing, files.records(listing), placeholders)
     return table.read().drop("submission_id")
 
 

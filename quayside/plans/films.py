@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.contracts import Contract, Field
+from quayside.operators.frames import table_of_names
+from quayside.operators.joins import join_skewed
 from quayside.operators.publication import current_versions, version
 from quayside.operators.validation import Submissions
 from quayside.sources.csv_files import typed_rows
+from quayside.sources.csv_folder import CsvFolder
 from quayside.sources.inputs import read_input
 from quayside.storage.keyed import KEY, KeyedTable
 from quayside.storage.scratch import materialize, root_or_scratch
@@ -58,13 +61,30 @@ class FilmTable(KeyedTable):
     def load_files(
         self, files: DataFrame, records: DataFrame, placeholders: Sequence[str] = ()
     ) -> None:
-        """Replace the key of each ``filename`` in ``files`` by that file's CSV records."""
-        rows = typed_rows(records, self.contract, placeholders)
-        self.replace(*(table.withColumnRenamed("filename", KEY) for table in (files, rows)))
+        """Replace the key of each ``filename`` in ``files`` by that file's CSV records.
+
+        If ``files`` has ``modified_at``, a key that holds a later submission is left alone.
+        """
+        files = files.withColumnRenamed("filename", KEY)
+        rows = typed_rows(records, self.contract, placeholders).withColumnRenamed("filename", KEY)
+        if "modified_at" in files.columns and self.exists():
+            outdated = F.coalesce(F.col("submitted_at") > F.col("modified_at"), F.lit(False))
+            files = files.join(self.catalog(), KEY, "left").where(~outdated)
+            files = materialize(files.select(KEY))
+            rows = join_skewed(rows, files, KEY, "left_semi")
+        self.replace(files, rows)
+
+    def reload_key(self, folder: CsvFolder, key: str) -> None:
+        """Replace one key's rows by those of its file, or add the key."""
+        self.load_files(table_of_names(self.spark, filename=[key]), folder.records_of_key(key))
 
     def load_submissions(self, submissions: Submissions) -> None:
         """Judge lists, and load each accepted one that is newer than what its key holds."""
-        newer = self._newer(submissions.verdicts())
+        self.load_judged(submissions, submissions.verdicts())
+
+    def load_judged(self, submissions: Submissions, verdicts: DataFrame) -> None:
+        """Like ``load_submissions``, for just the lists that have these verdicts."""
+        newer = self._newer(verdicts)
         if not newer.isEmpty():
             self.replace(newer, submissions.typed_rows_of(newer))
 

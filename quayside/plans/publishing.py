@@ -1,21 +1,19 @@
 """Jobs that publish accepted lists, load them into the film table and clear out old ones."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import join_skewed
+from quayside.operators.frames import table_of_names
+from quayside.operators.joins import join_skewed, unseen
 from quayside.operators.publication import VERSION_ORDER, key_catalog, version
 from quayside.plans.films import FILM_CONTRACT, FilmTable, read_submissions
-from quayside.sources.csv_files import split_archive
+from quayside.sources.csv_files import cell_value, split_archive
 from quayside.sources.inputs import SCHEMAS, read_archive
 from quayside.storage.journal import Journal, UpsertTable
 from quayside.storage.keyed import KEY
 from quayside.storage.scratch import materialize, root_or_scratch
 from quayside.storage.submissions import SubmissionStore
-
-logger = logging.getLogger(__name__)
+from quayside.storage.tables import TableStore
 
 
 def submit_validated(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -37,6 +35,28 @@ def submit_and_load(spark: SparkSession, data_dir: str, *, root: str | None = No
     return table.read()
 
 
+def read_published_lists(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, key: str | None = None
+) -> DataFrame:
+    """Publish the lists, and read each key's current one back from its files with all columns.
+
+    Lists differ in their extra columns, so those come as two arrays, of names and of cells. With a
+    ``key``, just that list is returned, as a table of its own columns.
+    """
+    store = SubmissionStore(spark, root, FILM_CONTRACT)
+    store.admit(read_submissions(spark, data_dir))
+    if key is not None:
+        return store.read_list(key)
+    extra = F.array_except("header", F.lit(["", *FILM_CONTRACT.names]))
+    return store.read_records(store.catalog().select(KEY, "submission_id")).select(
+        KEY,
+        "row_no",
+        *(field.parse(cell_value(field.name)).alias(field.name) for field in FILM_CONTRACT.fields),
+        extra.alias("extra_columns"),
+        F.transform(extra, cell_value).alias("extra_cells"),
+    )
+
+
 def partition_catalog(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Register each key that has an accepted list, with its current version and row count."""
     entries = key_catalog(read_submissions(spark, data_dir).verdicts())
@@ -86,11 +106,9 @@ def retention_states(verdicts: DataFrame, replaced_before: str) -> DataFrame:
 
 
 def prune_staged_rows(staged: Journal, states: DataFrame) -> None:
-    """Keep only the rows of current and retained lists. The rest go once these are safe."""
-    kept = states.where(F.col("state").isin("current", "retained"))
+    """Keep only the rows of current and retained lists."""
+    kept = states.where(_is_kept())
     staged.rewrite(join_skewed(staged.read(), kept, "submission_id", "left_semi"))
-    for path in staged.vacuum():
-        logger.info("%s is from an earlier run and is no longer read", path)
 
 
 def expire_submissions(
@@ -100,21 +118,49 @@ def expire_submissions(
     root: str | None = None,
     replaced_before: str = "2025-06-01",
 ) -> DataFrame:
-    """Stage all rows, drop those of orphaned, rejected and long-replaced lists, and account."""
-
-    def row_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("submission_id").agg(F.count("*").alias(name))
+    """Stage new rows, drop those of orphaned, rejected and long-replaced lists, and account.
 
-    submissions = read_submissions(spark, data_dir)
+    A dropped list is remembered and not staged again, unless it comes to be kept after all. So a
+    run with nothing to do writes nothing. A run deletes only files that it wrote itself; replaced
+    folders of earlier runs are listed in the table ``leftover_folders`` for their owner to clear.
+    """
+    store, submissions = TableStore(spark, root), read_submissions(spark, data_dir)
+    staged = Journal(spark, f"{store.root.path}/staged_rows", SCHEMAS["submission_rows"])
+    dropped = Journal(spark, f"{store.root.path}/dropped_lists", "submission_id bigint")
     verdicts = submissions.verdicts().select("filename", *VERSION_ORDER, "accepted")
-    states = materialize(retention_states(materialize(verdicts), replaced_before))
-    path = f"{root_or_scratch(spark, root)}/staged_rows"
-    staged = Journal(spark, path, SCHEMAS["submission_rows"])
-    staged.rewrite(submissions.rows)
-    prune_staged_rows(staged, states)
-    counts = row_counts(submissions.rows, "n_rows").join(
-        row_counts(staged.read(), "n_rows_left"), "submission_id", "left"
-    )
-    return states.join(counts, "submission_id", "full").fillna(
-        {"state": "orphan", "n_rows": 0, "n_rows_left": 0}
+    states = materialize(
+        retention_states(materialize(verdicts), replaced_before)
+        .join(_row_counts(submissions.rows, "n_rows"), "submission_id", "full")
+        .fillna({"state": "orphan", "n_rows": 0})
     )
+
+    def account() -> DataFrame:
+        left = _row_counts(staged.read(), "n_rows_left")
+        return states.join(left, "submission_id", "left").fillna({"n_rows_left": 0})
+
+    settled = states.where(~_is_kept()).join(dropped.read(), "submission_id", "left_semi")
+    due = account().where("n_rows_left < n_rows").join(settled, "submission_id", "left_anti")
+    if not (due := materialize(due)).isEmpty():
+        rows = join_skewed(submissions.rows, due, "submission_id", "left_semi")
+        staged.append(unseen(rows, staged.read(), ["submission_id", "row_no"]))
+    doomed = materialize(account().where(~_is_kept() & (F.col("n_rows_left") > 0)))
+    if not doomed.isEmpty():
+        dropped.add_batch(doomed)
+        prune_staged_rows(staged, states)
+    _report_leftovers(store, staged.vacuum())
+    return account()
+
+
+def _is_kept() -> Column:
+    return F.col("state").isin("current", "retained")
+
+
+def _row_counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("submission_id").agg(F.count("*").alias(name))
+
+
+def _report_leftovers(store: TableStore, paths: list[str]) -> None:
+    name = "leftover_folders"
+    listed = [row.path for row in store.read(name).collect()] if store.exists(name) else []
+    if sorted(listed) != sorted(paths):
+        store.write(name, table_of_names(store.spark, path=paths))

@@ -9,6 +9,23 @@ SELECT submission_id, filename, n_rows, accepted, failed_rule, failed_column FRO
 
 SUBMIT_AND_LOAD = f"WITH {VERDICTS} SELECT * FROM published"
 
+READ_PUBLISHED_LISTS = f"""
+WITH {VERDICTS},
+layouts AS (
+    SELECT filename, submission_id, [c.column_name FOR c IN frame_columns] AS names,
+        list_filter(names, lambda n, place:
+            n NOT IN ('', 'name', 'lead_actor', 'rating') AND list_position(names, n) = place
+        ) AS extra_columns
+    FROM current_lists
+)
+SELECT filename AS partition_key,
+    row_number() OVER (PARTITION BY filename ORDER BY r.row_no) - 1 AS row_no,
+    name, lead_actor, try_cast(rating AS BIGINT) AS rating, extra_columns,
+    [list_filter(other_cells, lambda c: c.column_name = n)[1].cell FOR n IN extra_columns]
+        AS extra_cells
+FROM layouts JOIN submission_rows r USING (submission_id)
+"""
+
 PARTITION_CATALOG = f"""
 WITH {VERDICTS},
 registered AS (

@@ -9,8 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.errors import QuaysideError
 from quayside.functions.columns import column, value_named
-from quayside.functions.csv_text import first_record, split_cells, split_records, unquote
+from quayside.functions.csv_text import (
+    can_close_quotes,
+    ends_in_quotes,
+    first_record,
+    split_cells,
+    split_records,
+    unquote,
+)
 from quayside.operators.cleaning import null_placeholders
 from quayside.operators.contracts import Contract, Field
 from quayside.operators.frames import spread
@@ -44,7 +52,7 @@ def is_data() -> Column:
     return F.col("row_no") != HEADER_ROW
 
 
-def cell_value(name: str) -> Column:
+def cell_value(name: Column | str) -> Column:
     """A record's value under the first header of this name. Empty quotes give empty text."""
     return unquote(value_named(F.col("header"), F.col("cells"), name))
 
@@ -72,23 +80,64 @@ def typed_rows(
     )
 
 
+def as_submitted(records: DataFrame, contract: Contract) -> DataFrame:
+    """One file as a table to hand in, with its named columns and its rows in order.
+
+    Cells stay text as written. A column of the contract gets the contract's type if all its cells
+    have it, and so is otherwise refused for its type. Ragged records and columns that share a name
+    are refused here, as storing them would lose cells.
+    """
+    values = {f.name: unpadded(f, filled(cell_value(f.name))) for f in contract.fields}
+    pairs = zip(contract.fields, values.values(), strict=True)
+    misfits = [value.isNotNull() & field.parse(value).isNull() for field, value in pairs]
+    header, ragged, *n_misfits = records.agg(
+        F.first("header"),
+        F.min(F.when(is_data() & (F.size("cells") != F.size("header")), F.col("row_no"))),
+        *(F.count_if(is_data() & misfit) for misfit in misfits),
+    ).first()
+    names = [name for name in header if name]
+    if ragged is not None:
+        raise QuaysideError(f"Row {ragged} does not have the {len(header)} cells of the header")
+    if len({name.lower() for name in names}) < len(names):
+        raise QuaysideError(f"Columns need names that differ in more than case, unlike {names}")
+    for field, n_misfit in zip(contract.fields, n_misfits, strict=True):
+        if not n_misfit:
+            values[field.name] = field.parse(values[field.name])
+    columns = [values.get(name, cell_value(name)).alias(name) for name in names]
+    return records.where(is_data()).sort("row_no").select(columns)
+
+
 def join_lines(lines: DataFrame) -> DataFrame:
     """The records of files that were read by lines, in blocks, because of their size.
 
     ``lines`` has ``filename``, each ``line`` with its line end, and its ``position`` in the file.
-    A line continues a record if an odd number of quotes comes before it.
+    Each line is tried both as the start of a record and as the inside of a quoted cell. It then
+    settles whether quotes are open after it, turns that around, or changes nothing. So the state
+    before any line follows from the last line that settled it and the number of turns since.
     """
-    line = F.col("line")
-    quotes = F.regexp_count(line, F.lit('"'))
-    continues = F.col("quotes_before") % 2 == 1
-    ends_record = (F.col("quotes_before") + quotes) % 2 == 0
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
-    lines = materialize(lines)
+    line, position, turns = F.col("line"), F.col("position"), F.col("turns_before")
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    lines = materialize(
+        lines.withColumns(
+            {
+                "opens": ends_in_quotes(line, starts_in_quotes=False),
+                "stays_open": ends_in_quotes(line, starts_in_quotes=True),
+            }
+        )
+    )
+    last_closer = F.max(F.when(can_close_quotes(line), position)).alias("last_closer")
+    closers = materialize(lines.groupBy("filename").agg(last_closer))
     # An empty header is added to each file, so that one of nothing but empty lines is seen too.
-    files = lines.select("filename", F.lit(0).alias("records_before")).distinct()
+    files = closers.select("filename", F.lit(0).alias("records_before"))
+    is_open = (F.zeroifnull("settled") + turns) % 2 == 1
+    continues = is_open & (position <= F.col("last_closer"))
+    left_open = F.when(is_open, stays_open).otherwise(opens)
+    ends_record = ~left_open | (position >= F.col("last_closer"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
     records = materialize(
-        OrderedGroups.of(lines, ["filename"], ["position"])
-        .with_sum_before("quotes_before", quotes)
+        OrderedGroups.of(join_skewed(lines, closers, "filename"), ["filename"], ["position"])
+        .with_sum_before("turns_before", (opens & ~stays_open).cast("int"))
+        .with_last_before("settled", F.when(opens == stays_open, opens.cast("int") + turns))
         .where(continues | ~line.isin("\n", "\r\n"))
         .with_sum_before("records_before", ends_record.cast("int"))
         .table()

@@ -1,21 +1,22 @@
 """A folder of CSV files, read at once or watched for arrivals."""
 
+import hashlib
 import re
 
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import NotStoredError, QuaysideError
 from quayside.functions.keys import key_problem, require_safe_key
 from quayside.operators.frames import spread, table_of_names, union_all
 from quayside.sources.csv_files import HEAVY_FILE_BYTES, join_lines, split_files, split_heavy_files
-from quayside.storage.locations import Location
-from quayside.storage.text_files import open_folder, write_text_files
+from quayside.storage.locations import MAX_NAME_BYTES, Location
+from quayside.storage.scratch import materialize
+from quayside.storage.text_files import list_files, write_file_parts, write_text_files
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Marks a file whose true name a folder cannot hold. No safe key has two dots in a row.
-_ESCAPED = "escaped.."
+# Marks a file that lies under a digest of its name. No safe key has two dots in a row.
+_DIGEST = "digest.."
 # Spark gives a task at most 32 files however small they are; these limits apply instead.
 _TASK_BYTES = 32 * 2**20
 _TASK_FILES = 2000
@@ -25,129 +26,126 @@ class CsvFolder:
     """CSV files in UTF-8. Names that start with ``_`` or ``.`` are not read.
 
     A file of up to ``split_above`` bytes is read as one text, and parsed on the spot unless it is
-    more than a core's share of the folder. A larger one is read in blocks by many tasks.
+    more than a core's share of the work. A larger one is read in blocks by many tasks. The records
+    are the same either way.
+
+    A file whose name a folder cannot hold is stored under a digest, and the table ``_names`` in
+    the folder gives its true name back.
     """
 
     def __init__(self, spark: SparkSession, path: str, split_above: int = 64 * 2**20):
         self.spark = spark
         self.location = Location(spark, path)
         self.split_above = split_above
+        self._names = self.location / "_names"
 
     def restore(self, archive: DataFrame) -> None:
         """Put the files of a table of ``filename`` and ``csv_text`` here."""
-        name = F.col("filename")
-        awkward = key_problem(name).isNotNull() | name.rlike(r"[:\x00]|\._COPYING_\z")
-        if self.location.ascii_names_only:
-            awkward |= name.rlike(r"\P{ASCII}")
-        escaped = F.concat(F.lit(_ESCAPED), F.regexp_replace(F.url_encode(name), r"\*", "%2A"))
-        files = spread(archive).select(
-            F.when(awkward, escaped).otherwise(name).alias("path"), F.col("csv_text").alias("text")
-        )
-        self.location.make_folder()
-        write_text_files(files, self.location).write.format("noop").mode("append").save()
+        files = spread(archive).select("filename", F.col("csv_text").alias("text"))
+        self._note_names(write_text_files(self._with_path(files), self.location))
 
-    def count(self) -> int:
-        """The number of files."""
-        return len(self._sizes())
+    def store_parts(self, parts: DataFrame) -> None:
+        """Replace each ``filename`` by its ``header`` and the ``text`` of each ``part`` in turn."""
+        self._note_names(write_file_parts(self._with_path(parts), self.location))
 
-    def filenames(self) -> DataFrame:
-        """The ``filename`` of every file, empty ones included. No file is opened."""
-        return self._named(list(self._sizes())).select("filename")
+    def listing(self) -> DataFrame:
+        """The ``filename``, ``path``, ``length`` and ``modified_at`` of every file."""
+        files = materialize(self._with_filename(list_files(self.location)))
+        if self.location.ascii_names_only and files.where(F.col("path").rlike(r"\P{ASCII}")).head():
+            raise QuaysideError(f"Spark needs a UTF-8 locale to read all of {self.location.path}")
+        return files
 
-    def records(self) -> DataFrame:
-        """The records of all files."""
-        return self.records_of(self._scan([self.location.path]))
+    def records(self, listing: DataFrame | None = None) -> DataFrame:
+        """The records of all files. A caller who has the ``listing`` saves taking it again."""
+        listing = listing or self.listing()
+        records = self._records(self._scan(self.location.path), listing)
+        return records.unionByName(empty_file_records(listing))
 
     def records_of_key(self, key: str) -> DataFrame:
         """The records of one file. No other file is listed or opened."""
-        file = self.location / require_safe_key(key)
-        file_system, base = open_folder(self.location.uri)
-        info = file_system.get_file_info(f"{base}/{key}")
-        if not info.is_file:
-            raise NotStoredError(f"There is no file {file.path}")
-        if 0 < info.size <= self._heavy_above(info.size):
-            return split_files(self._scan([file.path]).drop("length"))
-        return union_all(self._irregular_records({key: info.size}))
+        names = [require_safe_key(key), _DIGEST + hashlib.sha256(key.encode()).hexdigest()]
+        file = next(filter(Location.is_file, (self.location / name for name in names)), None)
+        if file is None:
+            raise NotStoredError(f"There is no file under the key {key!r} in {self.location.path}")
+        if not file.size():
+            return split_files(table_of_names(self.spark, filename=[key], csv_text=[""]))
+        return self.records_of(self._scan(file.path))
 
     def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream of arriving files, whose batches go to ``records_of``."""
+        """A stream of arriving files, whose batches go to ``records_of``. It skips empty ones."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         # By default Spark skips files that are dated a week before the newest one.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         return self._texts(reader.options(**options).load(self.location.path))
 
-    def records_of(self, texts: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """The records of ``texts`` and of the folder's files that need a reading of their own.
-
-        Those are the empty files, which Spark skips, and the heavy ones. Any of them whose
-        ``filename`` is in ``known`` are left out.
-        """
-        sizes = self._sizes()
-        total = sum(sizes.values())
-        limit = self._heavy_above(total)
-        irregular = {name: size for name, size in sizes.items() if not 0 < size <= limit}
-        if irregular and known is not None:
-            new = self._named(list(irregular)).join(known, "filename", "left_anti")
-            irregular = {row.path: sizes[row.path] for row in new.collect()}
-        n_tasks = max(self._cores, total // _TASK_BYTES, len(sizes) // _TASK_FILES)
-        ordinary = texts.where(F.col("length") <= limit).drop("length").coalesce(n_tasks)
-        return union_all([split_files(ordinary), *self._irregular_records(irregular)])
-
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
-
-    def _sizes(self) -> dict[str, int]:
-        file_system, base = open_folder(self.location.uri)
-        sizes = {
-            info.base_name: info.size
-            for info in file_system.get_file_info(FileSelector(base))
-            if info.is_file and not info.base_name.startswith(("_", "."))
-        }
-        if self.location.ascii_names_only and not all(map(str.isascii, sizes)):
-            raise QuaysideError(f"Spark needs a UTF-8 locale to read all of {self.location.path}")
-        return sizes
-
-    def _heavy_above(self, total_bytes: int) -> int:
-        return min(self.split_above, max(HEAVY_FILE_BYTES, total_bytes // self._cores))
-
-    def _named(self, names: list[str]) -> DataFrame:
-        return table_of_names(self.spark, path=names).select("path", _filename(F.col("path")))
-
-    def _exact_path(self, name: str) -> str:
-        """A file's path, written so that Spark takes no part of its name for a pattern."""
-        return (self.location / re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name)).path
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self._texts(self.spark.read.format("binaryFile").schema(_BINARY_FILE).load(paths))
+    def records_of(self, batch: DataFrame) -> DataFrame:
+        """The records of the files in one batch of ``watch``, and of no others."""
+        return self._records(batch, batch)
+
+    def _records(self, texts: DataFrame, sizes: DataFrame) -> DataFrame:
+        length, cores = F.col("length"), self.spark.sparkContext.defaultParallelism
+        is_large = length > self.split_above
+        n_files, n_bytes, longest, large = sizes.agg(
+            F.count("*"),
+            F.zeroifnull(F.sum(length)),
+            F.zeroifnull(F.max(F.when(~is_large, length))),
+            F.collect_list(F.when(is_large, F.col("path"))),
+        ).first()
+        limit = max(HEAVY_FILE_BYTES, n_bytes // cores)
+        n_tasks = max(cores, n_bytes // _TASK_BYTES, n_files // _TASK_FILES)
+        whole = self._with_filename(texts.where(~is_large)).select("filename", "length", "csv_text")
+        tables = [split_files(whole.where(length <= limit).drop("length").coalesce(n_tasks))]
+        if longest > limit:
+            tables.append(split_heavy_files(whole.where(length > limit).drop("length")))
+        if large:
+            tables.append(join_lines(self._lines(large)))
+        return union_all(tables)
+
+    def _scan(self, path: str) -> DataFrame:
+        return self._texts(self.spark.read.format("binaryFile").schema(_BINARY_FILE).load(path))
 
     def _texts(self, files: DataFrame) -> DataFrame:
-        return files.where(F.col("length").between(1, self.split_above)).select(
-            _filename(F.substring_index("path", "/", -1)),
-            "length",
-            F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        """Each file's ``path`` and ``length``, and its ``csv_text`` unless it is large."""
+        files = files.withColumn("path", F.substring_index("path", "/", -1))
+        text = F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
+        whole = files.where(F.col("length") <= self.split_above).select("path", "length", text)
+        large = files.where(F.col("length") > self.split_above).select("path", "length")
+        return whole.unionByName(large, allowMissingColumns=True).where(F.col("length") > 0)
+
+    def _lines(self, names: list[str]) -> DataFrame:
+        # Spark must take no part of a name for a pattern.
+        paths = [(self.location / re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name)).path for name in names]
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        lines = self.spark.read.text(paths, lineSep="\n").select(
+            F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("path"),
+            position.alias("position"),
+            F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("line"),
         )
+        return self._with_filename(lines).drop("path")
 
-    def _irregular_records(self, sizes: dict[str, int]) -> list[DataFrame]:
-        paths = {self._exact_path(name): size for name, size in sizes.items() if size}
-        tables = []
-        if empty := [name for name, size in sizes.items() if not size]:
-            files = self._named(empty).select("filename", F.lit("").alias("csv_text"))
-            tables.append(split_files(files))
-        if heavy := [path for path, size in paths.items() if size <= self.split_above]:
-            tables.append(split_heavy_files(self._scan(heavy).drop("length")))
-        if large := [path for path, size in paths.items() if size > self.split_above]:
-            position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-            lines = self.spark.read.text(large, lineSep="\n").select(
-                _filename(F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))),
-                position.alias("position"),
-                F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("line"),
-            )
-            tables.append(join_lines(lines))
-        return tables
-
-
-def _filename(name: Column) -> Column:
-    """A file's true name, given its name in the folder."""
-    unescaped = F.url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
-    return F.when(name.startswith(_ESCAPED), unescaped).otherwise(name).alias("filename")
+    def _with_path(self, files: DataFrame) -> DataFrame:
+        name = F.col("filename")
+        awkward = key_problem(name).isNotNull() | (F.octet_length(name) > MAX_NAME_BYTES)
+        awkward |= name.rlike(r"[:\x00]|\._COPYING_\z")
+        if self.location.ascii_names_only:
+            awkward |= name.rlike(r"\P{ASCII}")
+        digest = F.concat(F.lit(_DIGEST), F.sha2(name, 256))
+        return files.withColumn("path", F.when(awkward, digest).otherwise(name))
+
+    def _note_names(self, written: DataFrame) -> None:
+        renamed = written.where(F.col("path") != F.col("filename")).select("path", "filename")
+        renamed.write.mode("append").parquet(self._names.path)
+
+    def _with_filename(self, files: DataFrame) -> DataFrame:
+        if not self._names.exists():
+            return files.withColumn("filename", F.col("path"))
+        reader = self.spark.read.schema("path string, filename string")
+        names = reader.parquet(f"{self._names.path}/part-*").distinct()
+        named = files.join(names, "path", "left")
+        return named.withColumn("filename", F.coalesce("filename", "path"))
+
+
+def empty_file_records(listing: DataFrame) -> DataFrame:
+    """The records of the empty files in a listing, which Spark's own readers pass over."""
+    empty = listing.where(F.col("length") == 0)
+    return split_files(empty.select("filename", F.lit("").alias("csv_text")))

@@ -54,9 +54,9 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "api_responses"))
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``filename`` and ``csv_text`` of each file in the archive of the film folder."""
-    return read_input(spark, data_dir, "film_files").select("filename", "csv_text")
+def read_archive(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The ``filename``, ``csv_text`` and any more columns of the film folder's archive."""
+    return read_input(spark, data_dir, "film_files").select("filename", "csv_text", *more)
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

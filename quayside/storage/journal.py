@@ -167,5 +167,9 @@ class UpsertTable:
         """Whether anything was ever merged."""
         return bool(self._journal.commits())
 
+    def n_merges(self) -> int:
+        """How many merges there have been."""
+        return self._journal.next_number() - 1
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self._keys, self._order)

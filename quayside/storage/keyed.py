@@ -17,6 +17,8 @@ from quayside.storage.locations import Location
 
 KEY = "partition_key"
 
+_TIDY_EVERY = 64
+
 
 class KeyedTable:
     """Rows with a text column ``partition_key``, and the catalog of those keys."""
@@ -54,13 +56,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows of all keys."""
-        current = self._catalog.read().select(KEY, "load")
-        # There is one name for each call of ``replace`` since the table was last compacted.
-        loads = [row.load for row in current.select("load").distinct().collect()]
-        rows = self._read_loads(loads)
-        if len(loads) > 1:
-            rows = join_skewed(rows, current, [KEY, "load"], "left_semi")
-        return rows.drop("load")
+        return self._current_rows(self.loads())
+
+    def loads(self) -> list[str]:
+        """The loads that are current for some key, those with the most keys first."""
+        counts = self._catalog.read().groupBy("load").count().collect()
+        return [row.load for row in sorted(counts, key=lambda row: -row["count"])]
 
     def read_key(self, key: str) -> DataFrame:
         """The rows of one key, read from its own load only."""
@@ -69,9 +70,27 @@ class KeyedTable:
             raise NotStoredError(f"The key {key!r} is not registered")
         return self._read_loads([entry.load]).where(F.col(KEY) == key).drop("load")
 
-    def compact(self) -> None:
-        """Move the current rows to one load, so that readers no longer scan replaced rows."""
-        self.replace(self.catalog(), self.read().hint("rebalance", KEY))
+    def compact(self, max_loads: int = 1) -> None:
+        """Fold the smallest loads into one without replaced rows, leaving at most so many.
+
+        Like any other change it takes effect in one step, and no key's rows or entry change.
+        """
+        if folded := self.loads()[max_loads - 1 :]:
+            entries = self._catalog.read().where(F.col("load").isin(folded))
+            self.replace(entries, self._current_rows(folded, pure=False).hint("rebalance", KEY))
+
+    def tidy(self) -> None:
+        """Fold the small loads now and then. A stream calls this after every batch."""
+        if self._catalog.n_merges() % _TIDY_EVERY == 0:
+            self.compact(_TIDY_EVERY)
+
+    def _current_rows(self, loads: list[str], pure: bool = True) -> DataFrame:
+        """The rows of some loads that still count. The table's only load is ``pure`` already."""
+        rows = self._read_loads(loads)
+        if len(loads) > 1 or not pure:
+            current = self._catalog.read().select(KEY, "load")
+            rows = join_skewed(rows, current, [KEY, "load"], "left_semi")
+        return rows.drop("load")
 
     def _read_loads(self, loads: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self._row_schema]).add("load", "string"))

@@ -6,6 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The longest name of a file that common file systems hold.
+MAX_NAME_BYTES = 255
+
 
 class Location:
     """A file or folder. It cannot be deleted through this class; see ``OwnLocation``."""
@@ -54,6 +57,14 @@ class Location:
         """Whether anything is stored here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether a file is stored here."""
+        return self._file_system.isFile(self._hadoop_path)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names inside this folder, without dot files; none if it does not exist."""
         if not self.exists():

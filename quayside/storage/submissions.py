@@ -10,15 +10,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import NotStoredError
 from quayside.functions.csv_text import join_cells, quote
 from quayside.functions.keys import require_safe_key
 from quayside.operators.contracts import Contract
 from quayside.operators.joins import join_skewed, unseen
+from quayside.operators.ordered import OrderedGroups
 from quayside.operators.publication import key_catalog
 from quayside.operators.validation import Submissions, refusal
 from quayside.sources.csv_files import cell_value, is_data, split_files
 from quayside.storage.journal import Journal
-from quayside.storage.locations import Location
+from quayside.storage.locations import MAX_NAME_BYTES, Location
 from quayside.storage.scratch import materialize, root_or_scratch, scratch_scope
 from quayside.storage.text_files import read_text_files, write_text_files
 
@@ -27,13 +29,18 @@ _LEDGER = (
     "n_rows bigint, accepted boolean, failed_rule string, failed_column string, path string"
 )
 _FILES_PER_TASK = 500
+_ROWS_PER_PART = 20_000
 
 
 class SubmissionStore:
     """The published lists and the ledger under one root."""
 
     def __init__(
-        self, spark: SparkSession, root: str | None, contract: Contract, rows_per_file: int = 20_000
+        self,
+        spark: SparkSession,
+        root: str | None,
+        contract: Contract,
+        rows_per_file: int = _ROWS_PER_PART,
     ):
         """A list is cut into files of ``rows_per_file`` rows, so no task holds a large one."""
         self.spark = spark
@@ -46,14 +53,16 @@ class SubmissionStore:
     def submit(self, table: DataFrame, key: str, submitter: str | None = None) -> int:
         """Publish one table under a key and return its submission id.
 
-        Raises ``UnsafeKeyError`` or ``ContractError`` with the reason, and then stores nothing.
+        Raises ``UnsafeKeyError`` or ``ContractError`` with the reason. The ledger then records the
+        rejection, and nothing is published.
         """
-        require_safe_key(key)
         with scratch_scope():
             submission = Submissions.of_table(table, self.contract, key, submitter).pinned()
             verdicts = materialize(submission.verdicts())
             verdict = verdicts.first()
             if not verdict.accepted:
+                self.ledger.append(verdicts)
+                require_safe_key(key)
                 raise refusal(submission)
             self._publish(submission, verdicts)
         return verdict.submission_id
@@ -75,48 +84,90 @@ class SubmissionStore:
 
     def read_rows(self, lists: DataFrame) -> DataFrame:
         """Read some published lists back: the columns of ``lists``, then those of the contract."""
-        files = self.ledger.read().select("submission_id", "path").dropna()
-        # Spark cannot tell from a table of short paths how much work they stand for.
-        n_tasks = max(self.spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
-        paths = join_skewed(files, lists, "submission_id", "inner").repartition(n_tasks, "path")
-        records = split_files(read_text_files(paths, self.files).drop("path"), "text")
         values = [f.parse(cell_value(f.name)).alias(f.name) for f in self.contract.fields]
-        return records.where(is_data()).select(*lists.columns, *values)
+        return self._records(lists).where(is_data()).select(*lists.columns, *values)
+
+    def read_records(self, lists: DataFrame) -> DataFrame:
+        """The columns of ``lists``, with each list's ``header`` and its rows' raw ``cells``.
+
+        ``row_no`` counts a list's rows from 0 across all its files.
+        """
+        records = materialize(self._records(lists).where(is_data()))
+        part = F.regexp_extract("path", r"/-?\d+-(-?\d+)\.csv\z", 1).cast("bigint")
+        files = records.groupBy("submission_id", "path").count().withColumn("part", part)
+        starts = (
+            OrderedGroups.of(materialize(files), ["submission_id"], ["part"])
+            .with_sum_before("n_before", F.col("count"))
+            .table()
+        )
+        return (
+            join_skewed(records, starts.select("path", "n_before"), "path")
+            .withColumn("row_no", F.col("row_no") + F.col("n_before"))
+            .drop("path", "n_before")
+        )
+
+    def read_list(self, key: str) -> DataFrame:
+        """A key's current list with its own named columns. Those beyond the contract are text."""
+        current = self.catalog().where(F.col("partition_key") == require_safe_key(key))
+        records = self._records(materialize(current.select("submission_id")))
+        first = records.select("header").first()
+        if first is None:
+            raise NotStoredError(f"No list is published under the key {key!r}")
+        values = {name: cell_value(name) for name in first.header if name}
+        values |= {field.name: field.parse(values[field.name]) for field in self.contract.fields}
+        return records.where(is_data()).select([v.alias(name) for name, v in values.items()])
 
     def compact(self) -> None:
         """Fold the ledger's many small commits into one. Nobody may submit in the meantime."""
         self.ledger.rewrite(self.ledger.read().hint("rebalance"))
 
+    def _records(self, lists: DataFrame) -> DataFrame:
+        files = self.ledger.read().select("submission_id", "path").dropna()
+        # Spark cannot tell from a table of short paths how much work they stand for.
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
+        paths = join_skewed(files, lists, "submission_id", "inner").repartition(n_tasks, "path")
+        return split_files(read_text_files(paths, self.files), "text")
+
     def _publish(self, submissions: Submissions, verdicts: DataFrame) -> None:
-        files = self._as_csv(submissions, verdicts.where("accepted"))
+        parts = csv_parts(submissions, verdicts.where("accepted"), self.rows_per_file)
+        folder = _folder_name(F.col("filename"))
+        files = parts.select(
+            "submission_id",
+            F.format_string("%s/%d-%05d.csv", folder, "submission_id", "part").alias("path"),
+            F.concat("header", "body").alias("text"),
+        )
         written = write_text_files(files, self.files)
         self.ledger.append(verdicts.unionByName(written, allowMissingColumns=True))
 
-    def _as_csv(self, submissions: Submissions, accepted: DataFrame) -> DataFrame:
-        """The ``submission_id``, ``path`` and ``text`` of each file to write."""
-        header = F.array_distinct("frame_columns.column_name")
-        unusual = F.nullif(header, F.lit(self.contract.names)).alias("_header")
-        row_no = F.col("row_no")
-        line = F.when(row_no.isNotNull(), _line(submissions, F.col("_header")))
-        numbered = F.when(F.isnotnull("_line"), F.struct(row_no, "_line"))
-        lines = F.sort_array(F.collect_list(numbered))["_line"]
-        # A list without rows still gets a file, with only its header.
-        empty = accepted.where(F.col("n_rows") == 0).select("submission_id")
-        bodies = (
-            submissions.rows_of(accepted.select("submission_id", unusual))
-            .unionByName(empty, allowMissingColumns=True)
-            .withColumn("_part", F.floor(F.zeroifnull(row_no) / self.rows_per_file))
-            .repartition("submission_id", "_part")
-            .withColumn("_line", line)
-            .groupBy("submission_id", "_part")
-            .agg(F.array_join(lines, "").alias("body"))
-        )
-        path = F.format_string(
-            "%s/%d-%05d.csv", _folder_name(F.col("filename")), "submission_id", "_part"
-        )
-        text = F.concat(join_cells(header), F.lit("\n"), "body")
-        files = join_skewed(bodies, accepted, "submission_id")
-        return files.select("submission_id", path.alias("path"), text.alias("text"))
+
+def csv_parts(
+    submissions: Submissions, accepted: DataFrame, rows_per_part: int = _ROWS_PER_PART
+) -> DataFrame:
+    """The lists with these verdicts as CSV: per ``part``, the ``header`` line and the ``body``."""
+    header = F.array_distinct("frame_columns.column_name")
+    unusual = F.nullif(header, F.lit(submissions.contract.names)).alias("_header")
+    row_no = F.col("row_no")
+    line = F.when(row_no.isNotNull(), _line(submissions, F.col("_header")))
+    numbered = F.when(F.isnotnull("_line"), F.struct(row_no, "_line"))
+    lines = F.sort_array(F.collect_list(numbered))["_line"]
+    # A list without rows still gets a part, with only its header.
+    empty = accepted.where(F.col("n_rows") == 0).select("submission_id")
+    bodies = (
+        submissions.rows_of(accepted.select("submission_id", unusual))
+        .unionByName(empty, allowMissingColumns=True)
+        .withColumn("_part", F.floor(F.zeroifnull(row_no) / rows_per_part))
+        .repartition("submission_id", "_part")
+        .withColumn("_line", line)
+        .groupBy("submission_id", "_part")
+        .agg(F.array_join(lines, "").alias("body"))
+    )
+    return join_skewed(bodies, accepted, "submission_id").select(
+        "submission_id",
+        "filename",
+        F.col("_part").alias("part"),
+        F.concat(join_cells(header), F.lit("\n")).alias("header"),
+        "body",
+    )
 
 
 def _line(submissions: Submissions, header: Column) -> Column:
@@ -141,5 +192,5 @@ def _line(submissions: Submissions, header: Column) -> Column:
 
 def _folder_name(key: Column) -> Column:
     """The key itself, or its digest if file systems cannot hold such a name."""
-    awkward = (F.octet_length(key) > 255) | key.contains("\0")
+    awkward = (F.octet_length(key) > MAX_NAME_BYTES) | key.contains("\0")
     return F.when(awkward, F.sha2(key, 256)).otherwise(key)

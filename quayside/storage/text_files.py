@@ -8,12 +8,15 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.storage.locations import Location
@@ -22,6 +25,7 @@ from quayside.storage.locations import Location
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 16 * 2**20
+_BATCH_FILES = 10_000
 
 
 def open_folder(uri: str) -> tuple[FileSystem, str]:
@@ -31,11 +35,16 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
 
 def write_file(file_system: FileSystem, path: str, content: bytes | pa.Buffer) -> None:
     """Write a file that appears whole or not at all."""
+    _write_pieces(file_system, path, [content])
+
+
+def _write_pieces(file_system: FileSystem, path: str, pieces: Iterable[bytes | pa.Buffer]) -> None:
     parent = posixpath.dirname(path)
     draft = f"{parent}/.{uuid.uuid4().hex}"
     file_system.create_dir(parent)
     with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        for piece in pieces:
+            stream.write(piece)
     file_system.move(draft, path)
 
 
@@ -57,6 +66,46 @@ def write_text_files(files: DataFrame, folder: Location) -> DataFrame:
     return files.mapInArrow(write, files.drop("text").schema)
 
 
+def write_file_parts(parts: DataFrame, folder: Location) -> DataFrame:
+    """Like ``write_text_files``, for files that are too large to be held as one value.
+
+    A file is the ``header`` of its first row and the ``text`` of all its rows, ordered by ``part``.
+    The result has one row per file.
+    """
+    uri, schema = folder.uri, parts.drop("part", "header", "text").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = open_folder(uri)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path, own in groupby(rows, itemgetter("path")):
+            first = next(own)
+            texts = chain([first["header"], first["text"]], map(itemgetter("text"), own))
+            _write_pieces(file_system, posixpath.join(base, path), map(str.encode, texts))
+            yield pa.RecordBatch.from_pylist([first], arrow_schema)
+
+    return parts.repartition("path").sortWithinPartitions("path", "part").mapInArrow(write, schema)
+
+
+def list_files(folder: Location) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of a folder's files, hidden ones aside."""
+    uri = folder.uri
+    schema = StructType.fromDDL("path string, length bigint, modified_at timestamp_ntz")
+    arrow_schema = to_arrow_schema(schema)
+
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = open_folder(uri)
+        files = (
+            {"path": info.base_name, "length": info.size, "modified_at": info.mtime}
+            for info in file_system.get_file_info(FileSelector(base))
+            if info.is_file and not info.base_name.startswith(("_", "."))
+        )
+        for some in batched(files, _BATCH_FILES):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return folder.spark.range(1, numPartitions=1).mapInArrow(look, schema)
+
+
 def read_text_files(files: DataFrame, folder: Location) -> DataFrame:
     """Add ``text``, the content of each row's ``path`` within the folder."""
     uri = folder.uri

@@ -5,14 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.joins import join_skewed
+from quayside.operators.joins import join_skewed, unseen
 from quayside.plans.films import FilmTable
 from quayside.session import settings
 from quayside.sources.csv_checks import check_files
-from quayside.sources.csv_folder import CsvFolder
+from quayside.sources.csv_folder import CsvFolder, empty_file_records
 from quayside.sources.inputs import read_archive
 from quayside.storage.journal import UpsertTable
-from quayside.storage.scratch import materialize, root_or_scratch
+from quayside.storage.scratch import materialize, root_or_scratch, scratch_scope
 from quayside.streaming.runner import DEFAULT_BATCHES, start
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -33,16 +33,29 @@ def start_film_files(
     """Load each arriving file that meets the contract, whole, and record every file's verdict.
 
     A file is read once, so write it under a hidden name and rename it when it is complete.
+    Spark's stream passes over empty files. They are looked for at the start, and by a stream that
+    keeps running after each batch too.
     """
     films, verdicts = FilmTable(folder.spark, root), file_verdicts(folder.spark, root)
 
+    def refuse_empty_files() -> None:
+        checked = check_files(empty_file_records(folder.listing()), films.contract)
+        new = unseen(checked, verdicts.read(), ["filename"])
+        if not new.isEmpty():
+            verdicts.merge(new)
+
     def load(batch: DataFrame, label: str) -> None:
-        records = folder.records_of(batch, known=verdicts.read())
+        records = materialize(folder.records_of(batch))
         checked = materialize(check_files(records, films.contract))
         sound = checked.where("passed").select("filename")
         films.load_files(sound, join_skewed(records, sound, "filename", "left_semi"))
         verdicts.merge(checked)
+        films.tidy()
+        if every:
+            refuse_empty_files()
 
+    with scratch_scope():
+        refuse_empty_files()
     return start(folder.watch(files_per_batch), load, f"{root}/file_verdicts/checkpoint", every)
 
 
@@ -62,7 +75,7 @@ def stream_film_files(
     files = CsvFolder(spark, folder or f"{root}/inbox/film_files")
     if folder is None:
         files.restore(read_archive(spark, data_dir))
-    files_per_batch = max(1, math.ceil(files.count() / batches))
+    files_per_batch = max(1, math.ceil(files.listing().count() / batches))
     # By default Spark would look up each file of a batch in a task of its own.
     with settings(spark, {_LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
         start_film_files(files, root, files_per_batch).awaitTermination()

@@ -1,5 +1,7 @@
 """Running jobs from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from quayside.cli import build_parser, find_jobs, main
@@ -46,6 +48,15 @@ def test_file_is_refused_until_it_is_mended(spark, tmp_path, root, capsys, caplo
     assert "row 0: '11'" in caplog.text and "Tide, The" in capsys.readouterr().out
 
 
+def test_submitted_file_is_stored_as_written_or_refused(spark, tmp_path, root, caplog):
+    file, text = tmp_path / "mine.csv", "name,lead_actor,rating,code\n1917,A,7,007\n300,B,8,1.50\n"
+    for content, status in ((f"{text}n,a,1,c,surplus\n", 1), (f"{text}n,a,6.5,c\n", 1), (text, 0)):
+        file.write_text(content)
+        assert main(["submit", str(file), "mine.csv", root]) == status
+    assert "Row 2 does not have the 4 cells" in caplog.text and "fails 'type'" in caplog.text
+    assert [part.read_text() for part in Path(root, "files/mine.csv").iterdir()] == [text]
+
+
 def test_contract_is_given_as_json():
     options = build_parser().parse_args(["check_report", "data", "--contract", '[{"name": "a"}]'])
     assert options.contract == Contract((Field("a"),))

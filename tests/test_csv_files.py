@@ -16,6 +16,7 @@ from quayside.plans.films import FilmTable
 from quayside.sources.csv_files import is_data, split_archive
 from quayside.sources.csv_folder import CsvFolder
 from quayside.storage.locations import Location
+from quayside.streaming.drop_folder import stream_film_files
 from tests.builders import csv_files
 from tests.comparison import assert_rows
 
@@ -71,6 +72,27 @@ def test_large_files_are_read_in_blocks(spark, tmp_path, configure, either_group
     assert_rows(records.where(~is_data()).select("filename"), [(name,) for name in files])
 
 
+def test_broken_quoting_reads_alike_at_any_size(spark, tmp_path, configure, either_group_size):
+    configure({"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0})
+    # The damaged files are made up for the test.
+    draw = random.Random(3)
+    parts = ['"', '"', '""', ",", ',"', "a", "\n", "\n", "\r\n"]
+    files = {f"random {n}": "a,b\n" + "".join(draw.choices(parts, k=40)) for n in range(28)}
+    files["stray"] = 'a,b\n12" single,y\n' + "n,1\n" * 300
+    files["unclosed"] = 'a,b\n"closed\n",1\n"open,y\n\n' + 'n,""\n' * 300
+    path = write_folder(tmp_path / "files", files)
+    whole = CsvFolder(spark, path).records().collect()
+    assert_rows(CsvFolder(spark, path, split_above=1).records(), whole)
+    assert sum(row.filename in ("stray", "unclosed") for row in whole) == 302 + 303
+
+
+@pytest.mark.parametrize("job", [load_film_files, stream_film_files])
+def test_any_file_name_is_loaded_under_its_true_key(spark, make_data, job):
+    names = ["映画" * 15 + ": 2024.csv", "k" * 300]
+    files = csv_files(dict.fromkeys(names, "name,lead_actor,rating\nn,a,1\n"))
+    assert_rows(job(spark, make_data(film_files=files)), [(name, "n", "a", 1) for name in names])
+
+
 def test_loading_a_folder_again_doubles_nothing(spark, tmp_path, empty_dir, root):
     files = {
         "best.csv": ",name,lead_actor,rating\n0,Druk,Mads Mikkelsen,10\n1,NA,?,?\n",

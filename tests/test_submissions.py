@@ -26,7 +26,14 @@ from quayside.sources.inputs import SCHEMAS
 from quayside.storage.journal import Journal
 from quayside.storage.submissions import SubmissionStore
 from quayside.storage.tables import TableStore
-from tests.builders import FILM_COLUMNS, failing, stop_before_commit, stored_files, submitted
+from tests.builders import (
+    FILM_COLUMNS,
+    failing,
+    stop_after_commit,
+    stop_before_commit,
+    stored_files,
+    submitted,
+)
 from tests.comparison import assert_matches_sql, assert_rows
 
 KEY = "best_mikkelsen_films.csv"
@@ -121,12 +128,13 @@ def test_senseless_contracts_are_refused(declare):
 def test_only_accepted_submissions_change_a_key(spark, root):
     store, table = SubmissionStore(spark, root, FILM_CONTRACT), FilmTable(spark, root)
     first = store.submit(films(spark, [7, 8, 10]), KEY)
-    published = stored_files(root)
+    published = stored_files(f"{root}/files")
     with pytest.raises(ContractError):
         store.submit(films(spark, [11]), KEY)
     with pytest.raises(UnsafeKeyError):
         store.submit(films(spark, [1]), "../films.csv")
-    assert stored_files(root) == published
+    assert stored_files(f"{root}/files") == published
+    assert_rows(store.verdicts().select("failed_rule"), [(None,), ("range",), ("key",)])
 
     table.load_published(store)
     assert_rows(
@@ -217,8 +225,20 @@ def test_expiry_frees_the_store_and_survives_a_stop(spark, odd_dir, root):
     with pytest.raises(Exception, match="made to fail"):
         prune_staged_rows(staged, failing(states))
     assert staged.read().count() == n_left
-    assert_rows(expire_submissions(spark, odd_dir, root=root), states.collect())
-    assert stored_files(odd_dir) == inputs
+    files = stored_files(root)
+    for _ in range(2):
+        assert_rows(expire_submissions(spark, odd_dir, root=root), states.collect())
+    assert stored_files(root) == files and stored_files(odd_dir) == inputs
+
+
+def test_expiry_that_stopped_after_staging_resumes_and_reports_leftovers(spark, odd_dir, root):
+    with stop_after_commit("staged_rows"):
+        expire_submissions(spark, odd_dir, root=root)
+    (first_copy,) = Path(root, "staged_rows/data").iterdir()
+    resumed = expire_submissions(spark, odd_dir, root=root)
+    assert_matches_sql(resumed, publishing_sql.EXPIRE_SUBMISSIONS, odd_dir)
+    assert len(list(first_copy.parent.iterdir())) == 2
+    assert_rows(TableStore(spark, root).read("leftover_folders"), [(str(first_copy),)])
 
 
 def test_quarantine_keeps_the_original_cells(spark, make_data, root):
@@ -245,3 +265,11 @@ def test_contract_may_demand_a_column_that_was_extra(spark, make_data):
     assert_rows(report, [(1, "year", "range", 1), (2, "year", "present", 1)])
     impact = contract_change_impact(spark, data, proposed=contract)
     assert_rows(impact.select("partition_key", "n_failing"), [("dated", 1), ("undated", 1)])
+
+
+@pytest.mark.parametrize("field", [Field("rating", "double"), Field("year", nullable=True)])
+def test_proposed_columns_and_types_count_toward_the_impact(spark, make_data, field):
+    data = make_data(**submitted({"filename": "a", "rows": [("n", "a", "1")]}))
+    impact = contract_change_impact(spark, data, proposed=Contract([field]))
+    assert_rows(impact.select("n_failing", "still_accepted"), [(0, False)])
+    assert not check_report(spark, data, contract=Contract([field])).where("not passed").isEmpty()
