@@ -1,28 +1,29 @@
 """Starting streams, and feeding a stored table through one."""
 
-import logging
 import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quayside.operators.joins import join_skewed
 from quayside.sources.inputs import input_path, read_input
 from quayside.storage.locations import Location
-from quayside.storage.scratch import scratch_scope
-from quayside.storage.tables import TableStore
-
-logger = logging.getLogger(__name__)
+from quayside.storage.scratch import materialize, scratch_scope
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES_SETTING = "spark.quayside.maxBatchBytes"
 
-_ARRIVAL_ORDER = {
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+_MAX_FILE_ROWS = 1_000_000
+# What identifies a row of each table, and the order of arrival where one is known.
+_KEYS = {
     "api_responses": ["response_id"],
-    "raw_people": ["edited"],
-    "submissions": ["received_at", "submission_id"],
+    "raw_people": ["url", "edited"],
+    "submissions": ["submission_id"],
 }
+_ARRIVAL_ORDER = {"submissions": ["received_at", "submission_id"]}
 
 
 def start(
@@ -62,35 +63,53 @@ def arrivals(
 ) -> DataFrame:
     """Some columns of an input table as a stream.
 
-    With ``watch``, the table is a folder to which files are added, and each run takes in those
-    that are new. Otherwise its present rows are delivered as a ``backfill``.
+    Every run takes in what is new since the last. With ``watch``, the table is a folder to which
+    files are only added, and these are streamed where they lie. Otherwise it may have been
+    rewritten in any way, and its new rows are delivered as a ``backfill``.
     """
     table = read_input(spark, data_dir, name).select(*columns)
     if watch:
         return _stream_files(Location(spark, input_path(data_dir, name)), table.schema, batches)
-    return backfill(table, _ARRIVAL_ORDER[name], root, name, batches)
+    return backfill(table, _KEYS[name], root, name, batches, _ARRIVAL_ORDER.get(name, ()))
 
 
-def backfill(table: DataFrame, order: list[str], root: str, name: str, batches: int) -> DataFrame:
-    """A stream that delivers a table's rows by ``order`` in about this many batches.
+def backfill(
+    table: DataFrame, keys: list[str], root: str, name: str, batches: int, order: Sequence[str] = ()
+) -> DataFrame:
+    """A stream of a table's rows in about this many batches, or more if they would be too large.
 
-    The rows are copied to ``inbox/<name>`` under the root once; a resumed run reads that copy.
+    Each call copies the rows whose ``keys`` it has not delivered yet to ``inbox/<name>`` under the
+    root. They are shuffled only if they have to arrive in some ``order``.
     """
-    store, inbox = TableStore(table.sparkSession, root), ("inbox", name)
-    folder = store.location(inbox)
-    if store.exists(inbox):
-        logger.warning("Resuming the backfill in %s; rows added since are not read", folder.path)
-    else:
-        n_files = batches * max(1, math.ceil(table.rdd.getNumPartitions() / batches))
-        # Rows that tie in the order are told apart by their input split, so any number may tie.
-        store.write(inbox, table.repartitionByRange(n_files, *order, F.spark_partition_id()))
-    # Spark names the files in the order of their ranges, but streams them by age.
-    folder.date_files_by_name()
-    return _stream_files(folder, table.schema, batches)
+    inbox = Location(table.sparkSession, f"{root}/inbox/{name}")
+    inbox.make_folder()
+    with scratch_scope():
+        if inbox.names():
+            reader = inbox.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+            new = table.select(keys).distinct().join(reader.parquet(inbox.path), keys, "left_anti")
+            table = join_skewed(table, materialize(new), keys, "left_semi")
+        if n_rows := table.count():
+            n_files = max(batches, math.ceil(n_rows / _MAX_FILE_ROWS))
+            with inbox.new_child("_staging-") as staging:
+                if order:
+                    table.repartitionByRange(n_files, *order).write.parquet(staging.path)
+                    # Spark names the files in the order of their ranges, but streams them by age.
+                    staging.date_files_by_name()
+                else:
+                    writer = table.write.option("maxRecordsPerFile", math.ceil(n_rows / n_files))
+                    writer.parquet(staging.path)
+                staging.move_to(inbox.new_child("delivery-"))
+    return _stream_files(inbox, table.schema, batches)
 
 
 def _stream_files(folder: Location, schema: StructType, batches: int) -> DataFrame:
-    n_files = sum(file.endswith(".parquet") for file in folder.names())
-    # By default Spark skips files that are dated a week before the newest one.
-    options = {"maxFilesPerTrigger": max(1, math.ceil(n_files / batches)), "maxFileAge": "36500d"}
-    return folder.spark.readStream.schema(schema).options(**options).parquet(folder.path)
+    spark = folder.spark
+    usual_limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(usual_limit)))
+    options = {
+        "maxBytesPerTrigger": min(limit, folder.size() // batches + 1),
+        # By default Spark skips files that are dated a week before the newest one.
+        "maxFileAge": "36500d",
+        "recursiveFileLookup": True,
+    }
+    return spark.readStream.schema(schema).options(**options).parquet(folder.path)

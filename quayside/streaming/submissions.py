@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import differs
 from quayside.operators.contracts import Contract
-from quayside.operators.joins import join_skewed, within_range_of
+from quayside.operators.joins import join_skewed
 from quayside.operators.validation import Submissions
 from quayside.plans.films import FILM_CONTRACT, FilmTable
 from quayside.sources.inputs import read_input
@@ -20,6 +20,8 @@ from quayside.storage.submissions import SubmissionStore
 from quayside.streaming.runner import DEFAULT_BATCHES, arrivals, start
 
 _TIME_TO_MEND = timedelta(days=1)
+_MAX_BROADCAST_IDS = 1_000_000
+_SPARSE_RANGE = 4
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,15 @@ class SubmissionStream:
     contract: Contract = FILM_CONTRACT
 
     def lists_of(self, batch: DataFrame) -> Submissions:
-        """The lists of one batch. Stored rows outside the range of their ids are not even read."""
-        rows = within_range_of(self.read_rows(), batch, "submission_id")
+        """The lists of one batch. Stored rows outside the range of their ids are not even read.
+
+        Where a late notice has stretched that range, other lists' rows go before they are judged.
+        """
+        ids = F.col("submission_id")
+        low, high, n_lists = batch.agg(F.min(ids), F.max(ids), F.count("*")).first()
+        rows = self.read_rows().where(ids.between(low, high))
+        if 0 < n_lists <= _MAX_BROADCAST_IDS and high - low > _SPARSE_RANGE * n_lists:
+            rows = rows.join(F.broadcast(batch.select(ids)), "submission_id", "left_semi")
         return Submissions(batch, rows, self.contract)
 
 
@@ -63,6 +72,7 @@ def start_film_loader(
 
     def load(batch: DataFrame, label: str) -> None:
         films.load_submissions(arriving.lists_of(batch))
+        films.tidy()
 
     return start(arriving.notices, load, f"{root}/films/checkpoint", every)
 

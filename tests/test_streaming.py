@@ -12,8 +12,8 @@ from quayside.sources.inputs import SCHEMAS, input_path, read_input
 from quayside.storage.submissions import SubmissionStore
 from quayside.streaming import drop_folder_sql, health_sql, people_sql, submissions_sql
 from quayside.streaming.drop_folder import file_verdicts, start_film_files
-from quayside.streaming.people import faulty_responses, stream_people_upsert
-from quayside.streaming.runner import backfill, start
+from quayside.streaming.people import faulty_responses, stream_homeworlds, stream_people_upsert
+from quayside.streaming.runner import MAX_BATCH_BYTES_SETTING, backfill, start
 from quayside.streaming.submissions import (
     SubmissionStream,
     rejections,
@@ -32,6 +32,7 @@ from tests.builders import (
     submitted,
 )
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture
@@ -77,13 +78,49 @@ def test_stream_resumes_after_stops_on_either_side_of_a_commit(
     assert_matches_sql(job(spark, odd_dir, root=root), sql, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        ("stream_submissions", submissions_sql.STREAM_SUBMISSIONS),
+        ("stream_verdict_counts", submissions_sql.STREAM_VERDICT_COUNTS),
+        ("stream_unfixed_rejections", submissions_sql.STREAM_UNFIXED_REJECTIONS),
+        ("stream_people_upsert", people_sql.STREAM_PEOPLE_UPSERT),
+        ("stream_homeworlds", people_sql.STREAM_HOMEWORLDS),
+        ("stream_fetch_errors", health_sql.STREAM_FETCH_ERRORS),
+    ],
+    ids=lambda value: value if value.startswith("stream_") else "",
+)
+def test_second_run_takes_in_what_the_input_has_gained(spark, make_data, odd_dir, root, name, sql):
+    tables = odd_tables()
+    halves = {table: tables[table][::2] for table in ("api_responses", "raw_people", "submissions")}
+    job = find_jobs()[name]
+    job(spark, make_data(**tables | halves), root=root, batches=1)
+    assert_matches_sql(job(spark, odd_dir, root=root, batches=1), sql, odd_dir)
+
+
+def test_repeat_that_arrives_batches_later_is_dropped(spark, make_data, root):
+    people = [{"url": url, "edited": edited} for url, edited in ("a1", "b2", "c3", "a1")]
+    versions = stream_homeworlds(spark, make_data(raw_people=people), root=root, batches=4)
+    assert_rows(versions.select("person_url"), [("a",), ("b",), ("c",)])
+    assert Path(root, "homeworld_versions/checkpoint/commits/3").exists()
+
+
+def test_batches_are_bounded_however_few_are_asked_for(spark, root, configure):
+    configure({MAX_BATCH_BYTES_SETTING: 1})
+    sizes = []
+    stream = backfill(spark.range(40, numPartitions=4), ["id"], root, "numbers", 1)
+    query = start(stream, lambda batch, _: sizes.append(batch.count()), f"{root}/checkpoint")
+    query.awaitTermination()
+    assert sizes == [10] * 4
+
+
 def test_backfill_delivers_several_batches_in_order(spark, root):
     batches = []
 
     def note(batch, label):
         batches.append(sorted(row.id for row in batch.collect()))
 
-    stream = backfill(spark.range(90).repartition(6), ["id"], root, "numbers", 3)
+    stream = backfill(spark.range(90).repartition(6), ["id"], root, "numbers", 3, order=["id"])
     start(stream, note, f"{root}/checkpoint").awaitTermination()
     assert len(batches) == 3
     assert [number for batch in batches for number in batch] == list(range(90))
