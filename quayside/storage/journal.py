@@ -163,6 +163,10 @@ class UpsertTable:
             rows = rows.join(among.select(*self._keys), list(self._keys), "left_semi")
         return (self._resolve(rows) if len(commits) > 1 else rows).drop("_commit")
 
+    def unresolved(self) -> DataFrame:
+        """The current rows along with some that they have replaced, which takes no shuffle."""
+        return self._journal.read().drop("_commit")
+
     def exists(self) -> bool:
         """Whether anything was ever merged."""
         return bool(self._journal.commits())

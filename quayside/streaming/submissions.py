@@ -140,7 +140,12 @@ def start_rejection_watch(
         attempts.add_batch(new, label)
         # Nothing that was sent before this batch's first attempt can change a status.
         recent = attempts.read().where(sent >= new.agg(F.min(sent)).scalar())
-        unmended = table.read().where(F.col("status") != "mended")
+        # Only a waiting rejection can fall due, and only one of a name just accepted be mended.
+        known, names = table.unresolved(), new.where("accepted").select("filename").distinct()
+        affected = known.where("status = 'waiting'").unionByName(
+            join_skewed(known, names, "filename", "left_semi")
+        )
+        unmended = table.read(among=affected).where(F.col("status") != "mended")
         candidates = (
             new.where(~F.col("accepted"))
             .withColumn("deadline", sent + _TIME_TO_MEND)
