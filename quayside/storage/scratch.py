@@ -17,13 +17,18 @@ _scoped_folders: ContextVar[list[OwnLocation] | None] = ContextVar("scoped_folde
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
+    """The session's checkpoint folder. Only a local session that has none gets a temporary one.
+
+    That one goes when the application ends, together with the tables of its trial runs.
+    """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if context.master.partition("[")[0] != "local":
             raise QuaysideError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+        own = Location(spark, tempfile.gettempdir()).new_child("quayside-")
+        context.setCheckpointDir(own.path)
+        own.remove_at_exit()
         path = context.getCheckpointDir()
     return Location(spark, path)
 
