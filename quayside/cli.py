@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from quayside.storage.tables import TableStore
 
 logger = logging.getLogger("quayside")
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # How to read an option, by the type of its parameter. Other types can only be given from Python.
 _OPTIONS = {
     bool: {"action": "store_true"},
@@ -40,13 +43,18 @@ _OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> Jobs:
     """All jobs by name: the public functions of a session and a data folder."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The jobs that some modules define, by name."""
     return {
         name: function
         for module in modules
@@ -92,11 +100,11 @@ def submit(
     return films.read_key(key)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser with a subcommand for each job."""
     parser = argparse.ArgumentParser(prog="quayside", description="Run one of Quayside's jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"fetch": fetch, "submit": submit, **find_jobs()}.items():
+    for name, job in (jobs or {"fetch": fetch, "submit": submit, **find_jobs()}).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -114,9 +122,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
     """Run a job. The exit status is 1 if it refuses its input."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
