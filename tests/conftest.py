@@ -36,9 +36,17 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def generated_data() -> str:
+    """The folder that holds the generated tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(generated_data) -> str:
     """The generated tables at a size that holds every kind of dirt."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{generated_data}/sf0.01"
 
 
 @pytest.fixture(scope="session")

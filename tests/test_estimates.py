@@ -1,7 +1,6 @@
 """The jobs without an exact result, against brute force and held-out data."""
 
 import math
-import os
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -33,8 +32,8 @@ def tables(request) -> str:
 
 
 @pytest.fixture
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def large_dir(generated_data) -> str:
+    return f"{generated_data}/sf0.1"
 
 
 def present(table, name: str) -> list:

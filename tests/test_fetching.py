@@ -142,7 +142,8 @@ def test_all_jobs_read_awkward_bodies_alike(spark, make_data):
     assert_rows(outcomes, [("ok", "12345678.50")] + [("bad_json", None)] * 4)
     assert_rows(source_paged_api(spark, data).where("fetched").select("response_id"), [(0,)])
     assert_rows(upsert_people(spark, data).select("name"), [("12345678.50",)])
-    assert_rows(ingest_people(spark, data).select("name", "films"), [("12345678.50", ["1e3", "-0"])])
+    landed = ingest_people(spark, data).select("name", "films")
+    assert_rows(landed, [("12345678.50", ["1e3", "-0"])])
     assert_rows(ingest_any_endpoint(spark, data).select("name"), [(12345678.5,)])
     inferred = service.source_records_infer(spark, data).where("field_name = 'name'")
     assert_rows(inferred, [("people", "name", "double", 1, 0)])

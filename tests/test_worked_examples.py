@@ -105,10 +105,10 @@ def test_homeworld_join_audit_adds_up_to_the_join(run):
 
 
 def test_repair_homeworld_links(run):
-    people = [("a", "1", "?"), ("a", "2", "https://w/1/"), ("b", "1", " W/1// "), ("c", "1", "none")]
+    people = [("a", "1", "?"), ("a", "2", "https://w/1/"), ("b", "1", " W/1// ")]
     repaired = run(
         "repair_homeworld_links",
-        raw_people=versions("homeworld", *people, ("d", "1", "w/2")),
+        raw_people=versions("homeworld", *people, ("c", "1", "none"), ("d", "1", "w/2")),
         raw_planets=versions("name", ("https://w/1/", "1", "Safe"), ("http://w/1", "1", "unknown")),
     )
     expected = [
@@ -151,16 +151,18 @@ def test_resolve_people_links(run):
     names = [{"url": url, "endpoint": "films", "name": url.upper()} for url in "aab"]
     people = [("p", "1", ["a"], ["a"]), ("p", "2", ["b", None, "a", "?", "b"], [])]
     resolved = run(
-        "resolve_people_links", raw_people=versions("films species", *people), linked_resources=names
+        "resolve_people_links",
+        raw_people=versions("films species", *people),
+        linked_resources=names,
     )
     assert_rows(resolved, [("p", ["B", None, "A", None, "B"], [], None, None)])
 
 
 def test_dangling_links(run):
-    people = [("b", "1", "W", ["f", "f", None]), ("b", "2", "w", ["f", "na"]), ("a", "1", "W", None)]
+    people = [("b", "1", "W", ["f", "f", None]), ("b", "2", "w", ["f", "na"])]
     dangling = run(
         "dangling_links",
-        raw_people=versions("homeworld films", *people),
+        raw_people=versions("homeworld films", *people, ("a", "1", "W", None)),
         raw_planets=versions("residents", ("w", "1", ["a", "w"])),
     )
     expected = [
@@ -239,8 +241,8 @@ def test_check_columns(run):
         {"filename": "a", "rows": [], "frame_columns": layout},
         {"filename": "b", "rows": [], "frame_columns": FILM_COLUMNS[::-1]},
     )
-    expected = [(1, "name", "names", 1), (1, "lead_actor", None, None), (1, "rating", " RATING ", 0)]
-    assert_rows(run("check_columns", **tables), expected)
+    expected = [("name", "names", 1), ("lead_actor", None, None), ("rating", " RATING ", 0)]
+    assert_rows(run("check_columns", **tables), [(1, *row) for row in expected])
 
 
 def test_check_partition_keys_agrees_with_the_gate(run):
@@ -262,7 +264,8 @@ def test_check_partition_keys_agrees_with_the_gate(run):
 def test_check_repeated_films(run):
     rows = [(None, "x", "1"), (None, "x", "1"), ("A", "x", "7"), (" a", "X ", "07"), ("a", "x", None)]
     tables = lists(("f", *rows, ("", "", "1"), ("", "", "1")), ("g", ("a", "x", "1")))
-    assert_rows(run("check_repeated_films", **tables), [(1, "a", "x", 3, 2, 2), (1, "", "", 2, 5, 1)])
+    expected = [(1, "a", "x", 3, 2, 2), (1, "", "", 2, 5, 1)]
+    assert_rows(run("check_repeated_films", **tables), expected)
 
 
 def test_load_extra_columns(run):
