@@ -3,6 +3,9 @@
 The results are reports: where an operator gives bytes or token ids, a job shows their digest.
 """
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from quayside.llm.spans import total_length
 from quayside.llm.substring_dedup import remove_repeated_substrings
 from quayside.llm.token_counts import count_tokens
 from quayside.llm.token_files import read_token_files, write_token_files
+from quayside.llm.url_filter import declared_links, judge_urls, rule_table
 from quayside.storage.scratch import root_or_scratch
 
 
@@ -58,6 +62,24 @@ def repeated_substrings(spark: SparkSession, data_dir: str, *, min_length: int =
     )
 
 
+def filter_pages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Mapping[str, str] = MappingProxyType({}),
+    redirects: str | None = None,
+) -> DataFrame:
+    """Allow or block each page by the rules for its address and for the addresses of its aliases.
+
+    Aliases come from the pages' own HTML, and from a Parquet table of ``redirects`` if given.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    links = declared_links(pages)
+    if redirects:
+        links = links.union(spark.read.parquet(redirects).select("url", "target"))
+    return judge_urls(pages.select("page_id", "url"), rule_table(spark, rules), links)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str, *, window: int = 10) -> DataFrame:
     """How many words of each document quote the benchmark, and a digest of the items quoted."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

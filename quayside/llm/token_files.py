@@ -44,6 +44,7 @@ _COUNTS = "<II"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _BLOCKS_AT_ONCE = 2048
 _IDS_PER_BATCH = 2**20
+_TASKS_PER_CORE = 64
 
 
 def write_token_files(
@@ -99,7 +100,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = Location(spark, folder)
     manifest = spark.read.parquet((root / "manifest").path)
-    return manifest.repartitionByRange(max(1, manifest.count()), "start").mapInArrow(
+    # Spark cannot tell from a table of short paths how much work they stand for.
+    n_tasks = min(manifest.count() or 1, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return manifest.repartitionByRange(n_tasks, "start").mapInArrow(
         partial(_read_files, root.uri), "doc_id long, start long, n_tokens long, ids binary"
     )
 

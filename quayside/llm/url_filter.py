@@ -81,8 +81,8 @@ def declared_links(pages: DataFrame) -> DataFrame:
         F.explode(F.regexp_extract_all(carried["html"], F.lit(_TAGS), 1)).alias("tag"),
     )
     written = F.concat(*(F.regexp_extract("tag", kind, 1) for kind in (_CANONICAL, _REFRESH)))
-    references = tags.select("url", F.replace(written, F.lit("&amp;"), F.lit("&")).alias("to"))
-    return references.where(F.col("url").isNotNull() & F.col("to").rlike("^[^#]")).select(
+    hrefs = tags.select("url", F.replace(written, F.lit("&amp;"), F.lit("&")).alias("to"))
+    return hrefs.where(F.col("url").isNotNull() & F.col("to").rlike("^[^#]")).select(
         "url", _resolved(F.col("url"), F.col("to")).alias("target")
     )
 
@@ -134,12 +134,12 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _resolved(base: Column, reference: Column) -> Column:
-    """A reference made absolute against the url of the page on which it stands."""
+def _resolved(base: Column, href: Column) -> Column:
+    """A link made absolute against the url of the page on which it stands."""
     scheme, host, path = (
         F.regexp_extract(base, "^([^/]*)(//[^/?#]*)([^?#]*)", part) for part in (1, 2, 3)
     )
-    steps, rest = (F.regexp_extract(reference, "(?s)^([^?#]*)(.*)", part) for part in (1, 2))
+    steps, rest = (F.regexp_extract(href, "(?s)^([^?#]*)(.*)", part) for part in (1, 2))
     folder = F.coalesce(F.nullif(F.regexp_extract(path, "(?s)^.*/", 0), F.lit("")), F.lit("/"))
     walked = F.aggregate(
         F.regexp_extract_all(steps, F.lit("[^/]+/?"), 0),
@@ -149,7 +149,7 @@ def _resolved(base: Column, reference: Column) -> Column:
         .otherwise(F.concat(here, step)),
     )
     return (
-        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(scheme, reference))
+        F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(scheme, href))
         .otherwise(F.concat(scheme, host, F.when(steps == "", path).otherwise(walked), rest))
     )

@@ -45,7 +45,9 @@ OPERATORS = {
     "substrings": remove_repeated_substrings,
     "urls": as_pages,
     "contamination": against_an_item,
-    "counts": lambda docs: count_tokens(docs, tokenizer_path("piece_bpe_32k.model"), chunk_chars=99),
+    "counts": lambda docs: count_tokens(
+        docs, tokenizer_path("piece_bpe_32k.model"), chunk_chars=99
+    ),
     "simhash": group_near_duplicates,
     "lines": remove_repeated_lines,
     "quality": judge_quality,

@@ -40,7 +40,7 @@ def brute_force(texts):
 
 
 def test_some_mask_hides_every_four_bits():
-    flips = np.array([sum(bits) for bits in combinations([1 << n for n in range(64)], 4)], np.uint64)
+    flips = np.array([*map(sum, combinations([1 << n for n in range(64)], 4))], np.uint64)
     masks = covering_masks(4)
     assert np.any([flips & np.uint64(mask) == 0 for mask in masks], axis=0).all()
     assert len(masks) == 31 and min(mask.bit_count() for mask in masks) >= 32

@@ -47,7 +47,9 @@ def test_common_prefixes_of_the_sorted_ring(values, limit):
     assert common_prefixes(data[order - 1], limit).tolist() == expected
 
 
-@pytest.mark.parametrize(("length", "anchor_bytes"), [(100, 2**17), (100, 400), (12, 2**17), (1, 9)])
+@pytest.mark.parametrize(
+    ("length", "anchor_bytes"), [(100, 2**17), (100, 400), (12, 2**17), (1, 9)]
+)
 def test_equals_brute_force(spark, length, anchor_bytes):
     passage, chance = prose(1, 60), random.Random(0)
     texts = [
@@ -70,7 +72,8 @@ def test_equals_brute_force(spark, length, anchor_bytes):
 
 
 def test_text_loses_a_character_that_a_cut_splits(spark):
-    cleaned = remove_repeated_substrings(documents(spark, [(1, "abcé"), (2, "-abcè!"), (3, None)]), 4)
+    docs = documents(spark, [(1, "abcé"), (2, "-abcè!"), (3, None)])
+    cleaned = remove_repeated_substrings(docs, 4)
     expected = [("abcé", "abcé".encode()), ("-!", b"-\xa8!"), (None, b"")]
     assert_rows(cleaned.select("text", "kept_bytes"), expected)
 

@@ -65,7 +65,8 @@ def test_largest_block_without_any_repeat():
 
 
 def test_odd_rows_come_back_in_order(spark, tokenizer, root):
-    rows = [*enumerate(ODD_TEXTS, -3), (20, prose(1, 40_000)), (30, "two"), (30, "two"), (None, "x")]
+    rows = [*enumerate(ODD_TEXTS, -3), (20, prose(1, 40_000))]
+    rows += [(30, "two"), (30, "two"), (None, "x")]
     docs = documents(spark, rows[::-1])
     manifest = write_token_files(docs, root, tokenizer, 1, block_ids=32, file_ids=10)
     assert manifest.count() > 1

@@ -2,6 +2,8 @@
 
 from urllib.parse import urljoin
 
+from quayside.cli import jobs_in, main
+from quayside.llm import jobs
 from quayside.llm.url_filter import declared_links, judge_urls, rule_table
 from tests.comparison import assert_rows
 
@@ -71,14 +73,25 @@ def test_no_pages(spark):
 
 def test_links_are_read_from_the_html(spark):
     base = "http://a.net/x/y/page?q"
-    references = ["https://b.net/", "//c.net/p", "/top", "near", "../up/./z?k=1", "?only", "../../.."]
+    hrefs = ["https://b.net/", "//c.net/p", "/top", "near", "../up/./z?k", "?k", "../../.."]
     htmls = [
-        *(f'<LINK href="{reference}" rel=canonical>' for reference in references),
+        *(f'<LINK href="{href}" rel=canonical>' for href in hrefs),
         """<meta content="0; URL='/moved?a&amp;b'" http-equiv="Refresh">""",
         '<!-- <link rel="canonical" href="/no"> --><link rel="stylesheet" href="/no">',
         """<script>"<link rel='canonical' href='/no'>"</script>""" + "<p " * 50_000,
         None,
     ]
     pages = spark.createDataFrame([(base, html) for html in htmls], "url string, html string")
-    expected = [(base, urljoin(base, reference)) for reference in [*references, "/moved?a&b"]]
+    expected = [(base, urljoin(base, href)) for href in [*hrefs, "/moved?a&b"]]
     assert_rows(declared_links(pages), expected)
+
+
+def test_command_line_follows_declared_links_and_a_redirect_log(spark, tmp_path):
+    pages = [(1, "http://a.net/", '<link rel="canonical" href="/b">'), (2, "http://c.net/", None)]
+    log, output = str(tmp_path / "redirects"), str(tmp_path / "verdicts")
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    spark.sql("SELECT 'http://a.net/b' url, 'http://spam.test/' target").write.parquet(log)
+    options = ["--rules", '{"spam.test/": "block"}', "--redirects", log, "--output", output]
+    assert main(["filter_pages", str(tmp_path), *options], jobs_in(jobs)) == 0
+    assert_rows(spark.read.parquet(output)["page_id", "verdict"], [(1, "block"), (2, "allow")])
