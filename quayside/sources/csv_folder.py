@@ -29,15 +29,15 @@ class CsvFolder:
     more than a core's share of the work. A larger one is read in blocks by many tasks. The records
     are the same either way.
 
-    A file whose name a folder cannot hold is stored under a digest, and the table ``_names`` in
-    the folder gives its true name back.
+    A file whose name a folder cannot hold is stored under a digest, and a table under ``_names``
+    gives its true name back.
     """
 
     def __init__(self, spark: SparkSession, path: str, split_above: int = 64 * 2**20):
         self.spark = spark
         self.location = Location(spark, path)
         self.split_above = split_above
-        self._names = self.location / "_names"
+        self._names = self.location / "_names" / "table"
 
     def restore(self, archive: DataFrame) -> None:
         """Put the files of a table of ``filename`` and ``csv_text`` here."""
@@ -140,7 +140,7 @@ class CsvFolder:
         if not self._names.exists():
             return files.withColumn("filename", F.col("path"))
         reader = self.spark.read.schema("path string, filename string")
-        names = reader.parquet(f"{self._names.path}/part-*").distinct()
+        names = reader.parquet(self._names.path).distinct()
         named = files.join(names, "path", "left")
         return named.withColumn("filename", F.coalesce("filename", "path"))
 
