@@ -34,6 +34,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def stretches_of(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Any stretches of an array as binary values."""
+    return binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
+
+
 def slices(batch: pa.RecordBatch, starts: np.ndarray, shares: np.ndarray) -> list[pa.RecordBatch]:
     """Cut a batch at those of the rows ``starts`` at which ``shares`` takes a new value."""
     cuts = starts[np.flatnonzero(np.diff(shares, prepend=-1))].tolist()

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import binary_array, by_text_bytes, flat_bytes, offsets_of, ranges
+from quayside.llm.batches import by_text_bytes, flat_bytes, offsets_of, ranges, stretches_of
 from quayside.llm.corpus import KEY, Carried, Corpus, stored
 from quayside.llm.spans import merged, or_empty, span
 from quayside.llm.winnowing import eight_bytes, hash_together, winnow
@@ -122,9 +122,7 @@ def _winnow_texts(
             fingerprints, owners, firsts, counts = runs
             n_covered = counts + width - 1
             covered = ranges(offsets[owners] + firsts, n_covered)
-            words = binary_array(
-                data[ranges(starts[covered], lengths[covered])], offsets_of(lengths[covered])
-            )
+            words = stretches_of(data, starts[covered], lengths[covered])
             keys = {name: batch[name].take(owners) for name in batch.schema.names if name != "text"}
             columns = {
                 "fingerprint": fingerprints,

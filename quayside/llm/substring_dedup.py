@@ -15,11 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import by_text_bytes, flat_bytes, ranges, slices, whole_groups
+from quayside.llm.batches import (
+    by_text_bytes,
+    flat_bytes,
+    ranges,
+    slices,
+    stretches_of,
+    whole_groups,
+)
 from quayside.llm.corpus import KEY, Corpus, stored
 from quayside.llm.spans import let, merged, or_empty, span
 from quayside.llm.suffix_array import MAX_BLOCK_BYTES, first_occurrences
 from quayside.llm.winnowing import eight_bytes, hash_together, winnow
+from quayside.operators.frames import union_all
 from quayside.operators.joins import join_skewed
 
 _BATCH_BYTES = 2**22
@@ -37,8 +45,8 @@ def remove_repeated_substrings(
     never cross documents, and are judged on the input. Adds ``removed_spans``, in bytes of UTF-8,
     and ``kept_bytes``. ``text`` becomes those bytes, less any character that a cut has split.
 
-    An anchor whose distinct segments exceed ``max_anchor_bytes`` would not fit a block, so its
-    windows are dealt out one by one. That changes no result. A null text stays null, and shorter
+    An anchor whose distinct segments exceed ``max_anchor_bytes`` would not fit a block, so it
+    is lengthened until they part. That changes no result. A null text stays null, and shorter
     texts stay whole. For ties, repeated rows and other columns see ``quayside.llm.corpus``.
     """
     if min_length < 1 or max_anchor_bytes + _BLOCK_BYTES > MAX_BLOCK_BYTES:
@@ -46,9 +54,11 @@ def remove_repeated_substrings(
     corpus = Corpus(docs)
     texts = corpus.texts("binary")
     suspects = stored(_suspect_runs(texts, min_length))
-    segments = stored(_distinct_segments(texts, suspects, min_length))
     firsts = (
-        _first_windows(segments, min_length, max_anchor_bytes)
+        _in_small_groups(_segments(texts, suspects, min_length), min_length, max_anchor_bytes)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(partial(_index_blocks, min_length), _RUNS)
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "n_windows")).alias("firsts"))
     )
@@ -67,7 +77,10 @@ def remove_repeated_substrings(
 
 def _suspect_runs(texts: DataFrame, length: int) -> DataFrame:
     """Per document, the runs of windows that may have an equal somewhere."""
-    runs = texts.mapInArrow(partial(_anchor_runs, length), f"{_RUNS}, anchor long, salt long")
+    # Cuts and salts depend on the order of the rows, which a task that is run again must repeat.
+    runs = texts.sortWithinPartitions(*KEY).mapInArrow(
+        partial(_anchor_runs, length), f"{_RUNS}, anchor long, salt long"
+    )
     return (
         runs.withColumn("n_runs", F.count("*").over(Window.partitionBy("anchor", "salt")))
         .where((F.col("n_runs") > 1) | (F.col("salt") > 0))
@@ -96,14 +109,21 @@ def _anchor_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
 
 
-def _stretch_runs(data: np.ndarray, length: int, offsets: np.ndarray) -> np.ndarray:
-    """Winnow some bytes. A run that holds its anchor twice may repeat itself, and comes twice."""
-    gram = max(1, 2 * length // 5)
+def _anchor_length(length: int) -> int:
+    return max(1, 2 * length // 5)
+
+
+def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     step = min(gram, 8)
     words = eight_bytes(data) & np.uint64(256**step - 1)
-    n_grams = len(data) - gram + 1
     places = [*range(0, gram - step, step), gram - step]
-    hashes = hash_together([words[place : place + n_grams] for place in places])
+    return hash_together([words[place : place + len(data) - gram + 1] for place in places])
+
+
+def _stretch_runs(data: np.ndarray, length: int, offsets: np.ndarray) -> np.ndarray:
+    """Winnow some bytes. A run that holds its anchor twice may repeat itself, and comes twice."""
+    gram = _anchor_length(length)
+    hashes = _gram_hashes(data, gram)
     runs = winnow(hashes, gram, length, offsets)
     # Sorting half of each hash is much faster, and a false alarm only ships one more segment.
     halves = np.sort(hashes.astype(np.uint32))
@@ -112,43 +132,71 @@ def _stretch_runs(data: np.ndarray, length: int, offsets: np.ndarray) -> np.ndar
     return np.concatenate([runs, runs[:, twice]], axis=1)
 
 
-def _distinct_segments(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    """Each ``segment`` of each ``anchor`` once, with the ``first`` place at which it stands."""
-    segment = F.substring("text", F.col("start") + 1, F.col("n_windows") + length - 1)
-    return (
-        texts.join(suspects, KEY)
-        .select(*KEY, "text", F.inline("suspects"))
-        .groupBy("anchor", segment.alias("segment"))
-        .agg(F.min(F.struct(*KEY, "start")).alias("first"))
-    )
-
-
-def _first_windows(segments: DataFrame, length: int, max_anchor_bytes: int) -> DataFrame:
-    """The runs of windows in the segments that are the first of their kind in the corpus."""
-    sizes = segments.groupBy("anchor").agg(F.sum(F.length("segment")).alias("n_bytes"))
-    crowded = stored(sizes.where(F.col("n_bytes") > max_anchor_bytes).select("anchor"))
-    indexed = (
-        join_skewed(segments, crowded, "anchor", "left_anti")
-        .select("anchor", "segment", "first.*")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_index_blocks, length), _RUNS)
-    )
-    shift = F.col("shift")
-    one_by_one = (
-        join_skewed(segments, crowded, "anchor", "left_semi")
-        .select("segment", "first.*")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("segment") - length)))
-        .groupBy(F.substring("segment", shift + 1, length))
-        .agg(F.min(F.struct(*KEY, (F.col("start") + shift).alias("start"))).alias("first"))
-        .select("first.*", F.lit(1).alias("n_windows"))
-    )
-    return indexed.unionByName(one_by_one)
+def _segments(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
+    """The ``anchor``, the ``start`` and the ``text`` of each suspect run."""
+    runs = texts.join(suspects, KEY).select(*KEY, "text", F.inline("suspects"))
+    covered = F.substring("text", F.col("start") + 1, F.col("n_windows") + length - 1)
+    return runs.withColumn("text", covered)
+
+
+def _in_small_groups(segments: DataFrame, length: int, max_anchor_bytes: int) -> DataFrame:
+    """The first of each distinct segment, under an anchor that has few enough of them."""
+    settled, width = [], (length - _anchor_length(length)) // 2 + 1
+    while True:
+        segments = stored(
+            segments.groupBy("anchor", "text")
+            .agg(F.min(F.struct(*KEY, "start")).alias("first"))
+            .select("anchor", "text", "first.*")
+        )
+        sizes = segments.groupBy("anchor").agg(F.sum(F.length("text")).alias("n_bytes"))
+        crowded = stored(sizes.where(F.col("n_bytes") > max_anchor_bytes).select("anchor"))
+        # After a split into single windows, an anchor is a whole window and has one segment.
+        if width == 0 or crowded.isEmpty():
+            return union_all([*settled, segments])
+        settled.append(join_skewed(segments, crowded, "anchor", "left_anti"))
+        segments = (
+            join_skewed(segments, crowded, "anchor", "left_semi")
+            .mapInArrow(
+                partial(_split_segments, length, width),
+                "doc long, digest long, start long, text binary, core binary",
+            )
+            .withColumn("anchor", F.xxhash64("core"))
+        )
+        width = (width + 2) // 4
+
+
+def _split_segments(
+    length: int, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Sort windows into bands of ``width`` by how far from their start the anchor lies.
+
+    All windows of a band cover a ``core`` around the anchor, which takes its place.
+    """
+    gram = _anchor_length(length)
+    for batch in by_text_bytes(batches, _STRETCH_BYTES):
+        data, offsets = flat_bytes(batch["text"])
+        hashes = _gram_hashes(data, gram)
+        placed = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+        least, owners, starts, counts = winnow(placed, gram, length, offsets)
+        at = least & (2**32 - 1)
+        far = at - offsets[owners] - starts
+        near = far - counts + 1
+        n_bands = far // width - near // width + 1
+        low = ranges(near // width, n_bands) * width
+        high = np.minimum(low + width - 1, length - gram)
+        owners, at, near, far = np.repeat([owners, at, near, far], n_bands, axis=1)
+        first, last = at - np.minimum(high, far), at - np.maximum(low, near)
+        columns = {
+            "start": batch["start"].to_numpy()[owners] + first - offsets[owners],
+            "text": stretches_of(data, first, last - first + length),
+            "core": stretches_of(data, at - low, length - high + low),
+        }
+        yield pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
 
 
 def _index_blocks(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, anchor_starts in whole_groups(batches, ["anchor"]):
-        _, offsets = flat_bytes(batch["segment"])
+        _, offsets = flat_bytes(batch["text"])
         for block in slices(batch, anchor_starts, offsets[anchor_starts] // _BLOCK_BYTES):
             yield _index_block(block, length)
 
@@ -156,7 +204,7 @@ def _index_blocks(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _index_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     # In corpus order, the first of equal windows in the block is the first in the corpus.
     block = block.sort_by([(name, "ascending") for name in (*KEY, "start")])
-    data, offsets = flat_bytes(block["segment"])
+    data, offsets = flat_bytes(block["text"])
     windows = ranges(offsets[:-1], np.diff(offsets) - length + 1)
     firsts = windows[first_occurrences(data, windows, length)]
     owners = np.searchsorted(offsets, firsts, "right") - 1
