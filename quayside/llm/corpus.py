@@ -70,6 +70,14 @@ class Corpus(Carried):
         return self.rows.select(*KEY, self.text.cast(dtype).alias("text"))
 
 
+def hashed(per_row: DataFrame) -> DataFrame:
+    """Mark a narrow table with entries for much of a wide one, to be joined to that by hashing.
+
+    It grows with the corpus, so it is never broadcast, and the wide rows need no sorting.
+    """
+    return per_row.hint("shuffle_hash")
+
+
 def stored(table: DataFrame) -> DataFrame:
     """Finish a step: keep its result in the shared folder, and free its shuffle files at once."""
     with settings(table.sparkSession, _STEP_SETTINGS):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
 from quayside.llm.batches import binary_array, flat_bytes, offsets_of, ranges
-from quayside.llm.corpus import Carried, Corpus, stored
+from quayside.llm.corpus import Carried, Corpus, hashed, stored
 from quayside.llm.packing_plan import Pattern, plan_packing
 from quayside.llm.tokenizing import TextEncoder
 from quayside.operators.frames import spread
@@ -64,7 +64,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             "first_offset + nth % n_each * length AS offset",
         )
     )
-    return carried.restore(rows.join(places, "row_id"), sequence_id="sequence_id", offset="offset")
+    placed = rows.join(hashed(places), "row_id")
+    return carried.restore(placed, sequence_id="sequence_id", offset="offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

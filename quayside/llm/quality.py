@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import KEY, Corpus, stored
+from quayside.llm.corpus import KEY, Corpus, hashed, stored
 from quayside.llm.spans import let, merged, or_empty, span, total_length, without_lines
 from quayside.operators.frames import with_evaluated
 from quayside.operators.joins import join_skewed
@@ -77,7 +77,7 @@ def judge_quality(
         (n_words - n_lost < rules.min_words) | (100 * n_lost > rules.max_lost_percent * n_words)
     )
     return corpus.restore(
-        measured.join(removals, KEY, "left"),
+        measured.join(hashed(removals), KEY, "left"),
         text=without_lines(corpus["text"], F.col("spans")),
         **{name: f"base.{name}" for name in MEASURES},
         n_removed_lines=total_length(or_empty("spans")),
