@@ -24,6 +24,7 @@ KEY = ["doc", "digest"]
 _LAST_ID = 2**63 - 1
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**22,
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -79,6 +80,9 @@ def hashed(per_row: DataFrame) -> DataFrame:
 
 
 def stored(table: DataFrame) -> DataFrame:
-    """Finish a step: keep its result in the shared folder, and free its shuffle files at once."""
+    """Finish a step: keep its result in the shared folder, and free its shuffle files at once.
+
+    Texts reach Python a few megabytes at a time, which keeps both sides' buffers small.
+    """
     with settings(table.sparkSession, _STEP_SETTINGS):
         return materialize(table)

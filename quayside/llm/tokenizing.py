@@ -65,6 +65,7 @@ class TextEncoder:
         for batch in by_text_bytes(batches, _BATCH_BYTES):
             ids, offsets = shared["tokenizer"].encode(batch["text"])
             yield batch, np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
+        pa.default_memory_pool().release_unused()
 
 
 class CachingTokenizer:
