@@ -20,8 +20,10 @@ from quayside.llm.batches import whole_groups
 from quayside.llm.corpus import stored
 from quayside.operators.frames import union_all
 from quayside.operators.joins import join_skewed
+from quayside.operators.union_find import link_to_least
 
 _BUCKET = ["bucket", "mask"]
+_LINKS_PER_TASK = 500_000
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
@@ -60,11 +62,18 @@ def link_close_fingerprints(fingerprints: DataFrame, radius: int, max_bucket: in
         )
         links.append(stored(forests))
         if crowded.isEmpty():
-            return union_all(links)
+            return _shortened(union_all(links))
         rest = join_skewed(entries, crowded, _BUCKET, "left_semi")
         pending = stored(rest.select("fingerprint", "mask"))
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """Merge the forests of many buckets per task, which leaves shorter chains to follow."""
+    distinct = stored(links.distinct())
+    n_tasks = distinct.count() // _LINKS_PER_TASK + 1
+    return distinct.coalesce(n_tasks).mapInArrow(link_to_least, distinct.schema)
+
+
 def _cover(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's mask by the finer masks that cover it."""
     for batch in filter(len, batches):
