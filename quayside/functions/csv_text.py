@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 # Plain text, a quoted cell, a stray quote within a cell, or a carriage return that ends no line.
-_STRETCH = rf'[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n)'
+_STRETCH = rf'[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n|\z)'
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+((?:{_STRETCH})++)"
 # Text up to a quote that begins a cell and is not closed, past whole quoted cells and stray quotes.
 _LEFT_OPEN = rf'\A(?:[^"]++|(?<=[^,\uFEFF])"|{_QUOTED})*+"'

@@ -76,8 +76,9 @@ def test_broken_quoting_reads_alike_at_any_size(spark, tmp_path, configure, eith
     configure({"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0})
     # The damaged files are made up for the test.
     draw = random.Random(3)
-    parts = ['"', '"', '""', ",", ',"', "a", "\n", "\n", "\r\n"]
+    parts = ['"', '"', '""', ",", ',"', "a", "\n", "\n", "\r\n", "\r"]
     files = {f"random {n}": "a,b\n" + "".join(draw.choices(parts, k=40)) for n in range(28)}
+    files["cut line end"] = "a,b\r\nn,1\r"
     files["stray"] = 'a,b\n12" single,y\n' + "n,1\n" * 300
     files["unclosed"] = 'a,b\n"closed\n",1\n"open,y\n\n' + 'n,""\n' * 300
     path = write_folder(tmp_path / "files", files)

@@ -262,8 +262,9 @@ def test_check_partition_keys_agrees_with_the_gate(run):
 
 
 def test_check_repeated_films(run):
-    rows = [(None, "x", "1"), (None, "x", "1"), ("A", "x", "7"), (" a", "X ", "07"), ("a", "x", None)]
-    tables = lists(("f", *rows, ("", "", "1"), ("", "", "1")), ("g", ("a", "x", "1")))
+    rows = [(None, "x", "1"), (None, "x", "1"), ("A", "x", "7"), (" a", "X ", "07")]
+    rows += [("a", "x", None), ("", "", "1"), ("", "", "1")]
+    tables = lists(("f", *rows), ("g", ("a", "x", "1")))
     expected = [(1, "a", "x", 3, 2, 2), (1, "", "", 2, 5, 1)]
     assert_rows(run("check_repeated_films", **tables), expected)
 
