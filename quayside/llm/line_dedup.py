@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import KEY, Corpus, stored
+from quayside.llm.corpus import KEY, Corpus, hashed, stored
 from quayside.llm.spans import let, merged, or_empty, span, without_lines
 from quayside.operators.joins import join_skewed
 
@@ -42,7 +42,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     )
     n_lines = F.when(corpus.text == "", 0).otherwise(F.size(F.split(corpus.text, "\n")))
     return corpus.restore(
-        corpus.rows.join(removals, KEY, "left"),
+        corpus.rows.join(hashed(removals), KEY, "left"),
         text=without_lines(corpus["text"], F.col("spans")),
         n_lines=n_lines.cast("long"),
         removed_spans=or_empty("spans"),
