@@ -23,7 +23,7 @@ from quayside.llm.batches import (
     stretches_of,
     whole_groups,
 )
-from quayside.llm.corpus import KEY, Corpus, stored
+from quayside.llm.corpus import KEY, Corpus, hashed, stored
 from quayside.llm.spans import let, merged, or_empty, span
 from quayside.llm.suffix_array import MAX_BLOCK_BYTES, first_occurrences
 from quayside.llm.winnowing import eight_bytes, hash_together, winnow
@@ -68,7 +68,7 @@ def remove_repeated_substrings(
     cut = F.arrow_udf(_cut, "kept binary, text string")
     changed = F.when(F.size("spans") > 0, corpus.text.cast("binary"))
     return corpus.restore(
-        corpus.rows.join(removals, KEY, "left").withColumn("cut", cut(changed, "spans")),
+        corpus.rows.join(hashed(removals), KEY, "left").withColumn("cut", cut(changed, "spans")),
         text=F.coalesce("cut.text", corpus["text"]),
         kept_bytes=F.coalesce("cut.kept", corpus.text.cast("binary")),
         removed_spans=or_empty("spans"),
