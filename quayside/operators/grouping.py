@@ -37,16 +37,20 @@ class Grouping:
         conf = table.sparkSession.conf
         limit = int(conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
         share = min(1.0, _ROWS_TO_SEE / limit)
-        large = (
+        estimate = (
             table.select(*keys)
             .sample(share, seed=0)
             .groupBy(F.struct(*keys).alias("_group"))
             .agg((F.count("*") / share / limit).alias("n_slices"))
             .where(F.col("n_slices") > 1)
+            .persist()
         )
-        if large.isEmpty():
-            return cls(keys, None, 0)
-        large = materialize(large)
+        try:
+            if estimate.isEmpty():
+                return cls(keys, None, 0)
+            large = materialize(estimate)
+        finally:
+            estimate.unpersist()
         n_slices = large.agg(F.ceil(F.sum("n_slices"))).first()[0] or 1
         # There are no more large groups than slices.
         small_enough = n_slices <= _MAX_BROADCAST_GROUPS

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.cli import find_jobs
+from quayside.operators.graphs import walk_chains
 from quayside.operators.grouping import MAX_GROUP_ROWS_SETTING, Grouping
 from quayside.operators.joins import join_skewed
 from quayside.operators.lookups import lookup
@@ -76,6 +77,18 @@ def test_hot_group_of_a_window_is_split(hot_rows):
     assert largest_share(totals) < 0.2
 
 
+def test_group_sizes_are_estimated_in_one_scan(spark, hot_rows):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    assert Grouping.of(hot_rows.mapInArrow(counted, hot_rows.schema), ["key"]).large.count() == 1
+    assert n_read.value == hot_rows.count()
+
+
 def test_groups_are_cut_down_before_the_shuffle(spark, data_dir):
     plan = plan_of(newest_versions(read_input(spark, data_dir, "raw_people")))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
@@ -124,3 +137,13 @@ def test_sweeps_leave_one_table_of_offsets_and_use_no_window(spark):
         n_tables.append(len(shared_folder(spark).names()) - before)
     assert n_tables == [4, 4]
     assert "Window" not in plan_of(scores) and len(columns_read(plan_of(scores))) == 3
+
+
+def test_a_chain_eight_times_as_long_takes_one_more_pass_of_four_joins(spark):
+    n_tables = []
+    for length in (6, 48):
+        links = spark.range(length).selectExpr("id AS node", "id + 1 AS target")
+        before = len(shared_folder(spark).names())
+        assert walk_chains(spark.range(1).toDF("start"), links).count() == length + 1
+        n_tables.append(len(shared_folder(spark).names()) - before)
+    assert n_tables == [4, 8]
