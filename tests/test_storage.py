@@ -213,3 +213,11 @@ def test_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named).path == "hdfs:///shared"
+
+
+def test_names_are_listed_as_they_are_spelled(spark, tmp_path):
+    folder, names = Location(spark, tmp_path), ["100%", "a b", "a,b", "line\nbreak", "x#y?z"]
+    assert folder.names() == (folder / "absent").names() == []
+    for name in [*names, ".hidden"]:
+        (tmp_path / name).touch()
+    assert folder.names() == names
