@@ -11,17 +11,22 @@ A table of documents has an integer ``doc_id`` and a ``text``. Unless an operato
 * An empty table gives an empty result with the usual columns.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
 from quayside.session import settings
-from quayside.storage.scratch import materialize
+from quayside.storage.scratch import materialize, scratch_scope
+from quayside.storage.tables import TableStore
 
 # The working columns that identify a document and give its place in the corpus. Never null.
 KEY = ["doc", "digest"]
 
 _LAST_ID = 2**63 - 1
+# Spark cuts no smaller splits than this from a file.
+_MIN_SPLIT_BYTES = 2**22
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     "spark.sql.execution.arrow.maxBytesPerBatch": 2**22,
@@ -71,6 +76,17 @@ class Corpus(Carried):
         return self.rows.select(*KEY, self.text.cast(dtype).alias("text"))
 
 
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal a table out before costly work, if it is too small to give every core a split.
+
+    This shuffles a few megabytes per core at most, and leaves a larger table where it is.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    sources = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+    return docs.repartition(cores) if n_bytes < cores * _MIN_SPLIT_BYTES else docs
+
+
 def hashed(per_row: DataFrame) -> DataFrame:
     """Mark a narrow table with entries for much of a wide one, to be joined to that by hashing.
 
@@ -86,3 +102,14 @@ def stored(table: DataFrame) -> DataFrame:
     """
     with settings(table.sparkSession, _STEP_SETTINGS):
         return materialize(table)
+
+
+def stored_as(store: TableStore, name: str, stage: Callable[[], DataFrame]) -> DataFrame:
+    """Finish a stage: keep its result under a name, and delete the working tables that it made.
+
+    A stage that the store's run has finished before is read back instead.
+    """
+    if store.finished(name):
+        return store.read(name)
+    with scratch_scope(), settings(store.spark, _STEP_SETTINGS):
+        return store.write(name, stage())

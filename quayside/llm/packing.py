@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
 from quayside.llm.batches import binary_array, flat_bytes, offsets_of, ranges
-from quayside.llm.corpus import Carried, Corpus, hashed, stored
+from quayside.llm.corpus import Carried, Corpus, hashed, on_all_cores, stored
 from quayside.llm.packing_plan import Pattern, plan_packing
 from quayside.llm.tokenizing import TextEncoder
-from quayside.operators.frames import spread
 from quayside.operators.ordered import with_row_numbers
 
 
@@ -27,9 +26,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    corpus = Corpus(docs)
+    corpus = Corpus(on_all_cores(docs))
     texts = corpus.rows.select(corpus["doc_id"].cast("long"), corpus.text).toDF("doc_id", "text")
-    return spread(texts).mapInArrow(
+    return texts.mapInArrow(
         partial(_cut, TextEncoder(docs.sparkSession, tokenizer_path, end_id), capacity),
         "doc_id long, piece int, start long, length long, ids binary",
     )

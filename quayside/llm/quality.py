@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import KEY, Corpus, hashed, stored
+from quayside.llm.corpus import KEY, Corpus, hashed, on_all_cores, stored
 from quayside.llm.spans import let, merged, or_empty, span, total_length, without_lines
 from quayside.operators.frames import with_evaluated
 from quayside.operators.joins import join_skewed
@@ -54,7 +54,7 @@ def judge_quality(
     make a text boilerplate. Null hosts are one host. A null text stays null, has no words and
     fails. For ties, repeated rows and other columns see ``quayside.llm.corpus``.
     """
-    corpus = Corpus(docs, host)
+    corpus = Corpus(on_all_cores(docs), host)
     lines = stored(_hashed_lines(corpus, host))
     boilerplate = stored(_frequent_lines(lines, rules))
     lost = F.struct(span(F.col("line_no"), F.col("line_no") + 1).alias("span"), "n_words")

@@ -9,9 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import KEY, Corpus, stored
+from quayside.llm.corpus import KEY, Corpus, on_all_cores, stored
 from quayside.llm.covering_lsh import link_close_fingerprints
-from quayside.operators.frames import spread
 from quayside.operators.graphs import connected_components
 from quayside.operators.joins import join_skewed
 
@@ -47,7 +46,7 @@ def group_near_duplicates(
     the fingerprint 0. For ties, repeated rows and other columns see ``quayside.llm.corpus``.
     """
     corpus = Corpus(docs)
-    members = _members(corpus, shingle_words, max_distance, max_bucket)
+    members = _members(docs, shingle_words, max_distance, max_bucket)
     return corpus.restore(
         corpus.rows.join(members, KEY),
         fingerprint=F.lower(F.lpad(F.hex("fingerprint"), 16, "0")),
@@ -60,12 +59,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group that ``group_near_duplicates`` finds: its first document's."""
     corpus = Corpus(docs)
-    members = _members(corpus, shingle_words, max_distance, max_bucket)
+    members = _members(docs, shingle_words, max_distance, max_bucket)
     leaders = members.where("doc = leader.doc AND digest = leader.digest")
     return corpus.restore(corpus.rows.dropDuplicates(KEY).join(leaders.select(*KEY), KEY))
 
 
-def _members(corpus: Corpus, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
+def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
     """Each document once, with its ``fingerprint`` and the ``leader`` of its group."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
@@ -76,7 +75,8 @@ def _members(corpus: Corpus, shingle_words: int, max_distance: int, max_bucket:
         values = np.fromiter((fingerprint_of(text.as_py()) for text in texts), np.uint64)
         return pa.array(values.view(np.int64))
 
-    texts = spread(corpus.rows.select(*KEY, corpus["doc_id"], corpus.text.cast("binary")))
+    corpus = Corpus(on_all_cores(docs))
+    texts = corpus.rows.select(*KEY, corpus["doc_id"], corpus.text.cast("binary"))
     signed = stored(
         texts.toDF(*KEY, "doc_id", "text")
         .select(*KEY, "doc_id", fingerprints("text").alias("fingerprint"))

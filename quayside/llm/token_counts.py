@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quayside.llm.batches import by_text_bytes
-from quayside.llm.corpus import KEY, Corpus, stored
-from quayside.operators.frames import spread, union_all
+from quayside.llm.corpus import KEY, Corpus, on_all_cores, stored
+from quayside.operators.frames import union_all
 
 _BATCH_BYTES = 2**22
 _WIDENING = 8
@@ -45,9 +45,9 @@ def count_tokens(
         for texts in batches:
             yield pa.array([len(encode(text.as_py())) for text in texts], pa.int64())
 
-    corpus = Corpus(docs)
+    corpus = Corpus(on_all_cores(docs))
     is_long = F.length(corpus.text) > chunk_chars
-    short = spread(corpus.rows.where(~is_long)).withColumn("n_tokens", count_whole(corpus.text))
+    short = corpus.rows.where(~is_long).withColumn("n_tokens", count_whole(corpus.text))
     long = corpus.rows.where(is_long)
     texts = long.select(*KEY, corpus.text.alias("text"))
     counts = _count_in_chunks(texts, model, chunk_chars, overlap_chars)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quayside.llm.corpus import on_all_cores
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.line_dedup import remove_repeated_lines
 from quayside.llm.packing import cut_pieces, pack_pieces
@@ -80,6 +81,13 @@ def test_empty_table(spark, name):
     assert OPERATORS[name](documents(spark, [])).collect() == []
 
 
+def test_only_a_small_table_is_dealt_out(spark):
+    small, large = (spark.range(n_rows, numPartitions=1) for n_rows in (100, 10**9))
+    tasks = on_all_cores(small).select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
+    assert on_all_cores(large) is large
+
+
 @pytest.mark.parametrize(("place", "n_rows"), list(enumerate([4, 13, 7, 13, 13])))
 def test_each_stage_on_its_own(spark, data_dir, awkward, place, n_rows):
     _, stage = corpus_pipeline.STAGES[place]
