@@ -6,17 +6,20 @@ comes last, and an empty table passes through every stage; ``quayside.llm.corpus
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import Carried, stored
+from quayside.llm.corpus import Carried, stored_as
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.inputs import read_table, tokenizer_file
 from quayside.llm.line_dedup import remove_repeated_lines
 from quayside.llm.packing import cut_pieces, pack_pieces
 from quayside.llm.quality import judge_quality
 from quayside.llm.simhash import drop_near_duplicates
+from quayside.storage.scratch import shared_folder
+from quayside.storage.tables import TableStore
 
 SEQUENCE_TOKENS = 2048
 
@@ -77,11 +80,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, storing each result as Parquet for the next."""
+def run(
+    spark: SparkSession, sf_dir: str, *, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Apply all stages to a folder's documents, storing each result as Parquet for the next.
+
+    The results are kept under ``root`` by the names of their stages, or else in the shared folder
+    until the application ends. To resume a stopped run, call again with its root and ``run_id``.
+    """
+    if not root:
+        folder = shared_folder(spark).new_child("quayside-stages-")
+        folder.make_folder()
+        folder.remove_at_exit()
+        root = folder.path
+    store = TableStore(spark, root, run_id)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored_as(store, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
