@@ -1,10 +1,13 @@
 """The whole pipeline on a made-up corpus with one planted case for each stage."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from quayside.storage.scratch import shared_folder
+from tests.builders import failing
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, prose, tokenizer_path
 
@@ -40,3 +43,25 @@ def test_planted_cases_go_and_clean_text_stays(spark, tmp_path):
 def test_character_counts_follow_the_text(spark):
     docs = documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\né")]).withColumn("n_chars", F.lit(99))
     assert_rows(corpus_pipeline.dedup_lines(spark, docs, "").select("n_chars"), [(5,), (1,)])
+
+
+def test_stopped_run_resumes_and_leaves_no_working_tables(spark, tmp_path, root, monkeypatch):
+    docs = documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\nd")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    before = shared_folder(spark).names()
+
+    def run(first, second, run_id):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, str(tmp_path), root=root, run_id=run_id)
+
+    def broken(spark, docs, sf_dir):
+        return failing(docs)
+
+    def texts(spark, docs, sf_dir):
+        return docs.select("text")
+
+    with pytest.raises(Exception, match="made to fail"):
+        run(corpus_pipeline.dedup_lines, broken, "monday")
+    assert_rows(run(broken, texts, "monday"), [("a\nb\nc",), ("d",)])
+    assert shared_folder(spark).names() == before
+    assert_rows(run(texts, texts, "tuesday"), [("a\nb\nc",), ("a\nb\nc\nd",)])
