@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import by_text_bytes, flat_bytes, offsets_of, ranges, stretches_of
-from quayside.llm.corpus import KEY, Carried, Corpus, stored
+from quayside.llm.corpus import KEY, Carried, Corpus, on_all_cores, stored
 from quayside.llm.spans import merged, or_empty, span
 from quayside.llm.winnowing import eight_bytes, hash_together, winnow
 from quayside.operators.joins import join_skewed
@@ -50,7 +50,7 @@ def find_contamination(
     """
     if min(window, gram) < 1:
         raise ValueError("window and gram must be at least 1")
-    corpus = Corpus(docs)
+    corpus = Corpus(on_all_cores(docs))
     tests = stored(_item_runs(benchmark, window, gram))
     widths = [row.width for row in tests.select("width").distinct().collect()]
     runs = corpus.texts().mapInArrow(

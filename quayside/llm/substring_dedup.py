@@ -23,7 +23,7 @@ from quayside.llm.batches import (
     stretches_of,
     whole_groups,
 )
-from quayside.llm.corpus import KEY, Corpus, hashed, stored
+from quayside.llm.corpus import KEY, Corpus, hashed, on_all_cores, stored
 from quayside.llm.spans import let, merged, or_empty, span
 from quayside.llm.suffix_array import MAX_BLOCK_BYTES, first_occurrences
 from quayside.llm.winnowing import eight_bytes, hash_together, winnow
@@ -53,7 +53,7 @@ def remove_repeated_substrings(
         raise ValueError("min_length must be positive, and max_anchor_bytes fit into a block")
     corpus = Corpus(docs)
     texts = corpus.texts("binary")
-    suspects = stored(_suspect_runs(texts, min_length))
+    suspects = stored(_suspect_runs(on_all_cores(texts), min_length))
     firsts = (
         _in_small_groups(_segments(texts, suspects, min_length), min_length, max_anchor_bytes)
         .repartition("anchor")
