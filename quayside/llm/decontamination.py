@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import by_text_bytes, flat_bytes, offsets_of, ranges, stretches_of
 from quayside.llm.corpus import KEY, Carried, Corpus, on_all_cores, stored
 from quayside.llm.spans import merged, or_empty, span
-from quayside.llm.winnowing import eight_bytes, hash_together, winnow
+from quayside.llm.winnowing import hash_together, winnow, word_hashes
 from quayside.operators.joins import join_skewed
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -113,7 +113,7 @@ def _winnow_texts(
     """The chosen runs of windows that share a fingerprint, with the words that they cover."""
     for batch in by_text_bytes(batches, _BATCH_BYTES):
         data, starts, lengths, offsets = _split_words(batch["text"])
-        hashes = _word_hashes(data, starts, lengths)
+        hashes = word_hashes(data, starts, lengths)
         for width in (width for width in widths if width <= len(hashes)):
             size = min(gram, width)
             grams = hash_together([hashes[at : len(hashes) - size + 1 + at] for at in range(size)])
@@ -143,14 +143,6 @@ def _split_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return folded, starts, ends - starts, np.searchsorted(starts, offsets + np.arange(len(offsets)))
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash of each word's length and its first and last eight bytes."""
-    eights = eight_bytes(data)
-    masks = np.array([256**n - 1 for n in range(9)], np.uint64)[np.minimum(lengths, 8)]
-    ends = eights[starts + np.maximum(lengths - 8, 0)]
-    return hash_together([eights[starts] & masks, ends & masks, lengths.astype(np.uint64)])
-
-
 def _windows(runs: DataFrame) -> DataFrame:
     """Extend each fingerprint to both sides: a row for every window that it stands for."""
     shift = F.col("shift")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from quayside.llm.batches import offsets_of
+from quayside.llm.batches import offsets_of, ranges
 from quayside.llm.tokenizing import ID
 
 MAX_BLOCK_IDS = 2**14
@@ -28,10 +28,13 @@ _MIX_BITS = 10
 _SPARE_BITS = 6
 _FULL_WEIGHT = np.int32(2**16 - 2**9)
 _LEARNING_SHIFT = 5
+_BAND_ROWS = 32
 _PAIR_SLOTS = 2**12
 _PAIR_MULTIPLIER = np.uint16(2531)
 # The bits of a situation: no order-1 guess, no order-2 guess, equal guesses, order 2 was right.
 _SITUATIONS = np.arange(16)
+# All that is known of one symbol, side by side so that a step fetches it from memory once.
+_ENTRY = np.dtype({"names": ["below", "count", "follower"], "formats": ["u2"] * 3, "itemsize": 8})
 
 
 class _Model:
@@ -44,72 +47,78 @@ class _Model:
     """
 
     def __init__(self, n_symbols: np.ndarray, n_steps: int):
-        n_lanes, stride = len(n_symbols), int(n_symbols.max()) + 2
-        lanes, symbols = np.arange(n_lanes), np.arange(stride, dtype=np.uint16)
+        n_lanes = len(n_symbols)
+        lanes = np.arange(n_lanes)
         self.history = np.empty((n_steps, n_lanes), np.uint16)
-        self._step = 0
-        self._symbol_base = lanes * stride
+        self._step = self._counted_to = 0
+        self._symbol_base = offsets_of(n_symbols + 1)[:-1]
+        self._guess_base = np.array([self._symbol_base] * 2, np.int32)
         self._pair_base = lanes * _PAIR_SLOTS
-        self._situation_base = lanes * len(_SITUATIONS)
-        self._symbols = np.tile(symbols, n_lanes)
-        self._counts = ((symbols > 0) & (symbols <= n_symbols[:, None])).astype(np.int32)
-        self._after_one = np.zeros(n_lanes * stride, np.uint16)
+        self._situation_base = lanes * len(_SITUATIONS) + [[0], [n_lanes * len(_SITUATIONS)]]
+        self._symbols = ranges(np.zeros_like(lanes), n_symbols + 1).astype(np.uint16)
+        self._counts = (self._symbols > 0).astype(np.uint16)
+        self._entries = np.zeros(len(self._symbols), _ENTRY)
+        self._after_one = self._entries["follower"]
         self._after_two = np.zeros(n_lanes * _PAIR_SLOTS, np.uint16)
-        self._weights = [
-            np.tile((_SITUATIONS & no_guess == 0) * (_FULL_WEIGHT // 16), n_lanes)
-            for no_guess in (1, 2)
-        ]
+        guessing = np.array([_SITUATIONS & no_guess == 0 for no_guess in (1, 2)])
+        self._weights = np.tile(guessing * (_FULL_WEIGHT // 16), n_lanes).ravel()
+        # Whatever exists for both order 1 and order 2 has a row for each.
+        self._guesses = np.zeros((2, n_lanes), np.uint16)
         self._previous = np.zeros(n_lanes, np.uint16)
         self._was_right = np.zeros(n_lanes, bool)
         self._one_slot, self._two_slot = self._symbol_base, self._pair_base
+        self._n_symbols = n_symbols.astype(np.int32)
         self._recount()
 
-    def predict(self) -> np.ndarray:
-        """Mix the predictions for the next symbol, and return the total mass of all symbols."""
-        one, two = self._after_one.take(self._one_slot), self._after_two.take(self._two_slot)
+    def predict(self, extent: np.ndarray) -> np.ndarray:
+        """Mix the predictions for the next symbol, and return a range's share per unit of mass."""
+        absent = (self._guesses == 0).view(np.uint8)
+        equal = (self._guesses[0] == self._guesses[1]).view(np.uint8)
         situation = self._was_right.view(np.uint8)
-        for flag in (one == two, two == 0, one == 0):
-            situation = situation + situation + flag.view(np.uint8)
-        self._situation = self._situation_base + situation
-        self._guesses = one, two
-        self._trust = [weights.take(self._situation) for weights in self._weights]
-        shares = [trust >> _SPARE_BITS for trust in self._trust]
+        for flag in (equal, absent[1], absent[0]):
+            situation = situation + situation + flag
+        self._situation = self._situation_base + situation.astype(np.int64)
+        self._trust = self._weights.take(self._situation)
+        shares = self._trust >> _SPARE_BITS
         self._unit = 2**_MIX_BITS - shares[0] - shares[1]
-        self._masses = [share * self._n_counted for share in shares]
-        return self._total
+        self._masses = shares * self._n_counted
+        # Doubles divide faster than integers, and exactly for numbers of up to 52 bits.
+        return ((extent >> _MIX_BITS).astype(np.float64) / self._divisor).astype(np.int64)
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds a point below the total mass."""
         if self._by_count is None:
-            self._by_count = np.repeat(self._symbols, self._counts.ravel())
-        (one, two), (mass_one, mass_two) = self._guesses, self._masses
+            self._by_count = np.repeat(self._symbols, self._counts)
+        # Absent guesses have no mass, so they may all read the same entry.
+        slots = self._guess_base * (self._guesses > 0) + self._guesses
         # A guess's mass opens its symbol's interval. Without those masses, order 0 is left.
-        plain = point.copy()
-        for guess, mass, mass_before in (
-            (one, mass_one, mass_two * (two < one)),
-            (two, mass_two, mass_one * (one <= two)),
-        ):
-            start = self._below.take(self._symbol_base + guess) * self._unit + mass_before
-            plain -= np.minimum(np.maximum(point, start) - start, mass)
+        passed = point - self._entries.take(slots)["below"] * self._unit
+        two_first = self._guesses[1] < self._guesses[0]
+        passed[0] -= self._masses[1] * two_first
+        passed[1] -= self._masses[0] * ~two_first
+        passed = np.minimum(passed & ~(passed >> 31), self._masses)
+        plain = point - passed[0] - passed[1]
         return self._by_count.take(self._count_base + (plain / self._unit).astype(np.int64))
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the symbol that came, and return the start and width of its interval."""
-        slot = self._symbol_base + symbol
-        start = self._below.take(slot) * self._unit
-        width = self._below[1:].take(slot) * self._unit - start
-        hits = [guess == symbol for guess in self._guesses]
-        for guess, hit, mass in zip(self._guesses, hits, self._masses, strict=True):
-            start += mass * (guess < symbol)
-            width += mass * hit
-
-        credits = hits[0] > hits[1], hits[1]
-        for weights, trust, credit in zip(self._weights, self._trust, credits, strict=True):
-            weights[self._situation] = trust + ((credit * _FULL_WEIGHT - trust) >> _LEARNING_SHIFT)
         self._after_one[self._one_slot] = symbol
-        self._after_two[self._two_slot] = symbol
+        self._one_slot = self._symbol_base + symbol
+        entry = self._entries.take(self._one_slot)
+        hits = self._guesses == symbol
+        before, own = self._masses * (self._guesses < symbol), self._masses * hits
+        start = entry["below"] * self._unit + before[0] + before[1]
+        width = entry["count"] * self._unit + own[0] + own[1]
+
+        # If both guesses were right, order 2 gets the credit.
+        hits[0] &= ~hits[1]
+        lesson = (hits * _FULL_WEIGHT - self._trust) >> _LEARNING_SHIFT
+        self._weights[self._situation] = self._trust + lesson
         pair = (self._previous * _PAIR_MULTIPLIER + symbol) & (_PAIR_SLOTS - 1)
-        self._one_slot, self._two_slot = slot, self._pair_base + pair
+        self._after_two[self._two_slot] = symbol
+        self._two_slot = self._pair_base + pair
+        self._guesses[0] = entry["follower"]
+        self._guesses[1] = self._after_two.take(self._two_slot)
         self._previous, self._was_right = symbol, hits[1]
         self.history[self._step] = symbol
         self._step += 1
@@ -118,14 +127,18 @@ class _Model:
         return start, width
 
     def _recount(self) -> None:
-        slots = (self.history[: self._step] + self._symbol_base).ravel()
-        seen = np.bincount(slots, minlength=self._counts.size).reshape(self._counts.shape)
-        self._counts = ((self._counts > 0) + seen).astype(np.int32)
-        running = np.cumsum(self._counts, axis=1, dtype=np.int32)
-        self._below = (running - self._counts).ravel()
-        self._n_counted = running[:, -1].copy()
-        self._total = self._n_counted.astype(np.int64) << _MIX_BITS
-        self._count_base = offsets_of(self._n_counted)[:-1]
+        recent = _transposed(self.history[self._counted_to : self._step])
+        np.add.at(self._counts, (recent + self._symbol_base[:, None]).ravel(), np.uint16(1))
+        self._counted_to = self._step
+        n_counted = self._n_symbols + self._step
+        # Sums wrap around, so each lane's entry for no symbol can take off the lane before it.
+        steps = self._counts.copy()
+        steps[self._symbol_base[1:]] = -n_counted[:-1]
+        self._entries["below"] = np.cumsum(steps, dtype=np.uint16) - self._counts
+        self._entries["count"] = self._counts
+        self._n_counted = np.array([n_counted, n_counted])
+        self._divisor = n_counted.astype(np.float64)
+        self._count_base = offsets_of(n_counted)[:-1]
         self._by_count = None
 
 
@@ -137,17 +150,18 @@ def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
     alphabets = []
     for lane, part in enumerate(parts):
         ordered = np.sort(part)
-        alphabets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
+        alphabets.append(ordered.compress(np.concatenate([[True], ordered[1:] != ordered[:-1]])))
         symbol_of[alphabets[-1]] = np.arange(1, len(alphabets[-1]) + 1)
         symbols[lane, : len(part)] = symbol_of.take(part)
-    codes = _encode(symbols.T.copy(), np.array([len(alphabet) for alphabet in alphabets]))
+    codes = _encode(_transposed(symbols), np.array([len(alphabet) for alphabet in alphabets]))
     return [_block(*contents) for contents in zip(parts, alphabets, codes, strict=True)]
 
 
 def decode_blocks(blocks: Sequence[bytes], block_ids: int) -> np.ndarray:
     """The ids of any one or more blocks. Raises ``ValueError`` if a checksum does not match."""
     checksums, counts, alphabets, codes = zip(*map(_open_block, blocks), strict=True)
-    symbols = _decode(codes, np.array([len(alphabet) for alphabet in alphabets]), block_ids).T
+    n_symbols = np.array([len(alphabet) for alphabet in alphabets])
+    symbols = _transposed(_decode(codes, n_symbols, block_ids))
     offsets = offsets_of(counts)
     ids = np.empty(offsets[-1], ID)
     for lane, alphabet in enumerate(alphabets):
@@ -177,7 +191,8 @@ def unpack(layout: str, content: bytes) -> tuple:
 
 
 def _block(ids: np.ndarray, alphabet: np.ndarray, code: np.ndarray) -> bytes:
-    gaps = np.diff(alphabet, prepend=0).astype(ID)
+    gaps = alphabet.astype(ID)
+    gaps[1:] -= alphabet[:-1]
     # The gaps' high bytes are nearly all zero, and deflate best when they stand together.
     packed = zlib.compress(gaps.view(np.uint8).reshape(-1, ID.itemsize).T.tobytes(), 1)
     header = struct.pack(_HEADER, zlib.crc32(ids), len(ids), len(packed))
@@ -192,6 +207,14 @@ def _open_block(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
     return checksum, n_ids, np.cumsum(gaps, dtype=ID), code
 
 
+def _transposed(table: np.ndarray) -> np.ndarray:
+    """A copy with rows and columns swapped, made in bands that fit the processor's cache."""
+    swapped = np.empty(table.shape[::-1], table.dtype)
+    for row in range(0, len(table), _BAND_ROWS):
+        swapped[:, row : row + _BAND_ROWS] = table[row : row + _BAND_ROWS].T
+    return swapped
+
+
 def _encode(symbols: np.ndarray, n_symbols: np.ndarray) -> list[np.ndarray]:
     """The code words of each lane, for symbols given step by step."""
     n_steps, n_lanes = symbols.shape
@@ -199,7 +222,7 @@ def _encode(symbols: np.ndarray, n_symbols: np.ndarray) -> list[np.ndarray]:
     words, cursor = np.zeros((n_steps + 1) * n_lanes, np.int64), np.arange(n_lanes)
     low, extent = np.zeros(n_lanes, np.int64), np.full(n_lanes, 2**32)
     for symbol in symbols:
-        scale = extent // model.predict()
+        scale = model.predict(extent)
         start, width = model.observe(symbol)
         low += scale * start
         extent = scale * width
@@ -224,8 +247,9 @@ def _decode(codes: Sequence[np.ndarray], n_symbols: np.ndarray, n_steps: int) ->
     words, cursor = np.concatenate(codes), offsets_of([len(code) for code in codes])[:-1]
     value, extent = words[cursor].astype(np.int64), np.full(len(codes), 2**32)
     for _ in range(n_steps):
-        scale = extent // model.predict()
-        start, width = model.observe(model.symbol_at((value // scale).astype(np.int32)))
+        scale = model.predict(extent)
+        point = value.view(np.uint64) // scale.view(np.uint64)
+        start, width = model.observe(model.symbol_at(point.astype(np.int32)))
         value -= scale * start
         extent = scale * width
         narrow = (extent < _MIN_RANGE).nonzero()[0]

@@ -17,12 +17,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from quayside.llm.batches import binary_array, by_text_bytes, flat_bytes, offsets_of
+from quayside.llm.winnowing import word_hashes
 
 # Ids travel and are stored as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
 _BATCH_BYTES = 2**22
 _MAX_KNOWN_BYTES = 2**25
+_SIEVE_SLOTS = 2**21
 # The steps of a tokenizer that are known to look no further than the word at hand.
 _LOWERCASE = {"type": "Lowercase"}
 _COMPOSE = {"type": "NFC"}
@@ -76,6 +78,7 @@ class CachingTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._known = pa.record_batch({name: pa.array([], pa.binary()) for name in ("word", "ids")})
+        self._known_slots = np.zeros(0, np.int64)
 
         parsed = json.loads(definition)
         normalizers = _steps(parsed["normalizer"], "normalizers")
@@ -92,16 +95,22 @@ class CachingTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the texts' offsets in them."""
         data, offsets = flat_bytes(texts)
+        if self.by_word and self._drops_spaces:
+            # A word then has the same ids at the start of a line as inside one.
+            data = np.frombuffer(data.tobytes().replace(b"\n", b" "), np.uint8)
         cuts = _word_cuts(data, offsets) if self.by_word else np.unique(offsets)
         words = binary_array(data, cuts).dictionary_encode()
         ids, ends = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID), ends[np.searchsorted(cuts, offsets)] // ID.itemsize
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        # The known words are sought among the new ones, whose hash table is the smaller.
-        places = pc.index_in(self._known["word"], words).fill_null(len(words)).to_numpy()
+        # Known words are sought among the fewer new ones, once a sieve has ruled most of them out.
+        sieve = np.zeros(_SIEVE_SLOTS, bool)
+        sieve[_sieve_slots(words)] = True
+        likely = np.flatnonzero(sieve.take(self._known_slots))
+        places = pc.index_in(self._known["word"].take(likely), words).fill_null(len(words))
         rows = np.full(len(words) + 1, -1)
-        rows[places] = np.arange(len(places))
+        rows[places.to_numpy()] = likely
         missing = np.flatnonzero(rows[:-1] < 0)
         spelled = words.take(missing).cast(pa.string())
         plain = np.asarray(pc.match_substring_regex(spelled, _PLAIN_WORD)) & self.by_word
@@ -112,7 +121,8 @@ class CachingTokenizer:
             parts.append(pa.record_batch({"word": words.take(missing[chosen]), "ids": ids}))
         known = pa.concat_batches(parts)
         if known.nbytes <= _MAX_KNOWN_BYTES:
-            self._known = known
+            slots = _sieve_slots(known["word"][len(self._known) :])
+            self._known, self._known_slots = known, np.append(self._known_slots, slots)
         return known["ids"].take(rows[:-1])
 
     def _encode_any(self, texts: np.ndarray) -> Iterator[list[int]]:
@@ -144,6 +154,11 @@ def _is_marker(added_token: dict) -> bool:
     return not looks_around and bool(re.fullmatch(r"<[A-Za-z|_]+>", added_token["content"]))
 
 
+def _sieve_slots(words: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(words)
+    return word_hashes(data, offsets[:-1], np.diff(offsets)).view(np.int64) & (_SIEVE_SLOTS - 1)
+
+
 def _id_lists(encoded: Iterable[list[int]]) -> pa.Array:
     ids, counts = [], []
     for some in encoded:

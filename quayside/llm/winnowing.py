@@ -27,6 +27,14 @@ def hash_together(parts: list[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each word's length and its first and last eight bytes."""
+    eights = eight_bytes(data)
+    masks = np.array([256**n - 1 for n in range(9)], np.uint64)[np.minimum(lengths, 8)]
+    ends = eights[starts + np.maximum(lengths - 8, 0)]
+    return hash_together([eights[starts] & masks, ends & masks, lengths.astype(np.uint64)])
+
+
 def winnow(hashes: np.ndarray, gram: int, window: int, offsets: np.ndarray) -> np.ndarray:
     """The runs of consecutive windows that have the same fingerprint.
 

@@ -50,6 +50,15 @@ def test_blocks_are_independent(values, block_ids):
     assert encode_blocks(last, block_ids) == blocks[-1:]
 
 
+def test_blocks_of_the_first_format_version_stay_readable():
+    block = bytes.fromhex(
+        "89311d9f 85e6e4ee 50000000 13000000"
+        "780163606464640262464606bc00000187000b"
+        "dd8d1700 53be39d1 4b76e6b4 796e4eb7 95072e8a 15c91ba6 4f24a0af 58ee6e5a bdaf3aa5 00000000"
+    )
+    assert decode_blocks([block], 80).tolist() == [n * n // 7 % 11 for n in range(80)]
+
+
 def test_each_order_earns_its_keep():
     chance = np.random.default_rng(0)
     # Only the ids' frequencies tell anything; their entropy is 0.62 bits.
@@ -64,6 +73,11 @@ def test_largest_block_without_any_repeat():
     assert bits_per_id(np.random.default_rng(0).permutation(MAX_BLOCK_IDS), MAX_BLOCK_IDS) < 16
 
 
+def test_many_largest_blocks_side_by_side():
+    ids = np.random.default_rng(0).permutation(5 * MAX_BLOCK_IDS)
+    assert bits_per_id(ids, MAX_BLOCK_IDS) < 20
+
+
 def test_odd_rows_come_back_in_order(spark, tokenizer, root):
     rows = [*enumerate(ODD_TEXTS, -3), (20, prose(1, 40_000))]
     rows += [(30, "two"), (30, "two"), (None, "x")]
