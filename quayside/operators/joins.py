@@ -31,6 +31,15 @@ def join_skewed(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a side of the next join as growing with the data, so that it is shuffled and may spill.
+
+    Spark guesses a table's size from its compressed files, and counts an exploded list as one row.
+    Millions of addresses can thus pass for a few megabytes, and be gathered on one machine.
+    """
+    return table.hint("merge")
+
+
 def within_range_of(table: DataFrame, other: DataFrame, name: str) -> DataFrame:
     """The rows whose column lies between its least and greatest value in ``other``.
 

@@ -14,7 +14,7 @@ from quayside.operators.ordered import OrderedGroups
 from quayside.operators.ranking import latest
 from quayside.operators.scoring import debiased_scores
 from quayside.plans.films import read_submissions
-from quayside.plans.links import join_homeworlds
+from quayside.plans.links import join_homeworlds, residents_reconcile
 from quayside.plans.people_and_planets import PEOPLE_RULES, PLANET_RULES, newest_versions
 from quayside.sources.inputs import read_input, read_raw_tables
 from quayside.sources.responses import pages_of, records_of
@@ -105,6 +105,18 @@ def test_homeworlds_reads_only_the_columns_it_needs(spark, data_dir):
     assert columns_read(plan) == [{"name", "mass", "homeworld"}, {"name", "url"}]
 
 
+def test_residents_are_never_broadcast_however_small_their_files(spark, make_data):
+    urls = [f"people/{n}" for n in range(1000)]
+    tables = make_data(
+        raw_people=[{"url": url, "edited": "1", "homeworld": "w"} for url in urls[1:]],
+        raw_planets=[{"url": "w", "edited": "1", "residents": urls[:-1]}],
+    )
+    disagreements = residents_reconcile(spark, tables)
+    expected = [("w", urls[0], "unknown_person", None), ("w", urls[-1], "not_listed", "w")]
+    assert sorted(disagreements.collect()) == expected
+    assert "Broadcast" not in plan_of(disagreements)
+
+
 def test_bodies_are_parsed_once_and_only_those_of_the_collection(spark, data_dir):
     pages = pages_of(read_input(spark, data_dir, "api_responses"), "people", "name string")
     plan = plan_of(records_of(pages.where("good")))
