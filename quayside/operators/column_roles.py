@@ -48,14 +48,18 @@ class RoleModel:
 
     def predict(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``n_cells`` that are not null and the ``predicted_role`` of each column."""
-        evidence = [F.zeroifnull(F.sum(F.col("weights")[at])) for at in range(len(self.roles))]
+        weights, n = F.col("weights"), F.col("n_uses")
+        # A few outlines cover most cells, and their rows compress too well for Spark to split them.
+        # Counted first, a token reaches the join once per column however many cells have it.
+        uses = _with_tokens(cells).groupBy(*keys, "kind", "token").agg(F.count("*").alias("n_uses"))
+        evidence = [F.zeroifnull(F.sum(weights[at] * n)) for at in range(len(self.roles))]
         best = F.array_position("evidence", F.array_max("evidence")).cast("int")
         role = F.element_at(F.lit(list(self.roles)), best)
         return (
-            join_skewed(_with_tokens(cells), self.tokens, "token")
+            join_skewed(uses, self.tokens, "token")
             .groupBy(*keys)
             .agg(
-                F.count_if(F.col("kind") == 0).alias("n_cells"),
+                F.zeroifnull(F.sum(F.when(F.col("kind") == 0, n))).alias("n_cells"),
                 F.array(*evidence).alias("evidence"),
             )
             .select(*keys, "n_cells", role.alias("predicted_role"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.cli import find_jobs
+from quayside.operators.column_roles import RoleModel
 from quayside.operators.graphs import walk_chains
 from quayside.operators.grouping import MAX_GROUP_ROWS_SETTING, Grouping
 from quayside.operators.joins import join_skewed
@@ -34,6 +35,13 @@ def largest_share(table) -> float:
     return sizes.max() / sizes.sum()
 
 
+def rows_joined(node) -> int:
+    """The rows that came out of the joins of a plan that ran without adaptive execution."""
+    children = node.children()
+    own = node.longMetric("numOutputRows").value() if "Join" in node.nodeName() else 0
+    return own + sum(rows_joined(children.apply(place)) for place in range(children.size()))
+
+
 @pytest.fixture
 def hot_rows(spark, configure):
     """Rows of which a third share one key, with Spark's size limits scaled down to match."""
@@ -77,6 +85,15 @@ def test_hot_group_of_a_window_is_split(hot_rows):
     assert largest_share(totals) < 0.2
 
 
+def test_a_token_is_looked_up_once_per_column_and_weighs_once_per_cell(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    known = spark.createDataFrame([("1984", "year"), ("7", "mark")], "cell string, role string")
+    cells = spark.range(3000).selectExpr("id % 3 AS list", "IF(id < 3, '1984', '7') AS cell")
+    roles = RoleModel.fit(known, ["year", "mark"]).predict(cells, ["list"])
+    assert sorted(roles.collect()) == [(n, 1000, "mark") for n in range(3)]
+    assert rows_joined(roles._jdf.queryExecution().executedPlan()) == 3 * 4
+
+
 def test_group_sizes_are_estimated_in_one_scan(spark, hot_rows):
     n_read = spark.sparkContext.accumulator(0)
 
