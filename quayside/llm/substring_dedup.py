@@ -34,6 +34,7 @@ _BATCH_BYTES = 2**22
 _STRETCH_BYTES = 2**15
 _BLOCK_BYTES = 2**17
 _RUNS = "doc long, digest long, start long, n_windows long"
+_CORPUS_ORDER = [(name, "ascending") for name in (*KEY, "start")]
 
 
 def remove_repeated_substrings(
@@ -170,7 +171,9 @@ def _split_segments(
 ) -> Iterator[pa.RecordBatch]:
     """Sort windows into bands of ``width`` by how far from their start the anchor lies.
 
-    All windows of a band cover a ``core`` around the anchor, which takes its place.
+    All windows of a band cover a ``core`` around the anchor, which takes its place. Text that
+    repeats a few bytes over and over has the anchor in every period, and so gives the same piece
+    again and again. Only the earliest of equal pieces can hold a first occurrence, and goes on.
     """
     gram = _anchor_length(length)
     for batch in by_text_bytes(batches, _STRETCH_BYTES):
@@ -191,7 +194,14 @@ def _split_segments(
             "text": stretches_of(data, first, last - first + length),
             "core": stretches_of(data, at - low, length - high + low),
         }
-        yield pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
+        pieces = pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
+        yield _first_of_each_text(pieces)
+
+
+def _first_of_each_text(segments: pa.RecordBatch) -> pa.RecordBatch:
+    segments = segments.sort_by(_CORPUS_ORDER)
+    _, firsts = np.unique(segments["text"].dictionary_encode().indices, return_index=True)
+    return segments.take(firsts)
 
 
 def _index_blocks(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +213,7 @@ def _index_blocks(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _index_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     # In corpus order, the first of equal windows in the block is the first in the corpus.
-    block = block.sort_by([(name, "ascending") for name in (*KEY, "start")])
+    block = block.sort_by(_CORPUS_ORDER)
     data, offsets = flat_bytes(block["text"])
     windows = ranges(offsets[:-1], np.diff(offsets) - length + 1)
     firsts = windows[first_occurrences(data, windows, length)]

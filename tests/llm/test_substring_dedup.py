@@ -6,13 +6,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm.jobs import repeated_substrings
-from quayside.llm.substring_dedup import remove_repeated_substrings
+from quayside.llm.substring_dedup import _split_segments, remove_repeated_substrings
 from quayside.llm.suffix_array import common_prefixes, suffix_array
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -71,6 +72,26 @@ def test_equals_brute_force(spark, length, anchor_bytes):
     assert results(cleaned) == list(brute_force(texts, length))
 
 
+@pytest.mark.parametrize("period", [b"-", b"of the "])
+def test_a_longer_repetition_is_split_into_no_more_pieces(period):
+    def pieces(n_periods):
+        columns = {"doc": [9, 4], "digest": [0, 0], "start": [0, 50]}
+        segments = pa.record_batch(columns | {"text": [period * n_periods] * 2})
+        return pa.Table.from_batches(_split_segments(100, 31, [segments])).to_pydict()
+
+    short, long = pieces(200), pieces(2000)
+    assert long["text"] == short["text"] and len(set(long["text"])) == len(long["text"])
+    assert set(long["doc"]) == {4} and min(long["start"]) == 50
+
+
+def test_repetitions_under_crowded_anchors_equal_brute_force(spark):
+    # The texts are made up: one pair of words, repeated, between differing words.
+    texts = [f"{prose(n % 7, 9)} {'of the ' * (60 - n)}{prose(n, 20)}" * 2 for n in range(50)]
+    docs = documents(spark, reversed([*enumerate(texts)]))
+    cleaned = remove_repeated_substrings(docs, max_anchor_bytes=400)
+    assert results(cleaned) == list(brute_force(texts, 100))
+
+
 def test_text_loses_a_character_that_a_cut_splits(spark):
     docs = documents(spark, [(1, "abcé"), (2, "-abcè!"), (3, None)])
     cleaned = remove_repeated_substrings(docs, 4)
