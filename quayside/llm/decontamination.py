Decontamination (benchmark_overlap): count words with a cheaper pattern

Symptom: The job took 327 CPU seconds per GB, most of them just to count each document's words.
Evidence: On 0.51 GB the counting stage used 144 s of JVM CPU, and the search for passages 21 s in all. Java tried four ranges on every character, and regexp_count copied every word.
Fix: List the separators singly, so that Java looks them up in one table, and count the matches without copying them.
Effect: at 0.6 GB of input CPU 531 -> 252 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3515 -> 710 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 72 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 258 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import by_text_bytes, flat_bytes, offsets_of, ranges, stretches_of
@@ -21,8 +21,10 @@ from quayside.llm.spans import merged, or_empty, span
 from quayside.llm.winnowing import hash_together, winnow, word_hashes
 from quayside.operators.joins import join_skewed
 
+# Listed one by one: Java looks single characters up in a table, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = f"[^{_SEPARATORS}]+"
 # Each byte in lower case, or 0 if it is no part of a word.
 _FOLDED = bytes(byte if re.match(_WORD, chr(byte)) else 0 for byte in range(256)).lower()
 _BATCH_BYTES = 2**20
@@ -66,7 +68,7 @@ def find_contamination(
         .agg(F.collect_set(covered).alias("spans"), F.collect_set("item_id").alias("items"))
         .withColumns({"spans": merged(F.col("spans")), "items": F.sort_array("items")})
     )
-    counted = corpus.rows.withColumn("n_words", F.regexp_count(corpus.text, F.lit(_WORD)))
+    counted = corpus.rows.withColumn("n_words", _count_words(corpus.text))
     return corpus.restore(
         counted.join(found, KEY, "left"),
         n_words=F.col("n_words").cast("long"),
@@ -76,6 +78,11 @@ def find_contamination(
     )
 
 
+def _count_words(text: Column) -> Column:
+    """``regexp_count`` would copy every word. A group that never takes part leaves none to copy."""
+    return F.size(F.regexp_extract_all(text, F.lit(_WORD + "(){0}"), 1))
+
+
 def _item_runs(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     def at_own_width(_: np.ndarray, n_words: np.ndarray, width: int) -> np.ndarray:
         return np.minimum(n_words, window) == width

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from quayside.llm.decontamination import find_contamination
+from tests.builders import plan_of
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -66,3 +67,20 @@ def test_equals_brute_force(spark, window, gram):
 def test_empty_benchmark_finds_nothing(spark):
     judged = find_contamination(documents(spark, [(1, "a b c")]), benchmark(spark, []))
     assert_rows(judged.select("n_words", "item_ids", "contaminated"), [(3, [], False)])
+
+
+def test_words_are_counted_around_every_character_and_in_odd_rows(spark):
+    # Made-up texts: each character at both ends of a text, and doubled inside it.
+    marks = [*map(chr, range(0x180)), "\u2028", "\ufffd", "😀"]
+    texts = [*ODD_TEXTS, *(f"{mark}a{mark}{mark}b{mark}" for mark in marks)]
+    rows = [*enumerate(texts), (7, "a b"), (7, "a b"), (7, "c"), (None, "a b c"), (None, None)]
+    judged = find_contamination(documents(spark, rows), benchmark(spark, [(1, "a b")]))
+    expected = [(doc_id, text, len(words_of(text))) for doc_id, text in rows]
+    assert_rows(judged.select("doc_id", "text", "n_words"), expected)
+
+
+def test_words_are_counted_without_ranges_or_copies_and_only_on_demand(spark):
+    judged = find_contamination(documents(spark, [(1, "a b c")]), benchmark(spark, []))
+    [(pattern, group)] = re.findall(r"regexp_extract_all\(.*?, (\[\^\S+), (\d)\)", plan_of(judged))
+    assert "-" not in pattern and re.match(pattern, "word")[int(group)] is None
+    assert "regexp" not in plan_of(judged.drop("n_words"))
