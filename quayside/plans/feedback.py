check_repeated_films: shuffle each film once instead of twice

Symptom: The job wrote and read 189 MB of shuffle for 0.03 GB of submitted rows.
Evidence: Counting distinct ratings sent 1.8 million rows with their names through two shuffles: 97 MB by film and rating, then 92 MB by film.
Fix: Find the commonest ratings first and count them as flags in the one grouping by film, whose state keeps a fixed size. Only rarer ratings are grouped by their text beforehand.
Effect: at 1 GB of input CPU 353 -> 314 s, shuffle 1.96 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.47 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1157 -> 869 s, shuffle 11.82 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.81 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 367 -> 292 s, shuffle 1.87 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.43 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -26,6 +26,8 @@ STRICTER_CONTRACT = Contract(
         Field("rating", "bigint", ge=1, le=10),
     )
 )
+# As many flags as a bigint holds beside its sign.
+_N_FLAGS = 63
 
 
 def check_report(
@@ -87,20 +89,46 @@ def check_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_repeated_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the films that one list names more than once, and whether their ratings conflict."""
+    """Find the films that one list names more than once, and whether their ratings conflict.
+
+    A distinct count would shuffle every row twice, and a set of ratings can outgrow a task. So the
+    common ratings are counted as flags, and only the rare ones are grouped by their text first.
+    """
+    keys, flag = ["submission_id", *FILM], F.col("flag")
+    submitted = read_input(spark, data_dir, "submission_rows")
+    rows = (
+        submitted.dropna(subset=FILM)
+        .withColumns({name: fold(name) for name in FILM})
+        .withColumn("flag", _rating_flag(submitted))
+    )
+    common = rows.where(flag.isNotNull()).withColumn("n_rows", F.lit(1))
+    rare = (
+        rows.where(flag.isNull())
+        .groupBy(*keys, F.col("rating").alias("rare_rating"))
+        .agg(F.count("*").alias("n_rows"), F.min("row_no").alias("row_no"))
+    )
     return (
-        read_input(spark, data_dir, "submission_rows")
-        .dropna(subset=FILM)
-        .groupBy("submission_id", *(fold(name).alias(name) for name in FILM))
+        common.unionByName(rare, allowMissingColumns=True)
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("n_rows").alias("n_rows"),
             F.min("row_no").alias("first_row_no"),
-            F.count_distinct("rating").alias("n_ratings"),
+            (F.zeroifnull(F.bit_count(F.bit_or(flag))) + F.count("rare_rating")).alias("n_ratings"),
         )
         .where(F.col("n_rows") > 1)
     )
 
 
+def _rating_flag(rows: DataFrame) -> Column:
+    """A power of two for each of the rows' commonest ratings, 0 for no rating, and else null."""
+    rating = F.col("rating")
+    counts = rows.where(rating.isNotNull()).groupBy(rating).count()
+    commonest = counts.orderBy(F.desc("count"), rating).take(_N_FLAGS)
+    flags = {row.rating: 2**place for place, row in enumerate(commonest)}
+    by_text = F.map_from_arrays(F.lit(list(flags)), F.lit(list(flags.values())))
+    return F.when(rating.isNull(), 0).otherwise(by_text.cast("map<string, bigint>")[rating])
+
+
 def salvage_rejected_rows(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:

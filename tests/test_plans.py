@@ -14,6 +14,7 @@ from quayside.operators.lookups import lookup
 from quayside.operators.ordered import OrderedGroups
 from quayside.operators.ranking import latest
 from quayside.operators.scoring import debiased_scores
+from quayside.plans.feedback import check_repeated_films
 from quayside.plans.films import read_submissions
 from quayside.plans.links import join_homeworlds, residents_reconcile
 from quayside.plans.people_and_planets import PEOPLE_RULES, PLANET_RULES, newest_versions
@@ -21,7 +22,7 @@ from quayside.sources.inputs import read_input, read_raw_tables
 from quayside.sources.responses import pages_of, records_of
 from quayside.storage.scratch import shared_folder
 from quayside.streaming.submissions import SubmissionStream
-from tests.builders import plan_of
+from tests.builders import plan_of, submitted
 from tests.comparison import assert_rows
 
 
@@ -42,6 +43,13 @@ def rows_joined(node) -> int:
     return own + sum(rows_joined(children.apply(place)) for place in range(children.size()))
 
 
+def rows_shuffled(node) -> int:
+    """The rows that the shuffles wrote in a plan that ran without adaptive execution."""
+    children = node.children()
+    own = node.longMetric("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(children.apply(place)) for place in range(children.size()))
+
+
 @pytest.fixture
 def hot_rows(spark, configure):
     """Rows of which a third share one key, with Spark's size limits scaled down to match."""
@@ -134,6 +142,15 @@ def test_residents_are_never_broadcast_however_small_their_files(spark, make_dat
     assert "Broadcast" not in plan_of(disagreements)
 
 
+def test_films_are_shuffled_once_and_a_hot_film_as_one_row(spark, make_data, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    once = [(f"film {n}", "x", f"{n % 50 / 10}") for n in range(1000)]
+    hot = [("hot", "x", f"{n % 50 / 10}") for n in range(500)]
+    repeated = check_repeated_films(spark, make_data(**submitted({"rows": once + hot})))
+    assert repeated.collect() == [(1, "hot", "x", 500, 1000, 50)]
+    assert rows_shuffled(repeated._jdf.queryExecution().executedPlan()) == len(once) + 1
+
+
 def test_bodies_are_parsed_once_and_only_those_of_the_collection(spark, data_dir):
     pages = pages_of(read_input(spark, data_dir, "api_responses"), "people", "name string")
     plan = plan_of(records_of(pages.where("good")))

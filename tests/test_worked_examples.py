@@ -269,6 +269,34 @@ def test_check_repeated_films(run):
     assert_rows(run("check_repeated_films", **tables), expected)
 
 
+def test_repeated_films_with_rare_ratings_null_ids_and_copies(run):
+    common = [str(n) for n in range(70)] * 3
+    ratings = {
+        (1, "many"): [*common, None, ""],
+        (1, "rare"): ["a", "a", "A", " a"],
+        (1, "mixed"): ["b", "1"],
+        (1, "unrated"): [None, None],
+        (2, "mixed"): ["c"],
+        (2, None): ["d", "e"],
+        (None, "stray"): ["1", "f", "f"],
+    }
+    rows = [
+        {"submission_id": list_id, "row_no": n, "name": name, "lead_actor": "x", "rating": rating}
+        for (list_id, name), texts in ratings.items()
+        for n, rating in enumerate(texts)
+    ]
+    rows += [{"submission_id": 3, "name": "", "lead_actor": " ", "rating": "g"}] * 2
+    expected = [
+        (1, "many", "x", 212, 0, 71),
+        (1, "rare", "x", 4, 0, 3),
+        (1, "mixed", "x", 2, 0, 2),
+        (1, "unrated", "x", 2, 0, 0),
+        (None, "stray", "x", 3, 0, 2),
+        (3, "", "", 2, None, 1),
+    ]
+    assert_rows(run("check_repeated_films", submission_rows=rows), expected)
+
+
 def test_load_extra_columns(run):
     files = csv_files({"f": ',name,Rating,,note\n0,n, NA,x,"a,b",more\n\n1,n,"",x\n2,n,7\n'})
     expected = [(0, 3, "Rating", " NA"), (0, 5, "note", "a,b"), (2, 3, "Rating", "7")]
