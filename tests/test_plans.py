@@ -1,6 +1,7 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from quayside.plans.links import join_homeworlds, residents_reconcile
 from quayside.plans.people_and_planets import PEOPLE_RULES, PLANET_RULES, newest_versions
 from quayside.sources.inputs import read_input, read_raw_tables
 from quayside.sources.responses import pages_of, records_of
+from quayside.storage import scratch
 from quayside.storage.scratch import shared_folder
 from quayside.streaming.submissions import SubmissionStream
 from tests.builders import plan_of, submitted
@@ -142,6 +144,17 @@ def test_residents_are_never_broadcast_however_small_their_files(spark, make_dat
     assert "Broadcast" not in plan_of(disagreements)
 
 
+def test_reconciling_picks_the_newest_people_and_lists_only_once(spark, odd_dir):
+    with patch.object(scratch, "_store", wraps=scratch._store) as store:
+        disagreements = residents_reconcile(spark, odd_dir)
+    steps = [*(call.args[0] for call in store.call_args_list), disagreements]
+    scans = [columns for step in steps for columns in columns_read(plan_of(step))]
+    assert [columns for columns in scans if "edited" in columns] == [
+        {"url", "edited", "homeworld"},
+        {"url", "edited", "residents"},
+    ]
+
+
 def test_films_are_shuffled_once_and_a_hot_film_as_one_row(spark, make_data, configure):
     configure({"spark.sql.adaptive.enabled": False})
     once = [(f"film {n}", "x", f"{n % 50 / 10}") for n in range(1000)]

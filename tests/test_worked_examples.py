@@ -147,6 +147,28 @@ def test_residents_reconcile(run):
     assert_rows(findings, expected)
 
 
+def test_residents_reconcile_with_null_links_copies_and_several_listings(run):
+    people = [("twice", "1", "w"), ("twice", "1", "w"), ("away", "1", "w"), ("lost", "1", None)]
+    people += [(None, "1", "w"), ("", "1", ""), ("stray", None, "gone")]
+    planets = [("w", "1", ["away"]), ("w", "2", ["twice", "lost"]), ("w", "2", ["twice", "lost"])]
+    planets += [("v", None, ["twice", "away"]), (None, "1", ["away", "lost", "?"]), ("", "1", None)]
+    findings = run(
+        "residents_reconcile",
+        raw_people=versions("homeworld", *people),
+        raw_planets=versions("residents", *planets),
+    )
+    expected = [
+        ("v", "twice", "not_claimed", "w"),
+        ("v", "away", "not_claimed", "w"),
+        (None, "away", "not_claimed", "w"),
+        ("w", "lost", "not_claimed", None),
+        ("w", "away", "not_listed", "w"),
+        ("w", None, "not_listed", "w"),
+        ("", "", "not_listed", ""),
+    ]
+    assert_rows(findings, expected)
+
+
 def test_resolve_people_links(run):
     names = [{"url": url, "endpoint": "films", "name": url.upper()} for url in "aab"]
     people = [("p", "1", ["a"], ["a"]), ("p", "2", ["b", None, "a", "?", "b"], [])]
